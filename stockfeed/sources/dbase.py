@@ -1,0 +1,309 @@
+"""dBASE III files, each decoded by the layout in its own header.
+
+A file is cut into *slices* of a fixed size, so one large file keeps many tasks busy. A slice
+carries the head of its file and owns the records that start within it. Slices come from a folder
+or from a binary column; from there on everything is built-in Spark expressions.
+
+A file is readable if it starts with 0x03, its header is whole and closes its field descriptors,
+and its record length is 1 plus the field widths. Its records are the complete ones within the
+declared count, numbered from 1 with the deleted ones included.
+"""
+
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockfeed.functions import cells
+from stockfeed.functions.cells import DEFAULT_ENCODING
+from stockfeed.session import shuffle_partitions
+from stockfeed.sources.landing import list_files, read_ranges, unpack
+from stockfeed.sources.tables import SCHEMAS
+from stockfeed.storage.files import FileSystem
+
+SLICE_BYTES = 4 << 20
+
+# The tables that the stock system keeps as dBASE files.
+DBASE_TABLES = ("branch_stock", "styles", "barcodes", "listed_styles")
+
+_VERSION = 0x03
+_DESCRIPTORS_END = 0x0D
+_DESCRIPTOR_BYTES = 32
+_DELETED = "*"
+# Header and record lengths are 16-bit numbers.
+_LONGEST_PART = 0xFFFF
+
+_SLICE_COLUMNS = (
+    *("file_id", "source_table", "size", "start", "stop", "content"),
+    *("version", "declared", "header_length", "record_length"),
+)
+
+
+class Field(NamedTuple):
+    """A dBASE field by name, and the Spark type to convert it to."""
+
+    name: str
+    kind: str
+
+
+def fields_of(table: str) -> dict[str, Field]:
+    """The field behind each column of a stock system table."""
+    return {
+        column: Field("REF" if column == "style_ref" else column.upper(), kind)
+        for column, kind in SCHEMAS[table].items()
+        if column != "rec_no"
+    }
+
+
+def land_dbase_files(dbase_files: DataFrame, folder: str, *tables: str) -> str:
+    """Restore the archived files of ``tables`` to a new landing folder with a subfolder each."""
+    archive = dbase_files.where(F.col("source_table").isin(*tables)).selectExpr(
+        "concat(source_table, '/', file_id, '.dbf') AS name", "file_bytes AS content"
+    )
+    landing = unpack(archive, folder)
+    files = FileSystem(dbase_files.sparkSession, landing)
+    for table in tables:
+        files.make_folder(f"{landing}/{table}")
+    return landing
+
+
+def read_slices(
+    spark: SparkSession, landing: str, table: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Slice the files in ``<landing>/<table>``. No task reads more of a file than it decodes."""
+    folder = f"{landing}/{table}"
+    requests = _cut(list_files(spark, folder), slice_bytes).selectExpr(
+        "*",
+        f"""array(
+            named_struct('start', start, 'length', least(stop + {_LONGEST_PART}, size) - start),
+            named_struct('start', 0L, 'length', if(start = 0, 0L, {_LONGEST_PART}L))
+        ) AS ranges""",
+    )
+    slices = read_ranges(spread(requests), folder).withColumns(
+        {
+            "source_table": F.lit(table),
+            "content": F.expr("contents[0]"),
+            "head": F.expr("contents[if(start = 0, 0, 1)]"),
+        }
+    )
+    return _with_header(slices)
+
+
+def slice_files(dbase_files: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """Slice files that are rows of ``file_id``, ``source_table`` and ``file_bytes``."""
+    sized = dbase_files.selectExpr(
+        "file_id",
+        "source_table",
+        "coalesce(file_bytes, X'') AS head",
+        "coalesce(length(file_bytes), 0L) AS size",
+    )
+    content = F.expr(f"substring(head, int(start) + 1, {slice_bytes + _LONGEST_PART})")
+    return _with_header(_cut(sized, slice_bytes).withColumn("content", content))
+
+
+def spread(slices: DataFrame) -> DataFrame:
+    """Deal slices evenly over the cluster, which pays where decoding costs more than moving."""
+    return slices.repartition(shuffle_partitions(slices.sparkSession), "file_id", "start")
+
+
+def dbase_scan(
+    slices: DataFrame, fields: Mapping[str, Field], encoding: str = DEFAULT_ENCODING
+) -> DataFrame:
+    """The ``file_id``, ``record_no`` and typed ``fields`` of every live record.
+
+    A field is the first of its name in each file, and null in a file that lacks it.
+    """
+    wanted = F.lit([field.name for field in fields.values()])
+    layouts = _bind(
+        _with_layout(slices, encoding).withColumn("wanted", wanted),
+        places="transform(wanted, name -> get(filter(fields, f -> f.name = name), 0))",
+    )
+    raw = "substring(record, places[{0}].position, places[{0}].width)"
+    stripped = _live_records(layouts, "places").selectExpr(
+        "file_id",
+        "record_no",
+        *[
+            f"{cells.strip_padding(raw.format(index), field.kind)} AS {column}"
+            for index, (column, field) in enumerate(fields.items())
+        ],
+    )
+    return stripped.selectExpr(
+        "file_id",
+        "record_no",
+        *[
+            f"{cells.coerce_cell(column, field.kind, encoding)} AS {column}"
+            for column, field in fields.items()
+        ],
+    )
+
+
+def bad_cells(slices: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
+    """Every number or date cell of a live record that is neither blank nor convertible."""
+    layouts = _bind(_with_layout(slices, encoding), checked="filter(fields, f -> f.kind IN ('N', 'D'))")
+    is_bad = f"if(kind = 'N', NOT {cells.is_number('cell')}, {cells.as_date('cell')} IS NULL)"
+    return (
+        _live_records(layouts, "source_table", "checked")
+        .selectExpr("*", "inline_outer(checked)")
+        .withColumn("cell", F.expr("trim(substring(record, position, width))"))
+        .where(f"cell != '' AND {is_bad}")
+        .selectExpr(
+            "file_id",
+            "source_table",
+            "record_no",
+            "field_no",
+            "name AS field_name",
+            f"{cells.decoded('cell', encoding)} AS raw_text",
+        )
+    )
+
+
+def unreadable_files(slices: DataFrame) -> DataFrame:
+    """The files that give no records because of their header, each with its ``problem``."""
+    headers = _with_layout(slices.where("start = 0"))
+    return headers.where("problem IS NOT NULL").select("file_id", "source_table", "size", "problem")
+
+
+def file_audit(slices: DataFrame) -> DataFrame:
+    """Whether each file is readable and holds the records that it declares."""
+    counted = _with_records(_with_layout(slices)).selectExpr(
+        "file_id",
+        "source_table",
+        """CASE
+            WHEN problem IS NOT NULL THEN 'unreadable'
+            WHEN capacity < declared THEN 'truncated'
+            WHEN capacity > declared THEN 'surplus'
+            ELSE 'ok'
+        END AS status""",
+        "if(problem IS NULL, declared, NULL) AS declared",
+        f"array_size(filter(records, r -> NOT startswith(r, '{_DELETED}'))) AS live",
+        f"array_size(filter(records, r -> startswith(r, '{_DELETED}'))) AS deleted",
+    )
+    return counted.groupBy("file_id", "source_table", "status", "declared").agg(
+        F.sum("live").alias("live"), F.sum("deleted").alias("deleted")
+    )
+
+
+def schema_drift(slices: DataFrame) -> DataFrame:
+    """Each field descriptor of each table, with how many readable files have it or lack it."""
+    readable = _with_layout(slices.where("start = 0")).where("problem IS NULL")
+    # A file is counted for each distinct descriptor, for each distinct name, and once as a file.
+    mentions = readable.selectExpr(
+        "source_table",
+        """inline(array_distinct(concat(
+            transform(fields, f -> named_struct(
+                'field_name', f.name, 'field_type', f.kind, 'width', f.width, 'decimals', f.decimals
+            )),
+            transform(fields, f -> named_struct(
+                'field_name', f.name, 'field_type', NULL, 'width', NULL, 'decimals', NULL
+            )),
+            array(NULL)
+        )))""",
+    )
+    counts = mentions.groupBy(*mentions.columns).agg(F.count("*").alias("files"))
+    return counts.selectExpr(
+        "*",
+        "max(files) OVER (PARTITION BY source_table) AS table_files",
+        "table_files - max(files) OVER (PARTITION BY source_table, field_name) AS files_lacking",
+    ).where("field_type IS NOT NULL")
+
+
+def _cut(files: DataFrame, slice_bytes: int) -> DataFrame:
+    """One row per slice of each file, from byte ``start`` up to ``stop``; an empty file has one."""
+    starts = F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {slice_bytes}L))")
+    return files.withColumn("start", starts).withColumn("stop", F.expr(f"start + {slice_bytes}"))
+
+
+def _with_header(slices: DataFrame) -> DataFrame:
+    """Read the counts at the start of each slice's ``head``, and shorten that to the header."""
+    counted = _bind(
+        slices,
+        version=_unsigned("head", 0, 1),
+        declared=_unsigned("head", 4, 4),
+        header_length=_unsigned("head", 8, 2),
+        record_length=_unsigned("head", 10, 2),
+    )
+    return counted.selectExpr(*_SLICE_COLUMNS, "substring(head, 1, int(header_length)) AS header")
+
+
+def _with_layout(slices: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
+    """Add the file's ``fields``, its ``capacity`` in records, and any ``problem`` in its header."""
+    step = _DESCRIPTOR_BYTES
+    offsets = f"sequence({step}, greatest(length(header) - 1, {step}), {step})"
+    is_end = f"{_unsigned('header', 'at', 1)} = {_DESCRIPTORS_END}"
+    name = f"substring_index({_characters('header', 'at', 11)}, chr(0), 1)"
+    closed = _bind(slices, closed_at=f"get(filter({offsets}, at -> {is_end}), 0)")
+    described = _bind(
+        closed,
+        descriptors=f"""transform(filter({offsets}, at -> at < closed_at), at -> named_struct(
+            'name', {cells.decoded(name, encoding)},
+            'kind', {cells.decoded(_characters("header", "at + 11", 1), encoding)},
+            'width', int({_unsigned("header", "at + 16", 1)}),
+            'decimals', int({_unsigned("header", "at + 17", 1)})
+        ))""",
+    )
+    return _bind(
+        _bind(described, widths="descriptors.width"),
+        fields="""transform(descriptors, (d, before) -> struct(
+            d.name, d.kind, d.width, d.decimals,
+            before + 1 AS field_no,
+            aggregate(slice(widths, 1, before), 2, (sum, width) -> sum + width) AS position
+        ))""",
+        capacity="(size - header_length) div nullif(record_length, 0)",
+        problem=f"""CASE
+            WHEN size = 0 THEN 'empty_file'
+            WHEN version != {_VERSION} THEN 'not_dbase_iii'
+            WHEN size < greatest(header_length, {step}) THEN 'header_cut_off'
+            WHEN closed_at IS NULL THEN 'descriptors_not_closed'
+            WHEN record_length != aggregate(widths, 1, (sum, width) -> sum + width)
+                THEN 'wrong_record_length'
+        END""",
+    )
+
+
+def _with_records(layouts: DataFrame) -> DataFrame:
+    """Add the slice's ``records``, null if unreadable, and the number of ``earlier`` ones."""
+
+    def starting_before(offset: str) -> str:
+        started = f"(greatest({offset} - header_length, 0) + record_length - 1) div record_length"
+        return f"if(problem IS NULL, least({started}, capacity, declared), NULL)"
+
+    bounded = _bind(layouts, earlier=starting_before("start"), through=starting_before("stop"))
+    block = _characters(
+        "content",
+        "int(greatest(header_length + earlier * record_length - start, 0))",
+        "int((through - earlier) * record_length)",
+    )
+    # One pattern cuts the block in a single pass; a substring per record would copy it each time.
+    pattern = "concat('(?s).{', record_length, '}')"
+    return _bind(bounded, records=f"regexp_extract_all({block}, {pattern}, 0)")
+
+
+def _bind(rows: DataFrame, **values: str) -> DataFrame:
+    """Add columns that are computed exactly once.
+
+    Catalyst copies the expression of an ordinary column into every filter on it, which compounds
+    over the steps of reading a header. It leaves the output of a generator alone.
+    """
+    members = ", ".join(f"'{name}', {value}" for name, value in values.items())
+    return rows.selectExpr("*", f"inline(array(named_struct({members})))")
+
+
+def _live_records(layouts: DataFrame, *keep: str) -> DataFrame:
+    records = _with_records(layouts).selectExpr(
+        "file_id", "earlier", *keep, "posexplode_outer(records) AS (index, record)"
+    )
+    return records.where(f"NOT startswith(record, '{_DELETED}')").selectExpr(
+        "file_id", "earlier + index + 1 AS record_no", "record", *keep
+    )
+
+
+def _characters(data: str, offset: int | str, count: int | str) -> str:
+    """SQL for ``count`` bytes from ``offset`` as text with one character per byte."""
+    return f"decode(substring({data}, {offset} + 1, {count}), 'ISO-8859-1')"
+
+
+def _unsigned(data: str, offset: int | str, count: int) -> str:
+    """SQL for a little-endian number of ``count`` bytes; bytes beyond the end count as 0."""
+    digits = (f"hex(substring({data}, {offset} + {index}, 1))" for index in range(count, 0, -1))
+    return f"bigint(conv(concat('0', {', '.join(digits)}), 16, 10))"
