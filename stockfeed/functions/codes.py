@@ -11,6 +11,9 @@ SLOT_DIGITS = 3
 EAN_DIGITS = 13
 PLACEHOLDER_EAN = "0" * EAN_DIGITS
 
+# CR, LF, and the Unicode line and paragraph separators.
+_LINE_ENDINGS = "\r\n\u2028\u2029"
+
 
 def parent_sku(style_ref: Column | str, colour_piece: Column | str) -> Column:
     """The SKU of a style-colour, which is null if the colour has no piece for it."""
@@ -43,8 +46,10 @@ def branch_folder(branch: Column) -> Column:
 
 
 def strip_line_endings(text: Column | str) -> Column:
-    """Remove CR, LF and the Unicode line and paragraph separators, wherever they stand."""
-    return F.regexp_replace(text, r"[\r\n\x{2028}\x{2029}]", "")
+    """Remove every line ending, wherever it stands."""
+    for ending in _LINE_ENDINGS:
+        text = F.replace(text, F.lit(ending))
+    return text
 
 
 def is_well_formed_ean(ean: Column) -> Column:

@@ -29,7 +29,9 @@ def size_profiles(stock: DataFrame) -> DataFrame:
 
 def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add a ``cluster_no`` by k-means."""
-    if profiles.isEmpty():
+    # Spark's k-means fails unless there are at least two distinct points.
+    (are_alike,) = profiles.selectExpr("min(profile) <=> max(profile)").first()
+    if are_alike:
         return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     k_means = KMeans(

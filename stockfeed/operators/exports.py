@@ -11,14 +11,14 @@ from stockfeed.functions.codes import PARENT_SKU_LENGTH, REF_LENGTH
 
 # A piece of text between tabs yields its first six characters if it has more than six before its
 # first LF. So the rule misses a last line without LF, and takes a long header cell for a ref.
-_REF_PATTERN = rf"(?:\A|\t)([^\t\n]{{{REF_LENGTH}}})[^\t\n]++\n"
+_REF_PATTERN = rf"\t([^\t\n]{{{REF_LENGTH}}})[^\t\n]++\n"
 
 _LINE_OUTCOMES = ("blank", "unterminated", "no_tab", "short", "read")
 
 
 def refs_in(text: Column | str) -> Column:
     """Every ref that an export, or one piece of it, yields; repeats included."""
-    return F.regexp_extract_all(text, F.lit(_REF_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit("\t"), text), F.lit(_REF_PATTERN), 1)
 
 
 def export_refs(exports: DataFrame) -> DataFrame:

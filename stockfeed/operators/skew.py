@@ -11,6 +11,8 @@ from stockfeed.storage.files import FileSystem
 
 BROADCAST_BYTES = 4 << 20
 MIN_ROWS_PER_PIECE = 5000
+# Pieces are smaller than a partition's fair share, because hashing may put several into one.
+PIECES_PER_PARTITION = 4
 
 # Keys outside the heaviest thousand each hold less than 0.1% of the rows.
 _HEAVIEST_KEYS = 1000
@@ -44,7 +46,8 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     total, heaviest = rows.selectExpr(
         "count(*)", f"approx_top_k({key_hash}, {_HEAVIEST_KEYS})"
     ).first()
-    piece = max(total // (4 * shuffle_partitions(rows.sparkSession)), MIN_ROWS_PER_PIECE)
+    share = total // shuffle_partitions(rows.sparkSession)
+    piece = max(share // PIECES_PER_PARTITION, MIN_ROWS_PER_PIECE)
     hot = {hashed: count // piece + 1 for hashed, count in heaviest if count > piece}
     if not hot:
         return None

@@ -12,6 +12,11 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With room for a whole pass and one class loader, later passes reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A shuffled row fans out into as many as 14 feed rows, so small partitions still hold work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Running totals per style-colour outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
