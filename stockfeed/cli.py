@@ -78,7 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--data-dir", required=True, help="the folder of the input tables")
     publishing = argparse.ArgumentParser(add_help=False, parents=[tables])
-    publishing.add_argument("--output-dir", required=True, help="the folder of the feed and its list")
+    publishing.add_argument("--output-dir", required=True, help="where the feed and its list live")
     _add_feed_options(publishing)
 
     feed = commands.add_parser("feed", parents=[publishing], help="publish the feed once")
@@ -87,16 +87,17 @@ def build_parser() -> argparse.ArgumentParser:
     feed.add_argument("--dbase-dir", help="take the stock system's tables from this landing folder")
     feed.set_defaults(command=_publish_once)
 
-    refresh = commands.add_parser("refresh", parents=[publishing], help="keep republishing the feed")
-    refresh.add_argument("--pause", type=float, default=PAUSE_SECONDS, help="seconds between passes")
+    refresh = commands.add_parser("refresh", parents=[publishing], help="keep the feed up to date")
+    refresh.add_argument("--pause", type=float, default=PAUSE_SECONDS, metavar="SECONDS")
     refresh.set_defaults(command=_keep_publishing)
 
     run = commands.add_parser("run", help="run any job or report by name")
     jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in available_jobs().items():
         text = inspect.getdoc(job)
-        job_parser = jobs.add_parser(name, parents=[tables], help=text.splitlines()[0], description=text)
-        job_parser.add_argument("--save", help="store the result here as Parquet instead of showing it")
+        summary = text.splitlines()[0]
+        job_parser = jobs.add_parser(name, parents=[tables], help=summary, description=text)
+        job_parser.add_argument("--save", help="store the result here instead of showing it")
         job_parser.set_defaults(command=_run_job, job=job)
         for parameter in _further_parameters(job):
             if parameter.annotation is FeedConfig:
@@ -127,7 +128,9 @@ def _keep_publishing(spark: SparkSession, options: argparse.Namespace) -> int:
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     values = {
         parameter.name: (
-            _feed_config(options) if parameter.annotation is FeedConfig else getattr(options, parameter.name)
+            _feed_config(options)
+            if parameter.annotation is FeedConfig
+            else getattr(options, parameter.name)
         )
         for parameter in _further_parameters(options.job)
     }

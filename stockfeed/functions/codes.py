@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stockfeed.functions.sizes import SLOTS
+
 REF_LENGTH = 6
 PARENT_SKU_LENGTH = 9
 SLOT_DIGITS = 3
@@ -25,6 +27,17 @@ def size_sku(parent: Column | str, slot: Column | str) -> Column:
     return F.concat_ws("", parent, F.lpad(slot, SLOT_DIGITS, "0"))
 
 
+def ends_in_slot(name: str) -> str:
+    """SQL text for whether the SKU in column ``name`` could be that of a size."""
+    suffixes = ", ".join(f"'{slot:0{SLOT_DIGITS}d}'" for slot in SLOTS)
+    return f"right({name}, {SLOT_DIGITS}) IN ({suffixes})"
+
+
+def without_slot(name: str) -> str:
+    """SQL text for the size SKU in column ``name`` less its slot."""
+    return f"left({name}, length({name}) - {SLOT_DIGITS})"
+
+
 def ref_of(sku: Column | str) -> Column:
     """The style ref that a SKU starts with."""
     return F.substring(sku, 1, REF_LENGTH)

@@ -15,6 +15,9 @@ GROSS = tuple(f"q{10 + slot}" for slot in SLOTS)
 HELD = tuple(f"ly{10 + slot}" for slot in SLOTS)
 QUANTITIES = GROSS + HELD
 
+# A template for per_slot: a size can be sold if its gross stock is positive and not all held.
+IS_SELLABLE = "{gross} > greatest({held}, 0)"
+
 
 def row_total(columns: Iterable[str] = GROSS) -> Column:
     """The sum of the columns within a row, with nulls as 0 and negatives included."""
@@ -49,18 +52,25 @@ def slot_array(template: str) -> Column:
     return F.expr(f"array({', '.join(per_slot(template))})")
 
 
+def each_slot() -> Column:
+    """A generator of one row per slot number."""
+    return F.explode(slot_array("{slot}"))
+
+
 def any_slot(template: str) -> Column:
     """Whether a condition is true for some slot, never null; see ``per_slot``."""
     return F.expr(f"coalesce({' OR '.join(per_slot(f'({template})'))}, false)")
 
 
-# What can really be sold of a size: never negative, and nothing without positive gross stock.
-SELLABLE = "if({gross} > 0, greatest({gross} - coalesce({held}, 0L), 0L), 0L)"
+def sellable_total() -> Column:
+    """The units of a row that can really be sold, over all its sizes."""
+    units = f"if({IS_SELLABLE}, {{gross}} - coalesce({{held}}, 0L), 0L)"
+    return F.expr(" + ".join(per_slot(units)))
 
 
-def sellable_total() -> Column:
-    """The sellable units of a row, over all its sizes."""
-    return F.expr(" + ".join(per_slot(SELLABLE)))
+def sellable_mask() -> Column:
+    """An integer with the bit of each slot set in which a row has something sellable."""
+    return F.expr(" | ".join(per_slot(f"if({IS_SELLABLE}, shiftleft(1, {{slot}}), 0)")))
 
 
 def net_quantity(gross: Column, held: Column, clamp_negative: bool = False) -> Column:
@@ -87,7 +97,7 @@ def size_runs(template: str = "{}") -> list[Column]:
 
 def net_run(clamp_negative: bool = False) -> Column:
     """The ``net_quantity`` of every slot of a row with size runs."""
-    return F.zip_with("gross", "held", lambda gross, held: net_quantity(gross, held, clamp_negative))
+    return F.zip_with("gross", "held", lambda g, h: net_quantity(g, h, clamp_negative))
 
 
 def parent_in_stock(from_sizes: bool = False, clamp_negative: bool = False) -> Column:

@@ -51,7 +51,8 @@ def fit_materials(labelled: DataFrame) -> PipelineModel:
         NaiveBayes(smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="suggested_id", labels=indexer.labels),
     ]
-    return Pipeline(stages=stages).fit(checkpoint(indexer.transform(_with_terms(labelled).drop("text"))))
+    examples = indexer.transform(_with_terms(labelled)).select("label", "terms")
+    return Pipeline(stages=stages).fit(checkpoint(examples))
 
 
 def suggest_materials(model: PipelineModel, copy: DataFrame) -> DataFrame:
@@ -81,4 +82,4 @@ def _with_terms(copy: DataFrame) -> DataFrame:
     """Even a text without words has one term, the empty one, so the vocabulary is never empty."""
     words = copy.withColumn("words", F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     pairs = "zip_with(words, slice(words, 2, size(words)), (a, b) -> concat_ws(' ', a, b))"
-    return words.withColumn("terms", F.expr(f"array_distinct(concat(words, {pairs}))")).drop("words")
+    return words.selectExpr("* EXCEPT (words)", f"array_distinct(concat(words, {pairs})) AS terms")

@@ -39,13 +39,15 @@ def fit_prices(priced: DataFrame) -> PipelineModel:
 def estimate_prices(model: PipelineModel, headers: DataFrame) -> DataFrame:
     """Add the ``estimate``, in whole cents, to headers with any nulls or unseen values."""
     scored = model.transform(_with_traits(headers))
-    return scored.selectExpr(*headers.columns, "greatest(round(exp(prediction), 2), 0.01D) AS estimate")
+    estimate = "greatest(round(exp(prediction), 2), 0.01D)"
+    return scored.selectExpr(*headers.columns, f"{estimate} AS estimate")
 
 
 def price_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the price model, and estimate the price of every style."""
     subset = F.when(F.col("sell") > 0, train_or_test()).otherwise("unpriced")
-    headers = checkpoint(style_headers(read_table(spark, data_dir, "styles")).withColumn("subset", subset))
+    styles = read_table(spark, data_dir, "styles")
+    headers = checkpoint(style_headers(styles).withColumn("subset", subset))
     train = headers.where("subset = 'train'")
     if train.isEmpty():
         scored = headers.withColumn("estimate", F.lit(None).cast("double"))

@@ -49,7 +49,8 @@ def stock_signals(stock: DataFrame, styles: DataFrame) -> DataFrame:
         )
         .where("start_units > 0")
         .join(style_facts(styles), "style_ref", "left")
-        .selectExpr(*STOCK_KEY, "start_units", *[f"{sql} AS {name}" for name, sql in _SIGNALS.items()])
+        .withColumns({name: F.expr(formula) for name, formula in _SIGNALS.items()})
+        .select(*STOCK_KEY, "start_units", *_SIGNALS)
     )
 
 

@@ -43,12 +43,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
 def size_curve_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 6
 ) -> DataFrame:
-    """Cluster the styles, store each cluster's mean profile, and give each style's distance to it."""
+    """Cluster the styles, store the mean profiles, and give each style's distance to its own."""
     profiles = checkpoint(size_profiles(read_table(spark, data_dir, "branch_stock")))
     members = cluster_profiles(profiles, clusters)
     means = publish_table(
         members.groupBy("cluster_no").agg(
-            F.count("*").alias("styles"), slot_array("avg(profile[{slot} - 1])").alias("mean_profile")
+            F.count("*").alias("styles"),
+            slot_array("avg(profile[{slot} - 1])").alias("mean_profile"),
         ),
         f"{output_folder(spark, output_dir)}/size_scales",
     )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockfeed.functions import codes
-from stockfeed.functions.sizes import SLOTS, slot_array
+from stockfeed.functions.sizes import slot_array
 from stockfeed.operators.components import connected_components
+from stockfeed.operators.evaluation import computed_once
 from stockfeed.operators.keyed import first_per_key
-from stockfeed.operators.skew import balanced_join, hot_key_pieces, salted_join
+from stockfeed.operators.skew import balanced_join, salted_join
 from stockfeed.session import shuffle_partitions
 
 
@@ -28,12 +29,11 @@ def barcode_lookup(totals: DataFrame, barcodes: DataFrame) -> DataFrame:
 
     Matching whole style-colours shuffles one row for each, instead of one for every size.
     """
-    suffixes = ", ".join(f"'{slot:0{codes.SLOT_DIGITS}d}'" for slot in SLOTS)
     by_parent = (
         barcodes_present(barcodes)
-        .where(f"right(sku, {codes.SLOT_DIGITS}) IN ({suffixes})")
+        .where(codes.ends_in_slot("sku"))
         .selectExpr(
-            f"left(sku, length(sku) - {codes.SLOT_DIGITS}) AS _prefix",
+            f"{codes.without_slot('sku')} AS _prefix",
             f"try_cast(right(sku, {codes.SLOT_DIGITS}) AS int) AS slot",
             "ean",
             "rec_no",
@@ -49,11 +49,8 @@ def barcode_lookup(totals: DataFrame, barcodes: DataFrame) -> DataFrame:
 
 def refused_barcodes(barcodes: DataFrame) -> DataFrame:
     """The rows whose code has a problem, and whether the feed uses them."""
-    faulty = (
-        barcodes.select("rec_no", "t2t_code", codes.strip_line_endings("ean_code").alias("ean"))
-        .withColumn("problem", codes.ean_problem("ean"))
-        .where("problem IS NOT NULL")
-    )
+    cleaned = computed_once(barcodes, ean=codes.strip_line_endings("ean_code"))
+    faulty = cleaned.withColumn("problem", codes.ean_problem("ean")).where("problem IS NOT NULL")
     # Record numbers are unique, so matching on them rather than on SKUs cannot be skewed.
     chosen = barcodes_present(barcodes).groupBy("sku").agg(F.min("rec_no").alias("rec_no"))
     return faulty.join(chosen, "rec_no", "left").selectExpr(
@@ -88,7 +85,7 @@ def linked_skus(barcodes: DataFrame) -> DataFrame:
         .agg(F.min("sku").alias("hub"), F.max("sku").alias("last"))
         .where("hub != last")
     )
-    links = salted_join(uses, hubs, ["ean"], "inner", hot_key_pieces(uses, ["ean"]))
-    members = connected_components(links.select("sku", "hub")).toDF("sku", "group_sku")
+    links = balanced_join(uses, hubs, ["ean"]).select("sku", "hub")
+    members = connected_components(links).toDF("sku", "group_sku")
     sizes = members.groupBy("group_sku").agg(F.count("*").alias("group_size"))
     return balanced_join(members, sizes, ["group_sku"]).select("sku", "group_sku", "group_size")

@@ -42,7 +42,9 @@ def before_and_after(stock: DataFrame, latest: DataFrame) -> DataFrame:
     """The stock twice, from one scan: as it is, and with ``is_after`` once the changes apply."""
     touched = latest.selectExpr(*STOCK_KEY, "true AS is_touched")
     versions = balanced_join(stock, touched, STOCK_KEY, "left").selectExpr(
-        *STOCK_KEY, *QUANTITIES, "explode(if(is_touched, array(false), array(false, true))) AS is_after"
+        *STOCK_KEY,
+        *QUANTITIES,
+        "explode(if(is_touched, array(false), array(false, true))) AS is_after",
     )
     return versions.unionByName(_written_records(latest).withColumn("is_after", F.lit(True)))
 
@@ -90,13 +92,15 @@ def daily_totals(stock: DataFrame, changes: DataFrame) -> DataFrame:
     )
     days = changes.agg(F.collect_set("stock_date")).scalar()
     branches = keyed(stock).select("branch").union(changes.select("branch")).distinct()
-    calendar = branches.select("branch", F.explode(days).alias("stock_date"), F.lit(0).alias("step"))
+    calendar = branches.withColumns({"stock_date": F.explode(days), "step": F.lit(0)})
     return (
         steps.unionByName(calendar)
         .groupBy("branch", "stock_date")
         .agg(F.sum("step").alias("step"))
         .selectExpr(
-            "branch", "stock_date", "sum(step) OVER (PARTITION BY branch ORDER BY stock_date) AS units"
+            "branch",
+            "stock_date",
+            "sum(step) OVER (PARTITION BY branch ORDER BY stock_date) AS units",
         )
         .where("stock_date IS NOT NULL")
     )

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockfeed.functions import sizes
-from stockfeed.operators.size_runs import record_totals
+from stockfeed.operators.changes import keyed
+from stockfeed.operators.evaluation import computed_once
+from stockfeed.sources.tables import STOCK_KEY
 from stockfeed.storage.workspace import checkpoint
 
 # A pass tests this many choices, so it returns at most this many counts per branch, plus one.
@@ -45,20 +47,29 @@ def greedy_branches(stock: DataFrame, web_branches: Sequence[str]) -> DataFrame:
 
 
 def _supplier_sets(stock: DataFrame, web_branches: Sequence[str]) -> DataFrame:
-    """How many ``sizes`` each set of ``branches`` covers; the set is null for those sold online."""
-    covers = sizes.slot_array(f"{sizes.SELLABLE} > 0").alias("covers")
-    per_slot = sizes.slot_array("collect_list(branch) FILTER (WHERE covers[{slot} - 1])")
-    branches = (
-        record_totals(stock)
-        .select("style_ref", "colour", "branch", covers)
+    """How many ``sizes`` each set of ``branches`` covers; the set is null for those sold online.
+
+    No list here is longer than the number of branches.
+    """
+    totals = keyed(stock).groupBy(*STOCK_KEY).agg(*sizes.slot_sums())
+    is_web = F.col("branch").isin(*web_branches)
+    offers = (
+        computed_once(totals, mask=sizes.sellable_mask(), is_web=is_web)
+        .where("mask != 0")
         .groupBy("style_ref", "colour")
-        .agg(per_slot.alias("slots"))
-        .select(F.explode("slots").alias("branches"))
-        .where("array_size(branches) > 0")
+        .agg(
+            F.expr("bit_or(mask) AS anywhere"),
+            F.expr("bit_or(if(is_web, mask, 0)) AS online"),
+            F.expr("sort_array(collect_list(struct(branch, mask))) AS offers"),
+        )
     )
-    is_online = F.arrays_overlap("branches", _names(web_branches))
-    return branches.groupBy(F.when(~is_online, F.sort_array("branches")).alias("branches")).agg(
-        F.count("*").alias("sizes")
+    offering = "filter(offers, offer -> getbit(offer.mask, slot) = 1).branch"
+    branches = f"if(getbit(online, slot) = 0, {offering}, NULL)"
+    return (
+        offers.withColumn("slot", sizes.each_slot())
+        .where("getbit(anywhere, slot) = 1")
+        .groupBy(F.expr(branches).alias("branches"))
+        .agg(F.count("*").alias("sizes"))
     )
 
 

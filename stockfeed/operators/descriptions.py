@@ -9,6 +9,9 @@ from stockfeed.sources.tables import BULLETS, COPY_CELLS
 # The descriptions table keeps the stock system's column names, in which the title is 'descriptio'.
 _TABLE_NAMES = {"title": "descriptio"} | {name: name.replace("_", "") for name in BULLETS}
 
+# Later revisions win. The original sheet has a null saved_at, which is less than any other.
+REVISION_ORDER = ("saved_at", "file_id", "record_no")
+
 _IS_COMPLETE = " AND ".join(f"coalesce({name}, '') != ''" for name in COPY_CELLS)
 
 
@@ -37,16 +40,13 @@ def revisions(product_copy: DataFrame, sheet_records: DataFrame) -> DataFrame:
 
 
 def current_descriptions(candidates: DataFrame) -> DataFrame:
-    """The newest of the complete ``revisions`` of each ref, and how it came to be in the table."""
+    """The newest candidate for each ref, and how it came to be in the table."""
     outcome = F.expr(
         """CASE count(file_id)
             WHEN 0 THEN 'kept' WHEN count(*) THEN 'inserted' ELSE 'updated'
         END"""
     )
-    # The original sheet has a null saved_at, which is less than any other.
-    order = ["saved_at", "file_id", "record_no"]
-    newest = last_per_key(complete_rows(candidates), ["t2tref"], order, outcome=outcome)
-    return map_descriptions(newest.select(*COPY_CELLS, "outcome"))
+    return last_per_key(candidates, ["t2tref"], REVISION_ORDER, outcome=outcome)
 
 
 def latest_titles(product_copy: DataFrame) -> DataFrame:

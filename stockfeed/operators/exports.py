@@ -74,12 +74,13 @@ def line_outcomes(exports: DataFrame) -> DataFrame:
     )
     # Deliveries of one file are identical, so dividing by their number counts the file once
     # without shuffling any text.
+    deliveries = "greatest(count_if(position = 0), 1)"
     per_file = (
         lines.withColumn("outcome", outcome)
         .groupBy("export_id", "fetched_at")
         .agg(
             *[
-                F.expr(f"count_if(outcome = '{name}') div greatest(count_if(position = 0), 1)").alias(name)
+                F.expr(f"count_if(outcome = '{name}') div {deliveries}").alias(name)
                 for name in _LINE_OUTCOMES
             ]
         )

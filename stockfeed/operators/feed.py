@@ -33,6 +33,9 @@ from stockfeed.operators.rollup import (
 )
 from stockfeed.sources.tables import Tables
 
+ROLLUP_INPUTS = ("branch_stock", "styles", "lookups", "listed_styles")
+FEED_INPUTS = (*ROLLUP_INPUTS, "barcodes", "attribute_codes")
+
 # The columns that the legacy database compares without regard to case and trailing spaces.
 _KEY_COLUMNS = {
     "branch_stock": ("style_ref", "colour", "branch"),
@@ -56,6 +59,7 @@ def with_loose_keys(tables: Tables) -> Tables:
 
 def after_registration(tables: Tables, config: FeedConfig = DEFAULT_CONFIG) -> Tables:
     """The tables as a run would see them, with the exports' styles listed. Nothing is stored."""
+    tables.require(*ROLLUP_INPUTS, "shop_exports")
     refs = distinct_styles(tables.shop_exports)
     listed = with_registered(tables.listed_styles, refs, config.loose_keys)
     return with_list(tables, listed, config)
@@ -176,7 +180,8 @@ def family_rows(rollup: DataFrame, config: FeedConfig = DEFAULT_CONFIG) -> DataF
 def feed_projection(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Lay the rows of described families out in the feed's nine columns, after ``keep``."""
     sources = {"ean": "coalesce(get(eans, slot - 1), '')", "rem": "material", "rem2": "fit"}
-    return rows.selectExpr(*keep, *[f"{sources.get(name, name)} AS {name}" for name in FEED_COLUMNS])
+    columns = [f"{sources.get(name, name)} AS {name}" for name in FEED_COLUMNS]
+    return rows.selectExpr(*keep, *columns)
 
 
 def feed_rows(
@@ -188,7 +193,8 @@ def feed_rows(
 
 def assign_chunks(families: DataFrame, chunk_size: int) -> DataFrame:
     """Number the families in key order, as ``family_no`` from 1, and cut them into chunks."""
-    numbered = ordering.with_row_number(ordering.cut_into_ranges(families, *FAMILY_KEY), "family_no")
+    ranged = ordering.cut_into_ranges(families, *FAMILY_KEY)
+    numbered = ordering.with_row_number(ranged, "family_no")
     chunked = numbered.withColumn("chunk", F.expr(f"(family_no - 1) div {chunk_size:d}"))
     return chunked.drop(ordering.RANGE, ordering.POSITION)
 

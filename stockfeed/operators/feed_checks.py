@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockfeed.functions import sizes
-from stockfeed.functions.codes import ref_of
-from stockfeed.functions.rendering import FEED_COLUMNS
-from stockfeed.operators.feed import family_rows
+from stockfeed.functions.codes import ends_in_slot, ref_of, without_slot
+from stockfeed.functions.rendering import FEED_COLUMNS, or_empty
+from stockfeed.operators.feed import family_rows, feed_rows
 from stockfeed.operators.rollup import colour_dimension
 from stockfeed.operators.skew import balanced_join, broadcast_if_small
 from stockfeed.storage.workspace import checkpoint
@@ -32,7 +32,10 @@ def exclusion_reasons(
         styles.selectExpr("style_ref", "true AS is_header")
         .union(listed.selectExpr("sku", "false"))
         .groupBy("style_ref")
-        .agg(F.expr("bool_or(is_header) AS has_header"), F.expr("bool_or(NOT is_header) AS is_listed"))
+        .agg(
+            F.expr("bool_or(is_header) AS has_header"),
+            F.expr("bool_or(NOT is_header) AS is_listed"),
+        )
     )
     reason = F.expr(
         """CASE
@@ -58,7 +61,8 @@ def repeated_join_keys(
     web_stock: DataFrame, styles: DataFrame, lookups: DataFrame, listed: DataFrame
 ) -> DataFrame:
     """The keys that occur more than once in a table the feed joins, and the records they touch."""
-    by_style = _repeats(listed, "sku", "listed_styles").union(_repeats(styles, "style_ref", "styles"))
+    listings = _repeats(listed, "sku", "listed_styles")
+    by_style = listings.union(_repeats(styles, "style_ref", "styles"))
     by_colour = _repeats(colour_dimension(lookups), "colour", "lookups")
     return _with_web_records(by_style, web_stock, "style_ref").union(
         _with_web_records(by_colour, web_stock, "colour")
@@ -98,8 +102,18 @@ def misleading_flags(rollup: DataFrame) -> DataFrame:
     )
 
 
-def sku_collisions(feed: DataFrame) -> DataFrame:
-    """The SKUs with several feed rows, and how far those rows disagree."""
+def sku_collisions(families: DataFrame) -> DataFrame:
+    """The SKUs with several feed rows, and how far those rows disagree.
+
+    Equal SKUs have equal stems, and a family has at most two: that of its sizes and that of its
+    parent. So only families that share a stem are fanned out and shuffled as feed rows.
+    """
+    parent_stem = F.when(sizes.has_sizes(), _stem("parent_sku"))
+    stems = F.array_distinct(F.array(or_empty("parent_sku"), or_empty(parent_stem)))
+    stemmed = checkpoint(families).withColumn("stem", F.explode(stems))
+    shared = stemmed.groupBy("stem").count().where("count > 1").select("stem")
+    suspects = balanced_join(stemmed, shared, ["stem"], "left_semi")
+    feed = feed_rows(suspects, keep=["stem"]).where(F.col("stem") == _stem("sku"))
     versions = feed.groupBy(*FEED_COLUMNS).agg(F.count("*").alias("copies"))
     return (
         versions.groupBy("sku")
@@ -114,6 +128,11 @@ def sku_collisions(feed: DataFrame) -> DataFrame:
     )
 
 
+def _stem(name: str) -> Column:
+    """A SKU without its last digits, if those could be a slot."""
+    return F.expr(f"if({ends_in_slot(name)}, {without_slot(name)}, {name})")
+
+
 def completeness(feed: DataFrame) -> DataFrame:
     """Per season, the sellable sizes and how many of them lack each value that the shop needs."""
     return (

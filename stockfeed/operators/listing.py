@@ -145,7 +145,9 @@ def pass_log(
     """
     steps = (
         registrations.join(style_rows, "sku", "left")
-        .selectExpr("fetched_at", "int(fetched_at IS NOT NULL) AS added", "feed_rows", "false AS ran")
+        .selectExpr(
+            "fetched_at", "int(fetched_at IS NOT NULL) AS added", "feed_rows", "false AS ran"
+        )
         .union(listed.selectExpr("NULL", "count(*)", "0", "false"))
         .union(passes.selectExpr("fetched_at", "0", "0", "ran"))
         .groupBy("fetched_at")

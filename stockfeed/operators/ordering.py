@@ -24,9 +24,8 @@ def cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     checkpointed. It may be filtered before use. Rows should not tie in ``order``.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(
-        ranged.withColumns({RANGE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
-    )
+    notes = {RANGE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}
+    return checkpoint(ranged.withColumns(notes))
 
 
 def with_row_number(ranged: DataFrame, name: str) -> DataFrame:

@@ -16,11 +16,6 @@ from stockfeed.operators.rollup import branch_filter
 from stockfeed.sources.tables import STOCK_KEY
 
 
-def record_totals(stock: DataFrame) -> DataFrame:
-    """The 26 sums of each style, colour and branch."""
-    return keyed(stock).groupBy(*STOCK_KEY).agg(*sizes.slot_sums())
-
-
 def pooled_totals(stock: DataFrame, branches: Sequence[str]) -> DataFrame:
     """The 26 sums of each style and colour over the given branches together."""
     pooled = branch_filter(keyed(stock), branches)
@@ -58,9 +53,12 @@ def size_mix(stock: DataFrame) -> DataFrame:
 
 def runs_with_holes(stock: DataFrame, branches: Sequence[str]) -> DataFrame:
     """The style-colours with an unsellable size between two sellable ones."""
-    sellable_slots = F.array_compact(sizes.slot_array(f"if({sizes.SELLABLE} > 0, {{slot}}, NULL)"))
+    sellable_slots = F.array_compact(sizes.slot_array(f"if({sizes.IS_SELLABLE}, {{slot}}, NULL)"))
     runs = pooled_totals(stock, branches).select(
-        "style_ref", "colour", sellable_slots.alias("slots"), sizes.sellable_total().alias("sellable")
+        "style_ref",
+        "colour",
+        sellable_slots.alias("slots"),
+        sizes.sellable_total().alias("sellable"),
     )
     return runs.selectExpr(
         "style_ref",
@@ -103,19 +101,24 @@ def transfers(stock: DataFrame, web_branches: Sequence[str]) -> DataFrame:
 
     Only style-colours with a shortfall are unpivoted, and a window holds one row per branch.
     """
-    balance = "coalesce({gross}, 0) - coalesce({held}, 0)"
+    balances = sizes.slot_array("sum(coalesce({gross}, 0L) - coalesce({held}, 0L))")
+    is_web = F.col("branch").isin(*web_branches)
     oversold = (
-        pooled_totals(stock, web_branches)
-        .where(sizes.any_slot(f"{balance} < 0"))
-        .select("style_ref", "colour", sizes.slot_array(f"-({balance})").alias("shortfalls"))
+        keyed(stock.where(is_web))
+        .groupBy("style_ref", "colour")
+        .agg(balances.alias("web"))
+        .where("array_min(web) < 0")
     )
-    elsewhere = record_totals(stock.where(~F.col("branch").isin(*web_branches))).select(
-        *STOCK_KEY, sizes.slot_array(balance).alias("spares")
+    elsewhere = (
+        keyed(stock.where(~is_web))
+        .groupBy(*STOCK_KEY)
+        .agg(balances.alias("spares"))
+        .where("array_max(spares) > 0")
     )
     offers = (
         elsewhere.join(oversold, ["style_ref", "colour"])
-        .selectExpr(*STOCK_KEY, "shortfalls", "posexplode(spares) AS (index, spare)")
-        .selectExpr(*STOCK_KEY, "index + 1 AS slot", "spare", "shortfalls[index] AS shortfall")
+        .selectExpr(*STOCK_KEY, "web", "posexplode_outer(spares) AS (index, spare)")
+        .selectExpr(*STOCK_KEY, "index + 1 AS slot", "spare", "-web[index] AS shortfall")
         .where("spare > 0 AND shortfall > 0")
     )
     sent_before = (

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from stockfeed.functions.sizes import any_slot, slot_array
 from stockfeed.operators.changes import keyed
+from stockfeed.operators.frequency import frequent_keys, hash_is_in, merge_group
+from stockfeed.session import shuffle_partitions
 from stockfeed.storage.workspace import checkpoint
 
 # 2^14 entries give a distinct count a standard error of 0.8%, and an overlap one of at most 0.004.
@@ -20,9 +22,14 @@ def range_summaries(stock: DataFrame) -> DataFrame:
         .select("branch", "style_ref", "colour", F.posexplode(slot_array("{gross}")))
         .where("col > 0")
     )
-    return stocked.groupBy("branch").agg(
-        F.expr(f"hll_sketch_agg(xxhash64(style_ref), {_LOG_ENTRIES}) AS styles"),
-        F.expr(f"hll_sketch_agg(xxhash64(style_ref, colour, pos), {_LOG_ENTRIES}) AS sizes"),
+    return (
+        stocked.groupBy("branch", merge_group())
+        .agg(
+            F.expr(f"hll_sketch_agg(xxhash64(style_ref), {_LOG_ENTRIES}) AS styles"),
+            F.expr(f"hll_sketch_agg(xxhash64(style_ref, colour, pos), {_LOG_ENTRIES}) AS sizes"),
+        )
+        .groupBy("branch")
+        .agg(F.hll_union_agg("styles").alias("styles"), F.hll_union_agg("sizes").alias("sizes"))
     )
 
 
@@ -53,8 +60,10 @@ def range_overlaps(stock: DataFrame) -> DataFrame:
     sketches = checkpoint(
         keyed(stock)
         .where(any_slot("{gross} > 0"))
-        .groupBy("branch")
+        .groupBy("branch", merge_group())
         .agg(F.expr(f"theta_sketch_agg(xxhash64(style_ref, colour), {_LOG_ENTRIES}) AS sketch"))
+        .groupBy("branch")
+        .agg(F.expr(f"theta_union_agg(sketch, {_LOG_ENTRIES}) AS sketch"))
     )
     others = F.explode(sketches.agg(F.collect_list("branch")).scalar())
     pairs = sketches.select(F.col("branch").alias("branch_a"), others.alias("branch_b"))
@@ -63,6 +72,7 @@ def range_overlaps(stock: DataFrame) -> DataFrame:
     either = f"theta_sketch_estimate(theta_union(a, b, {_LOG_ENTRIES + 2}))"
     return (
         pairs.where("branch_a < branch_b")
+        .repartition(shuffle_partitions(stock.sparkSession), "branch_a")
         .join(sketches.toDF("branch_a", "a"), "branch_a")
         .join(sketches.toDF("branch_b", "b"), "branch_b")
         .selectExpr("branch_a", "branch_b", f"least({shared} / {either}, 1D) AS overlap")
@@ -72,19 +82,15 @@ def range_overlaps(stock: DataFrame) -> DataFrame:
 def frequent_style_colours(stock: DataFrame, one_in: int) -> DataFrame:
     """The style-colours with at least one in ``one_in`` of the stock records, and their counts.
 
-    A frequent-items summary names at most ``one_in`` candidates and misses none. Only their rows
-    are then counted, so the shuffle does not grow with the number of style-colours.
+    A frequent-items sketch names the candidates and misses none. Only their rows are then counted,
+    so the shuffle does not grow with the number of style-colours.
     """
-    records = stock.where("style_ref IS NOT NULL AND colour IS NOT NULL").selectExpr(
-        "style_ref", "colour", "xxhash64(style_ref, colour) AS item"
-    )
-    (candidates,) = records.freqItems(["item"], support=1 / one_in).first()
-    is_candidate = f"item IN ({', '.join(f'{item}L' for item in candidates) or 'NULL'})"
-    counts = records.groupBy(F.expr(f"if({is_candidate}, struct(style_ref, colour), NULL) AS pair")).agg(
-        F.count("*").alias("records")
-    )
+    pair = ["style_ref", "colour"]
+    records = stock.where("style_ref IS NOT NULL AND colour IS NOT NULL")
+    total, candidates = frequent_keys(records, pair, one_in)
     return (
-        counts.withColumn("total", F.expr("sum(records) OVER ()"))
-        .where(f"pair IS NOT NULL AND records * {one_in:d} >= total")
-        .select("pair.*", "records")
+        records.where(hash_is_in(pair, candidates))
+        .groupBy(*pair)
+        .agg(F.count("*").alias("records"))
+        .where(F.col("records") * one_in >= total)
     )

@@ -6,6 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockfeed.operators.frequency import frequent_keys, hash_is_in, key_hash
 from stockfeed.session import shuffle_partitions
 from stockfeed.storage.files import FileSystem
 
@@ -14,8 +15,8 @@ MIN_ROWS_PER_PIECE = 5000
 # Pieces are smaller than a partition's fair share, because hashing may put several into one.
 PIECES_PER_PARTITION = 4
 
-# Keys outside the heaviest thousand each hold less than 0.1% of the rows.
-_HEAVIEST_KEYS = 1000
+# A key with fewer than one in this many rows counts as ordinary on a cluster of any size.
+_RAREST_HOT_KEY = 2000
 
 
 def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -42,18 +43,14 @@ def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fixed-size sketch, in one pass over the key columns without a shuffle of rows. An error in them
     affects the balance of a join, never its result.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    total, heaviest = rows.selectExpr(
-        "count(*)", f"approx_top_k({key_hash}, {_HEAVIEST_KEYS})"
-    ).first()
-    share = total // shuffle_partitions(rows.sparkSession)
-    piece = max(share // PIECES_PER_PARTITION, MIN_ROWS_PER_PIECE)
-    hot = {hashed: count // piece + 1 for hashed, count in heaviest if count > piece}
+    shares = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    total, counts = frequent_keys(rows, keys, one_in=min(shares, _RAREST_HOT_KEY))
+    piece = max(total // shares, MIN_ROWS_PER_PIECE)
+    hot = {hashed: count // piece + 1 for hashed, count in counts.items() if count > piece}
     if not hot:
         return None
-    hashes = ", ".join(f"{hashed}L" for hashed in hot)
     entries = ", ".join(f"{hashed}L, {pieces}" for hashed, pieces in hot.items())
-    return F.expr(f"if({key_hash} IN ({hashes}), map({entries})[{key_hash}], 1)")
+    return F.expr(f"if({hash_is_in(keys, hot)}, map({entries})[{key_hash(keys)}], 1)")
 
 
 def salted_join(

@@ -45,7 +45,7 @@ def attribute_decode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish one JSON document per style, with its title and sizes, for the shop's search index."""
+    """Publish one JSON document per style, with its title and sizes, for the search index."""
     tables = feed.after_registration(Tables(spark, data_dir))
     totals = feed.listed_totals(tables).where("parent_sku IS NOT NULL")
     families = join_styles(barcode_lookup(totals, tables.barcodes), tables.styles)

@@ -10,7 +10,8 @@ SEASON_ROLLOVER = f"""
               rank() OVER (ORDER BY new_date DESC) AS new_rank
     FROM (
         SELECT style_ref,
-               max({common.sort_date("W18")}) AS old_date, max({common.sort_date("S19")}) AS new_date
+               max({common.sort_date("W18")}) AS old_date,
+               max({common.sort_date("S19")}) AS new_date
         FROM styles
         WHERE style_ref IS NOT NULL AND lastdelv IS NOT NULL
         GROUP BY style_ref

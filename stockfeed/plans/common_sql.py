@@ -32,7 +32,8 @@ WEB_STOCK = "SELECT * FROM branch_stock WHERE branch IN ('A', 'G')"
 STOCK_SIZES = f"SELECT style_ref, colour, branch, {SIZE_CELLS} FROM branch_stock"
 
 COLOUR_ROWS = """
-    SELECT look_key, right(look_key, 3) AS colour, f1, f7 FROM lookups WHERE left(look_key, 3) = 'COL'
+    SELECT look_key, right(look_key, 3) AS colour, f1, f7
+    FROM lookups WHERE left(look_key, 3) = 'COL'
 """
 
 EXPORT_PIECES = """
@@ -75,7 +76,8 @@ LATEST_CHANGES = f"""
 CHANGED_STOCK = f"""
     SELECT * FROM branch_stock ANTI JOIN ({LATEST_CHANGES}) USING (style_ref, colour, branch)
     UNION ALL
-    SELECT style_ref, colour, branch, {QUANTITY_COLUMNS} FROM ({LATEST_CHANGES}) WHERE NOT is_deleted
+    SELECT style_ref, colour, branch, {QUANTITY_COLUMNS}
+    FROM ({LATEST_CHANGES}) WHERE NOT is_deleted
 """
 
 STYLE_FACTS = """

@@ -5,7 +5,6 @@ restore the archived files to a new landing folder first. The audits read the ar
 """
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,11 +36,12 @@ def stock_feed_from_dbase(
 
 def with_dbase_tables(tables: Tables, landing_dir: str, output_dir: str) -> Tables:
     """Exchange four tables for their dBASE files, quarantining unreadable files and bad cells."""
-    slices = {name: dbase.read_slices(tables.spark, landing_dir, name) for name in dbase.DBASE_TABLES}
-    everything = reduce(DataFrame.union, slices.values())
-    quarantine(dbase.unreadable_files(everything), output_dir, "unreadable_dbase_files")
-    quarantine(dbase.bad_cells(everything), output_dir, "bad_dbase_cells")
-    scans = {name: dbase.dbase_scan(slices[name], dbase.fields_of(name)) for name in slices}
+    spark = tables.spark
+    headers = dbase.read_headers(spark, landing_dir, *dbase.DBASE_TABLES)
+    quarantine(dbase.unreadable_files(headers), output_dir, "unreadable_dbase_files")
+    slices = dbase.read_slices(spark, landing_dir, *dbase.DBASE_TABLES)
+    quarantine(dbase.bad_cells(slices), output_dir, "bad_dbase_cells")
+    scans = {table: _landed_records(spark, landing_dir, table) for table in dbase.DBASE_TABLES}
     # Barcodes are ranked by file and then by record; any orderable rec_no serves the feed.
     scans["barcodes"] = scans["barcodes"].withColumn("rec_no", F.struct("file_id", "record_no"))
     return tables.replace(**scans)
@@ -56,21 +56,27 @@ def load_dbase_table(
 ) -> DataFrame:
     """Store one table's dBASE files as a typed table, and quarantine those that are unreadable."""
     output_dir = output_folder(spark, output_dir)
-    slices = dbase.read_slices(spark, landing_dir or _restore(spark, data_dir, table), table)
-    quarantine(dbase.unreadable_files(slices), output_dir, f"unreadable_{table}_files")
-    records = dbase.dbase_scan(slices, dbase.fields_of(table))
-    return publish_table(records, f"{output_dir}/dbase/{table}")
+    landing_dir = landing_dir or _restore(spark, data_dir, table)
+    headers = dbase.read_headers(spark, landing_dir, table)
+    quarantine(dbase.unreadable_files(headers), output_dir, f"unreadable_{table}_files")
+    return publish_table(_landed_records(spark, landing_dir, table), f"{output_dir}/dbase/{table}")
 
 
 def dbase_stock_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Load the stock files, whose layouts differ, into one typed table."""
     return load_dbase_table(spark, data_dir, output_dir, landing_dir, "branch_stock")
 
 
 def dbase_styles_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, landing_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """Load the style header files, converting their dates, prices and legacy-encoded text."""
     return load_dbase_table(spark, data_dir, output_dir, landing_dir, "styles")
@@ -101,7 +107,12 @@ def converted_header_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         "sell_text": typed["sell"]._replace(kind="string"),
         "sell": typed["sell"],
     }
-    return dbase.dbase_scan(_archived_slices(spark, data_dir).where("source_table = 'styles'"), fields)
+    style_files = _archived_slices(spark, data_dir).where("source_table = 'styles'")
+    return dbase.dbase_scan(style_files, fields)
+
+
+def _landed_records(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
+    return dbase.dbase_scan(dbase.read_slices(spark, landing_dir, table), dbase.fields_of(table))
 
 
 def _archived_slices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from stockfeed.operators import descriptions
 from stockfeed.sinks.tables import publish_table, quarantine
 from stockfeed.sources import sheets
 from stockfeed.sources.tables import read_table
+from stockfeed.storage.publishing import is_published
 from stockfeed.storage.workspace import checkpoint, landing_folder, output_folder
 
 
@@ -43,9 +44,10 @@ def merge_descriptions(
     output_dir: str | None = None,
     landing_dir: str | None = None,
 ) -> DataFrame:
-    """Store one current text per style, from the description sheet and all its later revisions.
+    """Upsert revised sheets into the stored descriptions, which keep one current text per style.
 
-    The revisions are the archived sheets, or those in ``landing_dir``.
+    The sheets are the archived ones, or those in ``landing_dir``. Each stored text notes where it
+    came from, so it outlives its sheet and is not displaced by an older one that arrives late.
     """
     copy = read_table(spark, data_dir, "product_copy")
     output_dir = output_folder(spark, output_dir)
@@ -55,12 +57,17 @@ def merge_descriptions(
         files = sheets.read_sheets(spark, landing_dir)
     revisions = descriptions.revisions(copy, _accepted_records(files, output_dir))
     quarantine(descriptions.incomplete_rows(revisions), output_dir, "incomplete_revisions")
-    current = descriptions.current_descriptions(revisions)
-    return publish_table(current, f"{output_dir}/current_descriptions")
+
+    path = f"{output_dir}/current_descriptions"
+    candidates = descriptions.map_descriptions(descriptions.complete_rows(revisions))
+    if is_published(spark, path):
+        candidates = candidates.unionByName(spark.read.schema(candidates.schema).parquet(path))
+    merged = publish_table(descriptions.current_descriptions(candidates), path)
+    return merged.drop(*descriptions.REVISION_ORDER)
 
 
 def sheet_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole description sheet under the table's column names, with blank cells as empty text."""
+    """The whole description sheet under the table's column names; blank cells are empty text."""
     return descriptions.map_descriptions(read_table(spark, data_dir, "product_copy").fillna(""))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockfeed.config import WEB_BRANCHES
 from stockfeed.operators import feed_checks
 from stockfeed.operators.exports import newest_fetch, shop_parents
-from stockfeed.operators.feed import after_registration, stock_rollup
+from stockfeed.operators.feed import after_registration, feed_families, stock_rollup
 from stockfeed.operators.rollup import branch_filter
 from stockfeed.plans.feeds import feed_preview
 from stockfeed.sources.tables import Tables
@@ -34,7 +34,7 @@ def misleading_stock_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_sku_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs with several feed rows, where the shop's import lets one overwrite another."""
-    return feed_checks.sku_collisions(feed_preview(spark, data_dir))
+    return feed_checks.sku_collisions(feed_families(after_registration(Tables(spark, data_dir))))
 
 
 def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

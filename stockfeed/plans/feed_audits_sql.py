@@ -24,7 +24,8 @@ STOCK_EXCLUSION_REASONS = f"""
 def _repeats(name: str, table: str, key: str, stock_key: str) -> str:
     return f"""
         SELECT '{name}' AS source_table, join_key, copies, versions,
-               (SELECT count(*) FROM ({common.WEB_STOCK}) WHERE {stock_key} = join_key) AS web_records
+               (SELECT count(*) FROM ({common.WEB_STOCK}) WHERE {stock_key} = join_key)
+                   AS web_records
         FROM (
             SELECT {key} AS join_key, count(*) AS copies, count(DISTINCT whole) AS versions
             FROM {table} whole WHERE {key} IS NOT NULL GROUP BY 1 HAVING copies > 1

@@ -58,11 +58,15 @@ def stock_feed_corrected(
 
 
 def stock_feed_strict(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = BUSINESS_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_date: date = BUSINESS_DATE,
 ) -> DataFrame:
     """Publish the feed only if every fed style has a delivery date; return those that block it."""
     output_dir = output_folder(spark, output_dir)
-    return run_feed_job(Tables(spark, data_dir), output_dir, FeedConfig(strict=True), run_date).undated
+    run = run_feed_job(Tables(spark, data_dir), output_dir, FeedConfig(strict=True), run_date)
+    return run.undated
 
 
 def delivered_feed(

@@ -18,7 +18,8 @@ STOCK_FEED_CHUNKED = common.feed(
 
 _CORRECTED_ROWS = f"""
     WITH sizes AS (
-        SELECT {common.FAMILY_KEY}, slot, sku, greatest(qty, 0) AS qty, (qty > 0)::INT AS is_in_stock
+        SELECT {common.FAMILY_KEY}, slot, sku,
+               greatest(qty, 0) AS qty, (qty > 0)::INT AS is_in_stock
         FROM ({common.size_rows(common.rollup(listed="FROM listed_once"))})
         WHERE parent_sku <> ''
     )

@@ -61,7 +61,7 @@ def recreate_listed(spark: SparkSession, data_dir: str, output_dir: str | None =
 def replay_feed_passes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Catch up on the repeating job, with one pass per fetch but none on Sundays; return the log."""
+    """Catch up on the repeating job, one pass per fetch but none on Sundays; return the log."""
     tables = Tables(spark, data_dir)
     output_dir = output_folder(spark, output_dir)
     ran = ~F.weekday("fetched_at").isin(*DEFAULT_CONFIG.skip_weekdays)
@@ -95,7 +95,8 @@ def export_style_refs(
 def export_pieces(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """The landed exports cut at tabs, which is the text that refs are taken from."""
     if landing_dir is None:
-        landing_dir = land_exports(read_table(spark, data_dir, "shop_exports"), landing_folder(spark))
+        archive = read_table(spark, data_dir, "shop_exports")
+        landing_dir = land_exports(archive, landing_folder(spark))
     return export_scan(spark, landing_dir)
 
 

@@ -18,7 +18,9 @@ RESYNC_OUTCOMES = f"""
 """
 
 FEED_PASSES = f"""
-    WITH passes AS (SELECT DISTINCT fetched_at, dayname(fetched_at) <> 'Sunday' AS ran FROM shop_exports),
+    WITH passes AS (
+        SELECT DISTINCT fetched_at, dayname(fetched_at) <> 'Sunday' AS ran FROM shop_exports
+    ),
     appended AS (
         SELECT sku, min(fetched_at) AS added_at
         FROM ({common.EXPORT_MENTIONS}) ANTI JOIN listed_styles USING (sku)
@@ -50,7 +52,8 @@ EXPORT_STYLE_REFS = f"""
 
 EXPORT_LINE_AUDIT = """
     WITH files AS (
-        SELECT DISTINCT export_id, fetched_at, string_split(body, chr(10)) AS lines FROM shop_exports
+        SELECT DISTINCT export_id, fetched_at, string_split(body, chr(10)) AS lines
+        FROM shop_exports
     ), lines AS (
         SELECT export_id, fetched_at, unnest(lines) AS line,
                generate_subscripts(lines, 1) AS line_no, len(lines) AS pieces
@@ -75,7 +78,9 @@ LISTING_STATUS = f"""
         SELECT style_ref FROM styles UNION SELECT style_ref FROM branch_stock
         UNION FROM listed_styles UNION FROM shop
     ),
-    web AS (SELECT style_ref, sum({common.GROSS_UNITS}) AS units FROM ({common.WEB_STOCK}) GROUP BY 1),
+    web AS (
+        SELECT style_ref, sum({common.GROSS_UNITS}) AS units FROM ({common.WEB_STOCK}) GROUP BY 1
+    ),
     flags AS (
         SELECT style_ref,
                style_ref IN (FROM listed_styles) IS TRUE AS is_listed,
@@ -96,7 +101,9 @@ LISTING_STATUS = f"""
 LISTING_SPELLS = f"""
     WITH fetches AS (SELECT DISTINCT fetched_at FROM shop_exports),
     seen AS (SELECT DISTINCT sku, fetched_at FROM ({common.EXPORT_MENTIONS})),
-    missed AS (SELECT sku, fetched_at FROM (SELECT DISTINCT sku FROM seen), fetches EXCEPT FROM seen)
+    missed AS (
+        SELECT sku, fetched_at FROM (SELECT DISTINCT sku FROM seen), fetches EXCEPT FROM seen
+    )
     SELECT sku AS style_ref, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
            count(*) AS fetches, gone_at
     FROM (

@@ -19,7 +19,8 @@ def exported_styles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def styles_to_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported refs that a run would append to the list."""
-    return unlisted_styles(exported_styles(spark, data_dir), read_table(spark, data_dir, "listed_styles"))
+    listed = read_table(spark, data_dir, "listed_styles")
+    return unlisted_styles(exported_styles(spark, data_dir), listed)
 
 
 def web_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,9 @@ def parent_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def family_chunks(spark: SparkSession, data_dir: str, chunk_size: int = FAMILIES_PER_CHUNK) -> DataFrame:
+def family_chunks(
+    spark: SparkSession, data_dir: str, chunk_size: int = FAMILIES_PER_CHUNK
+) -> DataFrame:
     """The number of each family, and the file of the chunked feed that holds it."""
     return feed.assign_chunks(_rollup(spark, data_dir).select(*rollup.FAMILY_KEY), chunk_size)
 
@@ -139,7 +142,9 @@ def header_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select("style_ref", "rem", "material", "rem2", "fit")
 
 
-def header_sort_dates(spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON) -> DataFrame:
+def header_sort_dates(
+    spark: SparkSession, data_dir: str, season: str = CURRENT_SEASON
+) -> DataFrame:
     """Each header's delivery date and season next to the date that the shop sorts it by."""
     sort_date = rendering.season_sort_date("lastdelv", "user1", season).alias("sort_date")
     return read_table(spark, data_dir, "styles").select("style_ref", "user1", "lastdelv", sort_date)

@@ -17,7 +17,8 @@ WEB_RECORD_SIZES = f"""
 COLOURED_RECORDS = f"""
     SELECT * EXCLUDE (f7), style_ref || f7 AS parent_sku
     FROM ({common.WEB_STOCK})
-    JOIN (SELECT colour, f7, count(*) AS copies FROM ({common.COLOUR_ROWS}) GROUP BY ALL) USING (colour)
+    JOIN (SELECT colour, f7, count(*) AS copies FROM ({common.COLOUR_ROWS}) GROUP BY ALL)
+        USING (colour)
 """
 
 RECORD_SKUS = f"""
@@ -65,7 +66,7 @@ PARENT_ROWS = common.feed(f"FROM ({common.FAMILY_ROWS}) WHERE slot = 14")
 FEED_RECORDS = f"""
     SELECT array_to_string([
         '"' || replace(cell, '"', '""') || '"'
-        FOR cell IN [sku, qty::VARCHAR, is_in_stock::VARCHAR, sort_date, ean, price, rem, rem2, season]
+        FOR cell IN [sku, qty::TEXT, is_in_stock::TEXT, sort_date, ean, price, rem, rem2, season]
     ], ',') AS line
     FROM ({STOCK_FEED})
 """
@@ -100,4 +101,6 @@ HEADER_ATTRIBUTES = f"""
     FROM styles
 """
 
-HEADER_SORT_DATES = f"SELECT style_ref, user1, lastdelv, {common.sort_date()} AS sort_date FROM styles"
+HEADER_SORT_DATES = f"""
+    SELECT style_ref, user1, lastdelv, {common.sort_date()} AS sort_date FROM styles
+"""

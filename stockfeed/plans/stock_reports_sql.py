@@ -29,7 +29,8 @@ STOCK_VALUATION_CUBE = f"""
                coalesce(f1, '') AS master_colour, {common.GROSS_UNITS} AS units, price
         FROM branch_stock
         LEFT JOIN ({common.STYLE_FACTS}) USING (style_ref)
-        LEFT JOIN (SELECT colour, max(f1) AS f1 FROM ({common.COLOUR_ROWS}) GROUP BY 1) USING (colour)
+        LEFT JOIN (SELECT colour, max(f1) AS f1 FROM ({common.COLOUR_ROWS}) GROUP BY 1)
+            USING (colour)
     )
     GROUP BY CUBE (branch, season, master_colour)
     HAVING records > 0
@@ -119,7 +120,8 @@ BROKEN_SIZE_RUNS = f"""
 
 TRANSFER_PLAN = f"""
     WITH spare AS (
-        SELECT style_ref, colour, slot, branch, coalesce(sum(gross), 0) - coalesce(sum(held), 0) AS spare
+        SELECT style_ref, colour, slot, branch,
+               coalesce(sum(gross), 0) - coalesce(sum(held), 0) AS spare
         FROM ({common.STOCK_SIZES})
         WHERE {common.HAS_KEY} AND branch NOT IN ('A', 'G')
         GROUP BY ALL

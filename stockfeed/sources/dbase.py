@@ -9,7 +9,7 @@ and its record length is 1 plus the field widths. Its records are the complete o
 declared count, numbered from 1 with the deleted ones included.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from stockfeed.functions import cells
 from stockfeed.functions.cells import DEFAULT_ENCODING
+from stockfeed.operators.evaluation import computed_once
 from stockfeed.session import shuffle_partitions
-from stockfeed.sources.landing import list_files, read_ranges, unpack
+from stockfeed.sources.landing import as_listing, file_sizes, read_ranges, unpack
 from stockfeed.sources.tables import SCHEMAS
 from stockfeed.storage.files import FileSystem
 
 SLICE_BYTES = 4 << 20
+_TASK_BYTES = 64 << 20
 
 # The tables that the stock system keeps as dBASE files.
 DBASE_TABLES = ("branch_stock", "styles", "barcodes", "listed_styles")
@@ -69,25 +71,18 @@ def land_dbase_files(dbase_files: DataFrame, folder: str, *tables: str) -> str:
 
 
 def read_slices(
-    spark: SparkSession, landing: str, table: str, slice_bytes: int = SLICE_BYTES
+    spark: SparkSession, landing: str, *tables: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Slice the files in ``<landing>/<table>``. No task reads more of a file than it decodes."""
-    folder = f"{landing}/{table}"
-    requests = _cut(list_files(spark, folder), slice_bytes).selectExpr(
-        "*",
-        f"""array(
-            named_struct('start', start, 'length', least(stop + {_LONGEST_PART}, size) - start),
-            named_struct('start', 0L, 'length', if(start = 0, 0L, {_LONGEST_PART}L))
-        ) AS ranges""",
-    )
-    slices = read_ranges(spread(requests), folder).withColumns(
-        {
-            "source_table": F.lit(table),
-            "content": F.expr("contents[0]"),
-            "head": F.expr("contents[if(start = 0, 0, 1)]"),
-        }
-    )
-    return _with_header(slices)
+    sizes = _landed_sizes(spark, landing, tables)
+    return _read(_cut(as_listing(spark, sizes), slice_bytes), landing, sum(sizes.values()))
+
+
+def read_headers(spark: SparkSession, landing: str, *tables: str) -> DataFrame:
+    """One slice without records for each file in ``<landing>/<table>``."""
+    sizes = _landed_sizes(spark, landing, tables)
+    cuts = as_listing(spark, sizes).selectExpr("*", "0L AS start", "0L AS stop")
+    return _read(cuts, landing, len(sizes) * _LONGEST_PART)
 
 
 def slice_files(dbase_files: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -102,9 +97,9 @@ def slice_files(dbase_files: DataFrame, slice_bytes: int = SLICE_BYTES) -> DataF
     return _with_header(_cut(sized, slice_bytes).withColumn("content", content))
 
 
-def spread(slices: DataFrame) -> DataFrame:
+def spread(slices: DataFrame, tasks: int | None = None) -> DataFrame:
     """Deal slices evenly over the cluster, which pays where decoding costs more than moving."""
-    return slices.repartition(shuffle_partitions(slices.sparkSession), "file_id", "start")
+    return slices.repartition(tasks or shuffle_partitions(slices.sparkSession), "file_id", "start")
 
 
 def dbase_scan(
@@ -114,33 +109,37 @@ def dbase_scan(
 
     A field is the first of its name in each file, and null in a file that lacks it.
     """
-    wanted = F.lit([field.name for field in fields.values()])
-    layouts = _bind(
+    kinds = dict.fromkeys(field.kind for field in fields.values())
+    groups = [[column for column in fields if fields[column].kind == kind] for kind in kinds]
+    wanted = F.lit([[fields[column].name for column in group] for group in groups])
+    first_named = "name -> get(filter(fields, f -> f.name = name), 0)"
+    layouts = computed_once(
         _with_layout(slices, encoding).withColumn("wanted", wanted),
-        places="transform(wanted, name -> get(filter(fields, f -> f.name = name), 0))",
+        places=f"transform(wanted, names -> transform(names, {first_named}))",
     )
-    raw = "substring(record, places[{0}].position, places[{0}].width)"
-    stripped = _live_records(layouts, "places").selectExpr(
+    # Fields of one type are converted in a loop. Spelled out, 26 of them are too much code to JIT.
+    converted = _live_records(layouts, "places").selectExpr(
         "file_id",
         "record_no",
         *[
-            f"{cells.strip_padding(raw.format(index), field.kind)} AS {column}"
-            for index, (column, field) in enumerate(fields.items())
-        ],
-    )
-    return stripped.selectExpr(
-        "file_id",
-        "record_no",
-        *[
-            f"{cells.coerce_cell(column, field.kind, encoding)} AS {column}"
-            for column, field in fields.items()
+            f"{_converted(f'places[{number}]', kind, encoding)} AS group{number}"
+            for number, kind in enumerate(kinds)
         ],
     )
+    sources = {
+        column: f"group{number}[{index}]"
+        for number, group in enumerate(groups)
+        for index, column in enumerate(group)
+    }
+    columns = [f"{sources[column]} AS {column}" for column in fields]
+    return converted.selectExpr("file_id", "record_no", *columns)
 
 
 def bad_cells(slices: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Every number or date cell of a live record that is neither blank nor convertible."""
-    layouts = _bind(_with_layout(slices, encoding), checked="filter(fields, f -> f.kind IN ('N', 'D'))")
+    layouts = computed_once(
+        _with_layout(slices, encoding), checked="filter(fields, f -> f.kind IN ('N', 'D'))"
+    )
     is_bad = f"if(kind = 'N', NOT {cells.is_number('cell')}, {cells.as_date('cell')} IS NULL)"
     return (
         _live_records(layouts, "source_table", "checked")
@@ -208,6 +207,30 @@ def schema_drift(slices: DataFrame) -> DataFrame:
     ).where("field_type IS NOT NULL")
 
 
+def _landed_sizes(spark: SparkSession, landing: str, tables: Sequence[str]) -> dict[str, int]:
+    return {
+        f"{table}/{name}": size
+        for table in tables
+        for name, size in file_sizes(spark, f"{landing}/{table}").items()
+    }
+
+
+def _read(cuts: DataFrame, landing: str, total_bytes: int) -> DataFrame:
+    """Read each slice far enough to end its last record, and its file's head unless it has it."""
+    ranges = f"""array(
+        named_struct('start', start, 'length', least(stop + {_LONGEST_PART}, size) - start),
+        named_struct('start', 0L, 'length', if(start = 0, 0L, {_LONGEST_PART}L))
+    ) AS ranges"""
+    tasks = max(cuts.sparkSession.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES)
+    slices = read_ranges(spread(cuts, tasks).selectExpr("*", ranges), landing).selectExpr(
+        "*",
+        "substring_index(file_name, '/', 1) AS source_table",
+        "contents[0] AS content",
+        "contents[if(start = 0, 0, 1)] AS head",
+    )
+    return _with_header(slices)
+
+
 def _cut(files: DataFrame, slice_bytes: int) -> DataFrame:
     """One row per slice of each file, from byte ``start`` up to ``stop``; an empty file has one."""
     starts = F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {slice_bytes}L))")
@@ -216,7 +239,7 @@ def _cut(files: DataFrame, slice_bytes: int) -> DataFrame:
 
 def _with_header(slices: DataFrame) -> DataFrame:
     """Read the counts at the start of each slice's ``head``, and shorten that to the header."""
-    counted = _bind(
+    counted = computed_once(
         slices,
         version=_unsigned("head", 0, 1),
         declared=_unsigned("head", 4, 4),
@@ -232,8 +255,8 @@ def _with_layout(slices: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFra
     offsets = f"sequence({step}, greatest(length(header) - 1, {step}), {step})"
     is_end = f"{_unsigned('header', 'at', 1)} = {_DESCRIPTORS_END}"
     name = f"substring_index({_characters('header', 'at', 11)}, chr(0), 1)"
-    closed = _bind(slices, closed_at=f"get(filter({offsets}, at -> {is_end}), 0)")
-    described = _bind(
+    closed = computed_once(slices, closed_at=f"get(filter({offsets}, at -> {is_end}), 0)")
+    described = computed_once(
         closed,
         descriptors=f"""transform(filter({offsets}, at -> at < closed_at), at -> named_struct(
             'name', {cells.decoded(name, encoding)},
@@ -242,8 +265,8 @@ def _with_layout(slices: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFra
             'decimals', int({_unsigned("header", "at + 17", 1)})
         ))""",
     )
-    return _bind(
-        _bind(described, widths="descriptors.width"),
+    return computed_once(
+        computed_once(described, widths="descriptors.width"),
         fields="""transform(descriptors, (d, before) -> struct(
             d.name, d.kind, d.width, d.decimals,
             before + 1 AS field_no,
@@ -268,7 +291,9 @@ def _with_records(layouts: DataFrame) -> DataFrame:
         started = f"(greatest({offset} - header_length, 0) + record_length - 1) div record_length"
         return f"if(problem IS NULL, least({started}, capacity, declared), NULL)"
 
-    bounded = _bind(layouts, earlier=starting_before("start"), through=starting_before("stop"))
+    bounded = computed_once(
+        layouts, earlier=starting_before("start"), through=starting_before("stop")
+    )
     block = _characters(
         "content",
         "int(greatest(header_length + earlier * record_length - start, 0))",
@@ -276,17 +301,7 @@ def _with_records(layouts: DataFrame) -> DataFrame:
     )
     # One pattern cuts the block in a single pass; a substring per record would copy it each time.
     pattern = "concat('(?s).{', record_length, '}')"
-    return _bind(bounded, records=f"regexp_extract_all({block}, {pattern}, 0)")
-
-
-def _bind(rows: DataFrame, **values: str) -> DataFrame:
-    """Add columns that are computed exactly once.
-
-    Catalyst copies the expression of an ordinary column into every filter on it, which compounds
-    over the steps of reading a header. It leaves the output of a generator alone.
-    """
-    members = ", ".join(f"'{name}', {value}" for name, value in values.items())
-    return rows.selectExpr("*", f"inline(array(named_struct({members})))")
+    return computed_once(bounded, records=f"regexp_extract_all({block}, {pattern}, 0)")
 
 
 def _live_records(layouts: DataFrame, *keep: str) -> DataFrame:
@@ -298,6 +313,13 @@ def _live_records(layouts: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def _converted(places: str, kind: str, encoding: str) -> str:
+    """SQL for the values of the current record at an array of ``places``."""
+    cell = cells.strip_padding("substring(record, place.position, place.width)", kind)
+    texts = f"transform({places}, place -> {cell})"
+    return f"transform({texts}, cell -> {cells.coerce_cell('cell', kind, encoding)})"
+
+
 def _characters(data: str, offset: int | str, count: int | str) -> str:
     """SQL for ``count`` bytes from ``offset`` as text with one character per byte."""
     return f"decode(substring({data}, {offset} + 1, {count}), 'ISO-8859-1')"

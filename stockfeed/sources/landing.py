@@ -7,7 +7,7 @@ things through Arrow's file systems. A landed file is named after its arrival nu
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -20,9 +20,11 @@ from stockfeed.storage.files import FileSystem
 _BATCH_BYTES = 32 << 20
 
 
-def file_id(name: Column | str) -> Column:
+def file_id(path: Column | str) -> Column:
     """A file's arrival number. A file with any other name gets a stable id from its hash."""
-    return F.coalesce(F.substring_index(name, ".", 1).try_cast("bigint"), F.xxhash64(name))
+    name = F.substring_index(path, "/", -1)
+    number = F.regexp_extract(name, r"\A(-?[0-9]+)\.\w+\z", 1).try_cast("bigint")
+    return F.coalesce(number, F.xxhash64(name))
 
 
 def unpack(archive: DataFrame, folder: str) -> str:
@@ -52,39 +54,41 @@ def unpack(archive: DataFrame, folder: str) -> str:
     return landing
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_id``, ``file_name`` and ``size`` of a folder's files, empty ones included."""
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file in a folder by name, with the empty ones that Spark passes over."""
     store, root = _arrow_location(spark, folder)
-    found = [
-        entry
+    return {
+        entry.base_name: entry.size
         for entry in store.get_file_info(arrow_fs.FileSelector(root))
         if entry.is_file and not entry.base_name.startswith(("_", "."))
-    ]
-    listing = pa.table(
-        {
-            "file_name": pa.array([entry.base_name for entry in found], pa.string()),
-            "size": pa.array([entry.size for entry in found], pa.int64()),
-        }
-    )
-    return spark.createDataFrame(listing).select(file_id("file_name").alias("file_id"), "*")
+    }
+
+
+def as_listing(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """The ``file_id``, ``file_name`` and ``size`` of each file."""
+    schema = pa.schema({"file_name": pa.string(), "size": pa.int64()})
+    listing = spark.createDataFrame(pa.table([list(sizes), list(sizes.values())], schema=schema))
+    return listing.select(file_id("file_name").alias("file_id"), "*")
 
 
 def read_ranges(requests: DataFrame, folder: str) -> DataFrame:
     """Add ``contents``: the bytes of ``file_name`` for each start and length in ``ranges``."""
     store, root = _arrow_location(requests.sparkSession, folder)
-    batch_bytes = _BATCH_BYTES
+
+    def fetch(file_name: str, ranges: list[dict]) -> list[bytes]:
+        with store.open_input_file(f"{root}/{file_name}") as file:
+            return [file.read_at(span["length"], span["start"]) for span in ranges]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, held = [], 0
             for done, request in enumerate(batch.select(["file_name", "ranges"]).to_pylist(), 1):
-                with store.open_input_file(f"{root}/{request['file_name']}") as file:
-                    spans = [file.read_at(span["length"], span["start"]) for span in request["ranges"]]
-                contents.append(spans)
-                held += sum(map(len, spans))
-                if held >= batch_bytes or done == len(batch):
+                contents.append(fetch(**request))
+                held += sum(map(len, contents[-1]))
+                if held >= _BATCH_BYTES or done == len(batch):
                     served = batch.slice(done - len(contents), len(contents))
-                    yield served.append_column("contents", pa.array(contents, pa.list_(pa.binary())))
+                    column = pa.array(contents, pa.list_(pa.binary()))
+                    yield served.append_column("contents", column)
                     contents, held = [], 0
 
     schema = requests.withColumn("contents", F.lit(None).cast("array<binary>")).schema

@@ -8,7 +8,7 @@ checked and cut with regular expressions. A sheet is one row here, as large as a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockfeed.sources.landing import file_id, list_files, unpack
+from stockfeed.sources.landing import as_listing, file_id, file_sizes, unpack
 from stockfeed.sources.tables import COPY_CELLS
 
 # The sheet's names for the columns of COPY_CELLS.
@@ -30,16 +30,16 @@ def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_id``, ``saved_at`` and ``body`` of each file in a folder."""
     filled = spark.read.format("binaryFile").load(folder)
     # The binary reader passes over empty files, which have to be reported all the same.
-    empty = list_files(spark, folder).where("size = 0").select("file_id")
+    empty = as_listing(spark, file_sizes(spark, folder)).where("size = 0").select("file_id")
     return filled.select(
-        file_id(F.substring_index("path", "/", -1)).alias("file_id"),
+        file_id("path").alias("file_id"),
         F.col("modificationTime").cast("timestamp_ntz").alias("saved_at"),
         F.col("content").cast("string").alias("body"),
     ).unionByName(empty, allowMissingColumns=True)
 
 
 def checked_sheets(sheets: DataFrame) -> DataFrame:
-    """Exchange each ``body`` for its ``header``, its ``records`` and any ``reason`` to refuse it."""
+    """Exchange each ``body`` for ``header``, ``records`` and any ``reason`` to refuse it."""
     text = sheets.withColumn("text", F.regexp_replace("body", r"\A\x{FEFF}", ""))
     cut = text.withColumn("records", F.regexp_extract_all("text", F.lit(_RECORD), 0))
     headed = cut.withColumn("header", _first_cells(F.get("records", 0)))

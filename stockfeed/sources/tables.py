@@ -1,6 +1,8 @@
 """The input tables, read from ``<folder>/<name>.parquet`` with declared schemas."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +70,10 @@ def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
     return spark.range(0).selectExpr(*nulls)
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(_checked_path(spark, folder, name))
 
@@ -86,7 +92,7 @@ def stream_table(
 
 def _checked_path(spark: SparkSession, folder: str, name: str) -> str:
     """Under a declared schema Parquet reads a missing column as nulls, so look before reading."""
-    path = f"{folder}/{name}.parquet"
+    path = table_path(folder, name)
     if not FileSystem(spark, path).exists(path):
         raise InputError(f"table {name} is missing: {path}")
     stored = {column.lower() for column in spark.read.parquet(path).columns}
@@ -127,9 +133,9 @@ class Tables:
         return self._frames[name]
 
     def require(self, *names: str) -> None:
-        """Open the named tables now, so that a job fails before it has changed anything."""
-        for name in names:
-            getattr(self, name)
+        """Open the named tables side by side, so that a job fails before it changes anything."""
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(partial(getattr, self), set(names) - self._frames.keys()))
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """The same inputs with some tables exchanged."""

@@ -32,11 +32,16 @@ def replacing(spark: SparkSession, target: str) -> Iterator[str]:
             _settle_swap(files, target)
 
 
-def is_published(spark: SparkSession, target: str) -> bool:
-    """Whether ``target`` exists, after undoing a replacement that was stopped half way."""
+def recover(spark: SparkSession, target: str) -> None:
+    """Undo a replacement of ``target`` that was stopped between its two renames."""
     files = FileSystem(spark, target)
     _settle_swap(files, files.absolute(target))
-    return files.exists(target)
+
+
+def is_published(spark: SparkSession, target: str) -> bool:
+    """Whether ``target`` exists once it is recovered. Meant for its writer."""
+    recover(spark, target)
+    return FileSystem(spark, target).exists(target)
 
 
 def _outgoing(target: str) -> str:

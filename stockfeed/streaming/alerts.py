@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockfeed.functions.sizes import SELLABLE, SLOTS, per_slot
+from stockfeed.functions.sizes import each_slot, sellable_mask
 from stockfeed.operators.changes import CHANGE_ORDER, keyed
 from stockfeed.operators.keyed import last_per_key
 from stockfeed.operators.ordering import POSITION, RANGE, cut_into_ranges, with_previous
@@ -21,7 +21,9 @@ from stockfeed.storage.batch_tables import UpsertTable
 from stockfeed.storage.workspace import checkpoint
 from stockfeed.streaming.job import StreamJob
 
-_CHANGE = "style_ref string, colour string, branch string, changed_at timestamp_ntz, change_id bigint"
+_CHANGE = (
+    "style_ref string, colour string, branch string, changed_at timestamp_ntz, change_id bigint"
+)
 _ALERT_COLUMNS = ("change_id", "slot", *STOCK_KEY, "changed_at", "alert")
 
 
@@ -49,10 +51,9 @@ class SelloutAlerts(StreamJob):
         return UpsertTable(self.spark, path, f"{_CHANGE}, mask int", STOCK_KEY, CHANGE_ORDER)
 
     def source(self) -> DataFrame:
-        bits = " + ".join(per_slot(f"if({SELLABLE} > 0, shiftleft(1, {{slot}}), 0)"))
-        return keyed(branch_filter(self._stream("stock_changes"), self.config.branches)).selectExpr(
-            *STOCK_KEY, *CHANGE_ORDER, f"if(is_deleted, 0, {bits}) AS mask"
-        )
+        changes = keyed(branch_filter(self._stream("stock_changes"), self.config.branches))
+        mask = F.when(F.col("is_deleted"), 0).otherwise(sellable_mask())
+        return changes.select(*STOCK_KEY, *CHANGE_ORDER, mask.alias("mask"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ranged = cut_into_ranges(self._timeline(batch), *STOCK_KEY, *CHANGE_ORDER)
@@ -61,7 +62,7 @@ class SelloutAlerts(StreamJob):
             .where("change_id IS NOT NULL AND NOT (is_stored AND mask_before <=> stored_before)")
             .drop(RANGE, POSITION, "is_stored")
         )
-        # In this order, a batch repeated after a stop finds unchanged whatever it still has to read.
+        # In this order, a batch repeated after a stop finds all that it has to read unchanged.
         self.alerts.write(_alert_updates(relinked), batch_id)
         self.history.write(relinked.drop("stored_before"), batch_id)
         self.latest.write(last_per_key(batch, STOCK_KEY, CHANGE_ORDER), batch_id)
@@ -76,7 +77,8 @@ class SelloutAlerts(StreamJob):
         """
         keys = batch.select(*STOCK_KEY).distinct()
         (oldest,) = batch.selectExpr("string(min(changed_at))").first()
-        since = self.history.read().where(F.col("changed_at") >= F.lit(oldest).cast("timestamp_ntz"))
+        is_recent = F.col("changed_at") >= F.lit(oldest).cast("timestamp_ntz")
+        since = self.history.read().where(is_recent)
         stored = balanced_join(since, keys, STOCK_KEY, "left_semi")
         latest = self.latest.read().join(keys, list(STOCK_KEY), "left_semi")
         opening = (
@@ -89,7 +91,7 @@ class SelloutAlerts(StreamJob):
             stored.selectExpr(*batch.columns, "mask_before AS stored_before", "true AS is_stored")
             .union(batch.selectExpr("*", "NULL", "false"))
             .groupBy(*batch.columns)
-            .agg(F.expr("max(stored_before) AS stored_before"), F.expr("max(is_stored) AS is_stored"))
+            .agg(*[F.max(name).alias(name) for name in ("stored_before", "is_stored")])
         )
         return changes.unionByName(opening, allowMissingColumns=True)
 
@@ -100,7 +102,7 @@ def _alert_updates(relinked: DataFrame) -> DataFrame:
         "*",
         "coalesce(mask ^ mask_before, 0) AS flipped",
         "coalesce(mask ^ stored_before, 0) AS flipped_before",
-    ).withColumn("slot", F.explode(F.lit(list(SLOTS))))
+    ).withColumn("slot", each_slot())
     alert = F.expr(
         """CASE
             WHEN getbit(flipped, slot) = 0 THEN NULL

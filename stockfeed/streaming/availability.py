@@ -41,7 +41,8 @@ class SizeAvailability(StreamJob):
 
     @cached_property
     def sizes(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/sizes", as_ddl(_TYPES), [*FAMILY_KEY, "slot"])
+        keys = [*FAMILY_KEY, "slot"]
+        return UpsertTable(self.spark, f"{self.folder}/sizes", as_ddl(_TYPES), keys)
 
     def source(self) -> DataFrame:
         self.tables.require("styles", "listed_styles")

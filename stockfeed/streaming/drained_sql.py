@@ -31,7 +31,7 @@ SELLOUT_ALERTS = f"""
         FROM (SELECT DISTINCT * FROM stock_changes)
         WHERE {common.HAS_KEY} AND branch IN ('A', 'G')
     ), states AS (
-        SELECT *, NOT is_deleted AND coalesce(gross, 0) > greatest(coalesce(held, 0), 0) AS available
+        SELECT *, NOT is_deleted AND coalesce(gross, 0) > greatest(held, 0) AS available
         FROM sizes
     )
     SELECT change_id, slot, style_ref, colour, branch, changed_at,

@@ -18,13 +18,13 @@ _BRANCHES = ["A", "A", "A", "G", "G", "B", "C", "D", "a", "A ", "", "É/x=%41",
 _QUANTITIES = [0, 0, 1, 1, 2, 3, 7, -1] * 12 + [2**31 - 1, -(2**31)]
 _IDS = ["1", "1", "2", "3", "01", "2 ", "77", "", None]
 _SEASONS = ["S19", "s19", "S19 ", "W18", "w18", 'W18,"B"', "été", 'a"\r\n"b\r\n\r\nc\n', "", None]
-_DATES = ["2016-02-29", "2019-03-17", "2019-03-11", "2019-02-18", "2018-12-18", "2019-08-31", "0001-01-01"]
+_DATES = "2016-02-29 2019-03-17 2019-03-11 2019-02-18 2018-12-18 2019-08-31 0001-01-01".split()
 _PRICES = ["0.00", "0.50", "35.50", "100.00", "49.99", "-5.10", "9999999999.99"]
 _EANS = [
     *("4006381333931", "4006381333932", "5012345678900", "0000000000000", "5012345678900 "),
     *("50123\r\n45678900", "4006381333931\u2028", "\u2029", "123", "٥٠١٢٣٤٥٦٧٨٩٠٠", "", None),
 ]
-_TEXTS = ["Suede boot", "a,b", 'say "hi"', "two\r\nlines", "lf\n", "back\\", " ", "NULL", "é😀", "cr\rin"]
+_TEXTS = ["Suede", "a,b", 'say "hi"', "two\r\nlines", "lf\n", "back\\", " ", "NULL", "é😀", "c\rr"]
 
 # The pieces collide: 12345 + 6010 is 123456 + 010, and an empty piece makes size SKUs of parents.
 _LOOKUPS = [
@@ -44,8 +44,9 @@ _LOOKUPS = [
 ]
 
 _DBASE_NUMBERS = [
-    *("1", "  2", "3", "0", "-1", "+4", "", "2.5", "3.5", "-0.5", ".5", "7.", "007", "12.345", "-1.005"),
-    *("****", "1e3", "1 2", "-", ".", "1.2.3", "\t1", "5€", "2147483647.5", "-2147483648", "9" * 45),
+    *("1", "  2", "3", "0", "-1", "+4", "", "2.5", "3.5", "-0.5", ".5", "7.", "007", "12.345"),
+    *("-1.005", "****", "1e3", "1 2", "-", ".", "1.2.3", "\t1", "5€"),
+    *("2147483647.5", "-2147483648", "9" * 45),
     *("0.5" + "0" * 40 + "1", "9999999999.995", "0" * 44 + "8"),
 ]
 _DBASE_CELLS = {
@@ -53,7 +54,7 @@ _DBASE_CELLS = {
     "SKU": [*_PLAIN_REFS, ""],
     "COLOUR": ["001", "002", "004", ""],
     "BRANCH": ["A", "G", "B"],
-    "LASTDELV": ["20190115", "20160229", "20190229", "00000101", "00010101", "2019011", "2019-1-1", ""],
+    "LASTDELV": [*"20190115 20160229 20190229 00000101 00010101 2019011 2019-1-1".split(), ""],
     "REM": ["1", "01", ""],
     "REM2": ["2", ""],
     "USER1": ["S19", "Œ€‘é", "a\r\n\x1a", ""],
@@ -140,7 +141,8 @@ def _barcode(dice: random.Random) -> dict:
 
 def _export(dice: random.Random, number: int) -> dict:
     def line() -> str:
-        sku = dice.choice([*filter(None, _REFS), f"ONLY{number:02d}"]) + dice.choice(["010", "020001", ""])
+        ref = dice.choice([*filter(None, _REFS), f"ONLY{number:02d}"])
+        sku = ref + dice.choice(["010", "020001", ""])
         return dice.choice([*[f"1\tname\t{sku}"] * 4, f'2\ta\nb\t "{sku}" ', sku, "3\t\t", ""])
 
     end = dice.choice(["\n", "\r\n"])
@@ -181,7 +183,8 @@ def _sheet(dice: random.Random, number: int) -> dict:
         records.append([*(values[place] for place in order), "note"][: dice.choice([10, 11, 4, 1])])
     end = dice.choice(["\n", "\r\n", "\r\n\n"])
     body = end.join(",".join(map(cell, record)) for record in records) + dice.choice([end, ""])
-    faulty = [body + '\n"open', body + '\na"b', body + '\n"a"b', body.replace("TITLE", "Title"), "", None]
+    faulty = [body + tail for tail in ('\n"open', '\na"b', '\n"a"b')]
+    faulty += [body.replace("TITLE", "Title"), "", None]
     return {
         "file_id": number,
         "saved_at": datetime(2019, 3, dice.choice([4, 5])),
@@ -202,8 +205,9 @@ def _dbase_file(dice: random.Random, number: int) -> dict:
         else (name, "N", dice.choice([4, 13, 50]), dice.choice([0, 2]))
         for name in names
     ]
+    pools = [_DBASE_CELLS.get(name, _DBASE_NUMBERS) for name in names]
     records = [
-        (dice.choice("     *x"), [dice.choice(_DBASE_CELLS.get(name, _DBASE_NUMBERS)) for name in names])
+        (dice.choice("     *x"), [dice.choice(pool) for pool in pools])
         for _ in range(dice.choice([0, 3, 25]))
     ]
     declared = dice.choice([None, None, None, max(len(records) - 1, 0), 2**32 - 1])

@@ -1,5 +1,6 @@
 """Read description sheets one character at a time without Spark."""
 
+import itertools
 from collections.abc import Sequence
 
 HEADERS = ["T2TREF", "TITLE", "DESCRIPTION", *(f"Bullet {number}" for number in range(1, 8))]
@@ -42,7 +43,7 @@ def sheet_rows(body: str | None) -> list[dict] | None:
         return None
     names = [COLUMNS[HEADERS.index(name)] for name in records[0][:10]]
     return [
-        dict.fromkeys(names) | {name: cell or None for name, cell in zip(names, cells, strict=False)}
+        {name: cell or None for name, cell in itertools.zip_longest(names, cells[:10])}
         for cells in records[1:]
     ]
 

@@ -33,9 +33,10 @@ class TestCommands:
         assert not Path(output_dir, "feed").exists()
 
     def test_feed_reads_landed_dbase_files_and_exports(self, golden_dir, tmp_path, output_dir):
-        stock = [("REF", "C", 6, 0), ("COLOUR", "C", 3, 0), ("BRANCH", "C", 1, 0), ("Q12", "N", 4, 0)]
+        stock = [(name, "C", 6, 0) for name in ("REF", "COLOUR", "BRANCH")] + [("Q12", "N", 4, 0)]
+        records = [(" ", ["700007", "001", "A", "3"])]
         files = {
-            "dbase/branch_stock/1.dbf": dbase_files.build(stock, [(" ", ["700007", "001", "A", "3"])]),
+            "dbase/branch_stock/1.dbf": dbase_files.build(stock, records),
             "dbase/styles/1.dbf": dbase_files.build(stock[:1], [(" ", ["700007"])]),
             "dbase/barcodes/1.dbf": b"",
             "dbase/listed_styles/1.dbf": b"",
@@ -51,8 +52,9 @@ class TestCommands:
         assert quantities == [("700007010002", 3), ("700007010", 0)]
 
     def test_run_passes_options_and_saves_the_result(self, golden_dir, output_dir):
-        query = ["--statement", "SELECT user1 FROM styles WHERE style_ref = ?", "--values", "100002"]
-        assert main(["run", "bound_sql_query", "--data-dir", golden_dir, *query, "--save", output_dir]) == 0
+        statement = "SELECT user1 FROM styles WHERE style_ref = ?"
+        options = ["--statement", statement, "--values", "100002", "--save", output_dir]
+        assert main(["run", "bound_sql_query", "--data-dir", golden_dir, *options]) == 0
         assert stored_rows(output_dir) == [{"user1": "s19"}]
 
 

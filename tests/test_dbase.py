@@ -101,7 +101,9 @@ def test_bad_cells(spark, data_dir):
 @every_dataset
 def test_schema_drift(spark, data_dir):
     layouts = [
-        (file["source_table"], parsed.descriptors) for file, parsed in parsed_files(data_dir) if parsed
+        (file["source_table"], parsed.descriptors)
+        for file, parsed in parsed_files(data_dir)
+        if parsed
     ]
     tables = Counter(table for table, _ in layouts)
     names = Counter((table, name) for table, fields in layouts for name in {f[0] for f in fields})
@@ -142,7 +144,7 @@ def test_the_feed_is_that_of_the_decoded_tables(spark, data_dir, tmp_path, outpu
 def test_where_files_are_cut_makes_no_difference(spark, awkward_dir, tmp_path, slice_bytes):
     archive = read_table(spark, awkward_dir, "dbase_files")
     landing = dbase.land_dbase_files(archive, str(tmp_path), "styles")
-    from_folder = dbase.read_slices(spark, landing, "styles", slice_bytes)
+    from_folder = dbase.read_slices(spark, landing, "styles", slice_bytes=slice_bytes)
     from_archive = dbase.slice_files(archive, slice_bytes)
 
     records = dbase.dbase_scan(from_folder, dbase.fields_of("styles"))

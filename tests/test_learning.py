@@ -36,7 +36,8 @@ EXAMPLES = {
     learning.attribute_suggestions: f"""
         SELECT style_ref,
                max(rem) FILTER (
-                   rem <> '' AND rem IN (SELECT attr_id FROM attribute_codes WHERE attr_group = 'REM1')
+                   rem <> ''
+                   AND rem IN (SELECT attr_id FROM attribute_codes WHERE attr_group = 'REM1')
                ) AS known_id,
                CASE WHEN known_id IS NULL THEN 'unlabelled' ELSE {SPLIT} END AS subset
         FROM styles WHERE style_ref IN (SELECT t2tref FROM product_copy) GROUP BY style_ref
@@ -72,7 +73,9 @@ def subsets(rows: list[dict]) -> tuple[list[dict], list[dict]]:
     return tuple([row for row in rows if row["subset"] == name] for name in ("train", "test"))
 
 
-@pytest.mark.parametrize("data_dir", ["awkward_dir", "single_style_dir", "empty_dir"], indirect=True)
+@pytest.mark.parametrize(
+    "data_dir", ["awkward_dir", "single_style_dir", "empty_dir"], indirect=True
+)
 @pytest.mark.parametrize("job", EXAMPLES)
 def test_every_example_gets_a_prediction_however_little_there_is_to_learn(spark, data_dir, job):
     scored = job(spark, data_dir)
@@ -119,12 +122,14 @@ def test_materials_beat_the_commonest_one(spark, medium_dir, output_dir):
 
 def test_sellouts_rank_above_the_other_records(spark, sample_root, golden_dir, output_dir):
     _, test = subsets(rows_of(learning.sellout_risk(spark, f"{sample_root}/sf0.1", output_dir)))
-    sold, kept = ([row["risk"] for row in test if row["sold_out"] == flag] for flag in (True, False))
+    sold = [row["risk"] for row in test if row["sold_out"]]
+    kept = [row["risk"] for row in test if not row["sold_out"]]
     assert (1 + np.sign(np.subtract.outer(sold, kept)).mean()) / 2 >= 0.7
 
     model = PipelineModel.load(model_path(output_dir, sellouts.MODEL_NAME))
     tables = Tables(spark, golden_dir)
-    scored = sellouts.score_sellouts(model, sellouts.stock_signals(tables.branch_stock, tables.styles))
+    signals = sellouts.stock_signals(tables.branch_stock, tables.styles)
+    scored = sellouts.score_sellouts(model, signals)
     assert all(0 <= row["risk"] <= 1 for row in rows_of(scored))
 
 

@@ -85,9 +85,11 @@ def test_ranges_give_what_single_task_windows_give(lopsided, settings):
     # The gap empties whole ranges in the middle of the hot key.
     outside_gap = "id NOT BETWEEN 500 AND 2500"
     found = ordering.with_running_total(ranged.where(outside_gap), "id", "total", by=["key"])
-    found = ordering.with_next(ordering.with_previous(found, "id", "before", ["key"]), "id", "after", ["key"])
+    found = ordering.with_previous(found, "id", "before", by=["key"])
+    found = ordering.with_next(found, "id", "after", by=["key"])
     window = "OVER (PARTITION BY key ORDER BY id)"
-    plain = rows.where(outside_gap).selectExpr("id", *[f"{f}(id) {window}" for f in ("sum", "lag", "lead")])
+    windows = [f"{function}(id) {window}" for function in ("sum", "lag", "lead")]
+    plain = rows.where(outside_gap).selectExpr("id", *windows)
     assert tuples_of(found.select("id", "total", "before", "after")) == tuples_of(plain)
 
 
@@ -108,7 +110,7 @@ def test_components_of_long_chains_stars_and_tangles(spark):
 def test_sku_groups_follow_shared_barcodes(spark, data_dir):
     users = defaultdict(set)
     for row in table_rows(data_dir, "barcodes"):
-        ean = "".join(letter for letter in row["ean_code"] or "" if letter not in "\r\n\u2028\u2029")
+        ean = (row["ean_code"] or "").translate(dict.fromkeys([0x0D, 0x0A, 0x2028, 0x2029]))
         if row["t2t_code"] and len(ean) == 13 and ean.isascii() and ean.isdigit() and int(ean):
             users[ean].add(row["t2t_code"])
     least = flood_fill(list(users.values()))
@@ -130,10 +132,12 @@ def plain_greedy(data_dir: str) -> Counter:
         if units > max(held[style_ref, colour, branch, slot], 0):
             covers[branch].add((style_ref, colour, slot))
     covered, steps = covers["A"] | covers["G"], []
-    while added := covers[best := min(covers, key=lambda b: (-len(covers[b] - covered), b))] - covered:
+    while True:
+        best = min(covers, key=lambda branch: (-len(covers[branch] - covered), branch))
+        if not (added := covers[best] - covered):
+            return Counter(steps)
         covered |= added
         steps.append((len(steps) + 1, best, len(added), len(covered)))
-    return Counter(steps)
 
 
 @every_dataset
@@ -142,10 +146,13 @@ def test_branches_are_chosen_as_one_pass_per_choice_would(spark, data_dir):
 
 
 @pytest.mark.parametrize("guess_length", [1, 100])
-def test_heavily_overlapping_branches_are_chosen_exactly(spark, tmp_path, monkeypatch, guess_length):
+def test_overlapping_branches_are_chosen_exactly(spark, tmp_path, monkeypatch, guess_length):
     monkeypatch.setattr(coverage, "_GUESS_LENGTH", guess_length)
     dice = random.Random(11)
-    stock = [record(str(dice.randrange(60)), "001", dice.choice("ABCDEFHIJKLMN"), q11=1) for _ in range(170)]
+    stock = [
+        record(str(dice.randrange(60)), "001", dice.choice("ABCDEFHIJKLMN"), q11=1)
+        for _ in range(170)
+    ]
     data_dir = write_tables(tmp_path, branch_stock=stock)
 
     assert tuples_of(stock_reports.web_branch_selection(spark, data_dir)) == plain_greedy(data_dir)

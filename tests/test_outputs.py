@@ -15,10 +15,11 @@ from tests.support.tables import assert_same_rows, bag, rows_of, table_rows
 def test_quotes_in_a_bound_value_are_only_data(spark, awkward_dir, style_ref):
     found = rows_of(enquiries.style_stock_lookup(spark, awkward_dir, style_ref))
     stock = table_rows(awkward_dir, "branch_stock")
-    assert sum(row["records"] for row in found) == sum(row["style_ref"] == style_ref for row in stock)
+    expected = sum(row["style_ref"] == style_ref for row in stock)
+    assert sum(row["records"] for row in found) == expected
 
 
-@pytest.mark.parametrize("statement", ["SELEC 1", "SELECT nothing FROM styles", "SELECT ? FROM styles"])
+@pytest.mark.parametrize("statement", ["SELEC 1", "SELECT nothing FROM styles", "SELECT ?"])
 def test_a_faulty_statement_raises(spark, golden_dir, statement):
     with pytest.raises(AnalysisException):
         enquiries.bound_sql_query(spark, golden_dir, statement)
@@ -31,7 +32,9 @@ def test_the_delta_files_hold_the_delta(spark, awkward_dir, output_dir):
     for path in Path(output_dir, "feed_delta").glob("*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             written += csv.DictReader(file)
-    as_text = [{name: "" if cell is None else str(cell) for name, cell in row.items()} for row in delta]
+    as_text = [
+        {name: "" if cell is None else str(cell) for name, cell in row.items()} for row in delta
+    ]
     assert bag(written) == bag(as_text) != bag([])
 
 
@@ -39,4 +42,5 @@ def test_the_json_lines_hold_the_documents(spark, awkward_dir, output_dir):
     documents = catalogue.product_documents(spark, awkward_dir, output_dir)
 
     paths = Path(output_dir, "product_documents").glob("*.json")
-    assert_same_rows(documents, [json.loads(line) for path in paths for line in path.read_bytes().splitlines()])
+    lines = [line for path in paths for line in path.read_bytes().splitlines()]
+    assert_same_rows(documents, map(json.loads, lines))

@@ -46,7 +46,8 @@ def tables_too_large_to_broadcast(settings):
     ],
 )
 def test_no_cross_join_and_no_python(spark, golden_dir, job):
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", plan_of(job(spark, golden_dir)))
+    plan = plan_of(job(spark, golden_dir))
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", plan)
 
 
 def test_the_feed_reads_the_stock_once_and_only_the_web_branches(spark, golden_dir):
@@ -62,7 +63,8 @@ def test_feed_rows_are_not_shuffled_after_they_fan_out(spark, golden_dir):
 
 
 def test_bound_values_reach_the_scan(spark, golden_dir):
-    assert "EqualTo(style_ref,999999)" in plan_of(enquiries.style_stock_lookup(spark, golden_dir), "formatted")
+    plan = plan_of(enquiries.style_stock_lookup(spark, golden_dir), "formatted")
+    assert "EqualTo(style_ref,999999)" in plan
 
 
 def test_reports_read_only_the_columns_they_need(spark, golden_dir):
@@ -71,7 +73,8 @@ def test_reports_read_only_the_columns_they_need(spark, golden_dir):
 
 
 def test_top_styles_are_limited_before_the_shuffle_by_season(spark, golden_dir):
-    assert re.search("WindowGroupLimit .*Partial", plan_of(stock_reports.top_styles_by_season(spark, golden_dir)))
+    plan = plan_of(stock_reports.top_styles_by_season(spark, golden_dir))
+    assert re.search("WindowGroupLimit .*Partial", plan)
 
 
 @pytest.mark.parametrize(
@@ -82,7 +85,7 @@ def test_top_styles_are_limited_before_the_shuffle_by_season(spark, golden_dir):
         pytest.param(changes.apply_stock_changes, changes_sql.CHANGED_STOCK, id="changes"),
     ],
 )
-def test_salting_every_frequent_key_changes_no_result(spark, awkward_dir, monkeypatch, job, statement):
+def test_salting_changes_no_result(spark, awkward_dir, monkeypatch, job, statement):
     monkeypatch.setattr(skew, "MIN_ROWS_PER_PIECE", 1)
     monkeypatch.setattr(skew, "PIECES_PER_PARTITION", 100)
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement)

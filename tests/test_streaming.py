@@ -29,7 +29,7 @@ def drain_until_stopped(job) -> None:
 
 
 @pytest.mark.parametrize("job_class", STREAMS)
-def test_batches_restarts_and_a_repeated_batch_change_nothing(spark, tmp_path, output_dir, job_class):
+def test_batches_restarts_and_repeats_change_nothing(spark, tmp_path, output_dir, job_class):
     class StopsBeforeCommit(job_class):
         def process(self, batch, batch_id):
             super().process(batch, batch_id)
@@ -51,7 +51,9 @@ def test_batches_restarts_and_a_repeated_batch_change_nothing(spark, tmp_path, o
 
 
 @pytest.mark.parametrize("writes_done", [1, 2])
-def test_alerts_survive_a_stop_between_two_tables(spark, tmp_path, output_dir, monkeypatch, writes_done):
+def test_alerts_survive_a_stop_between_two_tables(
+    spark, tmp_path, output_dir, monkeypatch, writes_done
+):
     changes = sorted(awkward_tables()["stock_changes"], key=lambda row: row["changed_at"])
     data_dir = write_tables(tmp_path / "input", stock_changes=changes[:200] + changes[200:400:2])
     streaming.stream_sellout_alerts(spark, data_dir, output_dir)
@@ -85,7 +87,7 @@ def test_a_late_change_takes_over_the_alert_of_its_successor(spark, tmp_path, ou
     assert alerts() == [(2, 1, "sold_out")]
 
 
-def test_a_running_stream_follows_deletions_and_quarantines_keyless_changes(spark, tmp_path, output_dir):
+def test_a_running_stream_follows_deletions_and_quarantines(spark, tmp_path, output_dir):
     deletion = change(2, "2019-03-05", KEY, is_deleted=True)
     data_dir = write_tables(tmp_path / "input", stock_changes=[deletion])
     job = streaming.CurrentStock(spark, data_dir, output_dir)
