@@ -90,18 +90,13 @@ def daily_totals(stock: DataFrame, changes: DataFrame) -> DataFrame:
         f"units - lag(units, 1, 0) OVER (PARTITION BY {', '.join(STOCK_KEY)} ORDER BY stock_date)"
         " AS step",
     )
-    days = changes.agg(F.collect_set("stock_date")).scalar()
-    branches = keyed(stock).select("branch").union(changes.select("branch")).distinct()
-    calendar = branches.withColumns({"stock_date": F.explode(days), "step": F.lit(0)})
+    daily = checkpoint(steps.groupBy("branch", "stock_date").agg(F.sum("step").alias("step")))
+    days = F.explode(daily.agg(F.collect_set("stock_date")).scalar())
+    calendar = daily.select("branch").distinct().withColumn("stock_date", days)
+    so_far = "sum(step) OVER (PARTITION BY branch ORDER BY stock_date)"
     return (
-        steps.unionByName(calendar)
-        .groupBy("branch", "stock_date")
-        .agg(F.sum("step").alias("step"))
-        .selectExpr(
-            "branch",
-            "stock_date",
-            "sum(step) OVER (PARTITION BY branch ORDER BY stock_date) AS units",
-        )
+        daily.join(calendar, ["branch", "stock_date"], "full")
+        .selectExpr("branch", "stock_date", f"coalesce({so_far}, 0) AS units")
         .where("stock_date IS NOT NULL")
     )
 

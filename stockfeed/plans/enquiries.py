@@ -86,16 +86,16 @@ def bound_sql_query(
 
 def material_prices(spark: SparkSession, data_dir: str, group: str = MATERIALS) -> DataFrame:
     """The price range of the styles made of each material in an attribute group."""
-    views = ["styles", "attribute_codes"]
-    return parameterized_query(Tables(spark, data_dir), _MATERIAL_PRICES, [group], views)
+    names = ["styles", "attribute_codes"]
+    return parameterized_query(Tables(spark, data_dir), _MATERIAL_PRICES, [group], names)
 
 
 def style_stock_lookup(
     spark: SparkSession, data_dir: str, style_ref: str = CATCH_ALL_STYLE
 ) -> DataFrame:
     """What one style has where, by colour and branch."""
-    views = ["branch_stock", "listed_styles"]
-    return parameterized_query(Tables(spark, data_dir), _STYLE_STOCK, [style_ref], views)
+    names = ["branch_stock", "listed_styles"]
+    return parameterized_query(Tables(spark, data_dir), _STYLE_STOCK, [style_ref], names)
 
 
 def delivery_recency(
@@ -108,5 +108,5 @@ def delivery_recency(
 ) -> DataFrame:
     """A branch's new arrivals, banded as delivered yesterday, this week or this month."""
     values = [last_month, last_week, yesterday, branch]
-    views = ["styles", "branch_stock"]
-    return parameterized_query(Tables(spark, data_dir), _NEW_ARRIVALS, values, views)
+    names = ["styles", "branch_stock"]
+    return parameterized_query(Tables(spark, data_dir), _NEW_ARRIVALS, values, names)

@@ -4,6 +4,7 @@ Spark has no writer for arbitrary files and reads binary files only whole, so ta
 things through Arrow's file systems. A landed file is named after its arrival number: ``17.dbf``.
 """
 
+import functools
 import posixpath
 import re
 import uuid
@@ -38,12 +39,13 @@ def unpack(archive: DataFrame, folder: str) -> str:
     store, root = _arrow_location(spark, landing)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        create_folder = functools.cache(store.create_dir)
         for batch in batches:
             for name, content in zip(*batch.to_pydict().values(), strict=True):
                 parent = posixpath.dirname(f"{root}/{name}")
                 # A task that dies leaves a hidden file behind, never half a landed one.
                 partial = f"{parent}/.{uuid.uuid4().hex}"
-                store.create_dir(parent)
+                create_folder(parent)
                 with store.open_output_stream(partial, compression=None) as output:
                     output.write(content or b"")
                 store.move(partial, f"{root}/{name}")

@@ -10,13 +10,15 @@ STOCK_TABLES = ("branch_stock", "styles", "lookups", "barcodes", "attribute_code
 
 
 def parameterized_query(
-    tables: Tables, statement: str, values: Sequence = (), views: Sequence[str] = STOCK_TABLES
+    tables: Tables, statement: str, values: Sequence = (), names: Sequence[str] = STOCK_TABLES
 ) -> DataFrame:
-    """Run Spark SQL over temporary ``views`` of the tables, with one value for each ``?``.
+    """Run a Spark SQL query over the tables in ``names``, with one of ``values`` for each ``?``.
 
-    Values are bound as literals after parsing, so quotes in them are only data. A faulty
-    statement raises Spark's own error.
+    Values are bound as literals after parsing, so quotes in them are only data. The table names
+    exist for this query alone and disturb no view of the session. A faulty query raises.
     """
-    for name in views:
-        getattr(tables, name).createOrReplaceTempView(name)
-    return tables.spark.sql(statement, args=list(values))
+    tables.require(*names)
+    scope = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in names)
+    query = statement.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    frames = {name: getattr(tables, name) for name in names}
+    return tables.spark.sql(f"WITH {scope} (\n{query}\n)", args=list(values), **frames)

@@ -14,15 +14,17 @@ from tests.support.tables import write_tables
 def spark() -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # The queries here are too short to repay the optimizing compiler.
             "spark.driver.extraJavaOptions": (
+                "-XX:+IgnoreUnrecognizedVMOptions "
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
-                "-XX:+UseParallelGC -XX:+ExitOnOutOfMemoryError"
+                "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:+ExitOnOutOfMemoryError"
             ),
             "spark.sql.ui.explainMode": "simple",
             # Tiny inputs would otherwise end up in one partition and hide faults at the seams.

@@ -25,6 +25,14 @@ def test_a_faulty_statement_raises(spark, golden_dir, statement):
         enquiries.bound_sql_query(spark, golden_dir, statement)
 
 
+def test_a_statement_keeps_its_braces_and_order_and_leaves_no_views(spark, golden_dir):
+    statement = "SELECT style_ref FROM styles WHERE style_ref RLIKE '0{4}[1-3]' ORDER BY 1 DESC;"
+    found = rows_of(enquiries.bound_sql_query(spark, golden_dir, statement))
+
+    assert [row["style_ref"] for row in found] == ["100003", "100002", "100001"]
+    assert not spark.catalog.dropTempView("styles")
+
+
 def test_the_delta_files_hold_the_delta(spark, awkward_dir, output_dir):
     delta = rows_of(feeds.feed_delta(spark, awkward_dir, output_dir))
 
