@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockfeed.functions.rendering import season_sort_date
+from stockfeed.operators.skew import summary_join
 from stockfeed.storage.workspace import checkpoint
 
 
@@ -30,18 +31,16 @@ def rollover_ranks(styles: DataFrame, old_season: str, new_season: str) -> DataF
             F.max(season_sort_date("lastdelv", "user1", new_season)).alias("new_date"),
         )
     )
-    return (
-        dates.join(_rank_of_date(dates, "old_date", "old_rank"), "old_date")
-        .join(_rank_of_date(dates, "new_date", "new_rank"), "new_date")
-        .select("style_ref", "old_date", "new_date", "old_rank", "new_rank")
-    )
+    ranked = summary_join(dates, _rank_of_date(dates, "old_date", "old_rank"), ["old_date"])
+    ranked = summary_join(ranked, _rank_of_date(dates, "new_date", "new_rank"), ["new_date"])
+    return ranked.select("style_ref", "old_date", "new_date", "old_rank", "new_rank")
 
 
 def _rank_of_date(dates: DataFrame, day: str, rank: str) -> DataFrame:
     """Styles of one date share a rank, so only dates are ordered. The calendar bounds those."""
     per_day = dates.groupBy(day).agg(F.count("*").alias("styles"))
     later = f"sum(styles) OVER (ORDER BY {day} DESC) - styles"
-    return F.broadcast(per_day.selectExpr(day, f"1 + {later} AS {rank}"))
+    return per_day.selectExpr(day, f"1 + {later} AS {rank}")
 
 
 def style_documents(sizes: DataFrame, titles: DataFrame) -> DataFrame:

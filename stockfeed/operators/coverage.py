@@ -75,9 +75,7 @@ def _supplier_sets(stock: DataFrame, web_branches: Sequence[str]) -> DataFrame:
 
 def _gains_by_place(uncovered: DataFrame, guess: Sequence[str]) -> dict[int, Counter[str]]:
     """Each branch's sizes, by the place in ``guess`` that first covers them; its length if none."""
-    place = F.expr(
-        "array_min(transform(branches, b -> nullif(array_position(guess, b), 0))) - 1"
-    )
+    place = F.expr("array_min(transform(branches, b -> nullif(array_position(guess, b), 0))) - 1")
     counts = (
         uncovered.withColumn("guess", _names(guess))
         .select(F.coalesce(place, F.lit(len(guess))).alias("place"), "branches", "sizes")
@@ -108,15 +106,21 @@ def _check_guess(
         if place == len(guess) or guess[place] != best:
             break
         gains -= gains_by_place[place]
-    # From here on the gains are upper bounds, which are good enough to guess with.
-    following = []
-    while gains and len(following) <= _GUESS_LENGTH:
+    return confirmed, _next_guess(guess, gains_by_place, gains)
+
+
+def _next_guess(
+    guess: Sequence[str], gains_by_place: Mapping[int, Counter[str]], gains: Counter[str]
+) -> list[str]:
+    """The likely choices after the best of ``gains``, judged by upper bounds of what they add."""
+    order = []
+    while gains and len(order) <= _GUESS_LENGTH:
         best = _best(gains)
-        following.append(best)
-        del gains[best]
+        order.append(best)
+        gains = gains - Counter({best: gains[best]})
         if best in guess:
             gains -= gains_by_place.get(guess.index(best), Counter())
-    return confirmed, following[1:]
+    return order[1:]
 
 
 def _best(gains: Counter[str]) -> str:

@@ -71,10 +71,10 @@ def with_list(tables: Tables, listed: DataFrame, config: FeedConfig = DEFAULT_CO
     return with_loose_keys(tables) if config.loose_keys else tables
 
 
-def listed_totals(
+def stock_totals(
     tables: Tables, config: FeedConfig = DEFAULT_CONFIG, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The sums per listed style and parent SKU.
+    """The size runs of the configured branches per style and parent SKU.
 
     Stock is summed apart for each value of its ``by`` columns. If ``branch`` is among them, every
     branch gets its own sums and ``config.branches`` does not apply.
@@ -83,25 +83,33 @@ def listed_totals(
     if "branch" not in by:
         stock = branch_filter(stock, config.branches)
     totals = colour_totals(stock, tables.lookups, by)
-    return join_listed(totals, tables.listed_styles, config.dedupe_listed)
+    if config.drop_malformed_skus:
+        totals = totals.where((F.col("parent_sku") != "") & sizes.has_sizes())
+    return totals
+
+
+def listed_families(
+    totals: DataFrame, tables: Tables, config: FeedConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """One row per listed total and header. Both joins are on the ref and share one shuffle."""
+    listed = join_listed(totals, tables.listed_styles, config.dedupe_listed)
+    return join_styles(listed, tables.styles)
 
 
 def stock_rollup(
     tables: Tables, config: FeedConfig = DEFAULT_CONFIG, by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row of sums per ``FAMILY_KEY``."""
-    return join_styles(listed_totals(tables, config, by), tables.styles)
+    """One row of size runs per ``FAMILY_KEY``."""
+    return listed_families(stock_totals(tables, config, by), tables, config)
 
 
 def feed_families(
     tables: Tables, config: FeedConfig = DEFAULT_CONFIG, by: Sequence[str] = ()
 ) -> DataFrame:
     """The rollup with each row's barcodes and the texts of its header."""
-    totals = listed_totals(tables, config, by)
-    if config.drop_malformed_skus:
-        totals = totals.where((F.col("parent_sku") != "") & sizes.has_sizes())
-    families = join_styles(barcode_lookup(totals, tables.barcodes), tables.styles)
-    return describe_styles(families, tables.attribute_codes, config)
+    tables.require(*FEED_INPUTS)
+    totals = barcode_lookup(stock_totals(tables, config, by), tables.barcodes)
+    return describe_styles(listed_families(totals, tables, config), tables.attribute_codes, config)
 
 
 def describe_styles(

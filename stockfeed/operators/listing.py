@@ -8,10 +8,7 @@ from pyspark.sql import functions as F
 from stockfeed.functions.codes import loose_key
 from stockfeed.functions.sizes import row_total
 from stockfeed.operators.exports import export_refs
-from stockfeed.storage.workspace import checkpoint
-
-# A calendar of this many fetches takes a few megabytes.
-_BROADCAST_FETCHES = 100_000
+from stockfeed.operators.skew import summary_join
 
 
 def unlisted_styles(refs: DataFrame, listed: DataFrame, loose_keys: bool = False) -> DataFrame:
@@ -89,7 +86,7 @@ def listing_spells(exports: DataFrame) -> DataFrame:
 
     No window here sees more rows than there are fetches, which grow with time and not with data.
     """
-    calendar = checkpoint(
+    calendar = (
         exports.select("fetched_at")
         .distinct()
         .selectExpr(
@@ -98,14 +95,10 @@ def listing_spells(exports: DataFrame) -> DataFrame:
             "lead(fetched_at) OVER (ORDER BY fetched_at) AS next_fetch",
         )
     )
-    if calendar.count() <= _BROADCAST_FETCHES:
-        calendar = F.broadcast(calendar)
     # Fetch numbers and a style's own sightings advance in step until the style misses a fetch.
     spell = F.expr("fetch_no - row_number() OVER (PARTITION BY style_ref ORDER BY fetch_no)")
     return (
-        export_refs(exports)
-        .distinct()
-        .join(calendar, "fetched_at")
+        summary_join(export_refs(exports).distinct(), calendar, ["fetched_at"])
         .withColumn("spell", spell)
         .groupBy("style_ref", "spell")
         .agg(

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from stockfeed.operators.frequency import frequent_keys, hash_is_in, key_hash
 from stockfeed.session import shuffle_partitions
 from stockfeed.storage.files import FileSystem
+from stockfeed.storage.workspace import checkpoint
 
 BROADCAST_BYTES = 4 << 20
+BROADCAST_ROWS = 200_000
+
 MIN_ROWS_PER_PIECE = 5000
 # Pieces are smaller than a partition's fair share, because hashing may put several into one.
 PIECES_PER_PARTITION = 4
@@ -73,3 +76,11 @@ def balanced_join(
 ) -> DataFrame:
     """Measure the hot keys of ``rows``, which should be cheap to scan, and salt those."""
     return salted_join(rows, lookup, keys, how, hot_key_pieces(rows, keys))
+
+
+def summary_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a narrow summary with a row per key: broadcast if it counts few rows, else balanced."""
+    summary = checkpoint(summary)
+    if summary.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(summary), list(keys))
+    return balanced_join(rows, summary, keys)

@@ -14,7 +14,7 @@ from stockfeed.functions.sizes import positive_total, row_total
 from stockfeed.operators.catalogue import style_facts
 from stockfeed.operators.ordering import cut_into_ranges, with_row_number, with_running_total
 from stockfeed.operators.rollup import colour_dimension
-from stockfeed.operators.skew import broadcast_if_small, hot_key_pieces, salted_join
+from stockfeed.operators.skew import broadcast_if_small, summary_join
 
 # The percentages of the total value that class A, and classes A and B together, start within.
 _CLASS_A_PERCENT = 80
@@ -122,7 +122,7 @@ def price_quantiles(stock: DataFrame, styles: DataFrame, percents: Sequence[int]
     totals = ranged.groupBy("branch").agg(F.sum("units").alias("total"))
     cumulative = with_running_total(ranged, "units", "so_far", by=["branch"])
     return (
-        salted_join(cumulative, totals, ["branch"], "inner", hot_key_pieces(ranged, ["branch"]))
+        summary_join(cumulative, totals, ["branch"])
         .withColumn("pct", F.explode(F.lit(list(percents))))
         .where("(so_far - units) * 100 < total * pct AND total * pct <= so_far * 100")
         .select("branch", "pct", "price")

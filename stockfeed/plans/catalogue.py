@@ -7,7 +7,6 @@ from stockfeed.config import CURRENT_SEASON, DEFAULT_CONFIG, FITS, MATERIALS, Fe
 from stockfeed.operators import attributes, catalogue, feed
 from stockfeed.operators.barcodes import barcode_lookup
 from stockfeed.operators.descriptions import latest_titles
-from stockfeed.operators.rollup import join_styles
 from stockfeed.sinks.tables import publish_json
 from stockfeed.sources.tables import Tables, read_table
 from stockfeed.storage.workspace import checkpoint, output_folder
@@ -47,8 +46,8 @@ def product_documents(
 ) -> DataFrame:
     """Publish one JSON document per style, with its title and sizes, for the search index."""
     tables = feed.after_registration(Tables(spark, data_dir))
-    totals = feed.listed_totals(tables).where("parent_sku IS NOT NULL")
-    families = join_styles(barcode_lookup(totals, tables.barcodes), tables.styles)
+    totals = feed.stock_totals(tables).where("parent_sku IS NOT NULL")
+    families = feed.listed_families(barcode_lookup(totals, tables.barcodes), tables)
     sizes = feed.size_rows(families).withColumn("ean", F.expr("eans[slot - 1]"))
     documents = checkpoint(catalogue.style_documents(sizes, latest_titles(tables.product_copy)))
     publish_json(documents, f"{output_folder(spark, output_dir)}/product_documents")

@@ -61,7 +61,8 @@ def merge_descriptions(
     path = f"{output_dir}/current_descriptions"
     candidates = descriptions.map_descriptions(descriptions.complete_rows(revisions))
     if is_published(spark, path):
-        candidates = candidates.unionByName(spark.read.schema(candidates.schema).parquet(path))
+        stored = spark.read.schema(candidates.schema).parquet(path)
+        candidates = candidates.unionByName(stored.where("file_id IS NOT NULL"))
     merged = publish_table(descriptions.current_descriptions(candidates), path)
     return merged.drop(*descriptions.REVISION_ORDER)
 

@@ -47,14 +47,14 @@ def record_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sums of the listed style-colours, before headers multiply, split or drop them."""
-    return feed.listed_totals(_registered(spark, data_dir))
+    tables = _registered(spark, data_dir)
+    return rollup.join_listed(feed.stock_totals(tables), tables.listed_styles)
 
 
 def totals_with_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rollup as it would be if every style were listed exactly once."""
     tables = Tables(spark, data_dir)
-    totals = rollup.colour_totals(web_records(spark, data_dir), tables.lookups)
-    return rollup.join_styles(totals, tables.styles)
+    return rollup.join_styles(feed.stock_totals(tables), tables.styles)
 
 
 def parent_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +120,8 @@ def first_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_barcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each size of the listed style-colours with its barcode, null where none is found."""
-    tables = _registered(spark, data_dir)
-    matched = feed.size_rows(barcode_lookup(feed.listed_totals(tables), tables.barcodes))
+    barcodes = read_table(spark, data_dir, "barcodes")
+    matched = feed.size_rows(barcode_lookup(listed_totals(spark, data_dir), barcodes))
     return matched.selectExpr("style_ref", "sku", "eans[slot - 1] AS ean")
 
 

@@ -1,10 +1,11 @@
 """The input tables, read from ``<folder>/<name>.parquet`` with declared schemas."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockfeed.functions.sizes import QUANTITIES
 from stockfeed.storage.files import FileSystem
@@ -75,30 +76,44 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(schema_of(name)).parquet(_checked_path(spark, folder, name))
+    """A table's declared columns in their declared types; a value that does not convert raises."""
+    deviations = _deviating_types(spark, folder, name)
+    reader = spark.read.schema(as_ddl(SCHEMAS[name] | deviations))
+    return _as_declared(reader.parquet(table_path(folder, name)), name, deviations)
 
 
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A table as a stream of its files: those that are there, then those that land."""
-    path = _checked_path(spark, folder, name)
+    deviations = _deviating_types(spark, folder, name)
+    path = table_path(folder, name)
     if FileSystem(spark, path).is_file(path):
         # A file stream takes a folder or a pattern, but not the plain name of a file.
-        path = f"{folder}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(schema_of(name)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+        path = table_path(folder, f"{{{name}}}")
+    reader = spark.readStream.schema(as_ddl(SCHEMAS[name] | deviations))
+    rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return _as_declared(rows, name, deviations)
+
 
+def _deviating_types(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
+    """Check a stored table, and give the types in which it differs from its declaration.
 
-def _checked_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Under a declared schema Parquet reads a missing column as nulls, so look before reading."""
+    Under a declared schema Parquet would read a missing column as nulls, without complaint.
+    """
     path = table_path(folder, name)
     if not FileSystem(spark, path).exists(path):
         raise InputError(f"table {name} is missing: {path}")
-    stored = {column.lower() for column in spark.read.parquet(path).columns}
-    if missing := [column for column in SCHEMAS[name] if column not in stored]:
+    declared = SCHEMAS[name]
+    stored = {column.lower(): kind for column, kind in spark.read.parquet(path).dtypes}
+    if missing := [column for column in declared if column not in stored]:
         raise InputError(f"table {name} lacks the columns {', '.join(missing)}")
-    return path
+    return {column: stored[column] for column in declared if stored[column] != declared[column]}
+
+
+def _as_declared(rows: DataFrame, name: str, columns: Iterable[str]) -> DataFrame:
+    casts = {column: F.col(column).cast(SCHEMAS[name][column]) for column in columns}
+    return rows.withColumns(casts) if casts else rows
 
 
 class Tables:

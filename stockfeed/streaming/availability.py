@@ -4,14 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockfeed.operators.feed import size_rows
-from stockfeed.operators.rollup import (
-    FAMILY_KEY,
-    branch_filter,
-    colour_totals,
-    join_listed,
-    join_styles,
-)
+from stockfeed.operators.feed import listed_families, size_rows
+from stockfeed.operators.rollup import FAMILY_KEY, branch_filter, colour_totals
 from stockfeed.sources.tables import SCHEMAS, Tables, as_ddl
 from stockfeed.storage.batch_tables import UpsertTable
 from stockfeed.storage.workspace import checkpoint
@@ -52,8 +46,7 @@ class SizeAvailability(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # State is committed only where the batch is read to its end, which a join need not do.
         changed = checkpoint(batch)
-        listed = join_listed(changed, self.tables.listed_styles, self.config.dedupe_listed)
-        sizes = size_rows(join_styles(listed, self.tables.styles), self.config)
+        sizes = size_rows(listed_families(changed, self.tables, self.config), self.config)
         self.sizes.write(sizes.selectExpr(*_TYPES), batch_id)
 
     def result(self) -> DataFrame:

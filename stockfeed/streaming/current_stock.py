@@ -32,7 +32,9 @@ class CurrentStock(StreamJob):
         return self._stream("stock_changes")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.quarantined.write(keyless(batch), batch_id)
+        unusable = keyless(batch)
+        if not unusable.isEmpty():
+            self.quarantined.write(unusable, batch_id)
         self.latest.write(latest_changes(batch), batch_id)
 
     def result(self) -> DataFrame:

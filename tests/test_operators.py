@@ -72,6 +72,17 @@ def test_only_a_lookup_of_checked_size_is_broadcast(spark, golden_dir, settings)
     assert "Broadcast" not in plan_of(stock.join(skew.broadcast_if_small(styles, 100), "style_ref"))
 
 
+@pytest.mark.parametrize("limit", [10, 1000])
+def test_a_summary_is_broadcast_only_if_it_has_few_rows(lopsided, settings, monkeypatch, limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", limit)
+    counts = lopsided.groupBy("key").count()
+    joined = skew.summary_join(lopsided, counts, ["key"])
+
+    assert ("Broadcast" in plan_of(joined)) == (limit == 1000)
+    assert tuples_of(joined) == tuples_of(lopsided.join(counts, "key"))
+
+
 def test_ranges_give_what_single_task_windows_give(lopsided, settings):
     settings("spark.sql.shuffle.partitions", 9)
     rows = lopsided.where("key IS NOT NULL AND id < 3000")
