@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockfeed.config import MATERIALS
-from stockfeed.learning.models import model_path, save_model, train_or_test
+from stockfeed.learning.models import saved_model, train_or_test
 from stockfeed.operators.skew import broadcast_if_small
 from stockfeed.sources.tables import BULLETS, Tables
-from stockfeed.storage.workspace import checkpoint, output_folder
+from stockfeed.storage.workspace import checkpoint
 
 MODEL_NAME = "materials"
 
@@ -61,20 +61,17 @@ def suggest_materials(model: PipelineModel, copy: DataFrame) -> DataFrame:
 
 
 def attribute_suggestions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_model: bool = False
 ) -> DataFrame:
-    """Train and save the material model, and suggest a material for every style with copy."""
+    """Train and save the material model, or reuse it, and suggest one for each style with copy."""
     tables = Tables(spark, data_dir)
     subset = F.when(F.col("known_id").isNull(), "unlabelled").otherwise(train_or_test())
     copy = labelled_copy(tables.product_copy, tables.styles, tables.attribute_codes)
     copy = checkpoint(copy.withColumn("subset", subset))
-    train = copy.where("subset = 'train'")
-    if train.isEmpty():
-        scored = copy.withColumn("suggested_id", F.lit(None).cast("string"))
-    else:
-        model = fit_materials(train)
-        save_model(spark, model, model_path(output_folder(spark, output_dir), MODEL_NAME))
+    if model := saved_model(MODEL_NAME, fit_materials, copy, output_dir, reuse_model):
         scored = suggest_materials(model, copy)
+    else:
+        scored = copy.withColumn("suggested_id", F.lit(None).cast("string"))
     return scored.select("style_ref", "subset", "known_id", "suggested_id")
 
 

@@ -1,10 +1,13 @@
-"""What the learning jobs share: the held-out split and the saving of models."""
+"""What the learning jobs share: the held-out split, and saving and reusing models."""
 
-from pyspark.ml.util import MLWritable
-from pyspark.sql import Column, SparkSession
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockfeed.storage.publishing import replacing
+from stockfeed.storage.workspace import output_folder
 
 
 def train_or_test() -> Column:
@@ -16,7 +19,24 @@ def model_path(output_dir: str, name: str) -> str:
     return f"{output_dir}/models/{name}"
 
 
-def save_model(spark: SparkSession, model: MLWritable, path: str) -> None:
-    """Replace the model at ``path`` once the new one is completely written."""
-    with replacing(spark, path) as successor:
-        model.save(successor)
+def saved_model(
+    name: str,
+    fit: Callable[[DataFrame], PipelineModel],
+    examples: DataFrame,
+    output_dir: str | None,
+    reuse: bool,
+) -> PipelineModel | None:
+    """Train on the ``train`` subset and save the model, or ``reuse`` the one saved before.
+
+    Gives None if there is nothing to train on. Either way the model is loaded from its files: a
+    fresh one carries a training summary, which can drag the whole session into every task.
+    """
+    spark = examples.sparkSession
+    path = model_path(output_folder(spark, output_dir), name)
+    if not reuse:
+        train = examples.where("subset = 'train'")
+        if train.isEmpty():
+            return None
+        with replacing(spark, path) as successor:
+            fit(train).save(successor)
+    return PipelineModel.load(path)

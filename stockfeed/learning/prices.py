@@ -10,9 +10,9 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockfeed.learning.models import model_path, save_model, train_or_test
+from stockfeed.learning.models import saved_model, train_or_test
 from stockfeed.sources.tables import HEADER_VALUES, read_table
-from stockfeed.storage.workspace import checkpoint, output_folder
+from stockfeed.storage.workspace import checkpoint
 
 MODEL_NAME = "prices"
 
@@ -43,18 +43,17 @@ def estimate_prices(model: PipelineModel, headers: DataFrame) -> DataFrame:
     return scored.selectExpr(*headers.columns, f"{estimate} AS estimate")
 
 
-def price_estimates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and save the price model, and estimate the price of every style."""
+def price_estimates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_model: bool = False
+) -> DataFrame:
+    """Train and save the price model, or reuse it, and estimate the price of every style."""
     subset = F.when(F.col("sell") > 0, train_or_test()).otherwise("unpriced")
     styles = read_table(spark, data_dir, "styles")
     headers = checkpoint(style_headers(styles).withColumn("subset", subset))
-    train = headers.where("subset = 'train'")
-    if train.isEmpty():
-        scored = headers.withColumn("estimate", F.lit(None).cast("double"))
-    else:
-        model = fit_prices(train)
-        save_model(spark, model, model_path(output_folder(spark, output_dir), MODEL_NAME))
+    if model := saved_model(MODEL_NAME, fit_prices, headers, output_dir, reuse_model):
         scored = estimate_prices(model, headers)
+    else:
+        scored = headers.withColumn("estimate", F.lit(None).cast("double"))
     return scored.select("style_ref", "subset", "sell", "estimate")
 
 

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockfeed.functions.sizes import HELD, per_slot, positive_total
-from stockfeed.learning.models import model_path, save_model, train_or_test
+from stockfeed.learning.models import saved_model, train_or_test
 from stockfeed.operators.catalogue import style_facts
 from stockfeed.operators.changes import keyed
 from stockfeed.sources.tables import STOCK_KEY, Tables
-from stockfeed.storage.workspace import checkpoint, output_folder
+from stockfeed.storage.workspace import checkpoint
 
 MODEL_NAME = "sellouts"
 
@@ -79,20 +79,18 @@ def score_sellouts(model: PipelineModel, signals: DataFrame) -> DataFrame:
     return model.transform(signals).select(*signals.columns, risk.alias("risk"))
 
 
-def sellout_risk(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and save the sell-out model, and score every record whose outcome is known."""
+def sellout_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_model: bool = False
+) -> DataFrame:
+    """Train and save the sell-out model, or reuse it, and score each record of known outcome."""
     tables = Tables(spark, data_dir)
     examples = checkpoint(
         stock_signals(tables.branch_stock, tables.styles)
         .join(sellout_outcomes(tables.stock_changes), list(STOCK_KEY))
         .withColumn("subset", train_or_test())
     )
-    train = examples.where("subset = 'train'")
-    if train.isEmpty():
-        scored = examples.withColumn("risk", F.lit(0.5))
+    if model := saved_model(MODEL_NAME, fit_sellouts, examples, output_dir, reuse_model):
+        scored = score_sellouts(model, examples)
     else:
-        path = model_path(output_folder(spark, output_dir), MODEL_NAME)
-        save_model(spark, fit_sellouts(train), path)
-        # The saved model lacks the training summary, which would drag the session into every task.
-        scored = score_sellouts(PipelineModel.load(path), examples)
+        scored = examples.withColumn("risk", F.lit(0.5))
     return scored.select(*STOCK_KEY, "start_units", "sold_out", "subset", "risk")

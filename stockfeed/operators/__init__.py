@@ -1 +1 @@
-"""DataFrame transformations. They open no input and publish no output."""
+"""DataFrame transformations. They know no paths and publish nothing."""

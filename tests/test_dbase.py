@@ -10,6 +10,7 @@ from stockfeed.plans.feeds_sql import STOCK_FEED
 from stockfeed.sources import dbase
 from stockfeed.sources.tables import SCHEMAS, read_table
 from tests.support import dbase_files
+from tests.support.datasets import every_dataset
 from tests.support.feed_files import published_rows
 from tests.support.tables import (
     assert_same_rows,
@@ -21,10 +22,6 @@ from tests.support.tables import (
     write_tables,
 )
 
-every_dataset = pytest.mark.parametrize(
-    "data_dir", ["awkward_dir", "medium_dir", "empty_dir"], indirect=True
-)
-
 
 def parsed_files(data_dir: str) -> list[tuple[dict, dbase_files.ParsedFile | None]]:
     files = table_rows(data_dir, "dbase_files")

@@ -97,6 +97,16 @@ def test_prices_beat_the_median(spark, medium_dir, golden_dir, output_dir):
     assert all(row["estimate"] > 0 for row in rows_of(unseen))
 
 
+def test_a_reused_model_scores_styles_that_it_could_not_learn_from(
+    spark, single_style_dir, tmp_path, output_dir
+):
+    learning.price_estimates(spark, single_style_dir, output_dir)
+    unpriced = write_tables(tmp_path / "input", styles=[header("200002", None, None)])
+
+    (row,) = rows_of(learning.price_estimates(spark, unpriced, output_dir, reuse_model=True))
+    assert row["estimate"] == 1.0
+
+
 def test_held_out_prices_do_not_leak_into_estimates(spark, sample_dir, tmp_path):
     altered = [
         row | {"sell": Decimal("999.00")} if (row["style_ref"] or "").endswith(("0", "5")) else row

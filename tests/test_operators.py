@@ -11,14 +11,11 @@ from stockfeed.operators import coverage, ordering, skew
 from stockfeed.operators.components import connected_components
 from stockfeed.plans import barcodes, stock_reports
 from stockfeed.sources.tables import STOCK_KEY, read_table
+from tests.support.datasets import every_dataset
 from tests.support.golden import record
 from tests.support.plans import plan_of
 from tests.support.tables import table_rows, tuples_of, write_tables
 
-every_dataset = pytest.mark.parametrize(
-    "data_dir", ["awkward_dir", "medium_dir", "empty_dir"], indirect=True
-)
-
 
 def flood_fill(groups: list[set]) -> dict:
     """The least member of each node's component, given sets of directly linked nodes."""
