@@ -78,9 +78,11 @@ def balanced_join(
     return salted_join(rows, lookup, keys, how, hot_key_pieces(rows, keys))
 
 
-def summary_join(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+def summary_join(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join a narrow summary with a row per key: broadcast if it counts few rows, else balanced."""
     summary = checkpoint(summary)
     if summary.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(summary), list(keys))
-    return balanced_join(rows, summary, keys)
+        return rows.join(F.broadcast(summary), list(keys), how)
+    return balanced_join(rows, summary, keys, how)

@@ -65,8 +65,12 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file; fails if it exists."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file; fails if it exists."""
         with closing(self._hadoop.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def can_concat(self, path: str) -> bool:
         """Whether files can be joined by relinking their blocks, as on HDFS."""

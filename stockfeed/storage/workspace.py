@@ -1,10 +1,23 @@
 """The cluster's shared folder, where jobs cut lineage and put outputs that have no other home."""
 
+import io
 import tempfile
 import uuid
+import zipfile
+from importlib.resources import files
+from importlib.resources.abc import Traversable
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from stockfeed.session import setting
+from stockfeed.storage.files import FileSystem
+
+_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_supplied: WeakSet[SparkContext] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``; a local session without one gets its own."""
@@ -33,3 +46,37 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table under ``folder``, and freeing the shuffles used.
+
+    This suits the large steps of a long job: the table is compact, its readers prune columns, and
+    the executors' disks hold the shuffles of one step at a time.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or shared_folder(spark)}/stockfeed-{uuid.uuid4().hex}"
+    with setting(spark, _DROP_FINISHED_SHUFFLES, "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this package, whether or not it is installed on their machines."""
+    if spark.sparkContext not in _supplied:
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            _add_sources(archive, files("stockfeed"), "stockfeed")
+        path = f"{shared_folder(spark)}/stockfeed-{uuid.uuid4().hex}.zip"
+        store = FileSystem(spark, path)
+        store.write_bytes(path, content.getvalue())
+        spark.sparkContext.addPyFile(store.absolute(path))
+        _supplied.add(spark.sparkContext)
+
+
+def _add_sources(archive: zipfile.ZipFile, folder: Traversable, name: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _add_sources(archive, entry, f"{name}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{name}/{entry.name}", entry.read_bytes())
