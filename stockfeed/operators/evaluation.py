@@ -1,5 +1,7 @@
 """Control over how often an expression is evaluated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,3 +17,8 @@ def computed_once(rows: DataFrame, **values: Column | str) -> DataFrame:
         for name, value in values.items()
     ]
     return rows.select("*", F.inline(F.array(F.struct(*members))))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``. Inside a lambda it would be once for every element."""
+    return F.transform(F.array(value), body)[0]
