@@ -53,13 +53,14 @@ def mix_sources(docs: DataFrame, rates: DataFrame | None = None, seed: int = 0)
     """Repeat or omit each document by its source's rate, and return the rows in random order.
 
     ``rates`` has a row per ``source``, and defaults to ``source_rates(docs)``; a source without one
-    is omitted. Adds ``copy``, which numbers a document's rows from 1, and ``shuffle_key``, from 0
-    to 1, by which the whole result is sorted. Rows and order do not depend on the partitioning.
-    Null ids and texts are drawn like any other; rows that agree in both draw alike.
+    is omitted. The result has the columns of ``docs``. Its rows and their order depend on the seed,
+    not on the partitioning. Null ids and texts are drawn like any other; rows that agree in both
+    draw alike.
     """
     if rates is None:
         rates = source_rates(docs)
-    source, rate, count = (unused_name(docs, name) for name in ("source_key", "rate", "copies"))
+    working = ("source_key", "rate", "copies", "copy", "place")
+    source, rate, count, copy, place = (unused_name(docs, name) for name in working)
     # Unlike null sources themselves, structs of them are equal in a join.
     key = F.struct(F.col("source").alias("name"))
     rated = summary_join(
@@ -69,14 +70,14 @@ def mix_sources(docs: DataFrame, rates: DataFrame | None = None, seed: int = 0)
     numbers = F.slice(F.sequence(F.lit(0), count), 2, count)
     copies = (
         rated.withColumn(count, drawn)
-        .withColumn("copy", F.explode(numbers))
-        .withColumn("shuffle_key", _uniform(F.lit(seed), "doc_id", "text", "copy"))
-        .drop(source, rate, count)
+        .withColumn(copy, F.explode(numbers))
+        .withColumn(place, _uniform(F.lit(seed), "doc_id", "text", copy))
+        .drop(source, rate, count, copy)
     )
-    # The keys are uniform, so equal ranges of them are balanced without sampling.
+    # The places are uniform, so equal ranges of them are balanced without sampling.
     ranges = shuffle_partitions(docs.sparkSession)
-    ranged = copies.repartitionById(ranges, (F.col("shuffle_key") * ranges).cast("int"))
-    return ranged.sortWithinPartitions("shuffle_key")
+    ranged = copies.repartitionById(ranges, (F.col(place) * ranges).cast("int"))
+    return ranged.sortWithinPartitions(place).drop(place)
 
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:

@@ -10,13 +10,13 @@ with the k-mers of its bin. Only if the bin holds too few does it go on to the o
 its own.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockfeed.llm.corpus import whole_text
+from stockfeed.operators.evaluation import let
 
 # Thai, Japanese kana and Han characters: scripts without spaces, where each character is a word.
 _UNSPACED = r"\x{0E00}-\x{0E7F}\x{3040}-\x{9FFF}"
@@ -44,8 +44,8 @@ class OrderMinHash:
 
     def signature(self, text: Column) -> Column:
         """An array of ``entries`` integers for a text that is not null."""
-        numbered = _let(F.sort_array(self._kmers(text)), _with_occurrence_numbers)
-        return _let(F.sort_array(numbered), self._entries)
+        numbered = let(F.sort_array(self._kmers(text)), _with_occurrence_numbers)
+        return let(F.sort_array(numbered), self._entries)
 
     def _kmers(self, text: Column) -> Column:
         # With blanks at both ends every symbol is in k k-mers, however short the text.
@@ -60,14 +60,14 @@ class OrderMinHash:
             starts = F.array_repeat(F.lit(0), F.size(symbols) - self.k + 1)
             return F.transform(starts, starting_at)
 
-        return _let(padded, kmers)
+        return let(padded, kmers)
 
     def _entries(self, kmers: Column) -> Column:
         def entries(bins: Column) -> Column:
             numbers = F.sequence(F.lit(0).cast("long"), F.lit(self.entries - 1))
             return F.transform(numbers, lambda entry: _tuple_hash(self._least(kmers, bins, entry)))
 
-        return _let(F.transform(kmers, self._bin), entries)
+        return let(F.transform(kmers, self._bin), entries)
 
     def _bin(self, kmer: Column) -> Column:
         return F.shiftright(_hash(kmer) * self.entries, _HASH_BITS)
@@ -86,7 +86,7 @@ class OrderMinHash:
             from_bin = F.slice(kmers, first, self.tuple_size)
             return F.when(bin_suffices, from_bin).otherwise(reordered["kmer"])
 
-        return _let(F.array_position(bins, entry).cast("int"), least)
+        return let(F.array_position(bins, entry).cast("int"), least)
 
 
 DEFAULT_HASHING = OrderMinHash()
@@ -110,11 +110,6 @@ def likeness(signature: Column | str, other: Column | str) -> Column:
     return F.size(F.array_remove(agreements, False)) / F.size(signature)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once. Written inside a lambda, it would be computed for every element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _packed(hashed: Column, position: Column) -> Column:
     return F.shiftleft(_shortened(hashed), _POSITION_BITS).bitwiseOR(position)
 
@@ -145,7 +140,7 @@ def _with_occurrence_numbers(kmers: Column) -> Column:
 
     return F.zip_with(
         kmers,
-        _let(F.array_compact(F.transform(kmers, place_if_first)), numbers),
+        let(F.array_compact(F.transform(kmers, place_if_first)), numbers),
         lambda kmer, number: _packed(F.xxhash64(_hash(kmer), number), _position(kmer)),
     )
 
