@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockfeed.llm import bpe
-from stockfeed.llm.corpus import is_held_out, read_corpus
+from stockfeed.llm.corpus import is_held_out, read_corpus, whole_text
 from stockfeed.llm.exact_dedup import find_copies
 from stockfeed.llm.language_id import identify_languages, learn_languages
 from stockfeed.llm.mixing import mix_sources
 from stockfeed.llm.simhash import find_near_copies
+from stockfeed.llm.suffix_dedup import remove_repeats
 from stockfeed.llm.token_counts import count_tokens
+from stockfeed.llm.toxicity import learn_toxicity, score_toxicity
 from stockfeed.llm.url_filter import Rule, judge_urls, rule_table
 from stockfeed.llm.vocabulary import Vocabulary, tokenizer_file
 
@@ -60,6 +62,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(read_corpus(spark, data_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every text what an earlier one has too, and describe what went and what stays."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return remove_repeats(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by ``URL_RULES`` and by its redirects and canonical links."""
     return judge_urls(read_corpus(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
@@ -70,6 +84,15 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_corpus(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a model learned from those not held out."""
+    docs = read_corpus(spark, data_dir)
+    model = learn_toxicity(docs.where(~is_held_out()), read_corpus(spark, data_dir, "labels"))
+    return score_toxicity(docs, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", "predicted"
+    )
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a model learned from those not held out."""
     docs = read_corpus(spark, data_dir)
