@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stockfeed.functions.sizes import QUANTITIES
 from stockfeed.storage.files import FileSystem
@@ -51,6 +52,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
 
 # Bounds a micro-batch when a stream catches up on a backlog; the rest follows in later batches.
 FILES_PER_BATCH = 1000
+_ANY_AGE = "3650000d"
 
 
 class InputError(Exception):
@@ -91,9 +93,13 @@ def stream_table(
     if FileSystem(spark, path).is_file(path):
         # A file stream takes a folder or a pattern, but not the plain name of a file.
         path = table_path(folder, f"{{{name}}}")
-    reader = spark.readStream.schema(as_ddl(SCHEMAS[name] | deviations))
-    rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-    return _as_declared(rows, name, deviations)
+    reader = file_stream(spark, files_per_batch).schema(as_ddl(SCHEMAS[name] | deviations))
+    return _as_declared(reader.parquet(path), name, deviations)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every file. By default Spark skips any a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
 
 
 def _deviating_types(spark: SparkSession, folder: str, name: str) -> dict[str, str]:

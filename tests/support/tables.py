@@ -1,5 +1,7 @@
 """Write small input tables, and compare results as bags of rows."""
 
+import os
+import time
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
@@ -9,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stockfeed.sources.tables import SCHEMAS
 
@@ -31,16 +34,22 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
-def land(folder: Path | str, name: str, rows: Sequence[Mapping]) -> None:
-    """Add one file of rows to a table."""
+def land(folder: Path | str, name: str, rows: Sequence[Mapping], days_old: int = 0) -> None:
+    """Add one file of rows to a table. A file that was moved or restored can be ``days_old``."""
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in SCHEMAS[name].items()])
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     hidden = table / f".{uuid.uuid4().hex}"
     pq.write_table(pa.Table.from_pylist(list(rows), schema), hidden)
+    backdate(hidden, days_old)
     hidden.rename(table / f"{hidden.name[1:]}.parquet")
 
 
+def backdate(path: Path, days: int) -> None:
+    then = time.time() - days * 86_400
+    os.utime(path, (then, then))
+
+
 def table_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
@@ -75,7 +84,8 @@ def assert_same_rows(frame: DataFrame, expected: Iterable[Mapping]) -> None:
 
 def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
     expected = run_sql(folder, statement)
-    assert sorted(frame.columns) == sorted(expected.column_names)
+    types = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+    assert sorted(frame.dtypes) == sorted((f.name, f.dataType.simpleString()) for f in types)
     assert_same_rows(frame, expected.to_pylist())
 
 

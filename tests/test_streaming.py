@@ -29,7 +29,7 @@ def drain_until_stopped(job) -> None:
 
 
 @pytest.mark.parametrize("job_class", STREAMS)
-def test_batches_restarts_and_repeats_change_nothing(spark, tmp_path, output_dir, job_class):
+def test_restarts_repeats_and_old_files_change_nothing(spark, tmp_path, output_dir, job_class):
     class StopsBeforeCommit(job_class):
         def process(self, batch, batch_id):
             super().process(batch, batch_id)
@@ -44,7 +44,7 @@ def test_batches_restarts_and_repeats_change_nothing(spark, tmp_path, output_dir
     land(data_dir, table, rows[1::3])
     drain_until_stopped(StopsBeforeCommit(spark, data_dir, output_dir))
 
-    land(data_dir, table, rows[2::3])
+    land(data_dir, table, rows[2::3], days_old=365)
     land(data_dir, table, [])
     result = job_class(spark, data_dir, output_dir, files_per_batch=1).drain()
     assert_matches_sql(result, data_dir, statement)
