@@ -1,12 +1,12 @@
 """Suggest a style's material from its product copy, where its id is missing or unknown.
 
-The model is naive Bayes over words and word pairs. The pairs tell 'suede upper', which names the
-material, from 'suede finish', which does not. Training only counts, so it needs no iterations.
+The model is naive Bayes over hashed words and word pairs. The pairs tell 'suede upper', which names
+the material, from 'suede finish', which does not. Training only counts, so it needs no iterations.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +18,8 @@ from stockfeed.storage.workspace import checkpoint
 
 MODEL_NAME = "materials"
 
-_VOCABULARY = 1 << 16
-_SMOOTHING = 0.3
+_HASH_BUCKETS = 1 << 16
+_SMOOTHING = 0.1
 
 
 def labelled_copy(
@@ -47,12 +47,12 @@ def fit_materials(labelled: DataFrame) -> PipelineModel:
     """Learn ``known_id`` from ``text``."""
     indexer = StringIndexer(inputCol="known_id", outputCol="label").fit(labelled)
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True),
         NaiveBayes(smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="suggested_id", labels=indexer.labels),
     ]
     examples = indexer.transform(_with_terms(labelled)).select("label", "terms")
-    return Pipeline(stages=stages).fit(checkpoint(examples))
+    return Pipeline(stages=stages).fit(examples)
 
 
 def suggest_materials(model: PipelineModel, copy: DataFrame) -> DataFrame:
@@ -76,7 +76,6 @@ def attribute_suggestions(
 
 
 def _with_terms(copy: DataFrame) -> DataFrame:
-    """Even a text without words has one term, the empty one, so the vocabulary is never empty."""
     words = copy.withColumn("words", F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     pairs = "zip_with(words, slice(words, 2, size(words)), (a, b) -> concat_ws(' ', a, b))"
     return words.selectExpr("* EXCEPT (words)", f"array_distinct(concat(words, {pairs})) AS terms")

@@ -1,5 +1,6 @@
 """What the learning jobs share: the held-out split, and saving and reusing models."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
@@ -9,6 +10,16 @@ from pyspark.sql import functions as F
 from stockfeed.storage.publishing import replacing
 from stockfeed.storage.workspace import output_folder
 
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 100
+
+
+def report_unconverged(name: str, iterations: int, max_iterations: int) -> None:
+    """Warn of a fit that was stopped by its limit rather than by its tolerance."""
+    if iterations >= max_iterations:
+        logger.warning("the %s model has not converged in %d iterations", name, max_iterations)
+
 
 def train_or_test() -> Column:
     """Styles whose ref ends in 0 or 5 are held out, so the split is the same in every run."""

@@ -5,7 +5,7 @@ It is solved from sums that one pass over the styles collects.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,7 @@ from stockfeed.storage.workspace import checkpoint
 
 MODEL_NAME = "prices"
 
-# The model has a weight for this many of the commonest traits; rarer ones leave the price as it is.
-_TRAITS = 1000
+_HASH_BUCKETS = 1024
 _RIDGE = 0.001
 
 
@@ -30,7 +29,7 @@ def style_headers(styles: DataFrame) -> DataFrame:
 def fit_prices(priced: DataFrame) -> PipelineModel:
     """Learn from headers with a positive ``sell``."""
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_TRAITS, binary=True),
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASH_BUCKETS),
         LinearRegression(labelCol="log_price", regParam=_RIDGE, solver="normal"),
     ]
     return Pipeline(stages=stages).fit(_with_traits(priced).withColumn("log_price", F.log("sell")))
@@ -58,15 +57,15 @@ def price_estimates(
 
 
 def _with_traits(headers: DataFrame) -> DataFrame:
-    """Padding, leading zeros and case are typing slips, so they make no trait of their own."""
-    return headers.withColumn(
-        "traits",
-        F.expr(
-            """array(
-                concat_ws('=', 'material', trim(LEADING '0' FROM trim(rem))),
-                concat_ws('=', 'fit', trim(LEADING '0' FROM trim(rem2))),
-                concat_ws('=', 'season', upper(trim(user1))),
-                concat_ws('=', 'delivered', year(lastdelv))
-            )"""
-        ),
-    )
+    """Padding, leading zeros and case are typing slips, so they make no trait of their own.
+
+    Each trait goes by two names, so two that share a hash bucket can still be told apart.
+    """
+    traits = """array(
+        concat_ws('=', 'material', trim(LEADING '0' FROM trim(rem))),
+        concat_ws('=', 'fit', trim(LEADING '0' FROM trim(rem2))),
+        concat_ws('=', 'season', upper(trim(user1))),
+        concat_ws('=', 'delivered', year(lastdelv))
+    )"""
+    twice = f"flatten(transform({traits}, trait -> array(trait, concat('also ', trait))))"
+    return headers.withColumn("traits", F.expr(twice))

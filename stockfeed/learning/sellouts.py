@@ -4,6 +4,8 @@ The change log supplies only the outcome. Everything the model sees comes from t
 style headers, so it can score stock that has not changed yet.
 """
 
+from functools import partial
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockfeed.functions.sizes import HELD, per_slot, positive_total
-from stockfeed.learning.models import saved_model, train_or_test
+from stockfeed.learning.models import MAX_ITERATIONS, report_unconverged, saved_model, train_or_test
 from stockfeed.operators.catalogue import style_facts
 from stockfeed.operators.changes import keyed
 from stockfeed.sources.tables import STOCK_KEY, Tables
@@ -32,7 +34,6 @@ _SIGNALS = {
 }
 _HASH_BUCKETS = 1024
 _RIDGE = 0.01
-_ITERATIONS = 15
 
 
 def stock_signals(stock: DataFrame, styles: DataFrame) -> DataFrame:
@@ -64,13 +65,15 @@ def sellout_outcomes(changes: DataFrame) -> DataFrame:
     )
 
 
-def fit_sellouts(examples: DataFrame) -> PipelineModel:
+def fit_sellouts(examples: DataFrame, max_iterations: int = MAX_ITERATIONS) -> PipelineModel:
     """Learn ``sold_out`` from the columns of ``stock_signals``."""
     stages = [
         FeatureHasher(inputCols=list(_SIGNALS), outputCol="features", numFeatures=_HASH_BUCKETS),
-        LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=_ITERATIONS, tol=1e-4),
+        LogisticRegression(family="binomial", regParam=_RIDGE, maxIter=max_iterations, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", F.expr("double(sold_out)")))
+    model = Pipeline(stages=stages).fit(examples.withColumn("label", F.expr("double(sold_out)")))
+    report_unconverged(MODEL_NAME, model.stages[-1].summary.totalIterations, max_iterations)
+    return model
 
 
 def score_sellouts(model: PipelineModel, signals: DataFrame) -> DataFrame:
@@ -80,16 +83,24 @@ def score_sellouts(model: PipelineModel, signals: DataFrame) -> DataFrame:
 
 
 def sellout_risk(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, reuse_model: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    reuse_model: bool = False,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
-    """Train and save the sell-out model, or reuse it, and score each record of known outcome."""
+    """Train and save the sell-out model, or reuse it, and score each record of known outcome.
+
+    A warning is logged if training has not converged within ``max_iterations``.
+    """
     tables = Tables(spark, data_dir)
     examples = checkpoint(
         stock_signals(tables.branch_stock, tables.styles)
         .join(sellout_outcomes(tables.stock_changes), list(STOCK_KEY))
         .withColumn("subset", train_or_test())
     )
-    if model := saved_model(MODEL_NAME, fit_sellouts, examples, output_dir, reuse_model):
+    fit = partial(fit_sellouts, max_iterations=max_iterations)
+    if model := saved_model(MODEL_NAME, fit, examples, output_dir, reuse_model):
         scored = score_sellouts(model, examples)
     else:
         scored = examples.withColumn("risk", F.lit(0.5))

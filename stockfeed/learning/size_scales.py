@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockfeed.functions.sizes import per_slot, positive_sums, row_total, slot_array
+from stockfeed.learning.models import MAX_ITERATIONS, report_unconverged
 from stockfeed.sinks.tables import publish_table
 from stockfeed.sources.tables import read_table
 from stockfeed.storage.workspace import checkpoint, output_folder
 
 _SEED = 13
-_ITERATIONS = 15
 _TOLERANCE = 0.005
 
 
@@ -27,7 +27,9 @@ def size_profiles(stock: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
+def cluster_profiles(
+    profiles: DataFrame, clusters: int, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
     """Add a ``cluster_no`` by k-means."""
     # Spark's k-means fails unless there are at least two distinct points.
     (are_alike,) = profiles.selectExpr("min(profile) <=> max(profile)").first()
@@ -35,17 +37,26 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
         return profiles.withColumn("cluster_no", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     k_means = KMeans(
-        k=clusters, seed=_SEED, maxIter=_ITERATIONS, tol=_TOLERANCE, predictionCol="cluster_no"
+        k=clusters, seed=_SEED, maxIter=max_iterations, tol=_TOLERANCE, predictionCol="cluster_no"
     )
-    return k_means.fit(points).transform(points).drop("features")
+    model = k_means.fit(points)
+    report_unconverged("size scale", model.summary.numIter, max_iterations)
+    return model.transform(points).drop("features")
 
 
 def size_curve_clusters(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clusters: int = 6,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
-    """Cluster the styles, store the mean profiles, and give each style's distance to its own."""
+    """Cluster the styles, store the mean profiles, and give each style's distance to its own.
+
+    A warning is logged if the clusters have not settled within ``max_iterations``.
+    """
     profiles = checkpoint(size_profiles(read_table(spark, data_dir, "branch_stock")))
-    members = cluster_profiles(profiles, clusters)
+    members = cluster_profiles(profiles, clusters, max_iterations)
     means = publish_table(
         members.groupBy("cluster_no").agg(
             F.count("*").alias("styles"),
