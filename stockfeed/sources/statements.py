@@ -1,13 +1,20 @@
 """Run SQL statements over the stock tables."""
 
+import re
 from collections.abc import Sequence
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame
 
 from stockfeed.sources.tables import Tables
 
 STOCK_TABLES = ("branch_stock", "styles", "lookups", "barcodes", "attribute_codes", "listed_styles")
 
+# Quoted text and comments are matched so that the semicolons within them are passed over.
+_COMMENT = r"--[^\n]*+|(?>/\*.*?\*/)"
+_QUOTED = r"""\b[rR]'[^']*'|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+_CLOSING = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?:[;\s]|{_COMMENT})*\Z", re.DOTALL)
+
 
 def parameterized_query(
     tables: Tables, statement: str, values: Sequence = (), names: Sequence[str] = STOCK_TABLES
@@ -15,10 +22,15 @@ def parameterized_query(
     """Run a Spark SQL query over the tables in ``names``, with one of ``values`` for each ``?``.
 
     Values are bound as literals after parsing, so quotes in them are only data. The table names
-    exist for this query alone and disturb no view of the session. A faulty query raises.
+    exist for this query alone and disturb no view of the session. It may end in a semicolon and
+    comments. A faulty query raises, and so does anything but a single query, such as DESCRIBE.
     """
     tables.require(*names)
     scope = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in names)
-    query = statement.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    query = _CLOSING.sub(r"\1", statement).replace("{", "{{").replace("}", "}}")
     frames = {name: getattr(tables, name) for name in names}
-    return tables.spark.sql(f"WITH {scope} (\n{query}\n)", args=list(values), **frames)
+    try:
+        return tables.spark.sql(f"WITH {scope} (\n{query}\n)", args=list(values), **frames)
+    except ParseException as error:
+        error.add_note("Only a single query is taken: SELECT, WITH, VALUES, FROM or TABLE.")
+        raise

@@ -33,6 +33,19 @@ def test_a_statement_keeps_its_braces_and_order_and_leaves_no_views(spark, golde
     assert not spark.catalog.dropTempView("styles")
 
 
+@pytest.mark.parametrize("ending", ["", "; -- it's done", " /* a; */ ;\n/* b */;", " -- c;"])
+def test_a_statement_may_end_in_a_semicolon_and_comments(spark, golden_dir, ending):
+    found = enquiries.bound_sql_query(spark, golden_dir, f"SELECT '; -- kept' AS text{ending}")
+    assert rows_of(found) == [{"text": "; -- kept"}]
+
+
+@pytest.mark.parametrize("statement", ["DESCRIBE styles", "SELECT 1; SELECT 2"])
+def test_anything_but_one_query_is_refused_in_plain_words(spark, golden_dir, statement):
+    with pytest.raises(AnalysisException) as refusal:
+        enquiries.bound_sql_query(spark, golden_dir, statement)
+    assert "Only a single query" in refusal.value.__notes__[0]
+
+
 def test_the_delta_files_hold_the_delta(spark, awkward_dir, output_dir):
     delta = rows_of(feeds.feed_delta(spark, awkward_dir, output_dir))
 
