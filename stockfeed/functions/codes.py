@@ -10,6 +10,7 @@ from stockfeed.functions.sizes import SLOTS
 REF_LENGTH = 6
 PARENT_SKU_LENGTH = 9
 SLOT_DIGITS = 3
+SLOT_SUFFIXES = tuple(f"{slot:0{SLOT_DIGITS}d}" for slot in SLOTS)
 EAN_DIGITS = 13
 PLACEHOLDER_EAN = "0" * EAN_DIGITS
 
@@ -29,7 +30,7 @@ def size_sku(parent: Column | str, slot: Column | str) -> Column:
 
 def ends_in_slot(name: str) -> str:
     """SQL text for whether the SKU in column ``name`` could be that of a size."""
-    suffixes = ", ".join(f"'{slot:0{SLOT_DIGITS}d}'" for slot in SLOTS)
+    suffixes = ", ".join(f"'{suffix}'" for suffix in SLOT_SUFFIXES)
     return f"right({name}, {SLOT_DIGITS}) IN ({suffixes})"
 
 
@@ -43,6 +44,13 @@ def ref_of(sku: Column | str) -> Column:
     return F.substring(sku, 1, REF_LENGTH)
 
 
+def repaired_ref(ref: Column | str) -> Column:
+    """A ref without surrounding spaces, and with the leading zeros that a spreadsheet drops."""
+    bare = F.trim(ref)
+    is_short = F.length(bare).between(1, REF_LENGTH - 1)
+    return F.when(is_short, F.lpad(bare, REF_LENGTH, "0")).otherwise(bare)
+
+
 def loose_key(key: Column | str) -> Column:
     """A key without trailing spaces and with a to z in upper case; other characters stay."""
     return F.translate(F.rtrim(key), string.ascii_lowercase, string.ascii_uppercase)

@@ -8,8 +8,7 @@ from stockfeed.functions.sizes import slot_array
 from stockfeed.operators.components import connected_components
 from stockfeed.operators.evaluation import computed_once
 from stockfeed.operators.keyed import first_per_key
-from stockfeed.operators.skew import balanced_join, salted_join
-from stockfeed.session import shuffle_partitions
+from stockfeed.operators.skew import balanced_join
 
 
 def barcodes_present(barcodes: DataFrame) -> DataFrame:
@@ -29,7 +28,25 @@ def barcode_lookup(totals: DataFrame, barcodes: DataFrame) -> DataFrame:
 
     Matching whole style-colours shuffles one row for each, instead of one for every size.
     """
-    by_parent = (
+    # All style-colours without a parent SKU share the barcodes of the bare slots. That one row is
+    # broadcast, and their refs only serve to spread them over the tasks of the other join.
+    bare = _by_parent(barcodes.where(F.col("t2t_code").isin(*codes.SLOT_SUFFIXES)))
+    keyed = totals.selectExpr(
+        "*",
+        "if(parent_sku != '', parent_sku, style_ref) AS _prefix",
+        "coalesce(parent_sku, '') AS _parent",
+    )
+    return (
+        keyed.join(_by_parent(barcodes), "_prefix", "left")
+        .join(F.broadcast(bare.toDF("_parent", "_bare")), "_parent", "left")
+        .selectExpr(
+            "* EXCEPT (_prefix, _parent, _bare, eans)", "if(_parent = '', _bare, eans) AS eans"
+        )
+    )
+
+
+def _by_parent(barcodes: DataFrame) -> DataFrame:
+    return (
         barcodes_present(barcodes)
         .where(codes.ends_in_slot("sku"))
         .selectExpr(
@@ -41,10 +58,6 @@ def barcode_lookup(totals: DataFrame, barcodes: DataFrame) -> DataFrame:
         .groupBy("_prefix")
         .agg(slot_array("min_by(ean, rec_no) FILTER (WHERE slot = {slot})").alias("eans"))
     )
-    # Every style-colour without a parent SKU shares the empty prefix, so that key is always salted.
-    pieces = F.expr(f"if(_prefix = '', {shuffle_partitions(totals.sparkSession)}, 1)")
-    prefixed = totals.withColumn("_prefix", F.expr("coalesce(parent_sku, '')"))
-    return salted_join(prefixed, by_parent, ["_prefix"], "left", pieces).drop("_prefix")
 
 
 def refused_barcodes(barcodes: DataFrame) -> DataFrame:

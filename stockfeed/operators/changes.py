@@ -6,10 +6,10 @@ Changes count by the time they were made, however late and however often they ar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockfeed.functions.sizes import HELD, QUANTITIES, row_total
+from stockfeed.functions.sizes import HELD, QUANTITIES, row_total, slot_array, slot_sums
 from stockfeed.operators.keyed import last_per_key
 from stockfeed.operators.ordering import cut_into_ranges, with_next, with_previous
-from stockfeed.operators.skew import balanced_join
+from stockfeed.operators.skew import counted_join, summary_join
 from stockfeed.sources.tables import STOCK_KEY
 from stockfeed.storage.workspace import checkpoint
 
@@ -34,19 +34,71 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def apply_changes(stock: DataFrame, latest: DataFrame) -> DataFrame:
     """The stock with all records of each key in ``latest`` replaced by one, or deleted."""
-    untouched = balanced_join(stock, latest.select(*STOCK_KEY), STOCK_KEY, "left_anti")
+    latest = checkpoint(latest)
+    untouched = counted_join(stock, latest.select(*STOCK_KEY), STOCK_KEY, "left_anti")
     return untouched.unionByName(_written_records(latest))
 
 
 def before_and_after(stock: DataFrame, latest: DataFrame) -> DataFrame:
-    """The stock twice, from one scan: as it is, and with ``is_after`` once the changes apply."""
+    """Every record of the stock before or after the stored ``latest`` changes, from one scan.
+
+    Its ``versions`` hold false if it is there before them, and true if it is there after.
+    """
     touched = latest.selectExpr(*STOCK_KEY, "true AS is_touched")
-    versions = balanced_join(stock, touched, STOCK_KEY, "left").selectExpr(
-        *STOCK_KEY,
-        *QUANTITIES,
-        "explode(if(is_touched, array(false), array(false, true))) AS is_after",
+    old = counted_join(stock, touched, STOCK_KEY, "left").selectExpr(
+        *STOCK_KEY, *QUANTITIES, "if(is_touched, array(false), array(false, true)) AS versions"
+    )
+    return old.unionByName(_written_records(latest).withColumn("versions", F.lit([True])))
+
+
+def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The keys whose summed quantities differ between two snapshots, with the new sums."""
+
+    def states(stock: DataFrame, name: str) -> DataFrame:
+        return keyed(stock).groupBy(*STOCK_KEY).agg(F.struct(*slot_sums()).alias(name))
+
+    change_type = """CASE
+        WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated'
+    END AS change_type"""
+    both = states(old, "old").join(states(new, "new"), list(STOCK_KEY), "full")
+    return both.where("NOT (old <=> new)").selectExpr(*STOCK_KEY, change_type, "new.*")
+
+
+def size_movements(stock: DataFrame, changes: DataFrame) -> DataFrame:
+    """The units that came, went and were deleted, for each size that moved in any branch."""
+    stock, changes = keyed(stock), keyed(changes)
+    opening = slot_array("sum(coalesce({gross}, 0L))")
+    # Only the keys that changed are put in order. Their opening level has no time, and so is first.
+    touched = summary_join(stock, changes.select(*STOCK_KEY).distinct(), STOCK_KEY, "left_semi")
+    level = slot_array("if(is_deleted, 0L, coalesce({gross}, 0L))").alias("level")
+    levels = changes.select(*STOCK_KEY, *CHANGE_ORDER, "is_deleted", level).unionByName(
+        touched.groupBy(*STOCK_KEY).agg(opening.alias("level")), allowMissingColumns=True
+    )
+    ranged = cut_into_ranges(levels, *STOCK_KEY, *CHANGE_ORDER)
+    steps = "zip_with(level, before, (now, earlier) -> now - earlier)"
+    moved = (
+        with_previous(ranged, "level", "before", STOCK_KEY)
+        .where("change_id IS NOT NULL")
+        .selectExpr("*", f"posexplode(coalesce({steps}, level)) AS (index, step)")
+        .where("step != 0")
+        .groupBy("style_ref", "colour", "index")
+        .agg(
+            F.expr("sum(greatest(step, 0)) AS units_in"),
+            F.expr("sum(if(is_deleted, 0, greatest(-step, 0))) AS units_out"),
+            F.expr("sum(if(is_deleted, greatest(-step, 0), 0)) AS units_removed"),
+        )
+    )
+    openings = stock.groupBy("style_ref", "colour").agg(opening.alias("openings"))
+    return moved.join(openings, ["style_ref", "colour"], "left").selectExpr(
+        "style_ref",
+        "colour",
+        "index + 1 AS slot",
+        "coalesce(openings[index], 0) AS opening",
+        "units_in",
+        "units_out",
+        "units_removed",
+        "opening + units_in - units_out - units_removed AS closing",
     )
-    return versions.unionByName(_written_records(latest).withColumn("is_after", F.lit(True)))
 
 
 def stock_versions(changes: DataFrame) -> DataFrame:

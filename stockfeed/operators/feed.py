@@ -28,8 +28,8 @@ from stockfeed.operators.rollup import (
     FAMILY_KEY,
     branch_filter,
     colour_totals,
-    join_listed,
     join_styles,
+    listing_counts,
 )
 from stockfeed.sources.tables import Tables
 
@@ -92,8 +92,8 @@ def listed_families(
     totals: DataFrame, tables: Tables, config: FeedConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """One row per listed total and header. Both joins are on the ref and share one shuffle."""
-    listed = join_listed(totals, tables.listed_styles, config.dedupe_listed)
-    return join_styles(listed, tables.styles)
+    listings = listing_counts(tables.listed_styles, config.dedupe_listed)
+    return join_styles(totals, tables.styles, listings)
 
 
 def stock_rollup(
@@ -199,10 +199,13 @@ def feed_rows(
     return feed_projection(family_rows(families, config), keep)
 
 
-def assign_chunks(families: DataFrame, chunk_size: int) -> DataFrame:
-    """Number the families in key order, as ``family_no`` from 1, and cut them into chunks."""
-    ranged = ordering.cut_into_ranges(families, *FAMILY_KEY)
-    numbered = ordering.with_row_number(ranged, "family_no")
+def assign_chunks(families: DataFrame, chunk_size: int, by: Sequence[str] = ()) -> DataFrame:
+    """Number the families in key order, as ``family_no`` from 1, and cut them into chunks.
+
+    Numbers and chunks start afresh for each value of the ``by`` columns, which hold no nulls.
+    """
+    ranged = ordering.cut_into_ranges(families, *by, *FAMILY_KEY)
+    numbered = ordering.with_row_number(ranged, "family_no", by, many_groups=bool(by))
     chunked = numbered.withColumn("chunk", F.expr(f"(family_no - 1) div {chunk_size:d}"))
     return chunked.drop(ordering.RANGE, ordering.POSITION)
 

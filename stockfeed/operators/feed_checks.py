@@ -128,6 +128,12 @@ def sku_collisions(families: DataFrame) -> DataFrame:
     )
 
 
+def with_stems(coloured: DataFrame) -> DataFrame:
+    """Repeat each row for the ``stem`` of its sizes' SKUs and for that of its ``parent_sku``."""
+    stems = F.array(or_empty("parent_sku"), or_empty(_stem("parent_sku")))
+    return coloured.withColumn("stem", F.explode(F.array_distinct(stems)))
+
+
 def _stem(name: str) -> Column:
     """A SKU without its last digits, if those could be a slot."""
     return F.expr(f"if({ends_in_slot(name)}, {without_slot(name)}, {name})")
@@ -169,9 +175,12 @@ def unmatched_parents(shop: DataFrame, rollup: DataFrame) -> DataFrame:
 
 
 def availability_changes(rows: DataFrame) -> DataFrame:
-    """Compare two feeds, told apart by ``is_after``, and keep the SKUs whose entries differ."""
+    """Compare two feeds, told apart by ``is_after``, and keep the SKUs whose entries differ.
+
+    A row counts only under the ``stem`` of its own SKU.
+    """
     return (
-        rows.where("sku != ''")
+        rows.where((F.col("sku") != "") & (F.col("stem") == _stem("sku")))
         .groupBy("sku")
         .agg(
             F.expr("sum(qty) FILTER (WHERE NOT is_after) AS old_qty"),

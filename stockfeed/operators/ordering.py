@@ -3,7 +3,8 @@
 A plain window puts a whole group, or the whole table, into one task. Here the order is cut into
 ranges of similar size, each range is worked on alone, and a summary with one row per range
 carries what crosses the cuts. The number of ranges is that of the shuffle partitions, whatever the
-size of the data, so the summary is safe to order in one task and to broadcast.
+size of the data, so the summary is safe to order in one task and to broadcast. Where ranges or
+groups can grow with the data, ``many_groups`` has the summary counted before it is broadcast.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockfeed.operators.skew import summary_join
 from stockfeed.storage.workspace import checkpoint
 
 RANGE = "_range"
@@ -28,16 +30,24 @@ def cut_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     return checkpoint(ranged.withColumns(notes))
 
 
-def with_row_number(ranged: DataFrame, name: str) -> DataFrame:
-    """Number the unfiltered result of ``cut_into_ranges`` from 1, without shuffling it again."""
-    sizes = ranged.groupBy(RANGE).agg(F.count("*").alias("rows"), F.max(POSITION).alias("last"))
-    shifts = sizes.selectExpr(RANGE, f"sum(rows) OVER (ORDER BY {RANGE}) - last AS _shift")
-    numbered = ranged.join(F.broadcast(shifts), RANGE)
+def with_row_number(
+    ranged: DataFrame, name: str, by: Sequence[str] = (), many_groups: bool = False
+) -> DataFrame:
+    """Number the unfiltered result of ``cut_into_ranges`` from 1, without shuffling it again.
+
+    Numbers start afresh in each group of ``by``, which leads the order and holds no nulls.
+    """
+    sizes = ranged.groupBy(RANGE, *by).agg(
+        F.count("*").alias("rows"), F.max(POSITION).alias("last")
+    )
+    so_far = F.sum("rows").over(Window.partitionBy(*by).orderBy(RANGE))
+    shifts = sizes.select(RANGE, *by, (so_far - F.col("last")).alias("_shift"))
+    numbered = _with_summary(ranged, shifts, by, many_groups)
     return numbered.withColumn(name, F.expr(f"{POSITION} + _shift")).drop("_shift")
 
 
 def with_running_total(
-    ranged: DataFrame, value: str, name: str, by: Sequence[str] = ()
+    ranged: DataFrame, value: str, name: str, by: Sequence[str] = (), many_groups: bool = False
 ) -> DataFrame:
     """Add the sum of ``value`` up to and including each row, within each group of ``by``.
 
@@ -57,8 +67,7 @@ def with_running_total(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        ranged.withColumn(name, F.sum(value).over(so_far))
-        .join(F.broadcast(carried), [RANGE, *by], "left")
+        _with_summary(ranged.withColumn(name, F.sum(value).over(so_far)), carried, by, many_groups)
         .withColumn(name, F.expr(f"{name} + coalesce(_carried, 0)"))
         .drop("_carried")
     )
@@ -74,6 +83,14 @@ def with_next(ranged: DataFrame, value: str, name: str, by: Sequence[str]) -> Da
     return _with_neighbour(ranged, value, name, by, -F.col(POSITION))
 
 
+def _with_summary(
+    ranged: DataFrame, summary: DataFrame, by: Sequence[str], many_groups: bool
+) -> DataFrame:
+    if many_groups:
+        return summary_join(ranged, summary, [RANGE, *by], "left")
+    return ranged.join(F.broadcast(summary), [RANGE, *by], "left")
+
+
 def _with_neighbour(
     ranged: DataFrame, value: str, name: str, by: Sequence[str], step: Column
 ) -> DataFrame:

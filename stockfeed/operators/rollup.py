@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockfeed.config import WEB_BRANCHES
 from stockfeed.functions.codes import parent_sku
 from stockfeed.functions.sizes import per_slot, size_runs
-from stockfeed.operators.skew import broadcast_if_small, hot_key_pieces, salted_join
+from stockfeed.operators.skew import SALT, Salting, broadcast_if_small
 from stockfeed.sources.tables import HEADER_VALUES
 
 # What tells one rollup row, or family, from another.
@@ -46,32 +46,41 @@ def join_colours(stock: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def colour_totals(stock: DataFrame, lookups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The size runs per style and parent SKU, and per value of ``by``. Also works on a stream."""
-    return (
-        join_colours(stock.where("style_ref IS NOT NULL"), lookups)
-        .groupBy(*by, "style_ref", "parent_sku")
-        .agg(*size_runs("sum({} * copies)"))
-    )
+    return summed_runs(join_colours(stock.where("style_ref IS NOT NULL"), lookups), by)
+
+
+def summed_runs(coloured: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``colour_totals`` of records that have been through ``join_colours``."""
+    return coloured.groupBy(*by, "style_ref", "parent_sku").agg(*size_runs("sum({} * copies)"))
+
+
+def listing_counts(listed: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Each listed ``style_ref`` with its ``listings``, which count as one with ``dedupe``."""
+    listings = F.lit(1) if dedupe else F.count("*")
+    return listed.groupBy(F.col("sku").alias("style_ref")).agg(listings.alias("listings"))
 
 
 def join_listed(totals: DataFrame, listed: DataFrame, dedupe: bool = False) -> DataFrame:
     """Keep the listed styles, counted once per listing, or just once with ``dedupe``."""
-    refs = listed.selectExpr("sku AS style_ref")
-    if dedupe:
-        return totals.join(refs.distinct(), "style_ref")
-    listings = refs.groupBy("style_ref").agg(F.count("*").alias("copies"))
-    return _times_copies(totals.join(listings, "style_ref"))
+    return _times(totals.join(listing_counts(listed, dedupe), "style_ref"), "listings")
 
 
-def join_styles(totals: DataFrame, styles: DataFrame) -> DataFrame:
+def join_styles(
+    totals: DataFrame, styles: DataFrame, listings: DataFrame | None = None
+) -> DataFrame:
     """Repeat each total for every distinct header of its style; those without one drop out.
 
-    A style has only as many totals as there are colours, but nothing bounds its headers, so those
-    are the side to salt.
+    With ``listing_counts`` this does the work of ``join_listed`` too, in the same shuffle. A style
+    has no more totals than there are colours, but nothing bounds its headers, so those are dealt.
     """
     keyed = styles.where("style_ref IS NOT NULL")
     headers = keyed.groupBy("style_ref", *HEADER_VALUES).agg(F.count("*").alias("copies"))
-    pieces = hot_key_pieces(keyed, ["style_ref"])
-    return _times_copies(salted_join(headers, totals, ["style_ref"], "inner", pieces))
+    salting = Salting(keyed, ["style_ref"])
+    joined, factors = salting.dealt(headers), ["copies"]
+    if listings is not None:
+        joined = joined.join(salting.copied(listings), salting.join_keys)
+        factors.append("listings")
+    return _times(joined.join(salting.copied(totals), salting.join_keys).drop(SALT), *factors)
 
 
 def with_slot_names(rollup: DataFrame) -> DataFrame:
@@ -85,9 +94,11 @@ def with_slot_names(rollup: DataFrame) -> DataFrame:
     )
 
 
-def _times_copies(totals: DataFrame) -> DataFrame:
+def _times(totals: DataFrame, *factors: str) -> DataFrame:
+    """Multiply the size runs by the given columns, and drop those."""
+    factor = " * ".join(factors)
     return totals.selectExpr(
-        "* EXCEPT (gross, held, copies)",
-        "if(copies = 1, gross, transform(gross, units -> units * copies)) AS gross",
-        "if(copies = 1, held, transform(held, units -> units * copies)) AS held",
+        f"* EXCEPT (gross, held, {', '.join(factors)})",
+        f"if({factor} = 1, gross, transform(gross, units -> units * {factor})) AS gross",
+        f"if({factor} = 1, held, transform(held, units -> units * {factor})) AS held",
     )

@@ -11,6 +11,8 @@ from stockfeed.session import shuffle_partitions
 from stockfeed.storage.files import FileSystem
 from stockfeed.storage.workspace import checkpoint
 
+SALT = "_salt"
+
 BROADCAST_BYTES = 4 << 20
 BROADCAST_ROWS = 200_000
 
@@ -66,9 +68,9 @@ def salted_join(
     """
     if pieces is None:
         return rows.join(lookup, list(keys), how)
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % pieces)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    dealt = rows.withColumn(SALT, F.spark_partition_id() % pieces)
+    copied = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.join(copied, [*keys, SALT], how).drop(SALT)
 
 
 def balanced_join(
@@ -78,11 +80,47 @@ def balanced_join(
     return salted_join(rows, lookup, keys, how, hot_key_pieces(rows, keys))
 
 
+def counted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a narrow, stored lookup: broadcast if it counts few rows, else balanced."""
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return balanced_join(rows, lookup, keys, how)
+
+
 def summary_join(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a narrow summary with a row per key: broadcast if it counts few rows, else balanced."""
-    summary = checkpoint(summary)
-    if summary.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(summary), list(keys), how)
-    return balanced_join(rows, summary, keys, how)
+    """A ``counted_join`` with a narrow summary that has yet to be computed."""
+    return counted_join(rows, checkpoint(summary), keys, how)
+
+
+class Salting:
+    """Salts for the hot keys of ``rows``, counted within the plan, so that building it runs no job.
+
+    Tables that are ``dealt`` or ``copied`` join on ``join_keys``, and all share one partitioning.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = list(keys)
+        self.join_keys = [*keys, SALT]
+        counts = rows.groupBy(*keys).count().where(F.col("count") > MIN_ROWS_PER_PIECE)
+        # The limit bounds the broadcast. A key beyond it is not hot, and is joined without a salt.
+        hottest = counts.orderBy(F.desc("count"), *keys).limit(_RAREST_HOT_KEY)
+        wanted = f"count div {MIN_ROWS_PER_PIECE} + 1"
+        pieces = f"int(least({wanted}, {shuffle_partitions(rows.sparkSession)})) AS _pieces"
+        self._hot = F.broadcast(hottest.selectExpr(*keys, pieces))
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Give each of the distinct ``rows`` one of its key's salts."""
+        return self._salted(rows, f"pmod(hash({', '.join(rows.columns)}), coalesce(_pieces, 1))")
+
+    def copied(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for all of its key's salts."""
+        return self._salted(rows, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+
+    def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(self._hot, self._keys, "left").selectExpr(
+            "* EXCEPT (_pieces)", f"{salt} AS {SALT}"
+        )

@@ -51,3 +51,34 @@ DAILY_BRANCH_STOCK = f"""
     )
     GROUP BY ALL
 """
+
+STOCK_MOVEMENT_LEDGER = f"""
+    WITH openings AS (
+        SELECT style_ref, colour, branch, slot, sum(coalesce(gross, 0))::BIGINT AS opening
+        FROM ({common.STOCK_SIZES}) WHERE {common.HAS_KEY} GROUP BY ALL
+    ), levels AS (
+        SELECT *, CASE WHEN is_deleted THEN 0 ELSE coalesce(gross, 0) END AS level
+        FROM (SELECT *, {common.SIZE_CELLS} FROM (SELECT DISTINCT * FROM stock_changes))
+        WHERE {common.HAS_KEY}
+    ), steps AS (
+        SELECT style_ref, colour, slot, is_deleted,
+               level - coalesce(lag(level) OVER in_order, opening, 0) AS step,
+               CASE WHEN row_number() OVER in_order = 1 THEN opening END AS first_level,
+               CASE WHEN lead(level) OVER in_order IS NULL THEN coalesce(level, opening) END
+                   AS last_level
+        FROM levels FULL JOIN openings USING (style_ref, colour, branch, slot)
+        WINDOW in_order AS (
+            PARTITION BY style_ref, colour, branch, slot ORDER BY changed_at, change_id
+        )
+    )
+    SELECT *, greatest(closing, 0) * 14 / nullif(units_out, 0) AS days_of_cover
+    FROM (
+        SELECT style_ref, colour, slot,
+               coalesce(sum(first_level), 0)::BIGINT AS opening,
+               coalesce(sum(step) FILTER (step > 0), 0)::BIGINT AS units_in,
+               coalesce(sum(-step) FILTER (step < 0 AND NOT is_deleted), 0)::BIGINT AS units_out,
+               coalesce(sum(-step) FILTER (step < 0 AND is_deleted), 0)::BIGINT AS units_removed,
+               sum(last_level)::BIGINT AS closing
+        FROM steps GROUP BY ALL HAVING bool_or(step <> 0)
+    )
+"""

@@ -10,9 +10,15 @@ from stockfeed.config import BUSINESS_DATE, DEFAULT_CONFIG, FAMILIES_PER_CHUNK,
 from stockfeed.functions.sizes import feed_row_count
 from stockfeed.operators import feed
 from stockfeed.operators.changes import apply_changes, before_and_after, latest_changes
-from stockfeed.operators.feed_checks import availability_changes
-from stockfeed.operators.rollup import FAMILY_KEY, branch_filter, with_slot_names
-from stockfeed.operators.skew import hot_key_pieces
+from stockfeed.operators.feed_checks import availability_changes, with_stems
+from stockfeed.operators.rollup import (
+    FAMILY_KEY,
+    branch_filter,
+    join_colours,
+    summed_runs,
+    with_slot_names,
+)
+from stockfeed.operators.skew import summary_join
 from stockfeed.plans.feed_job import feed_folder, run_feed_job
 from stockfeed.sinks.feed_csv import branch_feed_sink
 from stockfeed.sinks.tables import publish_csv
@@ -20,6 +26,8 @@ from stockfeed.sources.feed_files import read_feed, read_records
 from stockfeed.sources.tables import Tables
 from stockfeed.storage.workspace import checkpoint, output_folder
 
+FAMILIES_PER_BRANCH_FILE = 100_000
+
 
 def stock_feed(
     spark: SparkSession,
@@ -125,26 +133,19 @@ def branch_feeds(
     data_dir: str,
     output_dir: str | None = None,
     config: FeedConfig = DEFAULT_CONFIG,
+    families_per_file: int = FAMILIES_PER_BRANCH_FILE,
 ) -> DataFrame:
     """Publish a feed of its own for every branch, for collection in store.
 
-    Each branch gets a folder under ``branch_feeds``, with several files if it is large.
+    Each branch gets a folder under ``branch_feeds``. Its style-colours are in key order, and cut
+    into ``stock0.csv``, ``stock1.csv``, ... of ``families_per_file`` each.
     """
     tables = feed.after_registration(Tables(spark, data_dir), config)
     stock = tables.branch_stock.where("branch IS NOT NULL")
     families = feed.feed_families(tables.replace(branch_stock=stock), config, by=["branch"])
-    families = checkpoint(families.withColumn("family_id", F.monotonically_increasing_id()))
-
-    file_count = hot_key_pieces(families, ["branch"])
-    if file_count is None:
-        file_count = F.lit(1)
-    families = families.withColumn("part", F.pmod(F.hash(*FAMILY_KEY), file_count))
-    files = stock.select("branch").distinct()
-    branch_feed_sink(
-        feed.feed_rows(families, config, keep=["branch", "part", "family_id", "slot"]),
-        files.withColumn("part", F.explode(F.sequence(F.lit(0), file_count - 1))),
-        f"{output_folder(spark, output_dir)}/branch_feeds",
-    )
+    families = feed.assign_chunks(families, families_per_file, by=["branch"])
+    folder = f"{output_folder(spark, output_dir)}/branch_feeds"
+    branch_feed_sink(families, stock.select("branch"), folder, config)
     return feed.feed_rows(families, config, keep=["branch"])
 
 
@@ -167,11 +168,19 @@ def feed_chunk_manifest(
 
 
 def feed_delta(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish only the SKUs whose availability the logged stock changes alter."""
+    """Publish only the SKUs whose availability the logged stock changes alter.
+
+    Several families can feed one SKU, but all of them share its stem. So only the records that
+    share a stem with a changed one are summed, before and after, and fanned out.
+    """
     tables = feed.after_registration(Tables(spark, data_dir))
-    latest = latest_changes(branch_filter(tables.stock_changes))
+    latest = checkpoint(latest_changes(branch_filter(tables.stock_changes)))
+    changed = with_stems(join_colours(latest, tables.lookups)).select("stem").distinct()
     stock = before_and_after(branch_filter(tables.branch_stock), latest)
-    rollups = feed.stock_rollup(tables.replace(branch_stock=stock), by=["is_after"])
+    records = with_stems(join_colours(stock, tables.lookups))
+    affected = summary_join(records, changed, ["stem"], "left_semi")
+    versions = affected.withColumn("is_after", F.explode("versions"))
+    rollups = feed.listed_families(summed_runs(versions, by=["stem", "is_after"]), tables)
     delta = checkpoint(availability_changes(feed.family_rows(rollups)))
     publish_csv(delta, f"{output_folder(spark, output_dir)}/feed_delta")
     return delta

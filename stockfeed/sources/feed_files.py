@@ -9,39 +9,51 @@ from stockfeed.storage.workspace import checkpoint
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a feed file, or of a folder of them, as ``line_no`` from 1 and ``line``.
+    """The records of a feed file, or of a folder of them, as ``line`` and ``line_no`` in its file.
 
     A value may hold a line break, and Spark's CSV reader then needs the whole file in one task.
     Instead the file is split at every CRLF, and lines are joined again where a quote is open.
     """
-    lines = checkpoint(
-        spark.read.text(path, lineSep=RECORD_END).selectExpr(
-            "value AS line",
-            f"struct(_metadata.file_name, _metadata.file_block_start) AS {RANGE}",
-            f"monotonically_increasing_id() AS {POSITION}",
-            """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd_quotes""",
-        )
-    )
-    if lines.where("odd_quotes = 1").isEmpty():
-        return with_row_number(lines, "line_no").select("line_no", "line")
-    starts = with_running_total(lines, "odd_quotes", "toggles").withColumn(
-        "starts_record", F.expr("int((toggles - odd_quotes) % 2 = 0)")
-    )
-    in_order = F.expr(f"array_sort(collect_list(struct({RANGE}, {POSITION}, line))).line")
-    return (
-        with_running_total(checkpoint(starts), "starts_record", "line_no")
-        .groupBy("line_no")
-        .agg(F.array_join(in_order, RECORD_END).alias("line"))
-    )
+    lines = checkpoint(_lines(spark, path))
+    if _are_records(lines):
+        numbered = with_row_number(lines, "line_no", ["file"], many_groups=True)
+    else:
+        numbered = _rejoined(lines)
+    return numbered.select("line_no", "line")
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a published feed, whole or chunked, in the feed's nine typed columns."""
-    records = read_records(spark, path).where(F.col("line") != FEED_HEADER)
-    cells = F.regexp_extract_all("line", F.lit(r'"((?:[^"]++|"")*+)"'), 1)
-    return records.select(cells.alias("cells")).selectExpr(
-        *[
-            f"""CAST(replace(cells[{position}], '""', '"') AS {kind}) AS {name}"""
-            for position, (name, kind) in enumerate(FEED_TYPES.items())
-        ]
+    lines = checkpoint(_lines(spark, path))
+    records = lines if _are_records(lines) else _rejoined(lines)
+    cells = F.regexp_extract_all("line", F.lit(r'"((?:[^"]++|"")*+)"'), 1).alias("cells")
+    columns = [
+        f"""CAST(replace(cells[{position}], '""', '"') AS {kind}) AS {name}"""
+        for position, (name, kind) in enumerate(FEED_TYPES.items())
+    ]
+    return records.where(F.col("line") != FEED_HEADER).select(cells).selectExpr(*columns)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep=RECORD_END).selectExpr(
+        "value AS line",
+        "_metadata.file_name AS file",
+        f"_metadata.file_block_start AS {RANGE}",
+        f"monotonically_increasing_id() AS {POSITION}",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd_quotes""",
+    )
+
+
+def _are_records(lines: DataFrame) -> bool:
+    return lines.where("odd_quotes = 1").isEmpty()
+
+
+def _rejoined(lines: DataFrame) -> DataFrame:
+    toggled = with_running_total(lines, "odd_quotes", "toggles", ["file"], many_groups=True)
+    starts = checkpoint(toggled.withColumn("starts", F.expr("int((toggles - odd_quotes) % 2 = 0)")))
+    in_order = F.expr(f"array_sort(collect_list(struct({RANGE}, {POSITION}, line))).line")
+    return (
+        with_running_total(starts, "starts", "line_no", ["file"], many_groups=True)
+        .groupBy("file", "line_no")
+        .agg(F.array_join(in_order, RECORD_END).alias("line"))
     )

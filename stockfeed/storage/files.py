@@ -1,15 +1,15 @@
 """File operations on any file system that the session's Hadoop configuration knows."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class FileInfo(NamedTuple):
     path: str
@@ -32,6 +32,13 @@ class FileSystem:
         """The path with its scheme, resolved against the working directory."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
+    def for_tasks(self, path: str) -> tuple[arrow_fs.FileSystem, str]:
+        """The same store as Python tasks can reach it, and the path's name there."""
+        location = self.absolute(path)
+        if location.startswith("file:"):
+            return arrow_fs.LocalFileSystem(), location.removeprefix("file:")
+        return arrow_fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", location))
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
@@ -41,6 +48,9 @@ class FileSystem:
     def size(self, path: str) -> int:
         return self._hadoop.getFileStatus(self._path(path)).getLen()
 
+    def modified(self, path: str) -> int:
+        return self._hadoop.getFileStatus(self._path(path)).getModificationTime()
+
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, less those that Spark treats as hidden."""
         if not self.exists(folder):
@@ -84,14 +94,6 @@ class FileSystem:
             paths[position] = self._path(source)
         self._hadoop.concat(self._path(target), paths)
 
-    def copy_together(self, sources: Sequence[str], target: str) -> None:
-        """Create ``target`` by streaming the bytes of ``sources`` into it."""
-        copy = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
-        with closing(self._hadoop.create(self._path(target), False)) as output:
-            for source in sources:
-                with closing(self._hadoop.open(self._path(source))) as stream:
-                    copy(stream, output, _COPY_BUFFER_BYTES, False)
-
     @contextmanager
     def scratch(self, parent: str) -> Iterator[str]:
         """A new, uniquely named folder under ``parent`` that is removed on exit.

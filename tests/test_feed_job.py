@@ -19,6 +19,7 @@ from tests.support.golden import (
     GOLDEN_TABLES,
     HEADER_LINE,
     header,
+    record,
 )
 from tests.support.tables import bag, land, rows_of, run_sql, stored_rows, tuples_of, write_tables
 
@@ -136,3 +137,33 @@ def test_every_branch_gets_a_folder_with_its_own_rows(spark, awkward_dir, output
         branch = bytes.fromhex(folder[4:]).decode() if folder.startswith("hex-") else folder
         written += [row | {"branch": branch} for row in parse_feed(content)]
     assert bag(written) == bag(run_sql(awkward_dir, feeds_sql.BRANCH_FEEDS).to_pylist())
+
+
+@pytest.mark.parametrize("partitions", [4, 32])
+def test_branch_files_are_cut_in_key_order(spark, tmp_path, output_dir, settings, partitions):
+    data_dir = write_tables(tmp_path / "input", **GOLDEN_TABLES)
+    land(data_dir, "branch_stock", [record("100005", "001", "C", q11=1)])
+    settings("spark.sql.shuffle.partitions", partitions)
+    feeds.branch_feeds(spark, data_dir, output_dir, families_per_file=2)
+
+    files = folder_contents(f"{output_dir}/branch_feeds")
+    assert {name: [row["sku"][:6] for row in parse_feed(file)] for name, file in files.items()} == {
+        "A/stock0.csv": ["100001"] * 6 + ["100002"] * 2,
+        "A/stock1.csv": ["", "002"],
+        "B/stock0.csv": ["100001"] * 2,
+        "C/stock0.csv": [],
+        "G/stock0.csv": ["100001"] * 3 + ["100002"] * 2,
+        "G/stock1.csv": ["100003"] * 2,
+    }
+
+
+def test_chunks_without_rows_are_written_only_before_the_last(spark, tmp_path, output_dir):
+    # A family with neither a SKU piece nor a size takes a number, but gives no row.
+    stock = [record(ref, "004", "A") for ref in ("100001", "100003")]
+    tables = GOLDEN_TABLES | {"branch_stock": [*stock, record("100002", "002", "A", q11=1, ly11=1)]}
+    feeds.stock_feed_chunked(spark, write_tables(tmp_path, **tables), output_dir, chunk_size=1)
+
+    assert folder_contents(f"{output_dir}/feed") == {
+        "stock0.csv": file_text([]),
+        "stock1.csv": file_text(GOLDEN_FAMILIES[1]),
+    }

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from stockfeed.operators import skew
+from stockfeed import Tables
+from stockfeed.operators import feed, skew
 from stockfeed.plans import (
     barcodes,
     changes,
@@ -18,6 +19,8 @@ from stockfeed.plans import (
     listing,
     stock_reports,
 )
+from stockfeed.sinks import feed_csv
+from stockfeed.storage.files import FileSystem
 from tests.support.plans import plan_of
 from tests.support.tables import assert_matches_sql
 
@@ -53,15 +56,47 @@ def test_no_cross_join_and_no_python(spark, golden_dir, job):
 def test_the_feed_reads_the_stock_once_and_only_the_web_branches(spark, golden_dir):
     plan = plan_of(feeds.feed_preview(spark, golden_dir), "formatted")
 
-    assert plan.count("branch_stock.parquet") == plan.count("barcodes.parquet") == 1
+    assert plan.count("branch_stock.parquet") == 1
     assert re.search(r"PushedFilters: .*In\(branch, \[A,G\]\)", plan)
 
 
+def test_barcodes_are_shuffled_once_apart_from_those_of_bare_slots(spark, golden_dir):
+    plan = plan_of(feeds.feed_preview(spark, golden_dir), "formatted")
+
+    assert plan.count("barcodes.parquet") - plan.count("In(t2t_code, [001,") == 1
+    # One shuffle each for all barcodes, for the bare slots' and for the stock's totals.
+    assert plan.count("hashpartitioning(_prefix") == 3
+
+
+def test_building_the_feed_starts_no_job(spark, golden_dir):
+    tables = Tables(spark, golden_dir)
+    tables.require(*feed.FEED_INPUTS, "shop_exports")
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+
+    feed.feed_rows(feed.feed_families(feed.after_registration(tables)))
+    assert scheduler.numTotalJobs() == jobs_before
+
+
 def test_feed_rows_are_not_shuffled_after_they_fan_out(spark, golden_dir):
     above_fan_out = plan_of(feeds.feed_preview(spark, golden_dir)).partition("Generate")[0]
     assert "Exchange" not in above_fan_out
 
 
+@pytest.mark.parametrize("job", [feeds.stock_feed_chunked, feeds.branch_feeds])
+def test_files_are_gathered_before_their_rows_fan_out(spark, golden_dir, monkeypatch, job):
+    def inspect(texts, folder, heading):
+        plans.append(plan_of(texts))
+        FileSystem(spark, folder).make_folder(folder)
+
+    plans = []
+    monkeypatch.setattr(feed_csv, "write_named_files", inspect)
+    job(spark, golden_dir)
+
+    (plan,) = plans
+    assert not re.search("Exchange|Sort", plan.partition("Generate")[0])
+
+
 def test_bound_values_reach_the_scan(spark, golden_dir):
     plan = plan_of(enquiries.style_stock_lookup(spark, golden_dir), "formatted")
     assert "EqualTo(style_ref,999999)" in plan
@@ -86,6 +121,7 @@ def test_top_styles_are_limited_before_the_shuffle_by_season(spark, golden_dir):
     ],
 )
 def test_salting_changes_no_result(spark, awkward_dir, monkeypatch, job, statement):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(skew, "MIN_ROWS_PER_PIECE", 1)
     monkeypatch.setattr(skew, "PIECES_PER_PARTITION", 100)
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement)
