@@ -4,6 +4,7 @@ The loading jobs read a ``landing_dir`` with one subfolder of files per table. W
 restore the archived files to a new landing folder first. The audits read the archive itself.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from stockfeed.plans.feed_job import run_feed_job
 from stockfeed.sinks.tables import publish_table, quarantine
 from stockfeed.sources import dbase
 from stockfeed.sources.tables import Tables, read_table
-from stockfeed.storage.workspace import landing_folder, output_folder
+from stockfeed.storage.workspace import checkpoint, landing_folder, materialize, output_folder
 
 
 def stock_feed_from_dbase(
@@ -36,12 +37,14 @@ def stock_feed_from_dbase(
 
 def with_dbase_tables(tables: Tables, landing_dir: str, output_dir: str) -> Tables:
     """Exchange four tables for their dBASE files, quarantining unreadable files and bad cells."""
-    spark = tables.spark
-    headers = dbase.read_headers(spark, landing_dir, *dbase.DBASE_TABLES)
-    quarantine(dbase.unreadable_files(headers), output_dir, "unreadable_dbase_files")
-    slices = dbase.read_slices(spark, landing_dir, *dbase.DBASE_TABLES)
-    quarantine(dbase.bad_cells(slices), output_dir, "bad_dbase_cells")
-    scans = {table: _landed_records(spark, landing_dir, table) for table in dbase.DBASE_TABLES}
+    # The files are listed and read once. The reports and the tables come from the stored slices.
+    landed = dbase.read_slices(tables.spark, landing_dir, *dbase.DBASE_TABLES)
+    slices = materialize(landed, by=["source_table"])
+    audits = {"unreadable_dbase_files": dbase.unreadable_files, "bad_dbase_cells": dbase.bad_cells}
+    with ThreadPoolExecutor() as pool:
+        reports = pool.map(lambda name: quarantine(audits[name](slices), output_dir, name), audits)
+        scans = {table: _records(slices, table) for table in dbase.DBASE_TABLES}
+        list(reports)
     # Barcodes are ranked by file and then by record; any orderable rec_no serves the feed.
     scans["barcodes"] = scans["barcodes"].withColumn("rec_no", F.struct("file_id", "record_no"))
     return tables.replace(**scans)
@@ -57,9 +60,9 @@ def load_dbase_table(
     """Store one table's dBASE files as a typed table, and quarantine those that are unreadable."""
     output_dir = output_folder(spark, output_dir)
     landing_dir = landing_dir or _restore(spark, data_dir, table)
-    headers = dbase.read_headers(spark, landing_dir, table)
-    quarantine(dbase.unreadable_files(headers), output_dir, f"unreadable_{table}_files")
-    return publish_table(_landed_records(spark, landing_dir, table), f"{output_dir}/dbase/{table}")
+    slices = checkpoint(dbase.read_slices(spark, landing_dir, table))
+    quarantine(dbase.unreadable_files(slices), output_dir, f"unreadable_{table}_files")
+    return publish_table(_records(slices, table), f"{output_dir}/dbase/{table}")
 
 
 def dbase_stock_scan(
@@ -84,7 +87,7 @@ def dbase_styles_scan(
 
 def dbase_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file is readable, and whether it holds the records that it declares."""
-    return dbase.file_audit(_archived_slices(spark, data_dir))
+    return dbase.file_audit(dbase.spread(_archived_slices(spark, data_dir)))
 
 
 def dbase_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +111,11 @@ def converted_header_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         "sell": typed["sell"],
     }
     style_files = _archived_slices(spark, data_dir).where("source_table = 'styles'")
-    return dbase.dbase_scan(style_files, fields)
+    return dbase.dbase_scan(dbase.spread(style_files), fields)
 
 
-def _landed_records(spark: SparkSession, landing_dir: str, table: str) -> DataFrame:
-    return dbase.dbase_scan(dbase.read_slices(spark, landing_dir, table), dbase.fields_of(table))
+def _records(slices: DataFrame, table: str) -> DataFrame:
+    return dbase.dbase_scan(slices.where(F.col("source_table") == table), dbase.fields_of(table))
 
 
 def _archived_slices(spark: SparkSession, data_dir: str) -> DataFrame:

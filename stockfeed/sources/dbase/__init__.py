@@ -4,24 +4,20 @@ Files in a folder or in a binary column become *slices*, which the scan and the
 """
 
 from stockfeed.sources.dbase.audits import bad_cells, file_audit, schema_drift, unreadable_files
+from stockfeed.sources.dbase.directory import TABLE_FILES, StockDirectory
 from stockfeed.sources.dbase.scan import DBASE_TABLES, Field, dbase_scan, fields_of
-from stockfeed.sources.dbase.slices import (
-    land_dbase_files,
-    read_headers,
-    read_slices,
-    slice_files,
-    spread,
-)
+from stockfeed.sources.dbase.slices import land_dbase_files, read_slices, slice_files, spread
 
 __all__ = [
     "DBASE_TABLES",
+    "TABLE_FILES",
     "Field",
+    "StockDirectory",
     "bad_cells",
     "dbase_scan",
     "fields_of",
     "file_audit",
     "land_dbase_files",
-    "read_headers",
     "read_slices",
     "schema_drift",
     "slice_files",

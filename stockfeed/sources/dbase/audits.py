@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from stockfeed.functions import cells
 from stockfeed.functions.cells import DEFAULT_ENCODING
 from stockfeed.operators.evaluation import computed_once
-from stockfeed.sources.dbase.layout import DELETED_FLAG, live_records, with_layout, with_records
+from stockfeed.sources.dbase.layout import DELETED_FLAG, live_records, with_records
 
 
 def unreadable_files(slices: DataFrame) -> DataFrame:
     """The files that give no records because of their header, each with its ``problem``."""
-    headers = with_layout(slices.where("start = 0"))
-    return headers.where("problem IS NOT NULL").select("file_id", "source_table", "size", "problem")
+    faulty = slices.where("start = 0 AND problem IS NOT NULL")
+    return faulty.select("file_id", "source_table", "size", "problem")
 
 
 def file_audit(slices: DataFrame) -> DataFrame:
     """Whether each file is readable and holds the records that it declares."""
-    counted = with_records(with_layout(slices)).selectExpr(
+    counted = with_records(slices).selectExpr(
         "file_id",
         "source_table",
         """CASE
@@ -37,7 +37,7 @@ def file_audit(slices: DataFrame) -> DataFrame:
 
 def schema_drift(slices: DataFrame) -> DataFrame:
     """Each field descriptor of each table, with how many readable files have it or lack it."""
-    readable = with_layout(slices.where("start = 0")).where("problem IS NULL")
+    readable = slices.where("start = 0 AND problem IS NULL")
     # A file is counted for each distinct descriptor, for each distinct name, and once as a file.
     mentions = readable.selectExpr(
         "source_table",
@@ -61,9 +61,7 @@ def schema_drift(slices: DataFrame) -> DataFrame:
 
 def bad_cells(slices: DataFrame, encoding: str = DEFAULT_ENCODING) -> DataFrame:
     """Every number or date cell of a live record that is neither blank nor convertible."""
-    layouts = computed_once(
-        with_layout(slices, encoding), checked="filter(fields, f -> f.kind IN ('N', 'D'))"
-    )
+    layouts = computed_once(slices, checked="filter(fields, f -> f.kind IN ('N', 'D'))")
     is_bad = f"if(kind = 'N', NOT {cells.is_number('cell')}, {cells.as_date('cell')} IS NULL)"
     return (
         live_records(layouts, "source_table", "checked")

@@ -1,24 +1,26 @@
 """Landing folders: restore archived files into one, list it, and read byte ranges of its files.
 
-Spark has no writer for arbitrary files and reads binary files only whole, so tasks do these two
-things through Arrow's file systems. A landed file is named after its arrival number: ``17.dbf``.
+Spark has no writer for arbitrary files, passes over empty ones and reads binary ones only whole, so
+tasks do these things through Arrow's file systems. A landed file is named after its arrival number:
+``17.dbf``.
 """
 
 import functools
 import posixpath
-import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockfeed.sources.tables import InputError
 from stockfeed.storage.files import FileSystem
 
 # A task hands on the ranges it has read whenever they reach this size.
 _BATCH_BYTES = 32 << 20
+_NAMES_PER_BATCH = 10_000
 
 
 def file_id(path: Column | str) -> Column:
@@ -36,7 +38,7 @@ def unpack(archive: DataFrame, folder: str) -> str:
     spark = archive.sparkSession
     landing = f"{folder}/{uuid.uuid4().hex}"
     FileSystem(spark, landing).make_folder(landing)
-    store, root = _arrow_location(spark, landing)
+    store, root = FileSystem(spark, landing).for_tasks(landing)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         create_folder = functools.cache(store.create_dir)
@@ -56,26 +58,35 @@ def unpack(archive: DataFrame, folder: str) -> str:
     return landing
 
 
-def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """The size of each file in a folder by name, with the empty ones that Spark passes over."""
-    store, root = _arrow_location(spark, folder)
-    return {
-        entry.base_name: entry.size
-        for entry in store.get_file_info(arrow_fs.FileSelector(root))
-        if entry.is_file and not entry.base_name.startswith(("_", "."))
-    }
+def require_folder(spark: SparkSession, folder: str) -> None:
+    if not FileSystem(spark, folder).exists(folder):
+        raise InputError(f"the landing folder is missing: {folder}")
 
 
-def as_listing(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
-    """The ``file_id``, ``file_name`` and ``size`` of each file."""
+def list_files(spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
+    """The ``file_id``, relative ``file_name`` and ``size`` of each file. A task lists a folder."""
+    for subfolder in subfolders:
+        require_folder(spark, posixpath.join(folder, subfolder))
+    store, root = FileSystem(spark, folder).for_tasks(folder)
     schema = pa.schema({"file_name": pa.string(), "size": pa.int64()})
-    listing = spark.createDataFrame(pa.table([list(sizes), list(sizes.values())], schema=schema))
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for subfolder in (subfolders[n] for batch in batches for n in batch["id"].to_pylist()):
+            entries = [
+                {"file_name": posixpath.join(subfolder, entry.base_name), "size": entry.size}
+                for entry in store.get_file_info(arrow_fs.FileSelector(f"{root}/{subfolder}"))
+                if entry.is_file and not entry.base_name.startswith(("_", "."))
+            ]
+            yield from pa.Table.from_pylist(entries, schema).to_batches(_NAMES_PER_BATCH)
+
+    numbers = spark.range(len(subfolders), numPartitions=len(subfolders))
+    listing = numbers.mapInArrow(list_folders, "file_name string, size bigint")
     return listing.select(file_id("file_name").alias("file_id"), "*")
 
 
 def read_ranges(requests: DataFrame, folder: str) -> DataFrame:
     """Add ``contents``: the bytes of ``file_name`` for each start and length in ``ranges``."""
-    store, root = _arrow_location(requests.sparkSession, folder)
+    store, root = FileSystem(requests.sparkSession, folder).for_tasks(folder)
 
     def fetch(file_name: str, ranges: list[dict]) -> list[bytes]:
         with store.open_input_file(f"{root}/{file_name}") as file:
@@ -95,11 +106,3 @@ def read_ranges(requests: DataFrame, folder: str) -> DataFrame:
 
     schema = requests.withColumn("contents", F.lit(None).cast("array<binary>")).schema
     return requests.mapInArrow(read, schema)
-
-
-def _arrow_location(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem, str]:
-    files = FileSystem(spark, folder)
-    location = files.absolute(folder)
-    if files.is_mounted:
-        return arrow_fs.LocalFileSystem(), location.removeprefix("file:")
-    return arrow_fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", location))

@@ -4,6 +4,7 @@ import io
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Sequence
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from weakref import WeakSet
@@ -48,16 +49,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table under ``folder``, and freeing the shuffles used.
 
-    This suits the large steps of a long job: the table is compact, its readers prune columns, and
-    the executors' disks hold the shuffles of one step at a time.
+    This suits the large steps of a long job: the table is compact, its readers prune columns and
+    the partitions ``by`` which it is stored, and the executors' disks hold one step's shuffles.
     """
     spark = rows.sparkSession
     path = f"{folder or shared_folder(spark)}/stockfeed-{uuid.uuid4().hex}"
     with setting(spark, _DROP_FINISHED_SHUFFLES, "true"):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(path, partitionBy=list(by), compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -149,6 +149,17 @@ def test_where_files_are_cut_makes_no_difference(spark, awkward_dir, tmp_path, s
     assert_same_rows(dbase.file_audit(from_archive), expected_audit(awkward_dir))
 
 
+@pytest.mark.parametrize("job", [jobs.dbase_file_audit, jobs.converted_header_cells])
+def test_one_large_archived_file_is_decoded_by_several_tasks(spark, tmp_path, monkeypatch, job):
+    content = dbase_files.build([("SELL", "N", 99, 2)], [(" ", ["1.50"])] * 300_000)
+    files = [{"file_id": 1, "source_table": "styles", "file_bytes": content}]
+    for decoder in ("file_audit", "dbase_scan"):
+        monkeypatch.setattr(dbase, decoder, lambda slices, *_: slices)
+
+    slices = job(spark, write_tables(tmp_path, dbase_files=files))
+    assert slices.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_any_file_name_and_code_page_can_be_read(spark, tmp_path):
     content = dbase_files.build([("NAME", "C", 4, 0)], [(" ", ["caf?"])]).replace(b"?", b"\x82")
     Path(tmp_path, "names").mkdir()
