@@ -25,11 +25,12 @@ from stockfeed.plans import (
     stages,
     stock_reports,
 )
-from stockfeed.plans.feed_job import Outcome, run_feed_job
+from stockfeed.plans.directory import migrate_directory, run_directory_feed
+from stockfeed.plans.feed_job import FeedRun, Outcome, run_feed_job
 from stockfeed.session import build_session
 from stockfeed.sinks.tables import publish_table
-from stockfeed.sources.exports import export_scan
-from stockfeed.sources.tables import Tables
+from stockfeed.sources.exports import read_export_files
+from stockfeed.sources.tables import Tables, read_table
 from stockfeed.streaming.refresh import PAUSE_SECONDS
 
 _JOB_MODULES = (
@@ -54,7 +55,10 @@ _OPTION_STYLES = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = build_parser().parse_args(arguments)
+    parser = build_parser()
+    options = parser.parse_args(arguments)
+    if "exports_dir" in options and (fault := _source_fault(options)):
+        parser.error(fault)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stockfeed").setLevel(logging.INFO)
     return options.command(SparkSession.getActiveSession() or build_session(), options)
@@ -77,20 +81,34 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--data-dir", required=True, help="the folder of the input tables")
-    publishing = argparse.ArgumentParser(add_help=False, parents=[tables])
+    publishing = argparse.ArgumentParser(add_help=False)
+    source = publishing.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data-dir", help="the folder of the input tables")
+    source.add_argument("--stock-dir", help="the stock system's dBASE directory, instead")
+    publishing.add_argument("--exports-dir", help="the folder in which the shop's exports land")
     publishing.add_argument("--output-dir", required=True, help="where the feed and its list live")
     _add_feed_options(publishing)
 
     feed = commands.add_parser("feed", parents=[publishing], help="publish the feed once")
     feed.add_argument("--run-date", default=date.today(), **_OPTION_STYLES[date])
-    feed.add_argument("--exports-dir", help="take the shop's exports from this landing folder")
-    feed.add_argument("--dbase-dir", help="take the stock system's tables from this landing folder")
+    feed.add_argument("--dbase-dir", help="take four tables from a folder of dBASE files for each")
     feed.set_defaults(command=_publish_once)
 
     refresh = commands.add_parser("refresh", parents=[publishing], help="keep the feed up to date")
     refresh.add_argument("--pause", type=float, default=PAUSE_SECONDS, metavar="SECONDS")
     refresh.set_defaults(command=_keep_publishing)
 
+    migrate = commands.add_parser("migrate", help="turn the dBASE directory into input tables")
+    migrate.add_argument("--stock-dir", required=True, help="the stock system's dBASE directory")
+    migrate.add_argument("--output-dir", required=True, help="where the tables go")
+    migrate.set_defaults(command=_migrate)
+
+    capture = commands.add_parser("capture", help="derive stock changes from two snapshots")
+    capture.add_argument("--old-dir", required=True, help="the folder of the earlier tables")
+    capture.add_argument("--new-dir", required=True, help="the folder of the later tables")
+    capture.add_argument("--output-dir", required=True, help="where the changes go")
+    capture.set_defaults(command=_capture)
+
     run = commands.add_parser("run", help="run any job or report by name")
     jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in available_jobs().items():
@@ -107,21 +125,55 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _source_fault(options: argparse.Namespace) -> str | None:
+    if options.stock_dir and not options.exports_dir:
+        return "--stock-dir needs --exports-dir"
+    if options.stock_dir and getattr(options, "dbase_dir", None):
+        return "--dbase-dir goes with --data-dir"
+    if options.data_dir and options.exports_dir and options.command is _keep_publishing:
+        return "refresh takes --exports-dir only with --stock-dir"
+    return None
+
+
 def _publish_once(spark: SparkSession, options: argparse.Namespace) -> int:
+    outcome = _run_feed(spark, options).outcome
+    print(outcome)
+    return int(outcome == Outcome.FAILED)
+
+
+def _run_feed(spark: SparkSession, options: argparse.Namespace) -> FeedRun:
     config = _feed_config(options)
+    if options.stock_dir:
+        folders = options.stock_dir, options.exports_dir, options.output_dir
+        return run_directory_feed(spark, *folders, config, options.run_date)
     tables = Tables(spark, options.data_dir)
     if options.exports_dir:
-        tables = tables.replace(shop_exports=export_scan(spark, options.exports_dir))
+        tables = tables.replace(shop_exports=read_export_files(spark, options.exports_dir))
     if options.dbase_dir and config.runs_on(options.run_date):
         tables = dbase.with_dbase_tables(tables, options.dbase_dir, options.output_dir)
-    outcome = run_feed_job(tables, options.output_dir, config, options.run_date).outcome
-    print(outcome)
-    return int(outcome == Outcome.FAILED)
+    return run_feed_job(tables, options.output_dir, config, options.run_date)
 
 
 def _keep_publishing(spark: SparkSession, options: argparse.Namespace) -> int:
-    config = _feed_config(options)
-    streaming.FeedRefresh(spark, options.data_dir, options.output_dir, config).run(options.pause)
+    output = options.output_dir, _feed_config(options)
+    if options.stock_dir:
+        job = streaming.DirectoryRefresh(spark, options.stock_dir, options.exports_dir, *output)
+    else:
+        job = streaming.FeedRefresh(spark, options.data_dir, *output)
+    job.run(options.pause)
+    return 0
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> int:
+    totals = migrate_directory(spark, options.stock_dir, options.output_dir)
+    totals.orderBy("table_name", "column_name").show(totals.count())
+    return 0
+
+
+def _capture(spark: SparkSession, options: argparse.Namespace) -> int:
+    old = read_table(spark, options.old_dir, "branch_stock")
+    new = read_table(spark, options.new_dir, "branch_stock")
+    changes.capture_changes(old, new, options.output_dir).groupBy("change_type").count().show()
     return 0
 
 

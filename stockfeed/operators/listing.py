@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockfeed.functions.codes import loose_key
@@ -13,13 +13,23 @@ from stockfeed.operators.skew import summary_join
 
 def unlisted_styles(refs: DataFrame, listed: DataFrame, loose_keys: bool = False) -> DataFrame:
     """The distinct values of ``refs.sku`` that are not on the list."""
-    key = (loose_key("sku") if loose_keys else F.col("sku")).alias("sku")
+    key = _compared(loose_keys)
     # One aggregate over both sides, unlike an anti-join, collapses repeats before the shuffle.
     seen = refs.select(key, F.lit(False).alias("listed")).union(listed.select(key, F.lit(True)))
     flags = seen.groupBy("sku").agg(F.bool_or("listed").alias("listed"))
     return flags.where("NOT listed AND sku IS NOT NULL").select("sku")
 
 
+def listed_among(listed: DataFrame, refs: DataFrame, loose_keys: bool = False) -> DataFrame:
+    """The part of the list that matches ``refs``."""
+    key = _compared(loose_keys)
+    return summary_join(listed.select(key), refs.select(key), ["sku"], "left_semi")
+
+
+def _compared(loose_keys: bool) -> Column:
+    return (loose_key("sku") if loose_keys else F.col("sku")).alias("sku")
+
+
 def with_registered(listed: DataFrame, refs: DataFrame, loose_keys: bool = False) -> DataFrame:
     """The list with the missing refs added once each."""
     return listed.select("sku").union(unlisted_styles(refs, listed, loose_keys))

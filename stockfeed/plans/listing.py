@@ -50,11 +50,10 @@ def clear_listed(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def recreate_listed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Drop the stored list, even a damaged one, and build a new one from all exports alone."""
+    """Replace the stored list, even a damaged one, by a new one from all exports alone."""
     refs = exports.distinct_styles(read_table(spark, data_dir, "shop_exports"))
     styles = StyleList.under(spark, output_folder(spark, output_dir))
-    styles.recreate()
-    styles.register(refs)
+    styles.refill(refs, recreate=True)
     return styles.read().select("sku")
 
 

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockfeed.operators.listing import unlisted_styles
+from stockfeed.operators.listing import listed_among, unlisted_styles
 from stockfeed.sources.tables import as_ddl, no_rows
+from stockfeed.storage.files import FileSystem
 from stockfeed.storage.publishing import is_published, replacing
 
 _TYPES = {"sku": "string", "is_new": "boolean"}
+_IN_STEP = "_IN_STEP"
 
 
 class StyleList:
@@ -17,6 +19,7 @@ class StyleList:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
+        self._files = FileSystem(spark, path)
         self.path = path
 
     @classmethod
@@ -37,22 +40,38 @@ class StyleList:
 
     def register(self, refs: DataFrame, loose_keys: bool = False) -> None:
         """Append the refs that are missing. Repeating it, even after a stop half way, is safe."""
-        missing = unlisted_styles(refs, self.read(), loose_keys)
-        missing.selectExpr("sku", "true AS is_new").write.mode("append").parquet(self.path)
+        self._append(unlisted_styles(refs, self.read(), loose_keys))
+
+    def register_batch(self, refs: DataFrame, loose_keys: bool = False) -> None:
+        """Like ``register``, but while the refs are few the list is only scanned, not shuffled."""
+        known = listed_among(self.read(), refs, loose_keys)
+        self._append(unlisted_styles(refs, known, loose_keys))
+
+    def is_in_step(self) -> bool:
+        """Whether the list reflects all past exports. One that was started or cleared does not."""
+        return self._files.exists(f"{self.path}/{_IN_STEP}")
+
+    def mark_in_step(self) -> None:
+        self._files.write_text(f"{self.path}/{_IN_STEP}", "")
 
     def clear(self) -> None:
         """Remove every row and keep the stored schema; create the list if it is missing."""
         self._replace(no_rows(self._spark, self._stored_types()))
 
-    def recreate(self) -> None:
-        """Drop the table, whatever its state, and create an empty one with the standard schema."""
-        self._replace(no_rows(self._spark, _TYPES))
-
     def refill(self, refs: DataFrame, recreate: bool = False) -> None:
-        """Clear or recreate the list and register ``refs``, in one step that readers see whole."""
+        """Make ``refs`` the list, in one step that readers see whole, and mark it as in step.
+
+        With ``recreate`` the stored table is not even opened, and the schema is the standard one.
+        """
         emptied = no_rows(self._spark, _TYPES if recreate else self._stored_types())
         rows = unlisted_styles(refs, emptied).selectExpr("sku", "true AS is_new")
-        self._replace(emptied.unionByName(rows, allowMissingColumns=True).select(*emptied.columns))
+        refilled = emptied.unionByName(rows, allowMissingColumns=True).select(*emptied.columns)
+        with replacing(self._spark, self.path) as successor:
+            refilled.write.parquet(successor)
+            StyleList(self._spark, successor).mark_in_step()
+
+    def _append(self, refs: DataFrame) -> None:
+        refs.selectExpr("sku", "true AS is_new").write.mode("append").parquet(self.path)
 
     def _stored_types(self) -> dict[str, str]:
         return dict(self._spark.read.parquet(self.path).dtypes) if self.exists() else _TYPES

@@ -15,7 +15,7 @@ from stockfeed.operators.changes import CHANGE_ORDER, keyed
 from stockfeed.operators.keyed import last_per_key
 from stockfeed.operators.ordering import POSITION, RANGE, cut_into_ranges, with_previous
 from stockfeed.operators.rollup import branch_filter
-from stockfeed.operators.skew import balanced_join
+from stockfeed.operators.skew import counted_join
 from stockfeed.sources.tables import STOCK_KEY
 from stockfeed.storage.batch_tables import UpsertTable
 from stockfeed.storage.workspace import checkpoint
@@ -75,12 +75,15 @@ class SelloutAlerts(StreamJob):
 
         A row without a change_id comes first for each known key and holds its mask until then.
         """
-        keys = batch.select(*STOCK_KEY).distinct()
+        keys = checkpoint(batch.select(*STOCK_KEY).distinct())
         (oldest,) = batch.selectExpr("string(min(changed_at))").first()
         is_recent = F.col("changed_at") >= F.lit(oldest).cast("timestamp_ntz")
-        since = self.history.read().where(is_recent)
-        stored = balanced_join(since, keys, STOCK_KEY, "left_semi")
-        latest = self.latest.read().join(keys, list(STOCK_KEY), "left_semi")
+
+        def touched(rows: DataFrame) -> DataFrame:
+            return counted_join(rows, keys, STOCK_KEY, "left_semi")
+
+        stored = self.history.read(lambda rows: touched(rows.where(is_recent)))
+        latest = self.latest.read(touched)
         opening = (
             stored.selectExpr(*STOCK_KEY, "mask_before AS mask", "0 AS choice", *CHANGE_ORDER)
             .union(latest.selectExpr(*STOCK_KEY, "mask", "1", *CHANGE_ORDER))

@@ -1,33 +1,66 @@
 """Register styles as the shop's exports land."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockfeed.operators.exports import distinct_styles
+from stockfeed.sources.exports import stream_export_files
 from stockfeed.sources.tables import read_table
+from stockfeed.storage.batch_tables import UpsertTable
 from stockfeed.storage.style_list import StyleList
+from stockfeed.storage.workspace import checkpoint
 from stockfeed.streaming.job import StreamJob
 
 
 class StyleRegistration(StreamJob):
-    """The stored list is this job's only state, so batch jobs can share, clear and refill it."""
+    """Batch jobs can share, clear and resync the stored list that this job appends to.
+
+    A stream reads each export once, so the job keeps the refs it has seen. It registers them all
+    again in a list that was cleared, but leaves a resynced one without the styles it dropped.
+    """
 
     name = "style_registration"
 
-    @property
+    @cached_property
     def styles(self) -> StyleList:
         return StyleList.under(self.spark, self.output_dir)
 
+    @cached_property
+    def seen(self) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self.folder}/seen_refs", "sku string", ["sku"])
+
     def source(self) -> DataFrame:
         exports = self._stream("shop_exports")
         self.styles.start_with(read_table(self.spark, self.data_dir, "listed_styles"))
+        self._catch_up()
         return exports
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.styles.register(distinct_styles(batch), self.config.loose_keys)
+        self._catch_up()
+        refs = checkpoint(distinct_styles(batch))
+        self.seen.write(refs, batch_id)
+        self.styles.register_batch(refs, self.config.loose_keys)
 
     def result(self) -> DataFrame:
         return self.styles.read().where("is_new").select("sku")
 
+    def _catch_up(self) -> None:
+        if not self.styles.is_in_step():
+            if not self.seen.is_empty():
+                self.styles.register(self.seen.read(), self.config.loose_keys)
+            self.styles.mark_in_step()
+
+
+class ExportFileRegistration(StyleRegistration):
+    """The same for exports that land as text files in ``data_dir``, on a list that exists."""
+
+    name = "export_file_registration"
+
+    def source(self) -> DataFrame:
+        self._catch_up()
+        return stream_export_files(self.spark, self.data_dir, self._files_per_batch)
+
 
 def stream_register_styles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
