@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockfeed.operators.keyed import last_per_key
+from stockfeed.functions.codes import repaired_ref
+from stockfeed.operators.keyed import first_per_key, last_per_key
 from stockfeed.sources.tables import BULLETS, COPY_CELLS
 
 # The descriptions table keeps the stock system's column names, in which the title is 'descriptio'.
@@ -39,6 +40,11 @@ def revisions(product_copy: DataFrame, sheet_records: DataFrame) -> DataFrame:
     return sheet_records.unionByName(original, allowMissingColumns=True)
 
 
+def carried_forward(stored: DataFrame) -> DataFrame:
+    """Stored texts as candidates. One from an earlier original sheet yields to the present one."""
+    return stored.withColumn("record_no", F.expr("if(file_id IS NULL, NULL, record_no)"))
+
+
 def current_descriptions(candidates: DataFrame) -> DataFrame:
     """The newest candidate for each ref, and how it came to be in the table."""
     outcome = F.expr(
@@ -49,6 +55,18 @@ def current_descriptions(candidates: DataFrame) -> DataFrame:
     return last_per_key(candidates, ["t2tref"], REVISION_ORDER, outcome=outcome)
 
 
+def copy_by_style(current: DataFrame) -> DataFrame:
+    """The description that each ``style_ref`` takes, with ``outcome`` 'exact' or 'repaired'.
+
+    One under the very ref wins. Otherwise it is the least ``t2tref`` that can be repaired into it.
+    """
+    exact = F.struct(F.col("t2tref").alias("style_ref"), F.lit("exact").alias("outcome"))
+    mended = F.struct(repaired_ref("t2tref").alias("style_ref"), F.lit("repaired").alias("outcome"))
+    candidates = current.select(F.inline(F.array(exact, mended)), "*")
+    distinct = candidates.where("outcome = 'exact' OR style_ref != t2tref")
+    return first_per_key(distinct, ["style_ref"], ["outcome", "t2tref"])
+
+
 def latest_titles(product_copy: DataFrame) -> DataFrame:
     """The last title that the sheet gives each ``style_ref``."""
     return (

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockfeed.operators import descriptions
-from stockfeed.sinks.tables import publish_table, quarantine
+from stockfeed.plans.listing import register_styles
+from stockfeed.sinks.tables import publish_csv, publish_table, quarantine
 from stockfeed.sources import sheets
 from stockfeed.sources.tables import read_table
 from stockfeed.storage.publishing import is_published
@@ -62,11 +63,33 @@ def merge_descriptions(
     candidates = descriptions.map_descriptions(descriptions.complete_rows(revisions))
     if is_published(spark, path):
         stored = spark.read.schema(candidates.schema).parquet(path)
-        candidates = candidates.unionByName(stored.where("file_id IS NOT NULL"))
+        candidates = candidates.unionByName(descriptions.carried_forward(stored))
     merged = publish_table(descriptions.current_descriptions(candidates), path)
     return merged.drop(*descriptions.REVISION_ORDER)
 
 
+def description_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Publish the current copy of every style sold online, and report the styles that have none.
+
+    The stored descriptions and the stored list are brought up to date first.
+    """
+    output_dir = output_folder(spark, output_dir)
+    current = merge_descriptions(spark, data_dir, output_dir, landing_dir).drop("outcome")
+    listed = register_styles(spark, data_dir, output_dir).selectExpr("sku AS style_ref")
+    known = read_table(spark, data_dir, "styles").select("style_ref")
+    online = known.distinct().join(listed.distinct(), "style_ref")
+    copy = checkpoint(online.join(descriptions.copy_by_style(current), "style_ref", "left"))
+    publish_csv(copy.where("outcome IS NOT NULL"), f"{output_dir}/description_feed")
+    without = copy.where("outcome IS NULL").select("style_ref")
+    publish_table(without, f"{output_dir}/reports/styles_without_copy")
+    return copy.fillna("missing", ["outcome"])
+
+
 def sheet_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole description sheet under the table's column names; blank cells are empty text."""
     return descriptions.map_descriptions(read_table(spark, data_dir, "product_copy").fillna(""))

@@ -19,13 +19,17 @@ def quarantine(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 
 def publish_csv(rows: DataFrame, path: str) -> None:
-    """Replace a folder of RFC 4180 files, each with a header. Values are not trimmed."""
+    """Replace a folder of CSV files, each with a header, quoted as in RFC 4180.
+
+    Values are written unchanged. So lines end in LF: with CRLF, Spark would rewrite every line
+    break within a value too.
+    """
     with replacing(rows.sparkSession, path) as successor:
         rows.write.csv(
             successor,
             header=True,
             escape='"',
-            lineSep="\r\n",
+            lineSep="\n",
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
         )
