@@ -140,12 +140,12 @@ def _anchors(padded: np.ndarray, count: int, width: int, hashed_bytes: int) -> n
         end = min(start + _WINDOWS_PER_STEP, count)
         some = words[start : end + width - word_bytes] & np.uint64(256**word_bytes - 1)
         hashes = _widen(some, word_bytes, hashed_bytes, lambda left, right: _mixed(left) + right)
-        anchors[start:end] = _widen(_mixed(hashes), hashed_bytes, width, np.minimum)
+        anchors[start:end] = _widen(_mixed(hashes), 1, width - hashed_bytes + 1, np.minimum)
     return anchors
 
 
 def _widen(values: np.ndarray, span: int, goal: int, combine: Callable) -> np.ndarray:
-    """From a value for the ``span`` bytes at each position, to one for ``goal`` bytes."""
+    """From a value for the ``span`` positions from each one on, to a value for ``goal``."""
     while span < goal:
         step = min(span, goal - span)
         values, span = combine(values[:-step], values[step:]), span + step

@@ -10,7 +10,7 @@ import pytest
 from stockfeed.llm import queries
 from stockfeed.llm.suffix_dedup import remove_repeats, stretches
 from stockfeed.llm.suffix_dedup.prefix_doubling import prefix_lengths
-from tests.llm.corpora import ODD_DOCUMENTS, Document, documents, prose
+from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, Document, documents, prose
 from tests.support.tables import assert_same_rows, table_rows, tuples_of
 
 
@@ -72,6 +72,17 @@ def test_the_corpus_loses_its_copies_and_shared_passages(spark, sample_dir):
     assert tuples_of(queries.repeated_passages(spark, sample_dir)) == expected
 
 
+def test_stretches_hold_every_window_once_and_many_windows_each(spark):
+    texts = documents(spark, [(1, LONG_TEXT)]).selectExpr(
+        "doc_id", "0L AS text_hash", "binary(text) AS bytes"
+    )
+    windows = stretches.cut_stretches(texts, 50).selectExpr("length(bytes) - 49 AS windows")
+    total, mean = windows.selectExpr("sum(windows)", "avg(windows)").first()
+
+    assert total == len(LONG_TEXT.encode()) - 49
+    assert mean > 8
+
+
 def test_prefix_lengths_double_up_to_the_threshold():
     assert prefix_lengths(50) == [13, 25, 50]
     assert prefix_lengths(11, seed_bytes=1) == [1, 2, 3, 6, 11]
