@@ -2,7 +2,8 @@
 
 Given the hidden label, each vote depends on that of one other voter: the dependencies form the tree
 with the most conditional mutual information (Chow and Liu, 1968). So voters that echo each other
-are not counted twice. The model needs only how often each combination of votes occurs.
+are not counted twice. The model needs only how often each combination of votes occurs. Where no
+labels are known, a voter earns trust only by agreeing with several others.
 """
 
 import logging
@@ -14,6 +15,8 @@ from stockfeed.llm.toxicity.linear import sigmoid
 
 MAX_ITERATIONS = 500
 
+# A timid first guess would let the fit explain agreeing voters as a dependency among clean texts.
+_FIRST_ACCURACY = 0.9
 _TOLERANCE = 1e-5
 
 log = logging.getLogger(__name__)
@@ -65,7 +68,7 @@ def fit_label_model(
     """
     outcomes = np.stack([~votes, votes], axis=2).astype(float)
     unknown = np.isnan(labels)
-    toxic = np.where(unknown, 1 - 0.5 ** votes.sum(axis=1), labels)
+    toxic = np.where(unknown, 1 - (1 - _FIRST_ACCURACY) ** votes.sum(axis=1), labels)
     for _ in range(max_iterations):
         joint = _joint(outcomes, counts * np.stack([1 - toxic, toxic]))
         model = LabelModel(joint, _dependency_tree(joint))

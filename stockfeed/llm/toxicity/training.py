@@ -74,9 +74,9 @@ def _one_label_per_document(labels: DataFrame | None, texts: DataFrame) -> DataF
 def _sample(texts: DataFrame, known: DataFrame, size: int) -> DataFrame:
     """A ``text`` and any ``toxic`` label for each of the ids with the least hashes, as ``draw``."""
     draws = texts.select("doc_id").distinct().join(known, "doc_id", "left")
-    draws = draws.select(F.xxhash64("doc_id").alias("draw"), "toxic")
-    labelled = draws.where("toxic IS NOT NULL").orderBy("draw").limit(size)
-    unlabelled = draws.where("toxic IS NULL").orderBy("draw").limit(size)
+    draws = checkpoint(draws.select(F.xxhash64("doc_id").alias("draw"), "toxic"))
+    labelled = _least_draws(draws.where("toxic IS NOT NULL"), size)
+    unlabelled = _least_draws(draws.where("toxic IS NULL"), size)
     return (
         texts.withColumn("draw", F.xxhash64("doc_id"))
         .join(F.broadcast(labelled.union(unlabelled)), "draw")
@@ -85,6 +85,12 @@ def _sample(texts: DataFrame, known: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _least_draws(draws: DataFrame, size: int) -> DataFrame:
+    # Draws are uniform, so a bound with ample room keeps all but a few from the task that chooses.
+    share = (2 * size + 100) / max(draws.count(), 1)
+    return draws.where(F.col("draw") <= (share - 0.5) * 2.0**64).orderBy("draw").limit(size)
+
+
 def _without_near_copies(examples: DataFrame) -> DataFrame:
     """Keep one of the texts that share a MinHash, lest all words of a much-copied one tell."""
 
