@@ -10,7 +10,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockfeed.llm.urls import address_of, alias_references, host_and_parents, resolve
+from stockfeed.llm.urls import address_of, alias_hrefs, host_and_parents, resolve
 from stockfeed.operators.components import connected_components
 from stockfeed.operators.skew import balanced_join, summary_join
 from stockfeed.storage.workspace import checkpoint
@@ -52,7 +52,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         pages.select(
             "page_id",
             address_of(F.col("url")).alias("address"),
-            alias_references(F.col("html")).alias("references"),
+            alias_hrefs(F.col("html")).alias("hrefs"),
         )
     )
     links = checkpoint(_alias_links(located, redirects))
@@ -70,8 +70,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
 
 def _alias_links(located: DataFrame, redirects: DataFrame | None) -> DataFrame:
-    written = located.select("address", F.explode("references").alias("reference"))
-    links = written.select("address", resolve(F.col("reference"), F.col("address")).alias("target"))
+    written = located.select("address", F.explode("hrefs").alias("href"))
+    links = written.select("address", resolve(F.col("href"), F.col("address")).alias("target"))
     if redirects is not None:
         moved = redirects.select(address_of(F.col("url")).alias("address"), "location").dropna()
         links = links.union(moved.select("address", resolve(F.col("location"), F.col("address"))))

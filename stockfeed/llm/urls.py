@@ -29,7 +29,7 @@ def host_and_parents(host: Column) -> Column:
     return F.regexp_extract_all(host, F.lit(r"(?s)(?:^|(?<=\.))(?=(.*))"), 1)
 
 
-def alias_references(html: Column) -> Column:
+def alias_hrefs(html: Column) -> Column:
     """The targets of a page's canonical links and refresh redirects, as they are written."""
 
     def target(tag: Column) -> Column:
@@ -44,16 +44,16 @@ def alias_references(html: Column) -> Column:
     return F.array_distinct(F.array_compact(F.transform(tags, target)))
 
 
-def resolve(reference: Column, base: Column) -> Column:
-    """The address that ``reference`` means on the page at the address ``base``."""
-    path = F.regexp_extract(reference, r"^[^?#]*", 0)
-    query = F.regexp_extract(reference, r"^[^?#]*([^#]*)", 1)
+def resolve(href: Column, base: Column) -> Column:
+    """The address that ``href`` means on the page at the address ``base``."""
+    path = F.regexp_extract(href, r"^[^?#]*", 0)
+    query = F.regexp_extract(href, r"^[^?#]*([^#]*)", 1)
     folder = F.coalesce(F.regexp_substr(base["path"], F.lit(r"(?s)^.*/")), F.lit("/"))
     from_root = F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))
     same_page_query = F.when(query == "", base["query"]).otherwise(query)
     return (
-        F.when(reference.rlike(_SCHEME), address_of(reference))
-        .when(reference.startswith("//"), address_of(F.concat(F.lit(":"), reference)))
+        F.when(href.rlike(_SCHEME), address_of(href))
+        .when(href.startswith("//"), address_of(F.concat(F.lit(":"), href)))
         .when(path == "", _address(base["host"], base["path"], same_page_query))
         .otherwise(_address(base["host"], _without_dot_segments(from_root), query))
     )
