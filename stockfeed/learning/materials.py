@@ -1,7 +1,8 @@
 """Suggest a style's material from its product copy, where its id is missing or unknown.
 
-The model is naive Bayes over hashed words and word pairs. The pairs tell 'suede upper', which names
-the material, from 'suede finish', which does not. Training only counts, so it needs no iterations.
+The model is complement naive Bayes, which unseen terms do not sway towards rare materials, over
+hashed words and word pairs. The pairs tell 'suede upper', which names the material, from 'suede
+finish', which does not. Training only counts, so it needs no iterations.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -19,7 +20,7 @@ from stockfeed.storage.workspace import checkpoint
 MODEL_NAME = "materials"
 
 _HASH_BUCKETS = 1 << 16
-_SMOOTHING = 0.1
+_SMOOTHING = 0.3
 
 
 def labelled_copy(
@@ -48,7 +49,7 @@ def fit_materials(labelled: DataFrame) -> PipelineModel:
     indexer = StringIndexer(inputCol="known_id", outputCol="label").fit(labelled)
     stages = [
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True),
-        NaiveBayes(smoothing=_SMOOTHING),
+        NaiveBayes(modelType="complement", smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="suggested_id", labels=indexer.labels),
     ]
     examples = indexer.transform(_with_terms(labelled)).select("label", "terms")
