@@ -1,10 +1,10 @@
 """Rank suffixes by distributed prefix doubling with discarding.
 
 See Manber and Myers, "Suffix Arrays" (SODA 1990), and Dementiev et al., "Better External Memory
-Suffix Array Construction" (JEA 2008). A suffix's first rank is its first few bytes. In each round
+Suffix Array Construction" (JEA 2008). A suffix's first rank is its first few bytes. In each step
 Spark sorts the positions by the pair of their own rank and the rank some way further on, and the
 runs of equal pairs are the new ranks, for prefixes twice as long. A position whose rank is unique
-drops out. The rounds end when all have, or when the prefixes are as long as a window.
+drops out. The steps end when all have, or when the prefixes are as long as a window.
 """
 
 from collections.abc import Sequence
@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockfeed.llm.sorted_runs import mark_runs
+from stockfeed.llm.suffix_dedup.stretches import most_windows
+from stockfeed.storage.workspace import materialize
 
 SEED_BYTES = 16
 
-# A position is an ``offset`` into the stretch at ``start``, whose first few positions are windows.
-_STRETCH = ["doc_id", "text_hash", "start", "windows"]
-_POSITION = [*_STRETCH, "offset"]
+_CARRIED = ["doc_id", "position"]
 
 
 def prefix_lengths(width: int, seed_bytes: int = SEED_BYTES) -> list[int]:
@@ -35,47 +35,64 @@ def repeated_windows(
 ) -> DataFrame:
     """The ``doc_id``, ``text_hash`` and ``start`` of each window that an earlier document has too.
 
-    Ranks are given within an anchor, as equal windows share theirs. They are stored in ``folder``.
+    The ranks of each step are stored in ``folder``.
     """
     lengths = prefix_lengths(width, seed_bytes)
     steps = [longer - length for length, longer in pairwise(lengths)]
-    ranked = _rerank(_seed_pairs(stretches, width, lengths[0], steps), folder)
+    # The stretches are laid out in one long text, each from its own multiple of twice the width.
+    origin = F.monotonically_increasing_id() * (2 * width)
+    laid_out = materialize(stretches.withColumn("origin", origin), folder)
+
+    ranked = _rerank(_seed_pairs(laid_out, width, lengths[0], steps), folder)
     while (steps := steps[1:]) and not ranked.isEmpty():
-        ranked = _rerank(_rank_pairs(ranked, steps), folder)
-    later = ranked.where("doc_id > head")
-    return later.selectExpr("doc_id", "text_hash", "start + offset AS start")
+        ranked = _rerank(_rank_pairs(ranked, width, steps), folder)
+
+    later = ranked.where("doc_id > head").selectExpr(
+        f"int(position % {2 * width}) AS offset", "position - offset AS origin"
+    )
+    located = later.join(laid_out, "origin")
+    return located.selectExpr("doc_id", "text_hash", "start + offset AS start")
 
 
 def _rerank(pairs: DataFrame, folder: str) -> DataFrame:
-    pair = [name for name in pairs.columns if name not in _POSITION]
-    ordered = pairs.repartitionByRange(*pair, "doc_id").sortWithinPartitions(*pair, "doc_id")
-    return mark_runs(ordered, pair, _POSITION, discard_unique=True, folder=folder)
+    key = [name for name in pairs.columns if name not in _CARRIED]
+    ordered = pairs.repartitionByRange(*key, "doc_id").sortWithinPartitions(*key, "doc_id")
+    return mark_runs(ordered, key, _CARRIED, discard_unique=True, folder=folder)
 
 
 def _seed_pairs(stretches: DataFrame, width: int, length: int, steps: Sequence[int]) -> DataFrame:
+    """Two first ranks side by side are just a longer prefix.
+
+    Ranks are only ever compared under one anchor. Sorting by half of it first keeps a stretch's
+    rows together, which compresses the shuffle, and with the prefix's hash as the other half Spark
+    can order nearly all rows by one number.
+    """
+    last_offset = f"size - {width} + {sum(steps[1:])}"
     return (
-        stretches.withColumn("windows", F.length("bytes") - width + 1)
-        .withColumn("offset", F.expr(f"explode(sequence(0, windows - 1 + {sum(steps[1:])}))"))
-        .where(_is_needed(steps[1:]))
+        stretches.withColumn("offset", F.expr(f"explode(sequence(0, {last_offset}))"))
+        .where(_is_needed("offset", f"size - {width} + 1", steps[1:]))
+        .withColumn("prefix", F.expr(f"substring(bytes, offset + 1, {length + steps[0]})"))
         .selectExpr(
-            *_POSITION,
-            "anchor",
-            f"substring(bytes, offset + 1, {length}) AS own_rank",
-            f"substring(bytes, offset + {steps[0]} + 1, {length}) AS next_rank",
+            "doc_id",
+            "origin + offset AS position",
+            "shiftleft(anchor, 32) | shiftrightunsigned(xxhash64(prefix), 32) AS lead",
+            "prefix",
         )
     )
 
 
-def _rank_pairs(ranked: DataFrame, steps: Sequence[int]) -> DataFrame:
-    own = ranked.selectExpr(*_POSITION, "run AS own_rank")
-    further = ranked.selectExpr(*_STRETCH, f"offset - {steps[0]} AS offset", "run AS next_rank")
-    is_needed = _is_needed(steps[1:])
-    return own.where(is_needed).join(further.where(is_needed), _POSITION)
+def _rank_pairs(ranked: DataFrame, width: int, steps: Sequence[int]) -> DataFrame:
+    def ranks(name: str, distance: int) -> DataFrame:
+        offset = f"position % {2 * width} - {distance}"
+        needed = ranked.where(_is_needed(offset, most_windows(width), steps[1:]))
+        return needed.selectExpr("doc_id", f"position - {distance} AS position", f"run AS {name}")
+
+    return ranks("own_rank", 0).join(ranks("next_rank", steps[0]).drop("doc_id"), "position")
 
 
-def _is_needed(later_steps: Sequence[int]) -> str:
-    """SQL for whether the rounds to come will ask for the rank at ``offset``, for some window."""
+def _is_needed(offset: str, windows: int | str, later_steps: Sequence[int]) -> str:
+    """SQL for whether later steps will ask for the rank at ``offset``, for one of the windows."""
     reached = {0}
     for step in later_steps:
         reached |= {distance + step for distance in reached}
-    return " OR ".join(f"offset - {far} BETWEEN 0 AND windows - 1" for far in sorted(reached))
+    return " OR ".join(f"{offset} - {far} BETWEEN 0 AND {windows} - 1" for far in sorted(reached))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockfeed.llm.corpus import unused_name, whole_text
 from stockfeed.llm.suffix_dedup.prefix_doubling import SEED_BYTES, repeated_windows
-from stockfeed.llm.suffix_dedup.stretches import crowded_anchors, cut_stretches, sift
+from stockfeed.llm.suffix_dedup.sifting import plan_buckets, sift
 from stockfeed.operators.evaluation import let
 from stockfeed.storage.files import FileSystem
 from stockfeed.storage.workspace import materialize, shared_folder
@@ -57,9 +57,9 @@ def remove_repeats(
 
 def _repeats(texts: DataFrame, width: int, passes: int, seed_bytes: int, folder: str) -> DataFrame:
     """Runs of repeated windows, by ``start`` and ``size`` in bytes. No window is in two runs."""
-    crowded = crowded_anchors(texts, width, passes)
-    shares = (cut_stretches(texts, width, share, passes) for share in range(passes))
-    sifted = reduce(DataFrame.union, (materialize(sift(one, crowded), folder) for one in shares))
+    buckets = plan_buckets(texts, width, passes)
+    shares = (sift(texts, width, buckets, share, passes) for share in range(passes))
+    sifted = reduce(DataFrame.union, (materialize(share, folder) for share in shares))
     copies = sifted.where("anchor IS NULL").select("doc_id", "text_hash", "start", "size")
     windows = repeated_windows(sifted.where("anchor IS NOT NULL"), width, folder, seed_bytes)
     return copies.unionByName(windows.withColumn("size", F.lit(width)))
@@ -68,8 +68,10 @@ def _repeats(texts: DataFrame, width: int, passes: int, seed_bytes: int, folder:
 def _maximal_spans(repeats: DataFrame) -> DataFrame:
     """Merge each document's runs. None lies inside another, so ends rise with starts."""
     runs = "sort_array(collect_set(shiftleft(bigint(start), 32) + start + size)) AS runs"
+    # A document's runs are scattered over all tasks, so there is nothing to merge before this.
     return (
-        repeats.groupBy("doc_id", "text_hash")
+        repeats.repartition("doc_id", "text_hash")
+        .groupBy("doc_id", "text_hash")
         .agg(F.expr(runs))
         .selectExpr(
             "*",

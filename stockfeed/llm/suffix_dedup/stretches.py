@@ -6,152 +6,108 @@ substrings of about two thirds that length, so it depends on the window alone; s
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from stockfeed.llm.batches import (
-    SLICE_BYTES,
-    binary_array,
-    bounded_parts,
-    flat_bytes,
-    offsets_of,
-    ranges,
-)
-from stockfeed.session import shuffle_partitions
-from stockfeed.storage.workspace import checkpoint, ship_package
-
-_STRETCH = "doc_id bigint, text_hash bigint, start int, anchor bigint, bytes binary"
-
-# The sample that finds crowded anchors decides how work is shared out, never what is found.
-_BALANCING_SAMPLE = 0.05
-_LEAST_CROWD = 50
+
+from stockfeed.llm.batches import SLICE_BYTES, bounded_parts, flat_bytes, ranges
 
 # Hashing this many windows at a time keeps the arrays in the processor's cache.
-_WINDOWS_PER_STEP = 1 << 13
+_WINDOWS_PER_STEP = 15_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def cut_stretches(texts: DataFrame, width: int, share: int = 0, shares: int = 1) -> DataFrame:
-    """The stretches whose anchors fall into one of several disjoint ``shares``.
-
-    ``texts`` has ``doc_id``, ``text_hash`` and ``bytes``, without nulls.
-    """
-    ship_package(texts.sparkSession)
-    return texts.mapInArrow(partial(_cut, width=width, share=share, shares=shares), _STRETCH)
-
+def most_windows(width: int) -> int:
+    """The most windows that a stretch covers."""
+    return width // 3 + 1
 
-def crowded_anchors(texts: DataFrame, width: int, shares: int) -> DataFrame:
-    """Each ``anchor`` with over half a task's fair load, and into how many ``pieces`` to cut it.
 
-    There are fewer than two of them for each share and shuffle partition.
-    """
-    sample = cut_stretches(texts.sample(_BALANCING_SAMPLE, seed=0), width)
-    counts = checkpoint(sample.groupBy("anchor").count())
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    piece = max(total / (2 * shares * shuffle_partitions(texts.sparkSession)), _LEAST_CROWD)
-    pieces = counts.select("anchor", F.ceil(F.col("count") / piece).alias("pieces"))
-    return checkpoint(pieces.where("pieces > 1"))
+def stretch_type(width: int) -> np.dtype:
+    """A stretch as a record of fixed size. Its ``bytes`` are zero beyond its ``size``."""
+    places = [("doc_id", "<i8"), ("text_hash", "<i8"), ("start", "<i4"), ("size", "<i4")]
+    longest = width + most_windows(width) - 1
+    return np.dtype([("anchor", "<u8"), *places, ("bytes", "u1", (longest,))])
 
 
-def sift(stretches: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Collapse identical stretches, and leave out those that can share a window with no other.
+def cut_stretches(
+    batches: Iterator[pa.RecordBatch], width: int, share: int = 0, shares: int = 1
+) -> Iterator[np.ndarray]:
+    """The stretches whose anchors fall into one of several disjoint ``shares``.
 
-    Returns ``doc_id``, ``text_hash``, ``start`` and ``size``. A stretch that an earlier document
-    holds byte for byte is a *copy*, and has a null ``anchor`` and ``bytes``. Any other is returned,
-    with both, only if stretches of different documents compete under its anchor.
+    The batches have ``doc_id``, ``text_hash`` and ``bytes``, without nulls.
     """
-    same_anchor = Window.partitionBy("anchor", "piece")
-    same_bytes = Window.partitionBy("anchor", "piece", "bytes")
-    is_first = F.col("doc_id") == F.col("first_doc")
-    has_rivals = F.min("first_doc").over(same_anchor) < F.max("first_doc").over(same_anchor)
-    return (
-        stretches.join(F.broadcast(crowded), "anchor", "left")
-        .withColumn("piece", F.pmod(F.xxhash64("doc_id", "start"), F.col("pieces")))
-        .repartition("anchor", "piece")
-        .withColumn("first_doc", F.min("doc_id").over(same_bytes))
-        # The pieces of a crowded anchor cannot see each other, so they must assume rivals.
-        .withColumn("contested", has_rivals | F.col("piece").isNotNull())
-        .where(~is_first | F.col("contested"))
-        .select(
-            "doc_id",
-            "text_hash",
-            "start",
-            F.length("bytes").alias("size"),
-            F.when(is_first, F.col("anchor")).alias("anchor"),
-            F.when(is_first, F.col("bytes")).alias("bytes"),
-        )
-    )
-
-
-def _cut(
-    batches: Iterator[pa.RecordBatch], width: int, share: int, shares: int
-) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in bounded_parts(pc.binary_length(batch["bytes"]).to_numpy(), SLICE_BYTES):
             yield _cut_slice(batch[part], width, share, shares)
 
 
-def _cut_slice(texts: pa.RecordBatch, width: int, share: int, shares: int) -> pa.RecordBatch:
+def _cut_slice(texts: pa.RecordBatch, width: int, share: int, shares: int) -> np.ndarray:
     data, offsets = flat_bytes(texts["bytes"])
-    longest_run = width // 3 + 1
-    longest = longest_run + width - 1
+    most = most_windows(width)
+    longest = width + most - 1
     padded = np.pad(data, (0, longest + 8))
-    anchors = _anchors(padded, len(data), width, width - longest_run + 1)
 
     window_limits = np.maximum(offsets[1:] - width + 1, offsets[:-1])
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = anchors[1:] != anchors[:-1]
-    cuts[offsets] = cuts[window_limits] = True
-    bounds = np.flatnonzero(cuts)
-    in_share = anchors[bounds[:-1]] % np.uint64(shares) == share
-    starts, limits = bounds[:-1][in_share], bounds[1:][in_share]
+    starts, anchors = _anchor_runs(padded, np.append(offsets, window_limits), width)
+    lengths = np.diff(starts, append=len(data))
+    runs = np.flatnonzero(anchors % np.uint64(shares) == share)
+    rows = np.searchsorted(offsets, starts[runs], side="right") - 1
 
     # Only periodic text keeps an anchor for longer. Cutting it up lets its stretches collapse.
-    counts = -(-(limits - starts) // longest_run)
-    starts = np.repeat(starts, counts) + longest_run * ranges(np.zeros_like(counts), counts)
-    sizes = np.minimum(np.repeat(limits, counts) - starts, longest_run) + width - 1
-
-    rows = np.searchsorted(offsets, starts, side="right") - 1
-    inside = starts < window_limits[rows]
-    rows, starts, sizes = rows[inside], starts[inside], sizes[inside]
-    content = sliding_window_view(padded, longest)[starts][np.arange(longest) < sizes[:, None]]
-    columns = {
-        "doc_id": texts["doc_id"].take(rows),
-        "text_hash": texts["text_hash"].take(rows),
-        "start": (starts - offsets[rows]).astype(np.int32),
-        "anchor": anchors[starts].view(np.int64),
-        "bytes": binary_array(content, offsets_of(sizes)),
-    }
-    return pa.record_batch(columns)
-
-
-def _anchors(padded: np.ndarray, count: int, width: int, hashed_bytes: int) -> np.ndarray:
-    """The anchor of the window at each of the first ``count`` positions."""
-    word_bytes = min(hashed_bytes, 8)
-    words = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
-    anchors = np.empty(count, np.uint64)
+    counts = np.where(starts[runs] < window_limits[rows], -(-lengths[runs] // most), 0)
+    runs, rows = np.repeat(runs, counts), np.repeat(rows, counts)
+    skipped = most * ranges(np.zeros_like(counts), counts)
+    windows = np.minimum(lengths[runs] - skipped, most)
+
+    stretches = np.empty(len(runs), stretch_type(width))
+    stretches["anchor"] = anchors[runs]
+    stretches["doc_id"] = texts["doc_id"].to_numpy()[rows]
+    stretches["text_hash"] = texts["text_hash"].to_numpy()[rows]
+    stretches["start"] = starts[runs] + skipped - offsets[rows]
+    stretches["size"] = windows + width - 1
+    content = sliding_window_view(padded, longest)[starts[runs] + skipped]
+    stretches["bytes"] = content * np.tri(most, longest, width - 1, np.uint8)[windows - 1]
+    return stretches
+
+
+def _anchor_runs(padded: np.ndarray, cuts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and anchor of each run of windows, up to the last of ``cuts``, which end runs."""
+    count = cuts.max()
+    begins = np.zeros(count + 1, bool)
+    begins[cuts] = True
+    found = [np.empty(0, np.uint64)]
     for start in range(0, count, _WINDOWS_PER_STEP):
         end = min(start + _WINDOWS_PER_STEP, count)
-        some = words[start : end + width - word_bytes] & np.uint64(256**word_bytes - 1)
-        hashes = _widen(some, word_bytes, hashed_bytes, lambda left, right: _mixed(left) + right)
-        anchors[start:end] = _widen(_mixed(hashes), 1, width - hashed_bytes + 1, np.minimum)
-    return anchors
+        anchors = _anchors(padded[start : end + width + 7], width)[: end - start + 1]
+        begins[start + 1 : end + 1] |= anchors[1:] != anchors[:-1]
+        found.append(anchors[np.flatnonzero(begins[start:end])])
+    return np.flatnonzero(begins[:count]), np.concatenate(found)
+
+
+def _anchors(data: np.ndarray, width: int) -> np.ndarray:
+    """The anchor of the window at each position, if seven more bytes follow that window."""
+    hashed_bytes = width - most_windows(width) + 1
+    word_bytes = min(hashed_bytes, 8)
+    # The shift pushes the surplus bytes of a word out of the product.
+    factor = _MULTIPLIER << np.uint64(64 - 8 * word_bytes)
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()
+    words *= factor
+    words ^= words >> np.uint64(32)
+    hashes = _widen(words, word_bytes, hashed_bytes, _chained)
+    return _widen(hashes, 1, most_windows(width), lambda left, right, _: np.minimum(left, right))
 
 
 def _widen(values: np.ndarray, span: int, goal: int, combine: Callable) -> np.ndarray:
     """From a value for the ``span`` positions from each one on, to a value for ``goal``."""
     while span < goal:
         step = min(span, goal - span)
-        values, span = combine(values[:-step], values[step:]), span + step
+        values, span = combine(values[:-step], values[step:], span), span + step
     return values
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    product = values * _MULTIPLIER
-    return product ^ (product >> np.uint64(32))
+def _chained(left: np.ndarray, right: np.ndarray, span: int) -> np.ndarray:
+    chained = left * np.uint64(pow(int(_MULTIPLIER), span, 1 << 64))
+    chained += right
+    return chained

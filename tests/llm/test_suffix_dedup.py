@@ -5,11 +5,14 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from stockfeed.llm import queries
-from stockfeed.llm.suffix_dedup import remove_repeats, stretches
+from stockfeed.llm.suffix_dedup import remove_repeats, sifting
 from stockfeed.llm.suffix_dedup.prefix_doubling import prefix_lengths
+from stockfeed.llm.suffix_dedup.stretches import cut_stretches
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, Document, documents, prose
 from tests.support.tables import assert_same_rows, table_rows, tuples_of
 
@@ -51,8 +54,8 @@ def test_odd_rows_and_the_limits_of_a_match(spark):
 
 
 @pytest.mark.parametrize(("width", "seed_bytes"), [(11, 2), (1, 16)])
-def test_dense_repeats_over_many_rounds_with_crowded_anchors(spark, monkeypatch, width, seed_bytes):
-    monkeypatch.setattr(stretches, "_BALANCING_SAMPLE", 1.0)
+def test_dense_repeats_over_many_doublings_with_crowded_anchors(spark, monkeypatch, width, seed_bytes):
+    monkeypatch.setattr(sifting, "_BALANCING_SAMPLE", 1.0)
     dice = random.Random(width)
     tangled = ["".join(dice.choices("ab", k=dice.randrange(60))) for _ in range(80)]
     crowding = [dice.choice("bcd") + "a" * dice.randrange(90) + "e" for _ in range(60)]
@@ -72,15 +75,16 @@ def test_the_corpus_loses_its_copies_and_shared_passages(spark, sample_dir):
     assert tuples_of(queries.repeated_passages(spark, sample_dir)) == expected
 
 
-def test_stretches_hold_every_window_once_and_many_windows_each(spark):
-    texts = documents(spark, [(1, LONG_TEXT)]).selectExpr(
-        "doc_id", "0L AS text_hash", "binary(text) AS bytes"
-    )
-    windows = stretches.cut_stretches(texts, 50).selectExpr("length(bytes) - 49 AS windows")
-    total, mean = windows.selectExpr("sum(windows)", "avg(windows)").first()
+def test_stretches_hold_every_window_once_under_the_same_anchor_in_any_text():
+    data = LONG_TEXT.encode()
+    texts = pa.record_batch({"doc_id": [0, 7], "text_hash": [0, 0], "bytes": [data, data[7:]]})
+    cut = np.concatenate([part for n in range(3) for part in cut_stretches([texts], 50, n, 3)])
+    cut.sort(order=["doc_id", "start"])
 
-    assert total == len(LONG_TEXT.encode()) - 49
-    assert mean > 8
+    anchors = np.repeat(cut["anchor"], cut["size"] - 49)
+    whole, shifted = np.split(anchors, [len(data) - 49])
+    assert whole[7:].tolist() == shifted.tolist()
+    assert len(anchors) > 8 * len(cut)
 
 
 def test_prefix_lengths_double_up_to_the_threshold():
