@@ -6,6 +6,7 @@ summed first and the sums are scaled by the number of copies.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from stockfeed.config import WEB_BRANCHES
 from stockfeed.functions.codes import parent_sku
 from stockfeed.functions.sizes import per_slot, size_runs
-from stockfeed.operators.skew import SALT, Salting, broadcast_if_small
+from stockfeed.operators.skew import SALT, Salting, broadcast_if_small, is_small
 from stockfeed.sources.tables import HEADER_VALUES
 
 # What tells one rollup row, or family, from another.
@@ -71,16 +72,19 @@ def join_styles(
     """Repeat each total for every distinct header of its style; those without one drop out.
 
     With ``listing_counts`` this does the work of ``join_listed`` too, in the same shuffle. A style
-    has no more totals than there are colours, but nothing bounds its headers, so those are dealt.
+    has no more totals than there are colours, but nothing bounds its headers. So unless those are
+    few enough to broadcast, they are the side to deal out.
     """
     keyed = styles.where("style_ref IS NOT NULL")
     headers = keyed.groupBy("style_ref", *HEADER_VALUES).agg(F.count("*").alias("copies"))
-    salting = Salting(keyed, ["style_ref"])
-    joined, factors = salting.dealt(headers), ["copies"]
-    if listings is not None:
-        joined = joined.join(salting.copied(listings), salting.join_keys)
-        factors.append("listings")
-    return _times(joined.join(salting.copied(totals), salting.join_keys).drop(SALT), *factors)
+    sides = [totals] if listings is None else [totals, listings]
+    if is_small(styles):
+        keys, sides = ["style_ref"], [*sides, F.broadcast(headers)]
+    else:
+        salting = Salting(keyed, ["style_ref"])
+        keys, sides = salting.join_keys, [*map(salting.copied, sides), salting.dealt(headers)]
+    joined = reduce(lambda left, right: left.join(right, keys), sides).drop(SALT)
+    return _times(joined, "copies") if listings is None else _times(joined, "copies", "listings")
 
 
 def with_slot_names(rollup: DataFrame) -> DataFrame:

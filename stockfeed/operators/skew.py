@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -24,21 +25,18 @@ PIECES_PER_PARTITION = 4
 _RAREST_HOT_KEY = 2000
 
 
-def broadcast_if_small(lookup: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a filtered or aggregated table for broadcast if its files are small enough.
-
-    Anything larger, or not backed by files, is left to Spark's own choice of join.
-    """
+def is_small(lookup: DataFrame, limit: int | None = None) -> bool:
+    """Whether a filtered or aggregated table comes from files of at most ``limit`` bytes in all."""
     paths = [unquote(uri) for uri in lookup.inputFiles()]
     if not paths:
-        return lookup
-    files = FileSystem(lookup.sparkSession, paths[0])
-    total = 0
-    for path in paths:
-        total += files.size(path)
-        if total > limit:
-            return lookup
-    return F.broadcast(lookup)
+        return False
+    totals = accumulate(map(FileSystem(lookup.sparkSession, paths[0]).size, paths))
+    return all(total <= (BROADCAST_BYTES if limit is None else limit) for total in totals)
+
+
+def broadcast_if_small(lookup: DataFrame, limit: int | None = None) -> DataFrame:
+    """Mark a table for broadcast if it ``is_small``. Any other is left to Spark's own choice."""
+    return F.broadcast(lookup) if is_small(lookup, limit) else lookup
 
 
 def hot_key_pieces(rows: DataFrame, keys: Sequence[str]) -> Column | None:

@@ -26,7 +26,8 @@ from tests.support.tables import assert_matches_sql
 
 
 @pytest.fixture(autouse=True)
-def tables_too_large_to_broadcast(settings):
+def tables_too_large_to_broadcast(settings, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
