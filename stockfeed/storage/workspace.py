@@ -16,6 +16,11 @@ from stockfeed.session import setting
 from stockfeed.storage.files import FileSystem
 
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_QUICK_TO_WRITE = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -58,7 +63,7 @@ def materialize(rows: DataFrame, folder: str | None = None, by: Sequence[str] =
     spark = rows.sparkSession
     path = f"{folder or shared_folder(spark)}/stockfeed-{uuid.uuid4().hex}"
     with setting(spark, _DROP_FINISHED_SHUFFLES, "true"):
-        rows.write.parquet(path, partitionBy=list(by), compression="zstd")
+        rows.write.options(**_QUICK_TO_WRITE).parquet(path, partitionBy=list(by))
     return spark.read.schema(rows.schema).parquet(path)
 
 
