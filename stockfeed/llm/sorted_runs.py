@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockfeed.storage.workspace import materialize, ship_package
+from stockfeed.storage.workspace import checkpoint, materialize, ship_package
 
 _KEY = "run_key"
 _RUN_BITS = 40
@@ -54,7 +54,7 @@ def mark_runs(
         F.sum("run_size").over(same_key).alias("whole_size"),
         F.min_by("head", "run").over(same_key).alias("whole_head"),
     )
-    runs = pieces.join(F.broadcast(joined_up), "run", "left").selectExpr(
+    runs = pieces.join(F.broadcast(checkpoint(joined_up)), "run", "left").selectExpr(
         *carry,
         "coalesce(whole_run, run) AS run",
         "coalesce(whole_size, run_size) AS run_size",

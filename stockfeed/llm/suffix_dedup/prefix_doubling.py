@@ -33,9 +33,9 @@ def prefix_lengths(width: int, seed_bytes: int = SEED_BYTES) -> list[int]:
 def repeated_windows(
     stretches: DataFrame, width: int, folder: str, seed_bytes: int = SEED_BYTES
 ) -> DataFrame:
-    """The ``doc_id``, ``text_hash`` and ``start`` of each window that an earlier document has too.
+    """What the windows that an earlier document has too cover of each stretch.
 
-    The ranks of each step are stored in ``folder``.
+    Returns ``doc_id``, ``text_hash``, ``start`` and ``size``. Ranks are stored in ``folder``.
     """
     lengths = prefix_lengths(width, seed_bytes)
     steps = [longer - length for length, longer in pairwise(lengths)]
@@ -50,8 +50,11 @@ def repeated_windows(
     later = ranked.where("doc_id > head").selectExpr(
         f"int(position % {2 * width}) AS offset", "position - offset AS origin"
     )
-    located = later.join(laid_out, "origin")
-    return located.selectExpr("doc_id", "text_hash", "start + offset AS start")
+    # All windows of a stretch overlap, so the first and the last repeated one cover the others.
+    reach = later.groupBy("origin").agg(F.min("offset").alias("low"), F.max("offset").alias("high"))
+    return reach.join(laid_out, "origin").selectExpr(
+        "doc_id", "text_hash", "start + low AS start", f"high - low + {width} AS size"
+    )
 
 
 def _rerank(pairs: DataFrame, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockfeed.llm.corpus import unused_name, whole_text
@@ -56,33 +56,29 @@ def remove_repeats(
 
 
 def _repeats(texts: DataFrame, width: int, passes: int, seed_bytes: int, folder: str) -> DataFrame:
-    """Runs of repeated windows, by ``start`` and ``size`` in bytes. No window is in two runs."""
+    """The repeated run of bytes in each stretch that has one, by its ``start`` and ``size``."""
     buckets = plan_buckets(texts, width, passes)
     shares = (sift(texts, width, buckets, share, passes) for share in range(passes))
     sifted = reduce(DataFrame.union, (materialize(share, folder) for share in shares))
     copies = sifted.where("anchor IS NULL").select("doc_id", "text_hash", "start", "size")
     windows = repeated_windows(sifted.where("anchor IS NOT NULL"), width, folder, seed_bytes)
-    return copies.unionByName(windows.withColumn("size", F.lit(width)))
+    return copies.unionByName(windows)
 
 
 def _maximal_spans(repeats: DataFrame) -> DataFrame:
     """Merge each document's runs. None lies inside another, so ends rise with starts."""
-    runs = "sort_array(collect_set(shiftleft(bigint(start), 32) + start + size)) AS runs"
-    # A document's runs are scattered over all tasks, so there is nothing to merge before this.
+    in_order = Window.partitionBy("doc_id", "text_hash").orderBy("start")
+    start, end = F.col("start"), F.col("start") + F.col("size")
+    edges = repeats.select(
+        "doc_id",
+        "text_hash",
+        F.when(start <= F.lag(end).over(in_order), None).otherwise(start).alias("start"),
+        F.when(end >= F.lead(start).over(in_order), None).otherwise(end).alias("end"),
+    )
     return (
-        repeats.repartition("doc_id", "text_hash")
+        edges.dropna(how="all", subset=["start", "end"])
         .groupBy("doc_id", "text_hash")
-        .agg(F.expr(runs))
-        .selectExpr(
-            "*",
-            "transform(runs, run -> int(shiftright(run, 32))) AS starts",
-            f"transform(runs, run -> int(run & {2**32 - 1})) AS ends",
-        )
-        .selectExpr(
-            "*",
-            "filter(starts, (at, i) -> (at <= get(ends, i - 1)) IS NOT TRUE) AS start",
-            "filter(ends, (at, i) -> (at >= get(starts, i + 1)) IS NOT TRUE) AS `end`",
-        )
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end")))
         .select("doc_id", "text_hash", F.arrays_zip("start", "end").alias("spans"))
     )
 

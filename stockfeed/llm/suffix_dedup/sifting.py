@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockfeed.llm.batches import binary_array, offsets_of
+from stockfeed.llm.batches import binary_array, flat_bytes, offsets_of
 from stockfeed.llm.suffix_dedup.stretches import cut_stretches, stretch_type
 from stockfeed.session import shuffle_partitions
 from stockfeed.storage.workspace import checkpoint, ship_package
@@ -90,7 +90,7 @@ def sift(texts: DataFrame, width: int, buckets: Buckets, share: int, shares: int
             yield _blocks(stretches, shared.value.of(stretches, shares))
 
     def sift_bucket(blocks: pa.Table) -> pa.Table:
-        stretches = np.frombuffer(b"".join(blocks["block"].to_pylist()), stretch_type(width))
+        stretches = flat_bytes(blocks["block"].combine_chunks())[0].view(stretch_type(width))
         return _sifted(stretches, shared.value.pieces_of(stretches["anchor"]) > 1)
 
     blocks = texts.mapInArrow(pack, "bucket int, block binary")

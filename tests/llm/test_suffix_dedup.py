@@ -54,7 +54,7 @@ def test_odd_rows_and_the_limits_of_a_match(spark):
 
 
 @pytest.mark.parametrize(("width", "seed_bytes"), [(11, 2), (1, 16)])
-def test_dense_repeats_over_many_doublings_with_crowded_anchors(spark, monkeypatch, width, seed_bytes):
+def test_dense_repeats_many_doublings_and_crowded_anchors(spark, monkeypatch, width, seed_bytes):
     monkeypatch.setattr(sifting, "_BALANCING_SAMPLE", 1.0)
     dice = random.Random(width)
     tangled = ["".join(dice.choices("ab", k=dice.randrange(60))) for _ in range(80)]
