@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockfeed.llm.corpus import unused_name, whole_text
-from stockfeed.llm.suffix_dedup.prefix_doubling import SEED_BYTES, repeated_windows
+from stockfeed.llm.suffix_dedup.prefix_doubling import SEED_BYTES, prefix_lengths, repeated_windows
 from stockfeed.llm.suffix_dedup.sifting import plan_buckets, sift
 from stockfeed.operators.evaluation import let
 from stockfeed.storage.files import FileSystem
@@ -58,7 +58,8 @@ def remove_repeats(
 def _repeats(texts: DataFrame, width: int, passes: int, seed_bytes: int, folder: str) -> DataFrame:
     """The repeated run of bytes in each stretch that has one, by its ``start`` and ``size``."""
     buckets = plan_buckets(texts, width, passes)
-    shares = (sift(texts, width, buckets, share, passes) for share in range(passes))
+    rank_bytes = prefix_lengths(width, seed_bytes)[0]
+    shares = (sift(texts, width, rank_bytes, buckets, share, passes) for share in range(passes))
     sifted = reduce(DataFrame.union, (materialize(share, folder) for share in shares))
     copies = sifted.where("anchor IS NULL").select("doc_id", "text_hash", "start", "size")
     windows = repeated_windows(sifted.where("anchor IS NOT NULL"), width, folder, seed_bytes)

@@ -14,8 +14,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockfeed.llm.batches import binary_array, flat_bytes, offsets_of
-from stockfeed.llm.suffix_dedup.stretches import cut_stretches, stretch_type
+from stockfeed.llm.batches import binary_array, flat_bytes, offsets_of, ranges
+from stockfeed.llm.suffix_dedup.stretches import (
+    cut_stretches,
+    stretch_bytes,
+    stretch_type,
+    substring_hashes,
+)
 from stockfeed.session import shuffle_partitions
 from stockfeed.storage.workspace import checkpoint, ship_package
 
@@ -27,6 +32,7 @@ _LEAST_CROWD = 50
 _MOST_CROWDED = 1_000_000
 
 _PACKED_BYTES = 16 << 20
+_PLACE = ("doc_id", "text_hash", "start", "size")
 _SIFTED = "doc_id bigint, text_hash bigint, start int, size int, anchor bigint, bytes binary"
 
 
@@ -75,12 +81,15 @@ def plan_buckets(texts: DataFrame, width: int, shares: int) -> Buckets:
     return Buckets(count, crowded[order], np.ceil(sizes[order] / piece).astype(np.uint64))
 
 
-def sift(texts: DataFrame, width: int, buckets: Buckets, share: int, shares: int) -> DataFrame:
+def sift(
+    texts: DataFrame, width: int, rank_bytes: int, buckets: Buckets, share: int, shares: int
+) -> DataFrame:
     """Collapse a share's identical stretches, and leave out those with no window to compare.
 
     Returns ``doc_id``, ``text_hash``, ``start`` and ``size``. A stretch that an earlier document
     holds byte for byte is a *copy*, and has a null ``anchor`` and ``bytes``. Any other is returned,
-    with both, only if stretches of different documents compete under its anchor.
+    with both, only as far as it competes with another document's: under the same anchor, for
+    windows that begin and end with the same first ranks of ``rank_bytes``.
     """
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(buckets)
@@ -91,7 +100,8 @@ def sift(texts: DataFrame, width: int, buckets: Buckets, share: int, shares: int
 
     def sift_bucket(blocks: pa.Table) -> pa.Table:
         stretches = flat_bytes(blocks["block"].combine_chunks())[0].view(stretch_type(width))
-        return _sifted(stretches, shared.value.pieces_of(stretches["anchor"]) > 1)
+        is_crowded = shared.value.pieces_of(stretches["anchor"]) > 1
+        return _sifted(stretches, is_crowded, width, rank_bytes)
 
     blocks = texts.mapInArrow(pack, "bucket int, block binary")
     dealt = blocks.repartitionById(shuffle_partitions(spark), "bucket")
@@ -116,27 +126,55 @@ def _blocks(stretches: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"bucket": numbers, "block": blocks})
 
 
-def _sifted(stretches: np.ndarray, is_crowded: np.ndarray) -> pa.Table:
+def _sifted(stretches: np.ndarray, is_crowded: np.ndarray, width: int, rank_bytes: int) -> pa.Table:
     """The pieces of a crowded anchor cannot see each other, so they must assume rivals."""
     is_shared = _has_rivals(stretches["anchor"], stretches["doc_id"]) | is_crowded
     shared, is_crowded = stretches.compress(is_shared), is_crowded[is_shared]
-    is_content = np.arange(shared["bytes"].shape[1], dtype=np.int32) < shared["size"][:, None]
-    content = binary_array(shared["bytes"][is_content], offsets_of(shared["size"]))
-    first_doc = _least_by(content, shared["doc_id"])
+    first_doc = _least_by(_content(shared), shared["doc_id"])
     is_copy = shared["doc_id"] > first_doc
-    kept = np.flatnonzero(is_copy | _has_rivals(shared["anchor"], first_doc) | is_crowded)
-
-    places = {name: shared[name][kept] for name in ("doc_id", "text_hash", "start", "size")}
-    contested = pa.array(kept, mask=is_copy[kept])
-    anchors = pa.array(shared["anchor"].astype(np.int64))
-    found = pa.table(places | {"anchor": anchors.take(contested), "bytes": content.take(contested)})
+    rivals = shared.compress(_has_rivals(shared["anchor"], first_doc) & ~is_copy & ~is_crowded)
+    crowded = shared.compress(is_crowded & ~is_copy)
+    contested = np.concatenate([_trimmed(rivals, width, rank_bytes), crowded])
+
+    copies = pa.table({name: shared[name][is_copy] for name in _PLACE})
+    to_rank = pa.table(
+        {name: contested[name].copy() for name in _PLACE}
+        | {"anchor": contested["anchor"].astype(np.int64), "bytes": _content(contested)}
+    )
+    found = pa.concat_tables([copies, to_rank], promote_options="default")
     # Repeated rows of the input give the same stretches again.
     return found.group_by(found.column_names, use_threads=False).aggregate([])
 
 
-def _has_rivals(anchors: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Whether each row's anchor occurs with more than one document."""
-    groups = pa.array(anchors).dictionary_encode()
+def _trimmed(stretches: np.ndarray, width: int, rank_bytes: int) -> np.ndarray:
+    """Discard from both ends of each stretch the windows that a first rank shows to be unique."""
+    longest = stretches["bytes"].shape[1]
+    padded = np.pad(stretches["bytes"].ravel(), (0, longest + 8))
+    first_ranks = substring_hashes(padded, rank_bytes)
+    windows = ranges(np.arange(len(stretches)) * longest, stretches["size"] - width + 1)
+    for offset in (0, width - rank_bytes):
+        rows = windows // longest
+        ranks = first_ranks[windows + offset] + stretches["anchor"][rows]
+        windows = windows[_has_rivals(ranks, stretches["doc_id"][rows])]
+
+    rows, firsts, counts = np.unique(windows // longest, return_index=True, return_counts=True)
+    low, high = windows[firsts], windows[firsts + counts - 1]
+    trimmed = stretches.take(rows)
+    trimmed["start"] += low % longest
+    trimmed["size"] = high - low + width
+    trimmed["bytes"] = stretch_bytes(padded, low, high - low + 1, width)
+    return trimmed
+
+
+def _content(stretches: np.ndarray) -> pa.Array:
+    content, sizes = stretches["bytes"], stretches["size"]
+    is_content = np.arange(content.shape[1], dtype=np.int32) < sizes[:, None]
+    return binary_array(content[is_content], offsets_of(sizes))
+
+
+def _has_rivals(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether each row's key occurs with more than one document."""
+    groups = pa.array(keys).dictionary_encode()
     indices = groups.indices.to_numpy()
     return np.bincount(indices, docs > _least_by(groups, docs))[indices] > 0
 

@@ -43,6 +43,27 @@ def cut_stretches(
             yield _cut_slice(batch[part], width, share, shares)
 
 
+def stretch_bytes(
+    padded: np.ndarray, starts: np.ndarray, windows: np.ndarray, width: int
+) -> np.ndarray:
+    """The ``bytes`` of the stretches that begin at ``starts`` and cover so many ``windows``."""
+    most = most_windows(width)
+    longest = width + most - 1
+    content = sliding_window_view(padded, longest)[starts]
+    return content * np.tri(most, longest, width - 1, np.uint8)[windows - 1]
+
+
+def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes at each position, if seven more bytes follow them."""
+    word_bytes = min(length, 8)
+    # The shift pushes the surplus bytes of a word out of the product.
+    factor = _MULTIPLIER << np.uint64(64 - 8 * word_bytes)
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()
+    words *= factor
+    words ^= words >> np.uint64(32)
+    return _widen(words, word_bytes, length, _chained)
+
+
 def _cut_slice(texts: pa.RecordBatch, width: int, share: int, shares: int) -> np.ndarray:
     data, offsets = flat_bytes(texts["bytes"])
     most = most_windows(width)
@@ -67,8 +88,7 @@ def _cut_slice(texts: pa.RecordBatch, width: int, share: int, shares: int) -> np
     stretches["text_hash"] = texts["text_hash"].to_numpy()[rows]
     stretches["start"] = starts[runs] + skipped - offsets[rows]
     stretches["size"] = windows + width - 1
-    content = sliding_window_view(padded, longest)[starts[runs] + skipped]
-    stretches["bytes"] = content * np.tri(most, longest, width - 1, np.uint8)[windows - 1]
+    stretches["bytes"] = stretch_bytes(padded, starts[runs] + skipped, windows, width)
     return stretches
 
 
@@ -88,14 +108,7 @@ def _anchor_runs(padded: np.ndarray, cuts: np.ndarray, width: int) -> tuple[np.n
 
 def _anchors(data: np.ndarray, width: int) -> np.ndarray:
     """The anchor of the window at each position, if seven more bytes follow that window."""
-    hashed_bytes = width - most_windows(width) + 1
-    word_bytes = min(hashed_bytes, 8)
-    # The shift pushes the surplus bytes of a word out of the product.
-    factor = _MULTIPLIER << np.uint64(64 - 8 * word_bytes)
-    words = np.ndarray(len(data) - 7, "<u8", data, strides=1).copy()
-    words *= factor
-    words ^= words >> np.uint64(32)
-    hashes = _widen(words, word_bytes, hashed_bytes, _chained)
+    hashes = substring_hashes(data, width - most_windows(width) + 1)
     return _widen(hashes, 1, most_windows(width), lambda left, right, _: np.minimum(left, right))
 
 

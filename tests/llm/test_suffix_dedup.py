@@ -90,3 +90,18 @@ def test_stretches_hold_every_window_once_under_the_same_anchor_in_any_text():
 def test_prefix_lengths_double_up_to_the_threshold():
     assert prefix_lengths(50) == [13, 25, 50]
     assert prefix_lengths(11, seed_bytes=1) == [1, 2, 3, 6, 11]
+
+
+def test_sifting_discards_windows_with_a_unique_first_rank_but_no_repeated_one():
+    passage = prose(40, 40).encode()[:120]
+    data = [prose(n, 30).encode() + bytes([n]) + passage + bytes([n]) * 30 for n in (1, 2)]
+    texts = pa.record_batch({"doc_id": [0, 1], "text_hash": [0, 0], "bytes": data})
+    cut = np.concatenate(list(cut_stretches([texts], 50)))
+
+    trimmed = sifting._trimmed(cut, width=50, rank_bytes=13)
+    for doc_id, text in enumerate(data):
+        own = trimmed[trimmed["doc_id"] == doc_id]
+        starts = [at for row in own for at in range(row["start"], row["start"] + row["size"] - 49)]
+        assert starts == list(range(text.index(passage), text.index(passage) + 71))
+        for row in own:
+            assert row["bytes"].tobytes().rstrip(b"\0") == text[row["start"] :][: row["size"]]
