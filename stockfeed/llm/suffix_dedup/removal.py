@@ -41,7 +41,8 @@ def remove_repeats(
     texts = docs.where("doc_id IS NOT NULL").select(*identity, content.alias("bytes"))
     shared = shared_folder(docs.sparkSession)
     with FileSystem(docs.sparkSession, shared).scratch(shared) as folder:
-        spans = materialize(_maximal_spans(_repeats(texts, min_bytes, passes, seed_bytes, folder)))
+        repeats = _repeats(texts, min_bytes, passes, seed_bytes, folder)
+        spans = materialize(_maximal_spans(repeats, min_bytes))
 
     key, found = unused_name(docs, "row_key"), unused_name(docs, "spans")
     by_key = spans.select(F.struct("doc_id", "text_hash").alias(key), F.col("spans").alias(found))
@@ -66,11 +67,17 @@ def _repeats(texts: DataFrame, width: int, passes: int, seed_bytes: int, folder:
     return copies.unionByName(windows)
 
 
-def _maximal_spans(repeats: DataFrame) -> DataFrame:
+def _maximal_spans(repeats: DataFrame, width: int) -> DataFrame:
     """Merge each document's runs. None lies inside another, so ends rise with starts."""
+    # Runs that start within the same ``width`` bytes overlap, and merge without being sorted.
+    merged = (
+        repeats.repartition("doc_id", "text_hash")
+        .groupBy("doc_id", "text_hash", F.expr(f"start div {width} AS cell"))
+        .agg(F.min("start").alias("start"), F.expr("max(start + size) AS end"))
+    )
     in_order = Window.partitionBy("doc_id", "text_hash").orderBy("start")
-    start, end = F.col("start"), F.col("start") + F.col("size")
-    edges = repeats.select(
+    start, end = F.col("start"), F.col("end")
+    edges = merged.select(
         "doc_id",
         "text_hash",
         F.when(start <= F.lag(end).over(in_order), None).otherwise(start).alias("start"),
