@@ -50,11 +50,16 @@ class Buckets:
         nearest = np.searchsorted(self.crowded[:-1], anchors)
         return np.where(self.crowded[nearest] == anchors, self.pieces[nearest], 1)
 
-    def of(self, stretches: np.ndarray, shares: int) -> np.ndarray:
+    def of(self, stretches: np.ndarray) -> np.ndarray:
+        anchors = stretches["anchor"].copy()
+        pieces = self.pieces_of(anchors)
+        split = np.flatnonzero(pieces > 1)
+        crowded = stretches.take(split)
         # The partition's number spreads even a flood of identical rows, alike in every attempt.
-        dealt = stretches["doc_id"] + stretches["start"] + TaskContext.get().partitionId()
-        piece = dealt.view(np.uint64) % self.pieces_of(stretches["anchor"])
-        return ((stretches["anchor"] // shares + piece) % self.count).astype(np.int32)
+        dealt = crowded["doc_id"] + crowded["start"] + TaskContext.get().partitionId()
+        anchors[split] += dealt.view(np.uint64) % pieces[split]
+        # NumPy sorts short integers in linear time.
+        return (anchors % self.count).astype(np.min_scalar_type(self.count))
 
 
 def plan_buckets(texts: DataFrame, width: int, shares: int) -> Buckets:
@@ -96,7 +101,7 @@ def sift(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretches in _gathered(cut_stretches(batches, width, share, shares)):
-            yield _blocks(stretches, shared.value.of(stretches, shares))
+            yield _blocks(stretches, shared.value.of(stretches))
 
     def sift_bucket(blocks: pa.Table) -> pa.Table:
         stretches = flat_bytes(blocks["block"].combine_chunks())[0].view(stretch_type(width))
@@ -120,10 +125,12 @@ def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
 
 
 def _blocks(stretches: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    numbers, counts = np.unique(buckets, return_counts=True)
-    in_order = stretches.take(np.argsort(buckets, kind="stable"))
-    blocks = binary_array(in_order.view(np.uint8), offsets_of(counts) * stretches.itemsize)
-    return pa.record_batch({"bucket": numbers, "block": blocks})
+    order = np.argsort(buckets, kind="stable")
+    numbers = buckets[order].astype(np.int32)
+    firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
+    offsets = np.append(firsts, len(order)) * stretches.itemsize
+    blocks = binary_array(stretches.take(order).view(np.uint8), offsets)
+    return pa.record_batch({"bucket": numbers[firsts], "block": blocks})
 
 
 def _sifted(stretches: np.ndarray, is_crowded: np.ndarray, width: int, rank_bytes: int) -> pa.Table:

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from stockfeed.llm.batches import SLICE_BYTES, bounded_parts, flat_bytes, ranges
+from stockfeed.llm.batches import SLICE_BYTES, bounded_parts, flat_bytes, offsets_of
 
 # Hashing this many windows at a time keeps the arrays in the processor's cache.
 _WINDOWS_PER_STEP = 15_000
@@ -50,7 +50,8 @@ def stretch_bytes(
     most = most_windows(width)
     longest = width + most - 1
     content = sliding_window_view(padded, longest)[starts]
-    return content * np.tri(most, longest, width - 1, np.uint8)[windows - 1]
+    content *= np.tri(most, longest, width - 1, np.uint8).take(windows - 1, axis=0)
+    return content
 
 
 def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -72,38 +73,49 @@ def _cut_slice(texts: pa.RecordBatch, width: int, share: int, shares: int) -> np
 
     window_limits = np.maximum(offsets[1:] - width + 1, offsets[:-1])
     starts, anchors = _anchor_runs(padded, np.append(offsets, window_limits), width)
-    lengths = np.diff(starts, append=len(data))
-    runs = np.flatnonzero(anchors % np.uint64(shares) == share)
-    rows = np.searchsorted(offsets, starts[runs], side="right") - 1
+    chosen = np.flatnonzero(_share_of(anchors, shares) == share)
+    ends = np.append(starts, len(data))[chosen + 1]
+    starts, anchors = starts[chosen], anchors[chosen]
+    rows = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
 
     # Only periodic text keeps an anchor for longer. Cutting it up lets its stretches collapse.
-    counts = np.where(starts[runs] < window_limits[rows], -(-lengths[runs] // most), 0)
-    runs, rows = np.repeat(runs, counts), np.repeat(rows, counts)
-    skipped = most * ranges(np.zeros_like(counts), counts)
-    windows = np.minimum(lengths[runs] - skipped, most)
+    counts = np.where(starts < window_limits[rows], -((starts - ends) // most), 0)
+    runs = np.repeat(np.arange(len(counts)), counts)
+    starts = starts[runs] + most * (np.arange(len(runs)) - offsets_of(counts)[runs])
+    rows, windows = rows[runs], np.minimum(ends[runs] - starts, most)
 
     stretches = np.empty(len(runs), stretch_type(width))
     stretches["anchor"] = anchors[runs]
     stretches["doc_id"] = texts["doc_id"].to_numpy()[rows]
     stretches["text_hash"] = texts["text_hash"].to_numpy()[rows]
-    stretches["start"] = starts[runs] + skipped - offsets[rows]
+    stretches["start"] = starts - offsets[rows]
     stretches["size"] = windows + width - 1
-    stretches["bytes"] = stretch_bytes(padded, starts[runs] + skipped, windows, width)
+    stretches["bytes"] = stretch_bytes(padded, starts, windows, width)
     return stretches
 
 
+def _share_of(anchors: np.ndarray, shares: int) -> np.ndarray:
+    """Scale down the lower half, which stays uniform when the least of several hashes is taken."""
+    scaled = anchors & np.uint64(0xFFFFFFFF)
+    scaled *= np.uint64(shares)
+    scaled >>= np.uint64(32)
+    return scaled
+
+
 def _anchor_runs(padded: np.ndarray, cuts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The start and anchor of each run of windows, up to the last of ``cuts``, which end runs."""
     count = cuts.max()
     begins = np.zeros(count + 1, bool)
     begins[cuts] = True
-    found = [np.empty(0, np.uint64)]
+    starts, found = [np.empty(0, np.intp)], [np.empty(0, np.uint64)]
     for start in range(0, count, _WINDOWS_PER_STEP):
         end = min(start + _WINDOWS_PER_STEP, count)
         anchors = _anchors(padded[start : end + width + 7], width)[: end - start + 1]
         begins[start + 1 : end + 1] |= anchors[1:] != anchors[:-1]
-        found.append(anchors[np.flatnonzero(begins[start:end])])
-    return np.flatnonzero(begins[:count]), np.concatenate(found)
+        begun = np.flatnonzero(begins[start:end])
+        starts.append(start + begun)
+        found.append(anchors.take(begun))
+    return np.concatenate(starts), np.concatenate(found)
 
 
 def _anchors(data: np.ndarray, width: int) -> np.ndarray:
@@ -121,6 +133,7 @@ def _widen(values: np.ndarray, span: int, goal: int, combine: Callable) -> np.nd
 
 
 def _chained(left: np.ndarray, right: np.ndarray, span: int) -> np.ndarray:
-    chained = left * np.uint64(pow(int(_MULTIPLIER), span, 1 << 64))
+    """Words are mixed already, so a shift by one bit for each suffices to tell their order."""
+    chained = left << np.uint64(span // 8)
     chained += right
     return chained
