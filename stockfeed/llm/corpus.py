@@ -19,6 +19,11 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
+def stored_bytes() -> Column:
+    """The bytes of the ``text`` column exactly as they are stored, with null as empty."""
+    return F.coalesce("text", F.lit("")).cast("binary")
+
+
 def is_held_out() -> Column:
     """Whether a document is kept from training, to measure a model on. A null id never is."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)

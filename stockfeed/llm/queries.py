@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockfeed.llm import bpe
-from stockfeed.llm.corpus import is_held_out, read_corpus, whole_text
+from stockfeed.llm.corpus import is_held_out, read_corpus, stored_bytes
 from stockfeed.llm.exact_dedup import find_copies
 from stockfeed.llm.language_id import identify_languages, learn_languages
 from stockfeed.llm.mixing import mix_sources
@@ -64,7 +64,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every text what an earlier one has too, and describe what went and what stays."""
-    n_bytes = F.octet_length(whole_text()).cast("long")
+    n_bytes = F.length(stored_bytes()).cast("long")
     return remove_repeats(read_corpus(spark, data_dir)).select(
         "doc_id",
         n_bytes.alias("n_bytes"),

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockfeed.llm.corpus import unused_name, whole_text
+from stockfeed.llm.corpus import stored_bytes, unused_name
 from stockfeed.llm.suffix_dedup.prefix_doubling import SEED_BYTES, prefix_lengths, repeated_windows
 from stockfeed.llm.suffix_dedup.sifting import plan_buckets, sift
 from stockfeed.operators.evaluation import let
@@ -28,7 +28,7 @@ def remove_repeats(
     remains; and ``kept_text``, the same with U+FFFD where a span cut through a character.
 
     A null, empty or short text loses nothing. Rows that share an id take nothing from each other,
-    and a row without an id neither loses nor takes anything.
+    and a row without an id neither loses nor takes anything. Broken UTF-8 is matched as it is.
 
     The stretches are several times the size of the corpus, so they are shuffled in ``passes``
     shares, one after another: more passes need less disk and more reading. ``seed_bytes`` is the
@@ -37,7 +37,7 @@ def remove_repeats(
     if min(min_bytes, passes) < 1:
         raise ValueError("min_bytes and passes must be at least 1")
     identity = [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
-    content = whole_text().cast("binary")
+    content = stored_bytes()
     texts = docs.where("doc_id IS NOT NULL").select(*identity, content.alias("bytes"))
     shared = shared_folder(docs.sparkSession)
     with FileSystem(docs.sparkSession, shared).scratch(shared) as folder:

@@ -65,6 +65,14 @@ def test_dense_repeats_many_doublings_and_crowded_anchors(spark, monkeypatch, wi
     assert_same_rows(found, plain_removal(rows, width))
 
 
+def test_broken_utf8_is_matched_and_kept_as_it_is(spark):
+    # The corrupted texts are made up for the test.
+    data = [(1, b"\xff" * 60), (2, b"\xfe" * 60), (3, b"\xfd" + b"\xff" * 50)]
+    docs = spark.createDataFrame(data, "doc_id bigint, data binary")
+    found = remove_repeats(docs.selectExpr("doc_id", "string(data) AS text"), passes=1)
+    assert tuples_of(found.select("doc_id", "kept_bytes")) == Counter([*data[:2], (3, b"\xfd")])
+
+
 def test_the_corpus_loses_its_copies_and_shared_passages(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in table_rows(sample_dir, "documents")]
     expected = Counter()
