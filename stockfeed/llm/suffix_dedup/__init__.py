@@ -1,9 +1,9 @@
 """Remove passages that an earlier document already holds, by ranking suffixes.
 
 Ranking the suffixes at every byte of a corpus would shuffle a hundred times its size. So
-``sifting`` first sets aside the positions that are provably unique, and collapses identical
-``stretches`` of text into their earliest occurrence. ``prefix_doubling`` ranks the suffixes that
-are left, and ``removal`` cuts out what was found. Hashes only decide which rows meet: that two
+``screening`` first sets aside the text that is provably unique, and ``sifting`` collapses identical
+``stretches`` of the rest into their earliest occurrence. ``prefix_doubling`` ranks the suffixes
+that are left, and ``removal`` cuts out what was found. Hashes only decide which rows meet: that two
 strings are equal is always established from their bytes.
 """
 

@@ -1,13 +1,16 @@
 """Find the repeated spans of every document, and cut them out."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockfeed.llm.corpus import stored_bytes, unused_name
+from stockfeed.llm.suffix_dedup.buckets import plan_buckets
 from stockfeed.llm.suffix_dedup.prefix_doubling import SEED_BYTES, prefix_lengths, repeated_windows
-from stockfeed.llm.suffix_dedup.sifting import plan_buckets, sift
+from stockfeed.llm.suffix_dedup.screening import suspect_parts
+from stockfeed.llm.suffix_dedup.sifting import sift
 from stockfeed.operators.evaluation import let
 from stockfeed.storage.files import FileSystem
 from stockfeed.storage.workspace import materialize, shared_folder
@@ -30,15 +33,17 @@ def remove_repeats(
     A null, empty or short text loses nothing. Rows that share an id take nothing from each other,
     and a row without an id neither loses nor takes anything. Broken UTF-8 is matched as it is.
 
-    The stretches are several times the size of the corpus, so they are shuffled in ``passes``
-    shares, one after another: more passes need less disk and more reading. ``seed_bytes`` is the
-    most that a first rank holds. Neither changes the result.
+    Stretches are several times the size of the text they cover, so they are shuffled in shares, one
+    after another. There are ``passes`` of them if all text may be repeated, and fewer if less is;
+    more passes need less disk and more reading. ``seed_bytes`` is the most that a first rank holds.
+    Neither changes the result.
     """
     if min(min_bytes, passes) < 1:
         raise ValueError("min_bytes and passes must be at least 1")
     identity = [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
     content = stored_bytes()
-    texts = docs.where("doc_id IS NOT NULL").select(*identity, content.alias("bytes"))
+    whole = [F.lit(0).alias("offset"), content.alias("bytes")]
+    texts = docs.where("doc_id IS NOT NULL").select(*identity, *whole)
     shared = shared_folder(docs.sparkSession)
     with FileSystem(docs.sparkSession, shared).scratch(shared) as folder:
         repeats = _repeats(texts, min_bytes, passes, seed_bytes, folder)
@@ -59,14 +64,20 @@ def remove_repeats(
 def _repeats(texts: DataFrame, width: int, passes: int, seed_bytes: int, folder: str) -> DataFrame:
     """The repeated run of bytes in each stretch that has one, by its ``start`` and ``size``."""
     buckets = plan_buckets(texts, width, passes)
+    parts = materialize(suspect_parts(texts, width, buckets, folder), folder)
+    needed = min(math.ceil(passes * (_size(parts) + 1) / (_size(texts) + 1)), passes)
     rank_bytes = prefix_lengths(width, seed_bytes)[0]
-    shares = (sift(texts, width, rank_bytes, buckets, share, passes) for share in range(passes))
+    shares = (sift(parts, width, rank_bytes, buckets, share, needed) for share in range(needed))
     sifted = reduce(DataFrame.union, (materialize(share, folder) for share in shares))
     copies = sifted.where("anchor IS NULL").select("doc_id", "text_hash", "start", "size")
     windows = repeated_windows(sifted.where("anchor IS NOT NULL"), width, folder, seed_bytes)
     return copies.unionByName(windows)
 
 
+def _size(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.length("bytes"))).first()[0] or 0
+
+
 def _maximal_spans(repeats: DataFrame, width: int) -> DataFrame:
     """Merge each document's runs. None lies inside another, so ends rise with starts."""
     # Runs that start within the same ``width`` bytes overlap, and merge without being sorted.

@@ -1,91 +1,24 @@
-"""Bring the stretches of each anchor together, and keep only those that can matter.
+"""Compare the stretches of each anchor, and keep only those that can matter."""
 
-Stretches are many and small, so they travel packed into blocks, one for each *bucket* of anchors.
-The number of buckets follows the size of the corpus, so that any one fits into a task's memory.
-"""
-
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stockfeed.llm.batches import binary_array, flat_bytes, offsets_of, ranges
+from stockfeed.llm.batches import binary_array, offsets_of, ranges
+from stockfeed.llm.suffix_dedup.buckets import Addressed, Buckets, by_bucket, has_rivals, least_by
 from stockfeed.llm.suffix_dedup.stretches import (
-    cut_stretches,
+    cut_texts,
     stretch_bytes,
     stretch_type,
     substring_hashes,
 )
-from stockfeed.session import shuffle_partitions
-from stockfeed.storage.workspace import checkpoint, ship_package
-
-STRETCHES_PER_BUCKET = 100_000
 
-# The sample decides how work is shared out, never what is found.
-_BALANCING_SAMPLE = 0.05
-_LEAST_CROWD = 50
-_MOST_CROWDED = 1_000_000
-
-_PACKED_BYTES = 16 << 20
 _PLACE = ("doc_id", "text_hash", "start", "size")
 _SIFTED = "doc_id bigint, text_hash bigint, start int, size int, anchor bigint, bytes binary"
 
 
-@dataclass(frozen=True)
-class Buckets:
-    """Each of the sorted ``crowded`` anchors is dealt over as many buckets as it has ``pieces``."""
-
-    count: int
-    crowded: np.ndarray
-    pieces: np.ndarray
-
-    def pieces_of(self, anchors: np.ndarray) -> np.ndarray:
-        if not self.crowded.size:
-            return np.ones_like(anchors)
-        nearest = np.searchsorted(self.crowded[:-1], anchors)
-        return np.where(self.crowded[nearest] == anchors, self.pieces[nearest], 1)
-
-    def of(self, stretches: np.ndarray) -> np.ndarray:
-        anchors = stretches["anchor"].copy()
-        pieces = self.pieces_of(anchors)
-        split = np.flatnonzero(pieces > 1)
-        crowded = stretches.take(split)
-        # The partition's number spreads even a flood of identical rows, alike in every attempt.
-        dealt = crowded["doc_id"] + crowded["start"] + TaskContext.get().partitionId()
-        anchors[split] += dealt.view(np.uint64) % pieces[split]
-        # NumPy sorts short integers in linear time.
-        return (anchors % self.count).astype(np.min_scalar_type(self.count))
-
-
-def plan_buckets(texts: DataFrame, width: int, shares: int) -> Buckets:
-    """Size the buckets of one share, and find the anchors that would fill over half of one."""
-
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretches in cut_stretches(batches, width):
-            yield pa.record_batch({"anchor": stretches["anchor"].astype(np.int64)})
-
-    ship_package(texts.sparkSession)
-    sample = texts.sample(_BALANCING_SAMPLE, seed=0).mapInArrow(anchors, "anchor bigint")
-    # All anchors that are too rare to be crowded are added up under null.
-    frequent = F.when(F.col("count") > _LEAST_CROWD, F.col("anchor")).alias("anchor")
-    by_anchor = sample.groupBy("anchor").count()
-    counts = checkpoint(by_anchor.groupBy(frequent).agg(F.sum("count").alias("count")))
-    per_share = (counts.agg(F.sum("count")).first()[0] or 0) / shares
-    tasks = shuffle_partitions(texts.sparkSession)
-    count = tasks * max(math.ceil(per_share / _BALANCING_SAMPLE / STRETCHES_PER_BUCKET / tasks), 1)
-    piece = max(per_share / count / 2, _LEAST_CROWD)
-    too_large = counts.dropna().where(F.col("count") > piece)
-    largest = too_large.orderBy(F.desc("count")).limit(_MOST_CROWDED)
-    crowded, sizes = (column.to_numpy().view(np.uint64) for column in largest.toArrow().columns)
-    order = np.argsort(crowded)
-    return Buckets(count, crowded[order], np.ceil(sizes[order] / piece).astype(np.uint64))
-
-
 def sift(
     texts: DataFrame, width: int, rank_bytes: int, buckets: Buckets, share: int, shares: int
 ) -> DataFrame:
@@ -96,50 +29,27 @@ def sift(
     with both, only as far as it competes with another document's: under the same anchor, for
     windows that begin and end with the same first ranks of ``rank_bytes``.
     """
-    spark = texts.sparkSession
-    shared = spark.sparkContext.broadcast(buckets)
+    shared = texts.sparkSession.sparkContext.broadcast(buckets)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretches in _gathered(cut_stretches(batches, width, share, shares)):
-            yield _blocks(stretches, shared.value.of(stretches))
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
+        for cut in cut_texts(batches, width, share, shares):
+            yield cut.stretches(width), shared.value.of(cut)
 
-    def sift_bucket(blocks: pa.Table) -> pa.Table:
-        stretches = flat_bytes(blocks["block"].combine_chunks())[0].view(stretch_type(width))
+    def sift_bucket(packed: np.ndarray) -> pa.Table:
+        stretches = packed.view(stretch_type(width))
         is_crowded = shared.value.pieces_of(stretches["anchor"]) > 1
         return _sifted(stretches, is_crowded, width, rank_bytes)
 
-    blocks = texts.mapInArrow(pack, "bucket int, block binary")
-    dealt = blocks.repartitionById(shuffle_partitions(spark), "bucket")
-    return dealt.groupBy("bucket").applyInArrow(sift_bucket, _SIFTED)
-
-
-def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
-    held = []
-    for part in parts:
-        held.append(part.view(np.uint8))
-        if sum(map(len, held)) >= _PACKED_BYTES:
-            yield np.concatenate(held).view(part.dtype)
-            held = []
-    if held:
-        yield np.concatenate(held).view(part.dtype)
-
-
-def _blocks(stretches: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(buckets, kind="stable")
-    numbers = buckets[order].astype(np.int32)
-    firsts = np.flatnonzero(np.diff(numbers, prepend=-1))
-    offsets = np.append(firsts, len(order)) * stretches.itemsize
-    blocks = binary_array(stretches.take(order).view(np.uint8), offsets)
-    return pa.record_batch({"bucket": numbers[firsts], "block": blocks})
+    return by_bucket(texts, address, sift_bucket, _SIFTED)
 
 
 def _sifted(stretches: np.ndarray, is_crowded: np.ndarray, width: int, rank_bytes: int) -> pa.Table:
     """The pieces of a crowded anchor cannot see each other, so they must assume rivals."""
-    is_shared = _has_rivals(stretches["anchor"], stretches["doc_id"]) | is_crowded
+    is_shared = has_rivals(stretches["anchor"], stretches["doc_id"]) | is_crowded
     shared, is_crowded = stretches.compress(is_shared), is_crowded[is_shared]
-    first_doc = _least_by(_content(shared), shared["doc_id"])
+    first_doc = least_by(_content(shared), shared["doc_id"])
     is_copy = shared["doc_id"] > first_doc
-    rivals = shared.compress(_has_rivals(shared["anchor"], first_doc) & ~is_copy & ~is_crowded)
+    rivals = shared.compress(has_rivals(shared["anchor"], first_doc) & ~is_copy & ~is_crowded)
     crowded = shared.compress(is_crowded & ~is_copy)
     contested = np.concatenate([_trimmed(rivals, width, rank_bytes), crowded])
 
@@ -162,7 +72,7 @@ def _trimmed(stretches: np.ndarray, width: int, rank_bytes: int) -> np.ndarray:
     for offset in (0, width - rank_bytes):
         rows = windows // longest
         ranks = first_ranks[windows + offset] + stretches["anchor"][rows]
-        windows = windows[_has_rivals(ranks, stretches["doc_id"][rows])]
+        windows = windows[has_rivals(ranks, stretches["doc_id"][rows])]
 
     rows, firsts, counts = np.unique(windows // longest, return_index=True, return_counts=True)
     low, high = windows[firsts], windows[firsts + counts - 1]
@@ -177,18 +87,3 @@ def _content(stretches: np.ndarray) -> pa.Array:
     content, sizes = stretches["bytes"], stretches["size"]
     is_content = np.arange(content.shape[1], dtype=np.int32) < sizes[:, None]
     return binary_array(content[is_content], offsets_of(sizes))
-
-
-def _has_rivals(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
-    """Whether each row's key occurs with more than one document."""
-    groups = pa.array(keys).dictionary_encode()
-    indices = groups.indices.to_numpy()
-    return np.bincount(indices, docs > _least_by(groups, docs))[indices] > 0
-
-
-def _least_by(keys: pa.Array, values: np.ndarray) -> np.ndarray:
-    """For each row, the least value among the rows with its key."""
-    groups = keys.dictionary_encode()
-    least = np.full(len(groups.dictionary), np.iinfo(np.int64).max)
-    np.minimum.at(least, groups.indices.to_numpy(), np.ascontiguousarray(values))
-    return least[groups.indices.to_numpy()]

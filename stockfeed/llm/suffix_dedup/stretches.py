@@ -6,6 +6,7 @@ substrings of about two thirds that length, so it depends on the window alone; s
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,35 @@ def stretch_type(width: int) -> np.dtype:
     return np.dtype([("anchor", "<u8"), *places, ("bytes", "u1", (longest,))])
 
 
-def cut_stretches(
+class Cut(NamedTuple):
+    """The stretches of some ``texts``: for each its row, start in it, windows and anchor."""
+
+    texts: pa.RecordBatch
+    rows: np.ndarray
+    starts: np.ndarray
+    windows: np.ndarray
+    anchors: np.ndarray
+
+    def stretches(self, width: int) -> np.ndarray:
+        """The stretches as records, with their bytes and their ``start`` in the document."""
+        data, offsets = flat_bytes(self.texts["bytes"])
+        places = offsets[self.rows] + self.starts
+        records = np.empty(len(self.rows), stretch_type(width))
+        records["anchor"] = self.anchors
+        records["doc_id"] = self.texts["doc_id"].to_numpy()[self.rows]
+        records["text_hash"] = self.texts["text_hash"].to_numpy()[self.rows]
+        records["start"] = self.texts["offset"].to_numpy()[self.rows] + self.starts
+        records["size"] = self.windows + width - 1
+        records["bytes"] = stretch_bytes(_padded(data, width), places, self.windows, width)
+        return records
+
+
+def cut_texts(
     batches: Iterator[pa.RecordBatch], width: int, share: int = 0, shares: int = 1
-) -> Iterator[np.ndarray]:
+) -> Iterator[Cut]:
     """The stretches whose anchors fall into one of several disjoint ``shares``.
 
-    The batches have ``doc_id``, ``text_hash`` and ``bytes``, without nulls.
+    A row has ``doc_id``, ``text_hash`` and the document's ``bytes`` from an ``offset``, no nulls.
     """
     for batch in batches:
         for part in bounded_parts(pc.binary_length(batch["bytes"]).to_numpy(), SLICE_BYTES):
@@ -65,11 +89,13 @@ def substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return _widen(words, word_bytes, length, _chained)
 
 
-def _cut_slice(texts: pa.RecordBatch, width: int, share: int, shares: int) -> np.ndarray:
+def _padded(data: np.ndarray, width: int) -> np.ndarray:
+    return np.pad(data, (0, width + most_windows(width) + 7))
+
+
+def _cut_slice(texts: pa.RecordBatch, width: int, share: int, shares: int) -> Cut:
     data, offsets = flat_bytes(texts["bytes"])
-    most = most_windows(width)
-    longest = width + most - 1
-    padded = np.pad(data, (0, longest + 8))
+    most, padded = most_windows(width), _padded(data, width)
 
     window_limits = np.maximum(offsets[1:] - width + 1, offsets[:-1])
     starts, anchors = _anchor_runs(padded, np.append(offsets, window_limits), width)
@@ -83,15 +109,7 @@ def _cut_slice(texts: pa.RecordBatch, width: int, share: int, shares: int) -> np
     runs = np.repeat(np.arange(len(counts)), counts)
     starts = starts[runs] + most * (np.arange(len(runs)) - offsets_of(counts)[runs])
     rows, windows = rows[runs], np.minimum(ends[runs] - starts, most)
-
-    stretches = np.empty(len(runs), stretch_type(width))
-    stretches["anchor"] = anchors[runs]
-    stretches["doc_id"] = texts["doc_id"].to_numpy()[rows]
-    stretches["text_hash"] = texts["text_hash"].to_numpy()[rows]
-    stretches["start"] = starts - offsets[rows]
-    stretches["size"] = windows + width - 1
-    stretches["bytes"] = stretch_bytes(padded, starts, windows, width)
-    return stretches
+    return Cut(texts, rows, starts - offsets[rows], windows, anchors[runs])
 
 
 def _share_of(anchors: np.ndarray, shares: int) -> np.ndarray:

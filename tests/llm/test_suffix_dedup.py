@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 from collections import Counter
 from hashlib import sha256
 
@@ -10,9 +11,10 @@ import pyarrow as pa
 import pytest
 
 from stockfeed.llm import queries
-from stockfeed.llm.suffix_dedup import remove_repeats, sifting
+from stockfeed.llm.suffix_dedup import buckets, remove_repeats, sifting
 from stockfeed.llm.suffix_dedup.prefix_doubling import prefix_lengths
-from stockfeed.llm.suffix_dedup.stretches import cut_stretches
+from stockfeed.llm.suffix_dedup.screening import suspect_parts
+from stockfeed.llm.suffix_dedup.stretches import cut_texts
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, Document, documents, prose
 from tests.support.tables import assert_same_rows, table_rows, tuples_of
 
@@ -37,6 +39,13 @@ def plain_removal(rows: list[Document], width: int) -> list[dict]:
     return results
 
 
+def stretches_of(texts: dict[int, bytes], shares: int = 1) -> np.ndarray:
+    zeros = [0] * len(texts)
+    columns = {"doc_id": [*texts], "text_hash": zeros, "offset": zeros, "bytes": [*texts.values()]}
+    cuts = (cut_texts([pa.record_batch(columns)], 50, share, shares) for share in range(shares))
+    return np.concatenate([cut.stretches(50) for share in cuts for cut in share])
+
+
 def test_odd_rows_and_the_limits_of_a_match(spark):
     shared, other = (prose(seed, 60).encode("ascii", "ignore").decode() for seed in (30, 31))
     rows = [
@@ -55,7 +64,7 @@ def test_odd_rows_and_the_limits_of_a_match(spark):
 
 @pytest.mark.parametrize(("width", "seed_bytes"), [(11, 2), (1, 16)])
 def test_dense_repeats_many_doublings_and_crowded_anchors(spark, monkeypatch, width, seed_bytes):
-    monkeypatch.setattr(sifting, "_BALANCING_SAMPLE", 1.0)
+    monkeypatch.setattr(buckets, "_BALANCING_SAMPLE", 1.0)
     dice = random.Random(width)
     tangled = ["".join(dice.choices("ab", k=dice.randrange(60))) for _ in range(80)]
     crowding = [dice.choice("bcd") + "a" * dice.randrange(90) + "e" for _ in range(60)]
@@ -65,6 +74,34 @@ def test_dense_repeats_many_doublings_and_crowded_anchors(spark, monkeypatch, wi
     assert_same_rows(found, plain_removal(rows, width))
 
 
+def test_passages_are_found_wherever_they_lie_in_otherwise_unique_text(spark):
+    dice = random.Random(3)
+
+    def noise(size: int) -> str:
+        return "".join(dice.choices(string.ascii_letters, k=size))
+
+    rows = []
+    for gap in range(160):
+        first, second = noise(50 + gap % 3), noise(50 + gap % 70)
+        rows.append((gap, noise(200) + second + noise(300 - gap) + first))
+        rows.append((1000 + gap, noise(gap % 53) + first + noise(gap) + second + noise(gap % 7)))
+    assert_same_rows(remove_repeats(documents(spark, rows)), plain_removal(rows, 50))
+
+
+def test_screening_leaves_little_more_than_the_shared_passage(spark, tmp_path):
+    dice = random.Random(4)
+    passage = dice.randbytes(200)
+    data = [dice.randbytes(3000) + passage * (n < 2) + dice.randbytes(3000) for n in range(3)]
+    schema = "doc_id long, text_hash long, offset int, bytes binary"
+    texts = spark.createDataFrame([(n, 0, 0, text) for n, text in enumerate(data)], schema)
+
+    parts = suspect_parts(texts, 50, buckets.plan_buckets(texts, 50, 1), str(tmp_path)).collect()
+    assert sorted(part.doc_id for part in parts) == [0, 1]
+    for part in parts:
+        assert passage in part.bytes and len(part.bytes) < 400
+        assert data[part.doc_id].startswith(part.bytes, part.offset)
+
+
 def test_broken_utf8_is_matched_and_kept_as_it_is(spark):
     # The corrupted texts are made up for the test.
     data = [(1, b"\xff" * 60), (2, b"\xfe" * 60), (3, b"\xfd" + b"\xff" * 50)]
@@ -85,8 +122,7 @@ def test_the_corpus_loses_its_copies_and_shared_passages(spark, sample_dir):
 
 def test_stretches_hold_every_window_once_under_the_same_anchor_in_any_text():
     data = LONG_TEXT.encode()
-    texts = pa.record_batch({"doc_id": [0, 7], "text_hash": [0, 0], "bytes": [data, data[7:]]})
-    cut = np.concatenate([part for n in range(3) for part in cut_stretches([texts], 50, n, 3)])
+    cut = stretches_of({0: data, 7: data[7:]}, shares=3)
     cut.sort(order=["doc_id", "start"])
 
     anchors = np.repeat(cut["anchor"], cut["size"] - 49)
@@ -103,8 +139,7 @@ def test_prefix_lengths_double_up_to_the_threshold():
 def test_sifting_discards_windows_with_a_unique_first_rank_but_no_repeated_one():
     passage = prose(40, 40).encode()[:120]
     data = [prose(n, 30).encode() + bytes([n]) + passage + bytes([n]) * 30 for n in (1, 2)]
-    texts = pa.record_batch({"doc_id": [0, 1], "text_hash": [0, 0], "bytes": data})
-    cut = np.concatenate(list(cut_stretches([texts], 50)))
+    cut = stretches_of(dict(enumerate(data)))
 
     trimmed = sifting._trimmed(cut, width=50, rank_bytes=13)
     for doc_id, text in enumerate(data):
