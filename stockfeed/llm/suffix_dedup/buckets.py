@@ -88,7 +88,7 @@ def by_bucket(
     examine: Callable[[np.ndarray], pa.Table],
     returns: str,
 ) -> DataFrame:
-    """``examine`` the bytes of all records that ``address`` sends to one bucket, for each bucket."""
+    """For each bucket, ``examine`` the bytes of all records that ``address`` sends there."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_blocks, _gathered(address(batches)))

@@ -85,12 +85,21 @@ def _seed_pairs(stretches: DataFrame, width: int, length: int, steps: Sequence[i
 
 
 def _rank_pairs(ranked: DataFrame, width: int, steps: Sequence[int]) -> DataFrame:
-    def ranks(name: str, distance: int) -> DataFrame:
-        offset = f"position % {2 * width} - {distance}"
-        needed = ranked.where(_is_needed(offset, most_windows(width), steps[1:]))
-        return needed.selectExpr("doc_id", f"position - {distance} AS position", f"run AS {name}")
+    """Hand each rank to its own position and to the one a step before, and keep the full pairs.
 
-    return ranks("own_rank", 0).join(ranks("next_rank", steps[0]).drop("doc_id"), "position")
+    Both ranks were sorted under the same anchor, so most pairs are made before the shuffle.
+    """
+    offset = f"position % {2 * width} - distance"
+    return (
+        ranked.withColumn("distance", F.expr(f"explode(array(0, {steps[0]}))"))
+        .where(_is_needed(offset, most_windows(width), steps[1:]))
+        .groupBy("doc_id", F.expr("position - distance AS position"))
+        .agg(
+            F.expr("max(if(distance = 0, run, NULL)) AS own_rank"),
+            F.expr("max(if(distance > 0, run, NULL)) AS next_rank"),
+        )
+        .dropna()
+    )
 
 
 def _is_needed(offset: str, windows: int | str, later_steps: Sequence[int]) -> str:
