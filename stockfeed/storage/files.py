@@ -48,6 +48,9 @@ class FileSystem:
     def size(self, path: str) -> int:
         return self._hadoop.getFileStatus(self._path(path)).getLen()
 
+    def folder_size(self, folder: str) -> int:
+        return self._hadoop.getContentSummary(self._path(folder)).getLength()
+
     def modified(self, path: str) -> int:
         return self._hadoop.getFileStatus(self._path(path)).getModificationTime()
 

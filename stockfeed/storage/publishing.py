@@ -44,6 +44,12 @@ def is_published(spark: SparkSession, target: str) -> bool:
     return FileSystem(spark, target).exists(target)
 
 
+def new_archive(target: str) -> str:
+    """A path, named by the time, for what ``target`` held until now."""
+    stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
+    return f"{posixpath.dirname(_outgoing(target))}/{stamp}"
+
+
 def _outgoing(target: str) -> str:
     parent, name = posixpath.split(target)
     return f"{parent}/_replaced/{name}/outgoing"
@@ -55,7 +61,6 @@ def _settle_swap(files: FileSystem, target: str) -> None:
     if not files.exists(outgoing):
         return
     if files.exists(target):
-        stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
-        files.move(outgoing, f"{posixpath.dirname(outgoing)}/{stamp}")
+        files.move(outgoing, new_archive(target))
     else:
         files.move(outgoing, target)

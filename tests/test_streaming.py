@@ -1,11 +1,14 @@
 """Streams give the batch result whatever the batches, their order and the stops between them."""
 
+from functools import partialmethod
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stockfeed import streaming
 from stockfeed.sources.tables import STOCK_KEY
-from stockfeed.storage.batch_tables import AppendTable
+from stockfeed.storage.batch_tables import AppendTable, UpsertTable
 from stockfeed.streaming import drained_sql
 from tests.support.awkward import awkward_tables
 from tests.support.golden import change
@@ -50,6 +53,20 @@ def test_restarts_repeats_and_old_files_change_nothing(spark, tmp_path, output_d
     assert_matches_sql(result, data_dir, statement)
 
 
+@pytest.mark.parametrize("job_class", STREAMS)
+def test_compacting_the_state_changes_nothing(spark, tmp_path, output_dir, monkeypatch, job_class):
+    always_compacting = partialmethod(UpsertTable.__init__, compact_after=1)
+    monkeypatch.setattr(UpsertTable, "__init__", always_compacting)
+    table, statement = STREAMS[job_class]
+    tables = awkward_tables()
+    data_dir = write_tables(tmp_path / "input", **tables | {table: tables[table][0::2]})
+    land(data_dir, table, tables[table][1::2])
+
+    result = job_class(spark, data_dir, output_dir, files_per_batch=1).drain()
+    assert_matches_sql(result, data_dir, statement)
+    assert any(Path(output_dir).glob("**/_replaced/**/batch=0"))
+
+
 @pytest.mark.parametrize("writes_done", [1, 2])
 def test_alerts_survive_a_stop_between_two_tables(
     spark, tmp_path, output_dir, monkeypatch, writes_done
