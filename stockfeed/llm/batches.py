@@ -17,23 +17,26 @@ SLICE_ELEMENTS = 1 << 19
 
 
 def sliced_udf(
-    spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str
+    spark: SparkSession,
+    function: Callable[[pa.Array], pa.Array],
+    returns: str,
+    elements: int = SLICE_ELEMENTS,
 ) -> Callable[[Column], Column]:
     """An Arrow UDF that hands ``function`` slices of a column of texts or lists, without nulls."""
     ship_package(spark)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(function, slices(batch))
+            yield from map(function, slices(batch, elements))
 
     # Otherwise Spark would run the function a second time for a filter on its result.
     return F.arrow_udf(over_slices, returns).asNondeterministic()
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Cut texts into slices of about ``SLICE_BYTES``, and lists into ``SLICE_ELEMENTS``."""
+def slices(values: pa.Array, elements: int = SLICE_ELEMENTS) -> Iterator[pa.Array]:
+    """Cut texts into slices of about ``SLICE_BYTES``, and lists into so many ``elements``."""
     if pa.types.is_list(values.type):
-        sizes, limit = pc.list_value_length(values), SLICE_ELEMENTS
+        sizes, limit = pc.list_value_length(values), elements
     else:
         sizes, limit = pc.binary_length(values), SLICE_BYTES
     return (values[part] for part in bounded_parts(sizes.to_numpy(), limit))
@@ -77,3 +80,12 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArr
 def positions_in(values: pa.Array, known: pa.Array) -> np.ndarray:
     """The index of each value in ``known``, or -1."""
     return pc.index_in(values, known.cast(values.type)).fill_null(-1).to_numpy()
+
+
+def places_among(distinct: pa.Array, known: pa.Array) -> np.ndarray:
+    """``positions_in`` for when ``known`` is by far the larger, and both hold no value twice."""
+    wanted = positions_in(known, distinct)
+    found = np.flatnonzero(wanted >= 0)
+    places = np.full(len(distinct), -1)
+    places[wanted[found]] = found
+    return places

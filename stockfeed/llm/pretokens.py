@@ -25,8 +25,13 @@ _KINDS[list(string.whitespace.encode())] = _SPACE
 _KINDS[0x80:] = _WIDE
 
 
-def pretokenize(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The pieces of all texts in order, and the offsets of each text's pieces among them."""
+def pretokenize(
+    texts: pa.Array, uncut: np.ndarray | None = None
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces of all texts in order, and the offsets of each text's pieces among them.
+
+    A text is not cut between two bytes for which the table ``uncut`` is true.
+    """
     data, text_offsets = flat_bytes(texts)
     kinds = _KINDS.take(data)
     is_space = kinds == _SPACE
@@ -45,6 +50,9 @@ def pretokenize(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     # No match goes on from a letter or digit into a symbol.
     cuts[1:-1] |= (kinds[1:] == _SYMBOL) & (kinds[:-1] == _ALPHANUMERIC)
 
+    if uncut is not None:
+        places = np.flatnonzero(cuts)
+        cuts[places] = ~uncut[data[places - 1], data[places]]
     cuts[text_offsets] = True
     piece_offsets = np.flatnonzero(cuts)
     pieces = binary_array(data, piece_offsets).dictionary_encode()

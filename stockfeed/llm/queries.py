@@ -1,13 +1,15 @@
 """Each operator applied to the whole corpus in a folder, with a row of findings per document."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockfeed.llm import bpe
+from stockfeed.llm.alignment import PieceVocabulary, TokenizerPair, align_tokens
 from stockfeed.llm.corpus import is_held_out, read_corpus, stored_bytes
 from stockfeed.llm.exact_dedup import find_copies
 from stockfeed.llm.language_id import identify_languages, learn_languages
 from stockfeed.llm.mixing import mix_sources
+from stockfeed.llm.secret_scan import SIGNATURES, find_secrets
 from stockfeed.llm.simhash import find_near_copies
 from stockfeed.llm.suffix_dedup import remove_repeats
 from stockfeed.llm.token_counts import count_tokens
@@ -17,6 +19,7 @@ from stockfeed.llm.vocabulary import Vocabulary, tokenizer_file
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECES_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 
 URL_RULES = (
@@ -100,3 +103,35 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select(
         "doc_id", is_held_out().alias("held_out"), "lang_pred", "score"
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where every text holds secrets, and count and digest those that a signature knows."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(spans, ",")
+
+    signed = [signature.kind for signature in SIGNATURES]
+    return find_secrets(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in signed),
+        F.sha2(listed(of_kinds(*signed)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align every text's byte-level tokens with its SentencePiece tokens, and rate the links."""
+    pair = TokenizerPair(
+        Vocabulary.from_json(tokenizer_file(TOKENIZER_FILE, tokenizer_dir)),
+        PieceVocabulary.from_file(tokenizer_file(PIECES_FILE, tokenizer_dir)),
+    )
+    aligned = align_tokens(read_corpus(spark, data_dir).select("doc_id", "text"), pair)
+    digest = "if(groups = '', '', sha2(groups, 256)) AS groups_sha256"
+    return aligned.selectExpr("* EXCEPT (text, groups)", digest)

@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from stockfeed.llm.queries import RANKS_FILE, TOKENIZER_FILE
+from stockfeed.llm.alignment import PieceVocabulary, TokenizerPair
+from stockfeed.llm.queries import PIECES_FILE, RANKS_FILE, TOKENIZER_FILE
 from stockfeed.llm.vocabulary import Vocabulary, tokenizer_file
 from tests.llm.corpora import ODD_DOCUMENTS, documents
 
@@ -19,3 +20,8 @@ def ranked_vocabulary() -> Vocabulary:
 @pytest.fixture(scope="session")
 def saved_vocabulary() -> Vocabulary:
     return Vocabulary.from_json(tokenizer_file(TOKENIZER_FILE))
+
+
+@pytest.fixture(scope="session")
+def tokenizer_pair(saved_vocabulary: Vocabulary) -> TokenizerPair:
+    return TokenizerPair(saved_vocabulary, PieceVocabulary.from_file(tokenizer_file(PIECES_FILE)))

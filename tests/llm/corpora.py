@@ -19,6 +19,8 @@ def prose(seed: int, words: int) -> str:
 
 
 LONG_TEXT = prose(0, 30_000)
+# Longer than a slice, both in bytes and in words.
+HUGE_TEXT = " ".join([LONG_TEXT] * 18)
 
 ODD_DOCUMENTS: list[Document] = [
     (1, None),
@@ -49,9 +51,9 @@ ODD_DOCUMENTS: list[Document] = [
 
 # Names that the operators give to results and to working columns, and some awkward ones.
 CLASHING = (
-    "a.b address anchor bytes content copies copy count fingerprint host kept_bytes language "
-    "length n_tokens place _place rate row ROW_KEY score signature size source_key spans start "
-    "token_ids tokens toxic toxicity word _salt x`y"
+    "a.b address alignment anchor bytes content copies copy count fingerprint groups host "
+    "kept_bytes language length n_tokens place _place position rate row ROW_KEY score secrets "
+    "signature size source_key spans start token_ids tokens toxic toxicity word _range _salt x`y"
 ).split()
 
 
