@@ -1,10 +1,13 @@
-"""Read a published feed back, in parallel even if it is one large file."""
+"""Read feed files back, in parallel even if there is only one large file."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockfeed.functions.rendering import FEED_HEADER, FEED_TYPES, RECORD_END
+from stockfeed.functions.rendering import FEED_COLUMNS, FEED_HEADER, FEED_TYPES, RECORD_END
+from stockfeed.operators.evaluation import computed_once
 from stockfeed.operators.ordering import POSITION, RANGE, with_row_number, with_running_total
+from stockfeed.sources.landing import require_folder
+from stockfeed.storage.releases import current_release
 from stockfeed.storage.workspace import checkpoint
 
 
@@ -34,8 +37,36 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return records.where(F.col("line") != FEED_HEADER).select(cells).selectExpr(*columns)
 
 
+def legacy_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file`` and ``line`` of all lines but headers in the old job's files, and any ``cells``.
+
+    That job does not double the quotes in a value, so no CSV reader can follow it. It also appends
+    chunks to one another, so headers recur. Here every CRLF ends a line, and a line is a row if it
+    is in quotes and falls into nine values at quote-comma-quote.
+    """
+    require_folder(spark, folder)
+    lines = spark.read.text(folder, lineSep=RECORD_END, recursiveFileLookup=True).selectExpr(
+        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file", "value AS line"
+    )
+    is_quoted = """startswith(line, '"') AND endswith(line, '"')"""
+    values = """split(substring(line, 2, length(line) - 2), '","')"""
+    cut = computed_once(lines.where(F.col("line") != FEED_HEADER), cells=values)
+    is_row = f"{is_quoted} AND size(cells) = {len(FEED_COLUMNS)}"
+    return cut.withColumn("cells", F.expr(f"if({is_row}, cells, NULL)"))
+
+
+def legacy_rows(lines: DataFrame) -> DataFrame:
+    """The rows among ``legacy_lines``, in the feed's nine columns, all as text."""
+    columns = (f"cells[{place}] AS {name}" for place, name in enumerate(FEED_COLUMNS))
+    return lines.where("cells IS NOT NULL").selectExpr(*columns)
+
+
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    return lines.where("cells IS NULL").select("file", "line")
+
+
 def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep=RECORD_END).selectExpr(
+    return spark.read.text(current_release(spark, path), lineSep=RECORD_END).selectExpr(
         "value AS line",
         "_metadata.file_name AS file",
         f"_metadata.file_block_start AS {RANGE}",

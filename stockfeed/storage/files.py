@@ -1,5 +1,6 @@
 """File operations on any file system that the session's Hadoop configuration knows."""
 
+import os
 import posixpath
 import re
 import uuid
@@ -7,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,14 @@ class FileInfo(NamedTuple):
     size: int
 
 
+class Stamp(NamedTuple):
+    """Differs once a file is written to. Only mounts have ``changed``, which can't be set back."""
+
+    size: int
+    modified: int
+    changed: int = 0
+
+
 class FileSystem:
     """The file system that holds ``path``."""
 
@@ -51,15 +61,27 @@ class FileSystem:
     def folder_size(self, folder: str) -> int:
         return self._hadoop.getContentSummary(self._path(folder)).getLength()
 
-    def modified(self, path: str) -> int:
-        return self._hadoop.getFileStatus(self._path(path)).getModificationTime()
-
-    def names(self, folder: str) -> list[str]:
-        """The sorted entries of a folder, less those that Spark treats as hidden."""
+    def stamp(self, path: str) -> Stamp | None:
+        """None if the file is not there."""
+        try:
+            if self.is_mounted:
+                found = os.stat(self.absolute(path).removeprefix("file:"))
+                return Stamp(found.st_size, found.st_mtime_ns, found.st_ctime_ns)
+            status = self._hadoop.getFileStatus(self._path(path))
+            return Stamp(status.getLen(), status.getModificationTime())
+        except FileNotFoundError:
+            return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.io.FileNotFoundException":
+                raise
+            return None
+
+    def names(self, folder: str, hidden: bool = False) -> list[str]:
+        """The sorted entries of a folder, by default less those that Spark treats as hidden."""
         if not self.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def files(self, folder: str) -> list[FileInfo]:
         paths = (f"{folder}/{name}" for name in self.names(folder))
@@ -76,6 +98,11 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        with closing(self._hadoop.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file; fails if it exists."""
         self.write_bytes(path, text.encode())

@@ -21,6 +21,7 @@ def replacing(spark: SparkSession, target: str) -> Iterator[str]:
     files = FileSystem(spark, target)
     target = files.absolute(target)
     _settle_swap(files, target)
+    _settle_update(files, target)
     with files.scratch(posixpath.dirname(target)) as scratch:
         successor = f"{scratch}/next"
         yield successor
@@ -32,10 +33,34 @@ def replacing(spark: SparkSession, target: str) -> Iterator[str]:
             _settle_swap(files, target)
 
 
+@contextmanager
+def updating(spark: SparkSession, target: str) -> Iterator[str]:
+    """Yield a free path for a folder, whose entries replace those of their names in ``target``.
+
+    This exchanges some partitions of a table and leaves the others alone. One rename decides for
+    all of them: if they are then stopped on their way in, ``recover`` brings in the rest.
+    """
+    files = FileSystem(spark, target)
+    target = files.absolute(target)
+    recover(spark, target)
+    files.make_folder(target)
+    with files.scratch(posixpath.dirname(target)) as scratch:
+        yield f"{scratch}/next"
+        files.move(f"{scratch}/next", _incoming(target))
+    _settle_update(files, target)
+
+
+def is_being_updated(files: FileSystem, target: str) -> bool:
+    """Whether a reader might find some partitions old and others new."""
+    return files.exists(_incoming(files.absolute(target)))
+
+
 def recover(spark: SparkSession, target: str) -> None:
-    """Undo a replacement of ``target`` that was stopped between its two renames."""
+    """Undo a replacement that was stopped between its two renames, and finish a stopped update."""
     files = FileSystem(spark, target)
-    _settle_swap(files, files.absolute(target))
+    target = files.absolute(target)
+    _settle_swap(files, target)
+    _settle_update(files, target)
 
 
 def is_published(spark: SparkSession, target: str) -> bool:
@@ -46,8 +71,12 @@ def is_published(spark: SparkSession, target: str) -> bool:
 
 def new_archive(target: str) -> str:
     """A path, named by the time, for what ``target`` held until now."""
-    stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
-    return f"{posixpath.dirname(_outgoing(target))}/{stamp}"
+    return f"{posixpath.dirname(_outgoing(target))}/{time_stamp()}"
+
+
+def time_stamp() -> str:
+    """The time as a file name. Such names sort in the order of their times."""
+    return datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
 
 
 def _outgoing(target: str) -> str:
@@ -55,6 +84,22 @@ def _outgoing(target: str) -> str:
     return f"{parent}/_replaced/{name}/outgoing"
 
 
+def _incoming(target: str) -> str:
+    return f"{posixpath.dirname(_outgoing(target))}/incoming"
+
+
+def _settle_update(files: FileSystem, target: str) -> None:
+    incoming = _incoming(target)
+    if not files.exists(incoming):
+        return
+    archive = new_archive(target)
+    for name in files.names(incoming, hidden=True):
+        if files.exists(f"{target}/{name}"):
+            files.move(f"{target}/{name}", f"{archive}/{name}")
+        files.move(f"{incoming}/{name}", f"{target}/{name}")
+    files.move(incoming, f"{archive}/_incoming")
+
+
 def _settle_swap(files: FileSystem, target: str) -> None:
     """Archive the predecessor if its successor has arrived, and put it back otherwise."""
     outgoing = _outgoing(target)
