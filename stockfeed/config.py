@@ -1,12 +1,16 @@
-"""Settings of the feed job."""
+"""Settings of the feed job, and of the jobs that read dBASE files."""
 
 import calendar
 from dataclasses import dataclass, replace
 from datetime import date
 
+from stockfeed.functions.cells import encoding_of
+
 WEB_BRANCHES = ("A", "G")
 CURRENT_SEASON = "S19"
 FAMILIES_PER_CHUNK = 5000
+# Files that Spark cannot split are read in slices of this size.
+SLICE_BYTES = 4 << 20
 
 # Attribute groups in the attribute code table.
 MATERIALS = "REM1"
@@ -70,4 +74,36 @@ class FeedConfig:
         )
 
 
+@dataclass(frozen=True)
+class DbaseOptions:
+    """How the stock system's dBASE directory is read.
+
+    Attributes:
+        code_page: That of all text, such as 437, 850 or 1252. No file declares it.
+        memo_tables: Also accept tables that have a memo file, whose version byte is 0x83.
+        read_attempts: How often to try before giving up on files that change while they are read.
+        settle_seconds: How long to wait between attempts, and for a faulty file to change.
+        verify_seconds: How often the repeating job compares even files whose times and sizes are
+            unchanged. A network share can be late in showing that a file was written to.
+        slice_bytes: The size of the runs of records that are compared and decoded as one.
+    """
+
+    code_page: int = 1252
+    memo_tables: bool = False
+    read_attempts: int = 3
+    settle_seconds: float = 0.5
+    verify_seconds: float = 60.0
+    slice_bytes: int = SLICE_BYTES
+
+    def __post_init__(self) -> None:
+        encoding_of(self.code_page)
+        if min(self.read_attempts, self.slice_bytes) < 1 or self.settle_seconds < 0:
+            raise ValueError("attempts and slices must be at least 1, and no wait negative")
+
+    @property
+    def encoding(self) -> str:
+        return encoding_of(self.code_page)
+
+
 DEFAULT_CONFIG = FeedConfig()
+DEFAULT_DBASE = DbaseOptions()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockfeed.functions.codes import PARENT_SKU_LENGTH, REF_LENGTH
+from stockfeed.operators.skew import summary_join
 
 # A piece of text between tabs yields its first six characters if it has more than six before its
 # first LF. So the rule misses a last line without LF, and takes a long header cell for a ref.
@@ -40,6 +41,38 @@ def ref_sightings(mentions: DataFrame) -> DataFrame:
     )
 
 
+def block_refs(blocks: DataFrame) -> DataFrame:
+    """Exchange each ``body`` for its ``characters``, its ``mentions`` and its distinct ``refs``."""
+    return blocks.withColumn("found", refs_in("body")).selectExpr(
+        "* EXCEPT (body, found)",
+        "length(body) AS characters",
+        "size(found) AS mentions",
+        "array_distinct(found) AS refs",
+    )
+
+
+def file_refs(blocks: DataFrame, listed: DataFrame) -> DataFrame:
+    """Sum up stored ``block_refs`` for each file, and count its refs that are not ``listed``."""
+    refs = blocks.select("file_name", F.explode("refs").alias("sku")).distinct()
+    known = listed.select("sku").distinct().withColumn("is_listed", F.lit(True))
+    found = (
+        summary_join(refs, known, ["sku"], "left")
+        .groupBy("file_name")
+        .agg(F.collect_list("sku").alias("refs"), F.expr("count_if(is_listed IS NULL) AS new_refs"))
+    )
+    sums = [F.sum(name).alias(name) for name in ("characters", "mentions")]
+    files = blocks.groupBy("file_name", "file_id", "encoding", "has_mark").agg(*sums)
+    return files.join(found, "file_name", "left").selectExpr(
+        "file_id AS export_id",
+        "encoding",
+        "has_mark",
+        "characters",
+        "mentions",
+        "sort_array(coalesce(refs, array())) AS refs",
+        "coalesce(new_refs, 0) AS new_refs",
+    )
+
+
 def newest_fetch(exports: DataFrame) -> DataFrame:
     """The files of the latest full export."""
     return exports.where(F.col("fetched_at") == exports.select(F.max("fetched_at")).scalar())

@@ -44,6 +44,8 @@ def with_dbase_tables(tables: Tables, landing_dir: str, output_dir: str) -> Tabl
     with ThreadPoolExecutor() as pool:
         reports = pool.map(lambda name: quarantine(audits[name](slices), output_dir, name), audits)
         scans = {table: _records(slices, table) for table in dbase.DBASE_TABLES}
+        # The feed reads these twice and chooses its joins by their size, so they are stored.
+        scans |= {table: materialize(scans[table]) for table in ("styles", "barcodes")}
         list(reports)
     # Barcodes are ranked by file and then by record; any orderable rec_no serves the feed.
     scans["barcodes"] = scans["barcodes"].withColumn("rec_no", F.struct("file_id", "record_no"))

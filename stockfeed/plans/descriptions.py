@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stockfeed.config import SLICE_BYTES
 from stockfeed.operators import descriptions
 from stockfeed.plans.listing import register_styles
 from stockfeed.sinks.tables import publish_csv, publish_table, quarantine
@@ -27,15 +28,17 @@ def description_csv_scan(
     data_dir: str,
     output_dir: str | None = None,
     landing_dir: str | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Read a folder of CSV sheets as ten text columns, and quarantine the files that are refused.
 
-    Without a ``landing_dir`` the archived sheets are restored to a new one first.
+    Without a ``landing_dir`` the archived sheets are restored to a new one first. A sheet of over
+    ``slice_bytes`` is read by several tasks, with the same rows and rejections.
     """
     if landing_dir is None:
         archive = read_table(spark, data_dir, "copy_files")
         landing_dir = sheets.land_sheets(archive, landing_folder(spark))
-    files = sheets.read_sheets(spark, landing_dir)
+    files = sheets.read_sheets(spark, landing_dir, slice_bytes)
     return _accepted_records(files, output_folder(spark, output_dir)).drop("saved_at")
 
 
@@ -97,14 +100,15 @@ def sheet_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all archived sheets that can be read, with when each was saved."""
-    return sheets.description_scan(sheets.checked_sheets(_archived_sheets(spark, data_dir)))
+    return sheets.description_scan(_archived_sheets(spark, data_dir))
 
 
 def _archived_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "copy_files").dropDuplicates(["file_id"])
+    deliveries = read_table(spark, data_dir, "copy_files")
+    return sheets.checked_sheets(deliveries.dropDuplicates(["file_id"]))
 
 
 def _accepted_records(files: DataFrame, output_dir: str) -> DataFrame:
-    checked = checkpoint(sheets.checked_sheets(files))
+    checked = checkpoint(files)
     quarantine(sheets.rejected_sheets(checked), output_dir, "rejected_sheets")
     return sheets.description_scan(checked)

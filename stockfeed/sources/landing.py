@@ -6,20 +6,31 @@ tasks do these things through Arrow's file systems. A landed file is named after
 """
 
 import functools
+import io
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from stockfeed.session import shuffle_partitions
 from stockfeed.sources.tables import InputError
 from stockfeed.storage.files import FileSystem
+from stockfeed.storage.workspace import ship_package
 
-# A task hands on the ranges it has read whenever they reach this size.
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+# A task hands on what it has read whenever that reaches this size.
 _BATCH_BYTES = 32 << 20
+_BUFFER_BYTES = 64 << 10
 _NAMES_PER_BATCH = 10_000
 
 
@@ -63,7 +74,9 @@ def require_folder(spark: SparkSession, folder: str) -> None:
         raise InputError(f"the landing folder is missing: {folder}")
 
 
-def list_files(spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
+def list_files(
+    spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",), recursive: bool = False
+) -> DataFrame:
     """The ``file_id``, relative ``file_name`` and ``size`` of each file. A task lists a folder."""
     for subfolder in subfolders:
         require_folder(spark, posixpath.join(folder, subfolder))
@@ -72,10 +85,13 @@ def list_files(spark: SparkSession, folder: str, subfolders: Sequence[str] = (""
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for subfolder in (subfolders[n] for batch in batches for n in batch["id"].to_pylist()):
+            selector = arrow_fs.FileSelector(posixpath.join(root, subfolder), recursive=recursive)
+            files = (entry for entry in store.get_file_info(selector) if entry.is_file)
+            named = ((posixpath.relpath(entry.path, root), entry.size) for entry in files)
             entries = [
-                {"file_name": posixpath.join(subfolder, entry.base_name), "size": entry.size}
-                for entry in store.get_file_info(arrow_fs.FileSelector(f"{root}/{subfolder}"))
-                if entry.is_file and not entry.base_name.startswith(("_", "."))
+                {"file_name": name, "size": size}
+                for name, size in named
+                if not any(part.startswith(("_", ".")) for part in name.split("/"))
             ]
             yield from pa.Table.from_pylist(entries, schema).to_batches(_NAMES_PER_BATCH)
 
@@ -84,25 +100,85 @@ def list_files(spark: SparkSession, folder: str, subfolders: Sequence[str] = (""
     return listing.select(file_id("file_name").alias("file_id"), "*")
 
 
-def read_ranges(requests: DataFrame, folder: str) -> DataFrame:
-    """Add ``contents``: the bytes of ``file_name`` for each start and length in ``ranges``."""
+def as_listing(binary_files: DataFrame, folder: str, *keep: Column) -> DataFrame:
+    """Like ``list_files`` for the files, never empty, that Spark's binary source finds in a folder.
+
+    No content is read. But the planner takes such a listing, and all that is then read through it,
+    to be about as large as the files, where it would take any other for tiny and broadcast it.
+    """
+    root = FileSystem(binary_files.sparkSession, folder).absolute(folder).rstrip("/")
+    name = F.substr("path", F.lit(len(root) + 2)).alias("file_name")
+    size = F.col("length").alias("size")
+    return binary_files.select(file_id("path").alias("file_id"), name, size, *keep)
+
+
+def sized_files(
+    spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",), recursive: bool = False
+) -> DataFrame:
+    """The rows of ``list_files``, empty files included, with a size that the planner knows."""
+    empty = list_files(spark, folder, subfolders, recursive).where("size = 0")
+    paths = [posixpath.join(folder, subfolder) for subfolder in subfolders]
+    filled = spark.read.load(paths, "binaryFile", recursiveFileLookup=recursive)
+    return as_listing(filled, folder).where("size > 0").union(empty)
+
+
+def cut_files(files: DataFrame, slice_bytes: int) -> DataFrame:
+    """One row per slice of each file, from byte ``start`` up to ``stop``; an empty file has one."""
+    starts = F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {slice_bytes}L))")
+    return files.withColumn("start", starts).withColumn("stop", F.expr(f"start + {slice_bytes}"))
+
+
+def dealt_slices(files: DataFrame, slice_bytes: int) -> DataFrame:
+    """Cut listed files and deal the slices over the cluster, before any of their bytes are read."""
+    return cut_files(files, slice_bytes).repartition(shuffle_partitions(files.sparkSession))
+
+
+def with_content(slices: DataFrame, folder: str) -> DataFrame:
+    """Add ``content``: the bytes of ``file_name`` from ``start`` up to ``stop``."""
+    return read_in_tasks(slices, folder, read_range, ["start", "stop"], "content binary")
+
+
+def read_range(file: BinaryIO, start: int, stop: int) -> tuple[bytes]:
+    file.seek(start)
+    return (file.read(stop - start),)
+
+
+def read_in_tasks(
+    requests: DataFrame,
+    folder: str,
+    read: Callable[..., tuple],
+    arguments: Sequence[str],
+    returns: str,
+) -> DataFrame:
+    """Add the columns that ``read`` returns for each row's open ``file_name`` and ``arguments``."""
+    ship_package(requests.sparkSession)
     store, root = FileSystem(requests.sparkSession, folder).for_tasks(folder)
+    added = StructType.fromDDL(returns)
+    fields = list(to_arrow_schema(added))
 
-    def fetch(file_name: str, ranges: list[dict]) -> list[bytes]:
-        with store.open_input_file(f"{root}/{file_name}") as file:
-            return [file.read_at(span["length"], span["start"]) for span in ranges]
+    def answers(batch: pa.RecordBatch) -> Iterator[tuple]:
+        rows = zip(*batch.select(["file_name", *arguments]).to_pydict().values(), strict=True)
+        for name, of_file in groupby(rows, itemgetter(0)):
+            with io.BufferedReader(store.open_input_file(f"{root}/{name}"), _BUFFER_BYTES) as file:
+                yield from (read(file, *values) for _, *values in of_file)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents, held = [], 0
-            for done, request in enumerate(batch.select(["file_name", "ranges"]).to_pylist(), 1):
-                contents.append(fetch(**request))
-                held += sum(map(len, contents[-1]))
-                if held >= _BATCH_BYTES or done == len(batch):
-                    served = batch.slice(done - len(contents), len(contents))
-                    column = pa.array(contents, pa.list_(pa.binary()))
-                    yield served.append_column("contents", column)
-                    contents, held = [], 0
-
-    schema = requests.withColumn("contents", F.lit(None).cast("array<binary>")).schema
-    return requests.mapInArrow(read, schema)
+            held, size = [], 0
+            for done, answer in enumerate(answers(batch), 1):
+                held.append(answer)
+                size += _size(answer)
+                if size >= _BATCH_BYTES or done == len(batch):
+                    served = batch.slice(done - len(held), len(held))
+                    for field, values in zip(fields, zip(*held, strict=True), strict=True):
+                        served = served.append_column(field, pa.array(values, field.type))
+                    yield served
+                    held, size = [], 0
+
+    return requests.mapInArrow(serve, StructType([*requests.schema, *added]))
+
+
+def _size(value: object) -> int:
+    if isinstance(value, list | tuple):
+        return sum(map(_size, value))
+    return len(value) if isinstance(value, bytes | str) else 0

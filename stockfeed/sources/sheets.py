@@ -2,14 +2,19 @@
 
 Spark's CSV reader takes the header of one file for all, and repairs broken quoting in silence. A
 sheet has its own column order and must be refused whole if its quoting is broken, so each is
-checked and cut with regular expressions. A sheet is one row here, as large as a spreadsheet gets.
+checked and cut with regular expressions. A large sheet is first cut into blocks of whole records,
+which many tasks check side by side.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockfeed.sources.landing import file_id, list_files, unpack
+from stockfeed.config import SLICE_BYTES
+from stockfeed.operators.skew import summary_join
+from stockfeed.sources.csv_blocks import ALONG_FILE, OVER_FILE, record_blocks
+from stockfeed.sources.landing import as_listing, list_files, unpack
 from stockfeed.sources.tables import COPY_CELLS
+from stockfeed.storage.workspace import checkpoint
 
 # The sheet's names for the columns of COPY_CELLS.
 HEADERS = ("T2TREF", "TITLE", "DESCRIPTION", *(f"Bullet {number}" for number in range(1, 8)))
@@ -19,6 +24,9 @@ _CELL = r'(?>"(?:[^"]++|"")*+"|(?:[^",\r\n]++|\r(?!\n))*+)'
 _WELL_QUOTED = rf"\A{_CELL}(?:(?:,|\r?\n){_CELL})*+\z"
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 
+# Each of these holds for a file if it holds for all of its blocks.
+_FINDINGS = ("is_empty", "is_utf8", "is_well_quoted")
+
 
 def land_sheets(copy_files: DataFrame, folder: str) -> str:
     """Restore archived sheets to a new landing folder under ``folder``, and name it."""
@@ -26,34 +34,31 @@ def land_sheets(copy_files: DataFrame, folder: str) -> str:
     return unpack(archive, folder)
 
 
-def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_id``, ``saved_at`` and ``body`` of each file in a folder."""
-    filled = spark.read.format("binaryFile").load(folder)
+def read_sheets(spark: SparkSession, folder: str, slice_bytes: int = SLICE_BYTES) -> DataFrame:
+    """The ``checked_sheets`` of a folder. A file of over ``slice_bytes`` gives several blocks."""
     # The binary reader passes over empty files, which have to be reported all the same.
-    empty = list_files(spark, folder).where("size = 0").select("file_id")
-    return filled.select(
-        file_id("path").alias("file_id"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("saved_at"),
-        F.col("content").cast("string").alias("body"),
-    ).unionByName(empty, allowMissingColumns=True)
+    unusual = checkpoint(list_files(spark, folder).where(f"size = 0 OR size > {slice_bytes:d}"))
+    files, is_small = spark.read.load(folder, "binaryFile"), F.col("length") <= slice_bytes
+    saved_at = F.col("modificationTime").cast("timestamp_ntz").alias("saved_at")
+    small = as_listing(files.where(is_small), folder, saved_at, F.expr("string(content) AS body"))
+    checked = checked_sheets(small.unionByName(unusual.where("size = 0"), allowMissingColumns=True))
+    if unusual.where("size > 0").isEmpty():
+        return checked
+    large = as_listing(files.where(~is_small), folder, saved_at)
+    return checked.union(_checked_in_blocks(large, folder, slice_bytes))
 
 
 def checked_sheets(sheets: DataFrame) -> DataFrame:
-    """Exchange each ``body`` for ``header``, ``records`` and any ``reason`` to refuse it."""
-    text = sheets.withColumn("text", F.regexp_replace("body", r"\A\x{FEFF}", ""))
-    cut = text.withColumn("records", F.regexp_extract_all("text", F.lit(_RECORD), 0))
-    headed = cut.withColumn("header", _first_cells(F.get("records", 0)))
-    reason = (
-        F.when(F.expr("body IS NULL OR body = ''"), "empty_file")
-        .when(~F.is_valid_utf8("body"), "not_utf8")
-        .when(~F.col("text").rlike(_WELL_QUOTED), "broken_quoting")
-        .when(~F.array_sort("header").eqNullSafe(F.lit(sorted(HEADERS))), "unexpected_header")
-    )
-    return headed.withColumn("reason", reason).drop("body", "text")
+    """Turn each ``body`` into a block of ``records``, with its ``header`` and any ``reason``.
+
+    A sheet with a reason is refused. A block has its ``start`` in its file, and the number of
+    ``earlier`` records, the header included.
+    """
+    return _with_reason(_with_records(sheets.selectExpr("*", "0L AS start", "0L AS earlier")))
 
 
 def rejected_sheets(checked: DataFrame) -> DataFrame:
-    return checked.where("reason IS NOT NULL").select("file_id", "reason")
+    return checked.where("start = 0 AND reason IS NOT NULL").select("file_id", "reason")
 
 
 def description_scan(checked: DataFrame) -> DataFrame:
@@ -63,20 +68,63 @@ def description_scan(checked: DataFrame) -> DataFrame:
         "file_id",
         "saved_at",
         "places",
-        "posexplode(if(reason IS NULL, records, NULL)) AS (record_no, record)",
+        "earlier",
+        "posexplode(if(reason IS NULL, records, NULL)) AS (index, record)",
     )
     return (
-        records.where("record_no > 0")
+        records.where("earlier + index > 0")
         .withColumn("cells", _first_cells(F.col("record")))
         .selectExpr(
             "file_id",
             "saved_at",
-            "bigint(record_no) AS record_no",
+            "earlier + index AS record_no",
             *[f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(COPY_CELLS)],
         )
     )
 
 
+def _checked_in_blocks(files: DataFrame, folder: str, slice_bytes: int) -> DataFrame:
+    """Each block is checked alone. What holds for its file comes from one narrow row per block."""
+    texts = record_blocks(files, folder, slice_bytes).withColumn("body", F.expr("string(content)"))
+    blocks = checkpoint(_with_records(texts.drop("content")))
+    of_file = {
+        "header": f"min_by(header, if(header IS NULL, NULL, start)) {OVER_FILE}",
+        **{name: f"bool_and({name}) {OVER_FILE}" for name in _FINDINGS},
+    }
+    findings = blocks.withColumn("records", F.size("records")).selectExpr(
+        "file_name",
+        "start",
+        f"sum(records) {ALONG_FILE} - records AS earlier",
+        *(f"{value} AS {name}" for name, value in of_file.items()),
+    )
+    return _with_reason(summary_join(blocks.drop(*of_file), findings, ["file_name", "start"]))
+
+
+def _with_records(blocks: DataFrame) -> DataFrame:
+    """Exchange each ``body`` for its ``records``, the cells of the first, and the ``_FINDINGS``."""
+    unmarked = F.expr(r"if(start = 0, regexp_replace(body, r'\A\x{FEFF}', ''), body)")
+    cut = blocks.withColumn("text", unmarked).withColumns(
+        {
+            "records": F.regexp_extract_all("text", F.lit(_RECORD), 0),
+            "is_empty": F.expr("body IS NULL OR body = ''"),
+            "is_utf8": F.is_valid_utf8("body"),
+            "is_well_quoted": F.col("text").rlike(_WELL_QUOTED),
+        }
+    )
+    return cut.withColumn("header", _first_cells(F.get("records", 0))).drop("body", "text")
+
+
+def _with_reason(blocks: DataFrame) -> DataFrame:
+    reason = (
+        F.when(F.col("is_empty"), "empty_file")
+        .when(~F.col("is_utf8"), "not_utf8")
+        .when(~F.col("is_well_quoted"), "broken_quoting")
+        .when(~F.array_sort("header").eqNullSafe(F.lit(sorted(HEADERS))), "unexpected_header")
+    )
+    kept = ("file_id", "saved_at", "start", "earlier", "header", "records")
+    return blocks.select(*kept, reason.alias("reason"))
+
+
 def _first_cells(record: Column) -> Column:
     """Columns A to J of a record, without their quotes; an empty cell is null."""
     cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)
