@@ -6,7 +6,6 @@ summed first and the sums are scaled by the number of copies.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,20 +70,27 @@ def join_styles(
 ) -> DataFrame:
     """Repeat each total for every distinct header of its style; those without one drop out.
 
-    With ``listing_counts`` this does the work of ``join_listed`` too, in the same shuffle. A style
-    has no more totals than there are colours, but nothing bounds its headers. So unless those are
-    few enough to broadcast, they are the side to deal out.
+    With ``listing_counts`` this does the work of ``join_listed`` too. A style has no more totals
+    than there are colours, but nothing bounds its headers. So unless those are few enough to
+    broadcast, they are the side to deal out. The list never meets a salt, so a bucketed one is
+    joined where it lies: to the ordinary headers, while the few hot styles' counts are broadcast.
     """
     keyed = styles.where("style_ref IS NOT NULL")
-    headers = keyed.groupBy("style_ref", *HEADER_VALUES).agg(F.count("*").alias("copies"))
-    sides = [totals] if listings is None else [totals, listings]
     if is_small(styles):
-        keys, sides = ["style_ref"], [*sides, F.broadcast(headers)]
+        headers = F.broadcast(_distinct_headers(keyed))
+        if listings is None:
+            return _times(totals.join(headers, "style_ref"), "copies")
+        joined = totals.join(listings, "style_ref").join(headers, "style_ref")
+        return _times(joined, "copies", "listings")
+    salting = Salting(keyed, ["style_ref"])
+    if listings is None:
+        headers = _distinct_headers(keyed)
     else:
-        salting = Salting(keyed, ["style_ref"])
-        keys, sides = salting.join_keys, [*map(salting.copied, sides), salting.dealt(headers)]
-    joined = reduce(lambda left, right: left.join(right, keys), sides).drop(SALT)
-    return _times(joined, "copies") if listings is None else _times(joined, "copies", "listings")
+        ordinary = salting.of_other_keys(keyed).join(listings, "style_ref")
+        hot = keyed.join(F.broadcast(salting.of_hot_keys(listings)), "style_ref")
+        headers = _distinct_headers(ordinary, "listings").union(_distinct_headers(hot, "listings"))
+    joined = salting.copied(totals).join(salting.dealt(headers), salting.join_keys)
+    return _times(joined.drop(SALT), "copies")
 
 
 def with_slot_names(rollup: DataFrame) -> DataFrame:
@@ -98,6 +104,10 @@ def with_slot_names(rollup: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_headers(headers: DataFrame, weight: str = "1") -> DataFrame:
+    return headers.groupBy("style_ref", *HEADER_VALUES).agg(F.expr(f"sum({weight}) AS copies"))
+
+
 def _times(totals: DataFrame, *factors: str) -> DataFrame:
     """Multiply the size runs by the given columns, and drop those."""
     factor = " * ".join(factors)

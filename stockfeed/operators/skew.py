@@ -110,6 +110,12 @@ class Salting:
         pieces = f"int(least({wanted}, {shuffle_partitions(rows.sparkSession)})) AS _pieces"
         self._hot = F.broadcast(hottest.selectExpr(*keys, pieces))
 
+    def of_hot_keys(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._hot, self._keys, "left_semi")
+
+    def of_other_keys(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._hot, self._keys, "left_anti")
+
     def dealt(self, rows: DataFrame) -> DataFrame:
         """Give each of the distinct ``rows`` one of its key's salts."""
         return self._salted(rows, f"pmod(hash({', '.join(rows.columns)}), coalesce(_pieces, 1))")

@@ -8,7 +8,7 @@ from stockfeed.functions.sizes import feed_row_count
 from stockfeed.operators import exports, listing
 from stockfeed.operators.feed import stock_rollup
 from stockfeed.sinks.tables import publish_table
-from stockfeed.sources.exports import export_scan, land_exports
+from stockfeed.sources.exports import export_scan, land_exports, read_export_files
 from stockfeed.sources.tables import Tables, read_table
 from stockfeed.storage.style_list import StyleList
 from stockfeed.storage.workspace import checkpoint, landing_folder, output_folder
@@ -19,11 +19,26 @@ def register_styles(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables = Tables(spark, data_dir)
     refs = exports.distinct_styles(tables.shop_exports)
     styles = StyleList.under(spark, output_folder(spark, output_dir))
-    styles.start_with(tables.listed_styles)
-    styles.register(refs)
+    styles.start_and_register(tables.listed_styles, refs)
     return styles.read()
 
 
+def take_in_exports(
+    listed: DataFrame, exports_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Register the styles of a folder of exports, and describe each file, in whatever encoding.
+
+    A row has the file's number as ``export_id``, its ``encoding`` and whether it ``has_mark``, its
+    ``characters`` and ``mentions`` of styles, its sorted ``refs``, and the number of ``new_refs``
+    that ``listed`` lacks. The stored list starts as ``listed``, and gains each missing ref once.
+    """
+    spark = listed.sparkSession
+    blocks = checkpoint(exports.block_refs(read_export_files(spark, exports_dir)))
+    styles = StyleList.under(spark, output_folder(spark, output_dir))
+    styles.start_and_register(listed, blocks.select(F.explode("refs").alias("sku")))
+    return exports.file_refs(blocks, listed)
+
+
 def resync_listed_styles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, recreate: bool = False
 ) -> DataFrame:
@@ -75,9 +90,7 @@ def replay_feed_passes(
     passes = tables.shop_exports.select("fetched_at", ran.alias("ran"))
     log = listing.pass_log(passes, registrations, tables.listed_styles, style_rows)
 
-    styles = StyleList.under(spark, output_dir)
-    styles.start_with(tables.listed_styles)
-    styles.register(registrations)
+    StyleList.under(spark, output_dir).start_and_register(tables.listed_styles, registrations)
     return publish_table(log, f"{output_dir}/feed_passes")
 
 

@@ -3,18 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockfeed.operators.listing import listed_among, unlisted_styles
+from stockfeed.operators.skew import hot_key_pieces, is_small
+from stockfeed.session import shuffle_partitions
 from stockfeed.sources.tables import as_ddl, no_rows
+from stockfeed.storage.bucketing import append_bucketed, read_bucketed
 from stockfeed.storage.files import FileSystem
 from stockfeed.storage.publishing import is_published, replacing
 
+FILES_PER_BUCKET = 8
+
 _TYPES = {"sku": "string", "is_new": "boolean"}
 _IN_STEP = "_IN_STEP"
+_BUCKETS = "_BUCKETS"
 
 
 class StyleList:
     """A Parquet table of style refs, in column ``sku``, with one writer at a time.
 
     ``is_new`` tells refs registered from an export from those the list was started with.
+
+    The table is bucketed by ref, with a bucket for each shuffle partition, so neither registering
+    nor the feed shuffles it. Once it has ``FILES_PER_BUCKET`` files for each, a registration writes
+    it anew. Only a list that one ref floods has no buckets, since one task would read that flood.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -31,21 +41,52 @@ class StyleList:
         return is_published(self._spark, self.path)
 
     def read(self) -> DataFrame:
+        if buckets := self._buckets():
+            return read_bucketed(self._spark, self.path, as_ddl(_TYPES), "sku", buckets)
         return self._spark.read.schema(as_ddl(_TYPES)).parquet(self.path)
 
     def start_with(self, listed: DataFrame) -> None:
         """Create the list from ``listed``, row for row, unless it exists."""
         if not self.exists():
-            self._replace(listed.selectExpr("sku", "false AS is_new"))
+            self._replace(_flagged(listed, False), bucketed=not _is_flooded(listed))
+
+    def start_and_register(
+        self, listed: DataFrame, refs: DataFrame, loose_keys: bool = False
+    ) -> None:
+        """``start_with`` and then ``register``, in a single write if the list is new."""
+        if self.exists():
+            self.register(refs, loose_keys)
+        else:
+            new = _flagged(unlisted_styles(refs, listed, loose_keys), True)
+            self._replace(_flagged(listed, False).union(new), bucketed=not _is_flooded(listed))
+
+    def unlisted(self, refs: DataFrame, loose_keys: bool = False) -> DataFrame:
+        """The distinct ``refs`` that the list lacks."""
+        listed = self.read()
+        if self._buckets() and not loose_keys:
+            return refs.select("sku").dropna().distinct().join(listed, "sku", "left_anti")
+        return unlisted_styles(refs, listed_among(listed, refs, loose_keys), loose_keys)
 
     def register(self, refs: DataFrame, loose_keys: bool = False) -> None:
-        """Append the refs that are missing. Repeating it, even after a stop half way, is safe."""
-        self._append(unlisted_styles(refs, self.read(), loose_keys))
-
-    def register_batch(self, refs: DataFrame, loose_keys: bool = False) -> None:
-        """Like ``register``, but while the refs are few the list is only scanned, not shuffled."""
-        known = listed_among(self.read(), refs, loose_keys)
-        self._append(unlisted_styles(refs, known, loose_keys))
+        """Add the refs that are missing. Repeating it, even after a stop half way, is safe."""
+        new, buckets = _flagged(self.unlisted(refs, loose_keys), True), self._buckets()
+        most_files = FILES_PER_BUCKET * (buckets or shuffle_partitions(self._spark))
+        if buckets is None or len(self.file_names()) >= most_files:
+            stored = self._spark.read.parquet(self.path, mergeSchema=True)
+            rows = stored.unionByName(new, allowMissingColumns=True)
+            self._replace(rows, bucketed=not _is_flooded(stored), in_step=self.is_in_step())
+        elif buckets:
+            append_bucketed(new, self.path, "sku", buckets)
+        else:
+            new.write.mode("append").parquet(self.path)
+
+    def file_names(self) -> list[str]:
+        """The list's files. None is ever changed, so their names tell one state from another."""
+        return self._files.names(self.path)
+
+    def refs_in(self, file_names: set[str]) -> DataFrame:
+        paths = (f"{self.path}/{name}" for name in file_names)
+        return self._spark.read.schema("sku string").parquet(*paths)
 
     def is_in_step(self) -> bool:
         """Whether the list reflects all past exports. One that was started or cleared does not."""
@@ -56,7 +97,9 @@ class StyleList:
 
     def clear(self) -> None:
         """Remove every row and keep the stored schema; create the list if it is missing."""
-        self._replace(no_rows(self._spark, self._stored_types()))
+        emptied = no_rows(self._spark, self._stored_types())
+        with replacing(self._spark, self.path) as successor:
+            emptied.write.parquet(successor)
 
     def refill(self, refs: DataFrame, recreate: bool = False) -> None:
         """Make ``refs`` the list, in one step that readers see whole, and mark it as in step.
@@ -64,18 +107,37 @@ class StyleList:
         With ``recreate`` the stored table is not even opened, and the schema is the standard one.
         """
         emptied = no_rows(self._spark, _TYPES if recreate else self._stored_types())
-        rows = unlisted_styles(refs, emptied).selectExpr("sku", "true AS is_new")
+        rows = _flagged(unlisted_styles(refs, emptied), True)
         refilled = emptied.unionByName(rows, allowMissingColumns=True).select(*emptied.columns)
-        with replacing(self._spark, self.path) as successor:
-            refilled.write.parquet(successor)
-            StyleList(self._spark, successor).mark_in_step()
+        self._replace(refilled, bucketed=True, in_step=True)
 
-    def _append(self, refs: DataFrame) -> None:
-        refs.selectExpr("sku", "true AS is_new").write.mode("append").parquet(self.path)
+    def _buckets(self) -> int | None:
+        """0 for a flooded list, and None for one that is empty or was written by other means."""
+        path = f"{self.path}/{_BUCKETS}"
+        return int(self._files.read_text(path)) if self._files.exists(path) else None
 
     def _stored_types(self) -> dict[str, str]:
         return dict(self._spark.read.parquet(self.path).dtypes) if self.exists() else _TYPES
 
-    def _replace(self, rows: DataFrame) -> None:
+    def _replace(self, rows: DataFrame, bucketed: bool, in_step: bool = False) -> None:
+        tasks = shuffle_partitions(self._spark)
         with replacing(self._spark, self.path) as successor:
-            rows.write.parquet(successor)
+            if bucketed:
+                append_bucketed(rows, successor, "sku", tasks)
+            else:
+                rows.repartition(tasks).write.parquet(successor)
+            if self._files.names(successor):
+                self._files.write_text(f"{successor}/{_BUCKETS}", str(tasks if bucketed else 0))
+            else:
+                # Empty buckets have no files, and it takes one to keep the schema.
+                rows.limit(0).write.mode("append").parquet(successor)
+            if in_step:
+                StyleList(self._spark, successor).mark_in_step()
+
+
+def _flagged(refs: DataFrame, is_new: bool) -> DataFrame:
+    return refs.selectExpr("sku", f"{is_new} AS is_new")
+
+
+def _is_flooded(listed: DataFrame) -> bool:
+    return not is_small(listed) and hot_key_pieces(listed, ["sku"]) is not None

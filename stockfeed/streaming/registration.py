@@ -40,7 +40,7 @@ class StyleRegistration(StreamJob):
         self._catch_up()
         refs = checkpoint(distinct_styles(batch))
         self.seen.write(refs, batch_id)
-        self.styles.register_batch(refs, self.config.loose_keys)
+        self.styles.register(refs, self.config.loose_keys)
 
     def result(self) -> DataFrame:
         return self.styles.read().where("is_new").select("sku")
