@@ -14,6 +14,11 @@ SLOT_SUFFIXES = tuple(f"{slot:0{SLOT_DIGITS}d}" for slot in SLOTS)
 EAN_DIGITS = 13
 PLACEHOLDER_EAN = "0" * EAN_DIGITS
 
+# The partition column of a table that is stored by branch, and its value for a null branch.
+BRANCH_FOLDER = "branch_folder"
+NO_BRANCH = "no-branch"
+_ESCAPED = "hex-"
+
 # CR, LF, and the Unicode line and paragraph separators.
 _LINE_ENDINGS = "\r\n\u2028\u2029"
 
@@ -62,10 +67,16 @@ def branch_folder(branch: Column) -> Column:
     Capitals and digits stand for themselves. Any other value, such as 'a' or 'A ', becomes 'hex-'
     followed by its bytes in hexadecimal.
     """
-    escaped = F.concat(F.lit("hex-"), F.hex(branch))
+    escaped = F.coalesce(F.concat(F.lit(_ESCAPED), F.hex(branch)), F.lit(NO_BRANCH))
     return F.when(branch.rlike(r"\A[A-Z0-9]+\z"), branch).otherwise(escaped)
 
 
+def branch_in_folder(folder: Column) -> Column:
+    """The reverse of ``branch_folder``."""
+    unescaped = F.unhex(F.substr(folder, F.lit(len(_ESCAPED) + 1))).cast("string")
+    return F.when(folder.startswith(_ESCAPED), unescaped).when(folder != NO_BRANCH, folder)
+
+
 def strip_line_endings(text: Column | str) -> Column:
     """Remove every line ending, wherever it stands."""
     for ending in _LINE_ENDINGS:

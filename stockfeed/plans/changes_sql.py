@@ -82,3 +82,54 @@ STOCK_MOVEMENT_LEDGER = f"""
         FROM steps GROUP BY ALL HAVING bool_or(step <> 0)
     )
 """
+
+BRANCH_PARTITIONS = f"""
+    SELECT branch, count(*) AS records, sum({common.GROSS_UNITS})::BIGINT AS units,
+           CASE WHEN regexp_full_match(branch, '[A-Z0-9]+') THEN branch
+                ELSE coalesce('hex-' || hex(branch), 'no-branch')
+           END AS folder
+    FROM branch_stock GROUP BY branch
+"""
+
+_SIZES_AT_MOMENTS = common.size_rows(
+    common.rollup("FROM stock_then WHERE is_deleted IS NOT TRUE", by="parent, moment,")
+)
+
+# A parent SKU's stock is rebuilt for the eve of a Sunday, and for each of its changes that day.
+SUNDAY_SHORTFALLS = f"""
+    WITH records AS (
+        SELECT * EXCLUDE (f7), style_ref || f7 AS parent
+        FROM (SELECT DISTINCT * FROM stock_changes UNION ALL BY NAME FROM branch_stock)
+        JOIN (SELECT DISTINCT colour, f7 FROM ({common.COLOUR_ROWS})) USING (colour)
+        WHERE branch IN ('A', 'G') AND style_ref || f7 IS NOT NULL
+    ), moments AS (
+        SELECT DISTINCT parent, changed_at::DATE AS sunday,
+               unnest([changed_at, changed_at::DATE - INTERVAL 1 MICROSECOND]) AS moment
+        FROM records WHERE dayname(changed_at) = 'Sunday'
+    ), stock_then AS (
+        FROM moments JOIN records USING (parent)
+        WHERE changed_at IS NULL OR changed_at <= moment
+        QUALIFY rank() OVER (
+            PARTITION BY parent, moment, style_ref, colour, branch
+            ORDER BY changed_at DESC NULLS LAST, change_id DESC
+        ) = 1
+    ), totals AS (
+        SELECT parent, moment, slot, sum(qty)::BIGINT AS total
+        FROM ({_SIZES_AT_MOMENTS}) WHERE parent_sku = parent GROUP BY ALL
+    ), levels AS (
+        SELECT sunday, parent || lpad(slot::VARCHAR, 3, '0') AS sku, moment,
+               greatest(total, 0) AS qty,
+               first_value(greatest(total, 0)) OVER that_day AS shown_qty,
+               lead(moment, 1, sunday + INTERVAL 1 DAY) OVER that_day AS next_moment
+        FROM (SELECT *, unnest(range(1, 14)) AS slot FROM moments)
+        LEFT JOIN totals USING (parent, moment, slot)
+        WINDOW that_day AS (PARTITION BY parent, slot, sunday ORDER BY moment)
+    )
+    SELECT sunday, sku, shown_qty, min(qty) AS lowest_qty,
+           min(moment) FILTER (qty < shown_qty) AS short_from,
+           (sum((epoch_us(next_moment) - epoch_us(moment)) * (qty = 0)::INT) // 1000000)::BIGINT
+               AS sold_out_seconds
+    FROM levels
+    GROUP BY sunday, sku, shown_qty
+    HAVING min(qty) < shown_qty
+"""

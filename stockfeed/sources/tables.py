@@ -1,6 +1,6 @@
 """The input tables, read from ``<folder>/<name>.parquet`` with declared schemas."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from stockfeed.functions.codes import BRANCH_FOLDER, branch_in_folder
 from stockfeed.functions.sizes import QUANTITIES
 from stockfeed.storage.files import FileSystem
+from stockfeed.storage.publishing import is_being_updated
 
 STOCK_KEY = ("style_ref", "colour", "branch")
 HEADER_VALUES = ("lastdelv", "sell", "rem", "rem2", "user1")
@@ -108,18 +110,30 @@ def _deviating_types(spark: SparkSession, folder: str, name: str) -> dict[str, s
     Under a declared schema Parquet would read a missing column as nulls, without complaint.
     """
     path = table_path(folder, name)
-    if not FileSystem(spark, path).exists(path):
+    files = FileSystem(spark, path)
+    if not files.exists(path):
         raise InputError(f"table {name} is missing: {path}")
+    if is_being_updated(files, path):
+        raise InputError(f"table {name} is half updated; run the merge again if it has stopped")
     declared = SCHEMAS[name]
     stored = {column.lower(): kind for column, kind in spark.read.parquet(path).dtypes}
     if missing := [column for column in declared if column not in stored]:
         raise InputError(f"table {name} lacks the columns {', '.join(missing)}")
-    return {column: stored[column] for column in declared if stored[column] != declared[column]}
+    deviations = {x: stored[x] for x in declared if stored[x] != declared[x]}
+    is_by_branch = BRANCH_FOLDER in stored and "branch" in declared
+    return deviations | ({BRANCH_FOLDER: "string"} if is_by_branch else {})
 
 
-def _as_declared(rows: DataFrame, name: str, columns: Iterable[str]) -> DataFrame:
-    casts = {column: F.col(column).cast(SCHEMAS[name][column]) for column in columns}
-    return rows.withColumns(casts) if casts else rows
+def _as_declared(rows: DataFrame, name: str, deviating: Collection[str]) -> DataFrame:
+    """A table that is stored by branch takes its ``branch`` from the names of its partitions.
+
+    Any filter on the branch, in any job, is then a partition filter.
+    """
+    declared = SCHEMAS[name]
+    columns = {x: F.col(x).cast(declared[x]) for x in deviating if x in declared}
+    if BRANCH_FOLDER in deviating:
+        columns["branch"] = branch_in_folder(F.col(BRANCH_FOLDER))
+    return rows.withColumns(columns).drop(BRANCH_FOLDER) if columns else rows
 
 
 class Tables:

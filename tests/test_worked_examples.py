@@ -435,3 +435,32 @@ def test_barcode_conflicts(expect):
             *(("x", "8"), ("x", "7"), ("y", ""), ("z", "\r"), ("z", "8")),
         ),
     )
+
+
+def test_sunday_exposure_counts_from_midnight_to_midnight(expect):
+    other = ("1", "001", "G")
+    expect(
+        changes.sunday_oversell_exposure,
+        "sunday date, sku string, shown_qty bigint, lowest_qty bigint, "
+        "short_from timestamp_ntz, sold_out_seconds bigint",
+        [
+            (date(2019, 3, 10), "1010001", 8, 0, march(10), 7199 + 3600),
+            (date(2019, 3, 17), "1010002", 6, 2, march(17, 12), 0),
+        ],
+        branch_stock=[record(*KEY, q11=9, q12=3)],
+        styles=[header("1", None, None)] * 2,
+        lookups=GOLDEN_TABLES["lookups"],
+        listed_styles=[{"sku": "1"}],
+        stock_changes=[
+            change(1, "2019-03-09 23:59:59.999999", KEY, q11=4, q12=3),
+            change(2, "2019-03-10 00:00", KEY, q11=3, q12=3),
+            *[change(3, "2019-03-10 01:00", KEY, q11=3, ly11=5, q12=3)] * 2,
+            change(4, "2019-03-10 02:59:59.5", KEY, q11=7, q12=3),
+            # The second size moves between the branches in one moment, and so is never short.
+            change(5, "2019-03-10 23:00", KEY, is_deleted=True, q11=7),
+            change(6, "2019-03-10 23:00", other, q12=3),
+            change(7, "2019-03-17 12:00", other, q12=0),
+            change(8, "2019-03-17 12:00", other, q12=1),
+            change(9, "2019-03-18 00:00", other, q12=0),
+        ],
+    )
