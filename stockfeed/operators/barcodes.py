@@ -8,7 +8,7 @@ from stockfeed.functions.sizes import slot_array
 from stockfeed.operators.components import connected_components
 from stockfeed.operators.evaluation import computed_once
 from stockfeed.operators.keyed import first_per_key
-from stockfeed.operators.skew import balanced_join
+from stockfeed.operators.skew import balanced_join, summary_join
 
 
 def barcodes_present(barcodes: DataFrame) -> DataFrame:
@@ -45,6 +45,13 @@ def barcode_lookup(totals: DataFrame, barcodes: DataFrame) -> DataFrame:
     )
 
 
+def barcodes_of(coloured: DataFrame, barcodes: DataFrame) -> DataFrame:
+    """Only the barcodes that ``barcode_lookup`` could give to the parent SKUs of some rows."""
+    parents = coloured.selectExpr("coalesce(parent_sku, '') AS _prefix").distinct()
+    keyed = barcodes.withColumn("_prefix", F.expr(codes.without_slot("t2t_code")))
+    return summary_join(keyed, parents, ["_prefix"], "left_semi").drop("_prefix")
+
+
 def _by_parent(barcodes: DataFrame) -> DataFrame:
     return (
         barcodes_present(barcodes)

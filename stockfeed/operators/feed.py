@@ -31,7 +31,7 @@ from stockfeed.operators.rollup import (
     join_styles,
     listing_counts,
 )
-from stockfeed.sources.tables import Tables
+from stockfeed.sources.tables import STOCK_KEY, Tables
 
 ROLLUP_INPUTS = ("branch_stock", "styles", "lookups", "listed_styles")
 FEED_INPUTS = (*ROLLUP_INPUTS, "barcodes", "attribute_codes")
@@ -71,6 +71,19 @@ def with_list(tables: Tables, listed: DataFrame, config: FeedConfig = DEFAULT_CO
     return with_loose_keys(tables) if config.loose_keys else tables
 
 
+def fed_records(records: DataFrame, config: FeedConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The stock records or changes of the configured branches, with their keys left as they are."""
+    branch = loose_key("branch") if config.loose_keys else F.col("branch")
+    return records.where(branch.isin(*config.branches))
+
+
+def fed_sums(
+    stock: DataFrame, config: FeedConfig = DEFAULT_CONFIG, by: Sequence[str] = ()
+) -> DataFrame:
+    """One record for each key of the ``fed_records``, which gives the same feed as they do."""
+    return fed_records(stock, config).groupBy(*by, *STOCK_KEY).agg(*sizes.slot_sums())
+
+
 def stock_totals(
     tables: Tables, config: FeedConfig = DEFAULT_CONFIG, by: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,18 +1,24 @@
 """dBASE III files, each decoded by the layout in its own header.
 
-Files in a folder or in a binary column become *slices*, which the scan and the audits take.
+Files in a folder or in a binary column become *slices*, which the scan and the audits take. The
+stock system's live ``directory`` is read into ``copies``, which follow it slice by slice.
 """
 
 from stockfeed.sources.dbase.audits import bad_cells, file_audit, schema_drift, unreadable_files
-from stockfeed.sources.dbase.directory import TABLE_FILES, StockDirectory
+from stockfeed.sources.dbase.copies import Shape, TableCopy
+from stockfeed.sources.dbase.directory import TABLE_FILES, WHOLE_TABLES, Snapshot, StockDirectory
 from stockfeed.sources.dbase.scan import DBASE_TABLES, Field, dbase_scan, fields_of
 from stockfeed.sources.dbase.slices import land_dbase_files, read_slices, slice_files, spread
 
 __all__ = [
     "DBASE_TABLES",
     "TABLE_FILES",
+    "WHOLE_TABLES",
     "Field",
+    "Shape",
+    "Snapshot",
     "StockDirectory",
+    "TableCopy",
     "bad_cells",
     "dbase_scan",
     "fields_of",

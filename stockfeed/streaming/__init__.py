@@ -5,7 +5,8 @@ from stockfeed.streaming.alerts import SelloutAlerts, stream_sellout_alerts
 from stockfeed.streaming.availability import SizeAvailability, stream_size_availability
 from stockfeed.streaming.barcodes import FirstBarcodes, stream_barcode_per_sku
 from stockfeed.streaming.current_stock import CurrentStock, stream_current_stock
-from stockfeed.streaming.refresh import DirectoryRefresh, FeedRefresh, feed_refresh
+from stockfeed.streaming.directory_refresh import DirectoryRefresh
+from stockfeed.streaming.refresh import FeedRefresh, feed_refresh
 from stockfeed.streaming.registration import StyleRegistration, stream_register_styles
 
 __all__ = [

@@ -18,6 +18,7 @@ from stockfeed.operators.rollup import branch_filter
 from stockfeed.operators.skew import counted_join
 from stockfeed.sources.tables import STOCK_KEY
 from stockfeed.storage.batch_tables import UpsertTable
+from stockfeed.storage.style_parts import StyleSet
 from stockfeed.storage.workspace import checkpoint
 from stockfeed.streaming.job import StreamJob
 
@@ -46,9 +47,9 @@ class SelloutAlerts(StreamJob):
 
     @cached_property
     def latest(self) -> UpsertTable:
-        """The last change of each key."""
-        path = f"{self.folder}/latest"
-        return UpsertTable(self.spark, path, f"{_CHANGE}, mask int", STOCK_KEY, CHANGE_ORDER)
+        """The last change of each key. A batch reads only the parts that hold its styles."""
+        path, schema = f"{self.folder}/latest", f"{_CHANGE}, mask int"
+        return UpsertTable(self.spark, path, schema, STOCK_KEY, CHANGE_ORDER, by_style=True)
 
     def source(self) -> DataFrame:
         changes = keyed(branch_filter(self._stream("stock_changes"), self.config.branches))
@@ -83,7 +84,8 @@ class SelloutAlerts(StreamJob):
             return counted_join(rows, keys, STOCK_KEY, "left_semi")
 
         stored = self.history.read(lambda rows: touched(rows.where(is_recent)))
-        latest = self.latest.read(touched)
+        styles = StyleSet(keys.select("style_ref"))
+        latest = self.latest.read(lambda rows: touched(styles.pruned(rows)))
         opening = (
             stored.selectExpr(*STOCK_KEY, "mask_before AS mask", "0 AS choice", *CHANGE_ORDER)
             .union(latest.selectExpr(*STOCK_KEY, "mask", "1", *CHANGE_ORDER))

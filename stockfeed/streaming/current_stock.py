@@ -21,8 +21,8 @@ class CurrentStock(StreamJob):
 
     @cached_property
     def latest(self) -> UpsertTable:
-        path = f"{self.folder}/latest_changes"
-        return UpsertTable(self.spark, path, schema_of("stock_changes"), STOCK_KEY, CHANGE_ORDER)
+        path, schema = f"{self.folder}/latest_changes", schema_of("stock_changes")
+        return UpsertTable(self.spark, path, schema, STOCK_KEY, CHANGE_ORDER, by_style=True)
 
     @cached_property
     def quarantined(self) -> AppendTable:
