@@ -10,13 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockfeed import learning, streaming
-from stockfeed.config import DEFAULT_CONFIG, FeedConfig
+from stockfeed.config import DbaseOptions, FeedConfig
 from stockfeed.plans import (
     barcodes,
     catalogue,
     changes,
     dbase,
     descriptions,
+    directory,
     enquiries,
     estimates,
     feed_audits,
@@ -25,7 +26,7 @@ from stockfeed.plans import (
     stages,
     stock_reports,
 )
-from stockfeed.plans.directory import migrate_directory, run_directory_feed
+from stockfeed.plans.cutover import check_cutover
 from stockfeed.plans.feed_job import FeedRun, Outcome, run_feed_job
 from stockfeed.session import build_session
 from stockfeed.sinks.tables import publish_table
@@ -41,6 +42,7 @@ _JOB_MODULES = (
 # How a parameter of each type is written on the command line.
 _OPTION_STYLES = {
     bool: {"action": "store_true"},
+    float: {"type": float},
     int: {"type": int},
     int | None: {"type": int},
     str: {},
@@ -57,7 +59,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     parser = build_parser()
     options = parser.parse_args(arguments)
-    if "exports_dir" in options and (fault := _source_fault(options)):
+    if options.command in (_publish_once, _keep_publishing) and (fault := _source_fault(options)):
         parser.error(fault)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("stockfeed").setLevel(logging.INFO)
@@ -81,13 +83,18 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     tables = argparse.ArgumentParser(add_help=False)
     tables.add_argument("--data-dir", required=True, help="the folder of the input tables")
-    publishing = argparse.ArgumentParser(add_help=False)
+    reading = argparse.ArgumentParser(add_help=False)
+    _add_settings(reading, DbaseOptions)
+    stock = argparse.ArgumentParser(add_help=False, parents=[reading])
+    stock.add_argument("--stock-dir", required=True, help="the stock system's dBASE directory")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output-dir", required=True, help="where the results live")
+    publishing = argparse.ArgumentParser(add_help=False, parents=[output, reading])
     source = publishing.add_mutually_exclusive_group(required=True)
     source.add_argument("--data-dir", help="the folder of the input tables")
     source.add_argument("--stock-dir", help="the stock system's dBASE directory, instead")
     publishing.add_argument("--exports-dir", help="the folder in which the shop's exports land")
-    publishing.add_argument("--output-dir", required=True, help="where the feed and its list live")
-    _add_feed_options(publishing)
+    _add_settings(publishing, FeedConfig)
 
     feed = commands.add_parser("feed", parents=[publishing], help="publish the feed once")
     feed.add_argument("--run-date", default=date.today(), **_OPTION_STYLES[date])
@@ -98,16 +105,26 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--pause", type=float, default=PAUSE_SECONDS, metavar="SECONDS")
     refresh.set_defaults(command=_keep_publishing)
 
-    migrate = commands.add_parser("migrate", help="turn the dBASE directory into input tables")
-    migrate.add_argument("--stock-dir", required=True, help="the stock system's dBASE directory")
-    migrate.add_argument("--output-dir", required=True, help="where the tables go")
-    migrate.set_defaults(command=_migrate)
-
-    capture = commands.add_parser("capture", help="derive stock changes from two snapshots")
+    def command(name: str, action: Callable, *parents) -> argparse.ArgumentParser:
+        summary = action.__doc__[0].lower() + action.__doc__[1:].rstrip(".")
+        added = commands.add_parser(name, parents=parents, help=summary)
+        added.set_defaults(command=action)
+        return added
+
+    migrate = command("migrate", _migrate, stock, output)
+    migrate.add_argument("--by-branch", action="store_true", help="partition the stock by branch")
+    preview = command("code-pages", _preview_code_pages, stock)
+    _add_option(preview, "candidates", Sequence[int], directory.CANDIDATE_CODE_PAGES)
+    memos = command("import-table", _import_table, reading, output)
+    memos.add_argument("--file", required=True, help="the table's .dbf file")
+    intake = command("intake", _take_in_exports, tables, output)
+    intake.add_argument("--exports-dir", required=True, help="the folder of the shop's exports")
+    cutover = command("cutover", _check_cutover, tables, output)
+    cutover.add_argument("--old-dir", required=True, help="the folder of the old job's feed files")
+    _add_settings(cutover, FeedConfig)
+    capture = command("capture", _capture, output)
     capture.add_argument("--old-dir", required=True, help="the folder of the earlier tables")
     capture.add_argument("--new-dir", required=True, help="the folder of the later tables")
-    capture.add_argument("--output-dir", required=True, help="where the changes go")
-    capture.set_defaults(command=_capture)
 
     run = commands.add_parser("run", help="run any job or report by name")
     jobs = run.add_subparsers(required=True, metavar="JOB")
@@ -119,7 +136,7 @@ def build_parser() -> argparse.ArgumentParser:
         job_parser.set_defaults(command=_run_job, job=job)
         for parameter in _further_parameters(job):
             if parameter.annotation is FeedConfig:
-                _add_feed_options(job_parser)
+                _add_settings(job_parser, FeedConfig)
             else:
                 _add_option(job_parser, parameter.name, parameter.annotation, parameter.default)
     return parser
@@ -142,10 +159,11 @@ def _publish_once(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _run_feed(spark: SparkSession, options: argparse.Namespace) -> FeedRun:
-    config = _feed_config(options)
+    config = _settings(options, FeedConfig)
     if options.stock_dir:
         folders = options.stock_dir, options.exports_dir, options.output_dir
-        return run_directory_feed(spark, *folders, config, options.run_date)
+        reading = _settings(options, DbaseOptions)
+        return directory.run_directory_feed(spark, *folders, config, options.run_date, reading)
     tables = Tables(spark, options.data_dir)
     if options.exports_dir:
         tables = tables.replace(shop_exports=read_export_files(spark, options.exports_dir))
@@ -155,9 +173,11 @@ def _run_feed(spark: SparkSession, options: argparse.Namespace) -> FeedRun:
 
 
 def _keep_publishing(spark: SparkSession, options: argparse.Namespace) -> int:
-    output = options.output_dir, _feed_config(options)
+    output = options.output_dir, _settings(options, FeedConfig)
     if options.stock_dir:
-        job = streaming.DirectoryRefresh(spark, options.stock_dir, options.exports_dir, *output)
+        folders = options.stock_dir, options.exports_dir
+        reading = _settings(options, DbaseOptions)
+        job = streaming.DirectoryRefresh(spark, *folders, *output, options=reading)
     else:
         job = streaming.FeedRefresh(spark, options.data_dir, *output)
     job.run(options.pause)
@@ -165,12 +185,48 @@ def _keep_publishing(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> int:
-    totals = migrate_directory(spark, options.stock_dir, options.output_dir)
+    """Turn the dBASE directory into input tables."""
+    folders, reading = (options.stock_dir, options.output_dir), _settings(options, DbaseOptions)
+    totals = directory.migrate_directory(spark, *folders, reading, options.by_branch)
     totals.orderBy("table_name", "column_name").show(totals.count())
     return 0
 
 
+def _preview_code_pages(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Show how some code pages read the dBASE directory's commonest non-ASCII texts."""
+    reading = _settings(options, DbaseOptions)
+    found = directory.preview_code_pages(spark, options.stock_dir, options.candidates, reading)
+    values = found.groupBy("table_name", "column_name", "raw_hex", "cells")
+    side_by_side = values.pivot("code_page", list(options.candidates)).agg({"decoded": "max"})
+    side_by_side.orderBy("cells", ascending=False).drop("raw_hex").show(truncate=40)
+    return 0
+
+
+def _import_table(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Store a dBASE table with the texts of its memo file."""
+    reading = _settings(options, DbaseOptions)
+    directory.import_memo_table(spark, options.file, options.output_dir, reading).show()
+    return 0
+
+
+def _take_in_exports(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Register the styles of export files in any Unicode encoding."""
+    listed = read_table(spark, options.data_dir, "listed_styles")
+    listing.take_in_exports(listed, options.exports_dir, options.output_dir).show()
+    return 0
+
+
+def _check_cutover(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Compare the feed with the files of the job that it replaces."""
+    tables, config = Tables(spark, options.data_dir), _settings(options, FeedConfig)
+    cutover = check_cutover(tables, options.old_dir, options.output_dir, config)
+    counts = f"{cutover.differing_skus} SKUs differ, {cutover.quarantined_lines} lines quarantined"
+    print("passed" if cutover.passed else f"failed: {counts}")
+    return int(not cutover.passed)
+
+
 def _capture(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Derive stock changes from two snapshots."""
     old = read_table(spark, options.old_dir, "branch_stock")
     new = read_table(spark, options.new_dir, "branch_stock")
     changes.capture_changes(old, new, options.output_dir).groupBy("change_type").count().show()
@@ -180,7 +236,7 @@ def _capture(spark: SparkSession, options: argparse.Namespace) -> int:
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     values = {
         parameter.name: (
-            _feed_config(options)
+            _settings(options, FeedConfig)
             if parameter.annotation is FeedConfig
             else getattr(options, parameter.name)
         )
@@ -198,9 +254,10 @@ def _further_parameters(job: Callable[..., DataFrame]) -> list[inspect.Parameter
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _add_feed_options(parser: argparse.ArgumentParser) -> None:
-    for setting in fields(FeedConfig):
-        _add_option(parser, setting.name, setting.type, getattr(DEFAULT_CONFIG, setting.name))
+def _add_settings(parser: argparse.ArgumentParser, kind: type) -> None:
+    """Add an option for each field of a dataclass."""
+    for setting in fields(kind):
+        _add_option(parser, setting.name, setting.type, setting.default)
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, default: object) -> None:
@@ -208,7 +265,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: object, defaul
     parser.add_argument(flag, default=default, help="default: %(default)s", **_OPTION_STYLES[kind])
 
 
-def _feed_config(options: argparse.Namespace) -> FeedConfig:
-    values = {setting.name: getattr(options, setting.name) for setting in fields(FeedConfig)}
+def _settings(options: argparse.Namespace, kind: type) -> FeedConfig | DbaseOptions:
+    values = {setting.name: getattr(options, setting.name) for setting in fields(kind)}
     lists = {name: tuple(value) for name, value in values.items() if isinstance(value, list)}
-    return FeedConfig(**values | lists)
+    return kind(**values | lists)
