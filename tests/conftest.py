@@ -1,11 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from stockfeed.session import build_session
 from tests.support.awkward import awkward_tables
+from tests.support.directory import write_directory
 from tests.support.golden import GOLDEN_TABLES
 from tests.support.tables import write_tables
 
@@ -92,3 +94,18 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stock_dir(tmp_path) -> Path:
+    """The golden tables as the stock system's dBASE directory."""
+    folder = write_directory(tmp_path / "stock system", GOLDEN_TABLES)
+    (folder / "T2_BRA.ndx").write_text("another file")
+    return folder
+
+
+@pytest.fixture
+def exports_dir(tmp_path) -> Path:
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "products.txt").write_text(GOLDEN_TABLES["shop_exports"][0]["body"])
+    return tmp_path / "exports"

@@ -25,6 +25,8 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(12,2)": pa.decimal128(12, 2),
 }
+# Columns that the stock system delivers although no job needs them.
+_UNDECLARED = {"product_copy": {"notes": "string"}}
 
 
 def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
@@ -36,7 +38,8 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
 
 def land(folder: Path | str, name: str, rows: Sequence[Mapping], days_old: int = 0) -> None:
     """Add one file of rows to a table. A file that was moved or restored can be ``days_old``."""
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in SCHEMAS[name].items()])
+    types = SCHEMAS[name] | _UNDECLARED.get(name, {})
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in types.items()])
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     hidden = table / f".{uuid.uuid4().hex}"

@@ -14,61 +14,11 @@ from stockfeed.plans.feed_job import Outcome
 from stockfeed.sources.tables import InputError
 from stockfeed.storage.style_list import StyleList
 from stockfeed.streaming import DirectoryRefresh
-from tests.support import dbase_files
-from tests.support.feed_files import file_text, folder_contents, parse_feed, published_rows
-from tests.support.golden import GOLDEN_RECORDS, GOLDEN_TABLES
+from tests.support.directory import GOLDEN_FEED, table_file
+from tests.support.feed_files import folder_contents, published_rows
 from tests.support.tables import assert_same_rows, backdate, bag, stored_rows
 
 SUNDAY, MONDAY = date(2019, 3, 17), date(2019, 3, 18)
-GOLDEN_FEED = parse_feed(file_text(GOLDEN_RECORDS))
-
-QUANTITY_FIELDS = {f"{kind}{n}": f"{kind}{n}" for kind in ("ly", "q") for n in range(11, 24)}
-# Each file's table, and the column behind each of its fields. Case and order are mixed on purpose.
-FILES = {
-    "t2_bra.DBF": (
-        "branch_stock",
-        {"BRANCH": "branch", **QUANTITY_FIELDS, "Ref": "style_ref", "COLOUR": "colour"},
-    ),
-    "T2_HEAD.dbf": (
-        "styles",
-        {"REF": "style_ref"} | {name: name for name in "lastdelv sell rem rem2 user1".split()},
-    ),
-    "T2_LOOK.dbf": ("lookups", {"KEY": "look_key", "F7": "f7", "F1": "f1", "SPARE": "absent"}),
-    "T2_EAN.dbf": ("barcodes", {"T2T_CODE": "t2t_code", "EAN_CODE": "ean_code"}),
-    "REM.dbf": (
-        "attribute_codes",
-        {"REM": "attr_group", "Id": "attr_id", "Name": "attr_name", "Property": "attr_property"},
-    ),
-    "Desc.dbf": ("listed_styles", {"SKU": "sku"}),
-}
-
-
-def table_file(rows: list[dict], fields: dict[str, str]) -> bytes:
-    """The rows as live records, after one deleted record."""
-
-    def cell(value: object) -> str:
-        return "" if value is None else f"{value:%Y%m%d}" if isinstance(value, date) else str(value)
-
-    records = [(" ", [cell(row.get(column)) for column in fields.values()]) for row in rows]
-    deleted = ("*", ["100005"] * len(fields))
-    return dbase_files.build([(name, "C", 16, 0) for name in fields], [deleted, *records])
-
-
-@pytest.fixture
-def stock_dir(tmp_path) -> Path:
-    folder = tmp_path / "stock system"
-    folder.mkdir()
-    for name, (table, fields) in FILES.items():
-        (folder / name).write_bytes(table_file(GOLDEN_TABLES[table], fields))
-    (folder / "T2_BRA.ndx").write_text("another file")
-    return folder
-
-
-@pytest.fixture
-def exports_dir(tmp_path) -> Path:
-    (tmp_path / "exports").mkdir()
-    (tmp_path / "exports" / "products.txt").write_text(GOLDEN_TABLES["shop_exports"][0]["body"])
-    return tmp_path / "exports"
 
 
 @pytest.mark.parametrize("command", ["feed", "refresh"])
@@ -147,9 +97,14 @@ def test_passes_follow_the_files_the_exports_and_the_list(
     assert folder_contents(f"{output_dir}/feed") == published
 
 
-def test_migrated_tables_serve_other_jobs_and_add_up(spark, stock_dir, golden_dir, output_dir):
+@pytest.mark.parametrize("layout", [[], ["--by-branch"]])
+def test_migrated_tables_serve_other_jobs_and_add_up(
+    spark, stock_dir, golden_dir, output_dir, layout
+):
     (stock_dir / "Desc.dbf").write_bytes(table_file([], {"SKU": "sku"}))
-    assert main(["migrate", "--stock-dir", str(stock_dir), "--output-dir", output_dir]) == 0
+    folders = ["--stock-dir", str(stock_dir), "--output-dir", output_dir]
+    assert main(["migrate", *folders, *layout]) == 0
+    assert Path(output_dir, "branch_stock.parquet", "branch_folder=A").exists() == bool(layout)
 
     rows = [tuple(row.values()) for row in stored_rows(f"{output_dir}/reports/control_totals")]
     totals = {f"{table}.{column}": figures for table, column, *figures in rows}

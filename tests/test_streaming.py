@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from stockfeed import streaming
 from stockfeed.sources.tables import STOCK_KEY
+from stockfeed.storage import style_parts
 from stockfeed.storage.batch_tables import AppendTable, UpsertTable
 from stockfeed.streaming import drained_sql
 from tests.support.awkward import awkward_tables
@@ -54,9 +55,12 @@ def test_restarts_repeats_and_old_files_change_nothing(spark, tmp_path, output_d
 
 
 @pytest.mark.parametrize("job_class", STREAMS)
-def test_compacting_the_state_changes_nothing(spark, tmp_path, output_dir, monkeypatch, job_class):
+def test_compacting_and_partitioning_the_state_changes_nothing(
+    spark, tmp_path, output_dir, monkeypatch, job_class
+):
     always_compacting = partialmethod(UpsertTable.__init__, compact_after=1)
     monkeypatch.setattr(UpsertTable, "__init__", always_compacting)
+    monkeypatch.setattr(style_parts, "PART_BYTES", 4000)
     table, statement = STREAMS[job_class]
     tables = awkward_tables()
     data_dir = write_tables(tmp_path / "input", **tables | {table: tables[table][0::2]})
