@@ -1,10 +1,12 @@
 """Remove passages that an earlier document already holds, by ranking suffixes.
 
 Ranking the suffixes at every byte of a corpus would shuffle a hundred times its size. So
-``screening`` first sets aside the text that is provably unique, and ``sifting`` collapses identical
-``stretches`` of the rest into their earliest occurrence. ``prefix_doubling`` ranks the suffixes
-that are left, and ``removal`` cuts out what was found. Hashes only decide which rows meet: that two
-strings are equal is always established from their bytes.
+``screening`` first sets aside the text that is provably unique, and the rest is cut into
+``stretches``. ``prefix_doubling`` ranks the first suffix of each as far as its end, which settles
+all windows of a stretch that an earlier document holds. ``sifting`` discards the provably unique
+windows of the others, whose remaining suffixes are all ranked. ``removal`` cuts out what was found.
+
+Hashes only decide which rows meet, and which are unique. A byte is removed on ranks alone.
 """
 
 from stockfeed.llm.suffix_dedup.removal import remove_repeats

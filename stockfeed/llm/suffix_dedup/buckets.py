@@ -47,6 +47,11 @@ class Buckets:
         return np.where(self.crowded[nearest] == anchors, self.pieces[nearest], 1)
 
     def of(self, cut: Cut) -> np.ndarray:
+        # NumPy sorts short integers in linear time.
+        return (self.salted(cut) % self.count).astype(np.min_scalar_type(self.count))
+
+    def salted(self, cut: Cut) -> np.ndarray:
+        """The anchors, a crowded one plus the number of its piece."""
         anchors = cut.anchors.copy()
         pieces = self.pieces_of(anchors)
         split = np.flatnonzero(pieces > 1)
@@ -54,8 +59,7 @@ class Buckets:
         doc_ids = cut.texts["doc_id"].to_numpy()[cut.rows[split]]
         dealt = doc_ids + cut.starts[split] + TaskContext.get().partitionId()
         anchors[split] += dealt.view(np.uint64) % pieces[split]
-        # NumPy sorts short integers in linear time.
-        return (anchors % self.count).astype(np.min_scalar_type(self.count))
+        return anchors
 
 
 def plan_buckets(texts: DataFrame, width: int, shares: int) -> Buckets:

@@ -10,14 +10,15 @@ drops out. The steps end when all have, or when the prefixes are as long as a wi
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockfeed.llm.sorted_runs import mark_runs
 from stockfeed.llm.suffix_dedup.stretches import most_windows
+from stockfeed.session import shuffle_partitions
 from stockfeed.storage.workspace import materialize
 
-SEED_BYTES = 16
+SEED_BYTES = 17
 
 _CARRIED = ["doc_id", "position"]
 
@@ -30,6 +31,25 @@ def prefix_lengths(width: int, seed_bytes: int = SEED_BYTES) -> list[int]:
     return lengths
 
 
+def repeated_stretches(stretches: DataFrame, width: int, seed_bytes: int = SEED_BYTES) -> DataFrame:
+    """Add ``is_copy``: whether a stretch's first suffix, up to its end, ranks with an earlier one.
+
+    One suffix needs just the ranks at multiples of each length, so those are columns of its row.
+    Ranks are compared only under one ``salted`` anchor, and all sorts share a single shuffle.
+    """
+    longest = width + most_windows(width) - 1
+    length = prefix_lengths(longest, seed_bytes)[1]
+    pairs = [[F.substring("bytes", offset + 1, length)] for offset in range(0, longest, length)]
+    ranked = stretches.repartition(shuffle_partitions(stretches.sparkSession), "salted")
+    while len(pairs) > 1:
+        orders = enumerate(Window.partitionBy("salted").orderBy(pair) for pair in pairs)
+        ranks = {f"rank_{length}_{place}": F.dense_rank().over(order) for place, order in orders}
+        ranked, length = ranked.withColumns(ranks), 2 * length
+        pairs = [list(ranks)[place : place + 2] for place in range(0, len(ranks), 2)]
+    first_doc = F.min("doc_id").over(Window.partitionBy("salted", *pairs[0], "size"))
+    return ranked.select(*stretches.columns, (F.col("doc_id") > first_doc).alias("is_copy"))
+
+
 def repeated_windows(
     stretches: DataFrame, width: int, folder: str, seed_bytes: int = SEED_BYTES
 ) -> DataFrame:

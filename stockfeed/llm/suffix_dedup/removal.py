@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from stockfeed.llm.corpus import stored_bytes, unused_name
 from stockfeed.llm.suffix_dedup.buckets import plan_buckets
-from stockfeed.llm.suffix_dedup.prefix_doubling import SEED_BYTES, prefix_lengths, repeated_windows
+from stockfeed.llm.suffix_dedup.prefix_doubling import SEED_BYTES, repeated_windows
 from stockfeed.llm.suffix_dedup.screening import suspect_parts
-from stockfeed.llm.suffix_dedup.sifting import sift
+from stockfeed.llm.suffix_dedup.sifting import sift, stretches_of
 from stockfeed.operators.evaluation import let
 from stockfeed.storage.files import FileSystem
 from stockfeed.storage.workspace import materialize, shared_folder
@@ -66,12 +66,10 @@ def _repeats(texts: DataFrame, width: int, passes: int, seed_bytes: int, folder:
     buckets = plan_buckets(texts, width, passes)
     parts = materialize(suspect_parts(texts, width, buckets, folder), folder)
     needed = min(math.ceil(passes * (_size(parts) + 1) / (_size(texts) + 1)), passes)
-    rank_bytes = prefix_lengths(width, seed_bytes)[0]
-    shares = (sift(parts, width, rank_bytes, buckets, share, needed) for share in range(needed))
-    sifted = reduce(DataFrame.union, (materialize(share, folder) for share in shares))
-    copies = sifted.where("anchor IS NULL").select("doc_id", "text_hash", "start", "size")
-    windows = repeated_windows(sifted.where("anchor IS NOT NULL"), width, folder, seed_bytes)
-    return copies.unionByName(windows)
+    shares = (stretches_of(parts, width, buckets, share, needed) for share in range(needed))
+    sifted = [sift(share, width, seed_bytes, buckets, folder) for share in shares]
+    copies, contested = (reduce(DataFrame.union, found) for found in zip(*sifted, strict=True))
+    return copies.unionByName(repeated_windows(contested, width, folder, seed_bytes))
 
 
 def _size(texts: DataFrame) -> int:

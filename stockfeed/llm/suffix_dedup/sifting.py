@@ -1,4 +1,4 @@
-"""Compare the stretches of each anchor, and keep only those that can matter."""
+"""Rank whole stretches, and keep of the others only the windows that can be repeats."""
 
 from collections.abc import Iterator
 
@@ -6,61 +6,66 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from stockfeed.llm.batches import binary_array, offsets_of, ranges
-from stockfeed.llm.suffix_dedup.buckets import Addressed, Buckets, by_bucket, has_rivals, least_by
+from stockfeed.llm.batches import binary_array, flat_bytes, offsets_of, ranges
+from stockfeed.llm.suffix_dedup import prefix_doubling
+from stockfeed.llm.suffix_dedup.buckets import Buckets, has_rivals
 from stockfeed.llm.suffix_dedup.stretches import (
     cut_texts,
     stretch_bytes,
     stretch_type,
     substring_hashes,
 )
+from stockfeed.session import shuffle_partitions
+from stockfeed.storage.workspace import materialize
 
 _PLACE = ("doc_id", "text_hash", "start", "size")
-_SIFTED = "doc_id bigint, text_hash bigint, start int, size int, anchor bigint, bytes binary"
+_STRETCH = "doc_id bigint, text_hash bigint, start int, size int, anchor bigint, bytes binary"
 
 
-def sift(
-    texts: DataFrame, width: int, rank_bytes: int, buckets: Buckets, share: int, shares: int
+def stretches_of(
+    texts: DataFrame, width: int, buckets: Buckets, share: int, shares: int
 ) -> DataFrame:
-    """Collapse a share's identical stretches, and leave out those with no window to compare.
-
-    Returns ``doc_id``, ``text_hash``, ``start`` and ``size``. A stretch that an earlier document
-    holds byte for byte is a *copy*, and has a null ``anchor`` and ``bytes``. Any other is returned,
-    with both, only as far as it competes with another document's: under the same anchor, for
-    windows that begin and end with the same first ranks of ``rank_bytes``.
-    """
+    """A row for each stretch of one share, with its ``salted`` anchor and ``bucket``."""
     shared = texts.sparkSession.sparkContext.broadcast(buckets)
 
-    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[Addressed]:
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cut in cut_texts(batches, width, share, shares):
-            yield cut.stretches(width), shared.value.of(cut)
+            salted = shared.value.salted(cut)
+            bucket = (salted % shared.value.count).astype(np.int32)
+            address = {"salted": salted.view(np.int64), "bucket": bucket}
+            yield pa.record_batch(_columns(cut.stretches(width)) | address)
 
-    def sift_bucket(packed: np.ndarray) -> pa.Table:
-        stretches = packed.view(stretch_type(width))
-        is_crowded = shared.value.pieces_of(stretches["anchor"]) > 1
-        return _sifted(stretches, is_crowded, width, rank_bytes)
+    return texts.mapInArrow(as_rows, f"{_STRETCH}, salted bigint, bucket int")
 
-    return by_bucket(texts, address, sift_bucket, _SIFTED)
 
+def sift(
+    stretches: DataFrame, width: int, seed_bytes: int, buckets: Buckets, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """The places of the stretches that rank as *copies*, and what is *contested* of the others.
 
-def _sifted(stretches: np.ndarray, is_crowded: np.ndarray, width: int, rank_bytes: int) -> pa.Table:
-    """The pieces of a crowded anchor cannot see each other, so they must assume rivals."""
-    is_shared = has_rivals(stretches["anchor"], stretches["doc_id"]) | is_crowded
-    shared, is_crowded = stretches.compress(is_shared), is_crowded[is_shared]
-    first_doc = least_by(_content(shared), shared["doc_id"])
-    is_copy = shared["doc_id"] > first_doc
-    rivals = shared.compress(has_rivals(shared["anchor"], first_doc) & ~is_copy & ~is_crowded)
-    crowded = shared.compress(is_crowded & ~is_copy)
-    contested = np.concatenate([_trimmed(rivals, width, rank_bytes), crowded])
-
-    copies = pa.table({name: shared[name][is_copy] for name in _PLACE})
-    to_rank = pa.table(
-        {name: contested[name].copy() for name in _PLACE}
-        | {"anchor": contested["anchor"].astype(np.int64), "bytes": _content(contested)}
-    )
-    found = pa.concat_tables([copies, to_rank], promote_options="default")
-    # Repeated rows of the input give the same stretches again.
-    return found.group_by(found.column_names, use_threads=False).aggregate([])
+    A window is contested if another document has one under the same anchor that begins and ends
+    with the same first ranks.
+    """
+    spark = stretches.sparkSession
+    shared = spark.sparkContext.broadcast(buckets)
+    rank_bytes = prefix_doubling.prefix_lengths(width, seed_bytes)[0]
+
+    def contested(bucket: pa.Table) -> pa.Table:
+        # Repeated rows of the input give the same stretches again.
+        distinct = bucket.group_by(bucket.column_names, use_threads=False).aggregate([])
+        found = _records(distinct, width)
+        # The pieces of a crowded anchor cannot see each other, so they must assume rivals.
+        is_crowded = shared.value.pieces_of(found["anchor"]) > 1
+        rivals = found.compress(has_rivals(found["anchor"], found["doc_id"]) & ~is_crowded)
+        kept = np.concatenate([_trimmed(rivals, width, rank_bytes), found.compress(is_crowded)])
+        return pa.table(_columns(kept))
+
+    ranked = prefix_doubling.repeated_stretches(stretches, width, seed_bytes)
+    of_others = (f"if(is_copy, NULL, {name}) AS {name}" for name in ("anchor", "bytes", "bucket"))
+    stored = materialize(ranked.selectExpr(*_PLACE, *of_others), folder)
+    others = stored.where("bucket IS NOT NULL").repartitionById(shuffle_partitions(spark), "bucket")
+    copies = stored.where("bucket IS NULL").select(*_PLACE)
+    return copies, others.groupBy("bucket").applyInArrow(contested, _STRETCH)
 
 
 def _trimmed(stretches: np.ndarray, width: int, rank_bytes: int) -> np.ndarray:
@@ -83,7 +88,20 @@ def _trimmed(stretches: np.ndarray, width: int, rank_bytes: int) -> np.ndarray:
     return trimmed
 
 
-def _content(stretches: np.ndarray) -> pa.Array:
-    content, sizes = stretches["bytes"], stretches["size"]
-    is_content = np.arange(content.shape[1], dtype=np.int32) < sizes[:, None]
-    return binary_array(content[is_content], offsets_of(sizes))
+def _columns(stretches: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    data = stretches["bytes"][_is_content(stretches)]
+    content = binary_array(data, offsets_of(stretches["size"]))
+    places = {name: stretches[name].copy() for name in _PLACE}
+    return places | {"anchor": stretches["anchor"].astype(np.int64), "bytes": content}
+
+
+def _records(table: pa.Table, width: int) -> np.ndarray:
+    stretches = np.zeros(table.num_rows, stretch_type(width))
+    for name in (*_PLACE, "anchor"):
+        stretches[name] = table[name].to_numpy()
+    stretches["bytes"][_is_content(stretches)] = flat_bytes(table["bytes"].combine_chunks())[0]
+    return stretches
+
+
+def _is_content(stretches: np.ndarray) -> np.ndarray:
+    return np.arange(stretches["bytes"].shape[1], dtype=np.int32) < stretches["size"][:, None]

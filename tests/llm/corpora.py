@@ -5,6 +5,7 @@ from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +80,18 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING))
 
 
+def spark_hash(*values: bytes | str | int | None) -> int:
+    """Spark's ``xxhash64``, unsigned. A number is a bigint; give an int as its four bytes."""
+    hashed = 42
+    for value in values:
+        if isinstance(value, int):
+            value = (value % 2**64).to_bytes(8, "little")
+        elif isinstance(value, str):
+            value = value.encode()
+        hashed = hashed if value is None else xxhash.xxh64_intdigest(value, hashed)
+    return hashed
+
+
 def id_order(doc_id: int | None) -> tuple[bool, int]:
     return doc_id is None, doc_id or 0
 

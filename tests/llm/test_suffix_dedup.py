@@ -11,11 +11,11 @@ import pyarrow as pa
 import pytest
 
 from stockfeed.llm import queries
-from stockfeed.llm.suffix_dedup import buckets, remove_repeats, sifting
+from stockfeed.llm.suffix_dedup import buckets, prefix_doubling, removal, remove_repeats, sifting
 from stockfeed.llm.suffix_dedup.prefix_doubling import prefix_lengths
 from stockfeed.llm.suffix_dedup.screening import suspect_parts
 from stockfeed.llm.suffix_dedup.stretches import cut_texts
-from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, Document, documents, prose
+from tests.llm.corpora import HUGE_TEXT, LONG_TEXT, ODD_DOCUMENTS, Document, documents, prose
 from tests.support.tables import assert_same_rows, table_rows, tuples_of
 
 
@@ -88,6 +88,19 @@ def test_passages_are_found_wherever_they_lie_in_otherwise_unique_text(spark):
     assert_same_rows(remove_repeats(documents(spark, rows)), plain_removal(rows, 50))
 
 
+@pytest.mark.parametrize("is_ranked", [True, False])
+def test_even_a_whole_copy_of_a_huge_text_goes_only_by_its_ranks(spark, monkeypatch, is_ranked):
+    text = HUGE_TEXT if is_ranked else LONG_TEXT
+    if not is_ranked:
+        place = "doc_id", "text_hash", "start", "size"
+        monkeypatch.setattr(removal, "repeated_windows", lambda x, *_: x.select(*place).limit(0))
+        monkeypatch.setattr(
+            prefix_doubling, "repeated_stretches", lambda x, *_: x.selectExpr("*", "false is_copy")
+        )
+    kept = remove_repeats(documents(spark, [(1, text), (2, text)]), passes=1).select("kept_text")
+    assert tuples_of(kept) == Counter([(text,), ("" if is_ranked else text,)])
+
+
 def test_screening_leaves_little_more_than_the_shared_passage(spark, tmp_path):
     dice = random.Random(4)
     passage = dice.randbytes(200)
