@@ -4,28 +4,29 @@ See Jauhiainen et al., "HeLI, a Word-Based Backoff Method for Language Identific
 2016). A word that any language knows scores the logarithm of its frequency in each language. Any
 other word scores the mean over its known n-grams, at the greatest length of which it has some. A
 text is in the language with the highest sum over all its words.
+
+The model is a table of all that was ever counted, however large. Its most frequent words are also
+broadcast, as a cache; all other words are scored by joins.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockfeed.llm.batches import offsets_of, positions_in, ranges, sliced_udf
-from stockfeed.llm.corpus import unused_name, whole_text
-from stockfeed.operators.skew import summary_join
-from stockfeed.storage.workspace import checkpoint
+from stockfeed.llm.batches import list_array, offsets_of, places_among, ranges, sliced_udf
+from stockfeed.llm.corpus import column_named, unused_name, whole_text
+from stockfeed.operators.skew import counted_join, summary_join
+from stockfeed.storage.workspace import checkpoint, materialize
 
 UNDETERMINED = "und"
 
 LONGEST_NGRAM = 5
-MIN_FREQUENCY = 1e-6
-MAX_ENTRIES = 5_000_000
+CACHE_ENTRIES = 1 << 20
 
 # A longer run of letters, as in scripts without spaces, is read as several words.
 _WORD = r"\p{L}[\p{L}\p{M}]{0,39}"
@@ -33,143 +34,191 @@ _WHOLE_WORD = 0
 
 # What a language does not know counts as this many times rarer than the rarest thing any knows.
 _UNKNOWN_PENALTY = 10
+# Scores are whole numbers of this fraction, so their sums are the same in any order.
+_SCORE_UNITS = 1 << 24
+_LOOKED_UP = "n_words int, sums array<struct<lang: string, score: bigint>>, missed array<string>"
 
 
-class FrequencyTable:
-    """The words, or the n-grams of one length, with their scores in the languages that know them.
+@dataclass(frozen=True)
+class LanguageModel:
+    """A stored table, the number of ``languages`` in it, and the first of them.
 
-    A score is a log frequency, less the one assumed for the unknown, so the table stays sparse.
+    ``entries`` has a row for each ``feature`` of a ``length``, 0 for words, and each ``lang`` that
+    knows it. Its ``score`` is a log frequency less the one assumed for the unknown, so the table
+    stays sparse. ``uses`` counts the feature in all languages, and one of its rows ``is_first``.
     """
 
-    def __init__(self, entries: pa.Table, languages: pa.Array) -> None:
-        features = entries["feature"].combine_chunks().dictionary_encode()
-        order = np.argsort(features.indices.to_numpy(), kind="stable")
-        logs = np.log(entries["frequency"].to_numpy())
-        self._features = features.dictionary
-        self._offsets = offsets_of(np.bincount(features.indices.to_numpy()))
-        self._languages = positions_in(entries["lang"].combine_chunks(), languages)[order]
-        self._scores = (logs - logs.min(initial=0) + math.log(_UNKNOWN_PENALTY))[order]
-        self._width = len(languages)
-
-    def mean_scores(self, features: pa.Array, words: np.ndarray, word_count: int) -> np.ndarray:
-        """By word and language, the mean over the word's known features; all 0 if it has none."""
-        places = positions_in(features, self._features)
-        words, places = words[places >= 0], places[places >= 0]
-        sizes = np.diff(self._offsets)[places]
-        entries = ranges(self._offsets[places], sizes)
-        cells = np.repeat(words, sizes) * self._width + self._languages[entries]
-        sums = np.bincount(cells, self._scores[entries], word_count * self._width)
-        known = np.bincount(words, minlength=word_count)
-        return sums.reshape(word_count, self._width) / np.maximum(known, 1)[:, None]
+    entries: DataFrame
+    longest_ngram: int
+    languages: int
+    first_language: str | None
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """``tables[0]`` holds the words, and ``tables[n]`` the n-grams."""
+class WordCache:
+    """All entries of some words."""
 
-    languages: pa.Array
-    tables: Sequence[FrequencyTable]
+    def __init__(self, entries: pa.Table) -> None:
+        words = entries["word"].combine_chunks().dictionary_encode()
+        languages = entries["lang"].combine_chunks().dictionary_encode()
+        order = np.argsort(words.indices.to_numpy(), kind="stable")
+        self._words, self._names = words.dictionary, languages.dictionary
+        self._sizes = np.bincount(words.indices.to_numpy()).astype(np.int32)
+        self._offsets = offsets_of(self._sizes)
+        self._languages = languages.indices.to_numpy()[order]
+        self._scores = entries["score"].to_numpy()[order]
 
-    def predict(self, texts: pa.ListArray) -> pa.StructArray:
-        """The best language for each list of words, and its probability."""
-        names = [UNDETERMINED, *self.languages.to_pylist()]
-        sums = np.empty((len(texts), len(names)))
-        # No sum is negative, so this wins just where there is no word or no language.
-        sums[:, 0] = np.where(texts.value_lengths().to_numpy() == 0, 1, -1)
+    def look_up(self, texts: pa.ListArray) -> pa.StructArray:
+        """For each list of words, its ``sums`` by language, and the words that are ``missed``."""
+        offsets = offsets_of(texts.value_lengths().to_numpy())
         words = texts.flatten().dictionary_encode()
-        owners = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
-        for column, scores in enumerate(self._word_scores(words.dictionary).T, start=1):
-            sums[:, column] = np.bincount(owners, scores[words.indices.to_numpy()], len(texts))
-        best = sums.argmax(axis=1)
-        odds = np.exp(sums[:, 1:] - sums.max(axis=1, keepdims=True)).sum(axis=1)
-        probability = np.where(best == 0, 0.0, 1 / np.maximum(odds, 1))
-        columns = [pa.array(names).take(best), pa.array(probability)]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
-
-    def _word_scores(self, words: pa.Array) -> np.ndarray:
-        scores = self.tables[_WHOLE_WORD].mean_scores(words, np.arange(len(words)), len(words))
-        for length in range(len(self.tables) - 1, 0, -1):
-            unknown = np.flatnonzero(~scores.any(axis=1))
-            if not unknown.size:
-                break
-            ngrams, owners = _ngrams(words.take(unknown), length)
-            scores[unknown] = self.tables[length].mean_scores(ngrams, owners, len(unknown))
-        return scores
-
-
-def learn_languages(
-    docs: DataFrame,
-    longest_ngram: int = LONGEST_NGRAM,
-    min_frequency: float = MIN_FREQUENCY,
-    max_entries: int = MAX_ENTRIES,
-) -> LanguageModel:
-    """Count the words and n-grams of every document that has a ``lang``, repeated rows included.
-
-    A language knows what makes up at least ``min_frequency`` of its words, or of its n-grams of one
-    length; a rarer word is scored by its n-grams. So a table has at most ``1 / min_frequency``
-    entries per language, whatever the size of the corpus. The model is broadcast, and one of over
-    ``max_entries`` is refused rather than cut.
-    """
+        in_order, places = words.indices.to_numpy(), places_among(words.dictionary, self._words)
+        found = np.flatnonzero(places >= 0)
+        entries = ranges(self._offsets[places[found]], self._sizes[places[found]])
+        entry_words = np.repeat(found, self._sizes[places[found]])
+
+        sums = np.zeros((len(texts), len(self._names)), np.int64)
+        for language in np.unique(self._languages[entries]):
+            is_own, scores = self._languages[entries] == language, np.zeros(len(places), np.int64)
+            scores[entry_words[is_own]] = self._scores[entries[is_own]]
+            sums[:, language] = np.diff(offsets_of(scores[in_order])[offsets])
+        rows, languages = np.nonzero(sums)
+        scored = [self._names.take(languages), sums[rows, languages]]
+        is_missed = places[in_order] < 0
+        columns = {
+            "n_words": texts.value_lengths(),
+            "sums": list_array(
+                pa.StructArray.from_arrays(scored, ["lang", "score"]),
+                offsets_of(np.count_nonzero(sums, axis=1)),
+            ),
+            "missed": list_array(texts.flatten().filter(is_missed), offsets_of(is_missed)[offsets]),
+        }
+        return pa.StructArray.from_arrays(columns.values(), list(columns))
+
+
+def learn_languages(docs: DataFrame, longest_ngram: int = LONGEST_NGRAM) -> LanguageModel:
+    """Count all words and n-grams of every document that has a ``lang``, repeated rows included."""
     occurrences = docs.where("lang IS NOT NULL").select("lang", F.explode(_words()).alias("word"))
-    words = occurrences.groupBy("lang", "word").count()
-    counts = checkpoint(_feature_counts(words, longest_ngram))
-    totals = counts.groupBy("lang", "length").agg(F.sum("count").alias("total"))
-    known = checkpoint(
-        summary_join(counts, totals, ["lang", "length"])
-        .selectExpr("lang", "length", "feature", "count / total AS frequency")
-        .where(F.col("frequency") >= min_frequency)
+    words = materialize(occurrences.groupBy("lang", "word").count())
+    ngrams = _with_ngrams(words, longest_ngram).groupBy("lang", "length", "feature")
+    counts = materialize(ngrams.agg(F.sum("count").alias("count"))).union(
+        words.select("lang", F.lit(_WHOLE_WORD), "word", "count")
     )
-    if (size := known.count()) > max_entries:
-        raise ValueError(f"the model would have {size} entries; raise min_frequency or max_entries")
-    entries = known.toArrow()
-    languages = entries["lang"].unique().sort()
-    by_length = (entries.filter(pc.field("length") == n) for n in range(longest_ngram + 1))
-    return LanguageModel(languages, [FrequencyTable(part, languages) for part in by_length])
-
+    totals = checkpoint(
+        counts.groupBy("lang", "length")
+        .agg(F.sum("count").alias("total"), F.min("count").alias("least"))
+        .selectExpr("*", "min(least / total) OVER (PARTITION BY length) AS rarest")
+    )
+    of_feature = "OVER (PARTITION BY length, feature)"
+    entries = summary_join(counts, totals, ["lang", "length"]).selectExpr(
+        "length",
+        "feature",
+        "lang",
+        f"bigint(ln(count / total / rarest * {_UNKNOWN_PENALTY}) * {_SCORE_UNITS}) AS score",
+        f"sum(count) {of_feature} AS uses",
+        f"lang = min(lang) {of_feature} AS is_first",
+    )
+    languages = totals.selectExpr("count(DISTINCT lang)", "min(lang)").first()
+    return LanguageModel(materialize(entries), longest_ngram, *languages)
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, its probability among the learned languages.
 
-    Only the text is looked at, and nothing is shuffled. A text that is null or has no letter is
-    ``und`` with score 0, and so is every text if no language was learned. Of languages that tie,
-    the first in alphabetical order is named.
+def identify_languages(
+    docs: DataFrame,
+    model: LanguageModel,
+    keep: Sequence[str] | None = None,
+    cache_entries: int = CACHE_ENTRIES,
+) -> DataFrame:
+    """Add ``lang_pred``, and as ``score`` its probability for an average word of the text.
+
+    Only the text is looked at. One that is null or has no letter is ``und`` with score 0, and so is
+    every text if no language was learned. Of languages that tie, the first in alphabetical order is
+    named. Each row gets its result whatever its id.
+
+    The rows are stored and may be shuffled, so it pays to ``keep`` only the columns one needs.
+    At most ``cache_entries`` of the model are broadcast, which changes no prediction and no score.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
-    fields = "lang_pred string, score double"
-    predicted = sliced_udf(spark, lambda texts: shared.value.predict(texts), fields)
-    found = unused_name(docs, "language")
-    return (
-        docs.withColumn(found, predicted(_words()))
-        .withColumns({name: F.col(found)[name] for name in ("lang_pred", "score")})
-        .drop(found)
+    cache = spark.sparkContext.broadcast(_frequent_words(model, cache_entries))
+    look_up = sliced_udf(spark, lambda texts: cache.value.look_up(texts), _LOOKED_UP)
+    row, found, best = (unused_name(docs, name) for name in ("row", "found", "best"))
+    stored = materialize(
+        docs.select(
+            *map(column_named, docs.columns if keep is None else keep),
+            F.monotonically_increasing_id().alias(row),
+            look_up(_words()).alias(found),
+        )
     )
+    sums = _text_sums(stored.select(F.col(row).alias("row"), f"{found}.*"), model)
+    leader = "min_by(lang, (-score, lang)) AS lang, sort_array(collect_list(score)) AS sums"
+    leaders = sums.groupBy("row").agg(F.expr(f"struct({leader})"))
+    prediction = _prediction(F.col(best), F.col(found)["n_words"], model)
+    judged = stored.join(leaders.toDF(row, best), row, "left").withColumns(prediction)
+    return judged.drop(row, found, best)
 
 
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
 
 
-def _feature_counts(words: DataFrame, longest_ngram: int) -> DataFrame:
+def _with_ngrams(words: DataFrame, longest: int) -> DataFrame:
     """N-grams are cut from the distinct words, with a space at either end, not from the texts."""
-    ngrams = (
-        words.selectExpr("lang", "count", "concat(' ', word, ' ') AS word")
-        .selectExpr("*", f"explode(sequence(1, least({longest_ngram}, length(word)))) AS length")
-        .selectExpr("*", "explode(sequence(1, length(word) - length + 1)) AS start")
-        .groupBy("lang", "length", F.expr("substring(word, start, length) AS feature"))
-        .agg(F.sum("count").alias("count"))
+    return (
+        words.selectExpr("*", f"explode(sequence(1, least({longest}, length(word) + 2))) AS length")
+        .selectExpr("*", "explode(sequence(1, length(word) - length + 3)) AS start")
+        .selectExpr("*", "substring(concat(' ', word, ' '), start, length) AS feature")
+    )
+
+
+def _word_entries(model: LanguageModel) -> DataFrame:
+    return model.entries.where(F.col("length") == _WHOLE_WORD).withColumnRenamed("feature", "word")
+
+
+def _frequent_words(model: LanguageModel, entries: int) -> WordCache:
+    """Take whole levels of frequency, of which there are few, for as long as they fit."""
+    words = _word_entries(model).withColumn("level", F.expr("floor(4 * log2(uses))"))
+    levels = sorted(words.groupBy("level").count().collect(), reverse=True)
+    sizes = accumulate(size for _, size in levels)
+    fitting = [level for (level, _), size in zip(levels, sizes, strict=True) if size <= entries]
+    cached = words.where(F.col("level").isin(fitting)).select("word", "lang", "score")
+    return WordCache(cached.toArrow())
+
+
+def _text_sums(looked_up: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``score`` of each ``row`` in each ``lang`` that knows anything of it."""
+    missed = looked_up.select("row", F.explode("missed").alias("word"))
+    scored = counted_join(missed, _word_scores(missed.select("word").distinct(), model), ["word"])
+    parts = looked_up.select("row", F.inline("sums")).unionByName(scored.drop("word"))
+    return parts.groupBy("row", "lang").agg(F.sum("score").alias("score"))
+
+
+def _word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
+    matched = words.join(_word_entries(model), "word", "left")
+    known = materialize(matched.select("word", "lang", "score"))
+    ngrams = _with_ngrams(known.where("lang IS NULL").select("word"), model.longest_ngram)
+    entries = model.entries.where(F.col("length") != _WHOLE_WORD)
+    backed_off = (
+        counted_join(ngrams, entries, ["length", "feature"])
+        .groupBy("word", "length", "lang")
+        .agg(F.sum("score").alias("total"), F.count_if("is_first").alias("firsts"))
+        .selectExpr("*", "max(length) OVER (PARTITION BY word) AS longest")
+        .where("length = longest")
+        .selectExpr("word", "lang", "total div sum(firsts) OVER (PARTITION BY word) AS score")
     )
-    return ngrams.union(words.select("lang", F.lit(_WHOLE_WORD), "word", "count"))
-
-
-def _ngrams(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
-    """All n-grams of the words, and the index of the word that each comes from."""
-    padded = pc.binary_join_element_wise("", words.cast(pa.string()), "", " ")
-    sizes = pc.utf8_length(padded).to_numpy()
-    starts = range(max(sizes.max() - length, 0) + 1)
-    owners = [np.flatnonzero(sizes >= start + length) for start in starts]
-    ngrams = [
-        pc.utf8_slice_codeunits(padded.take(owners[start]), start, start + length)
-        for start in starts
-    ]
-    return pa.concat_arrays(ngrams), np.concatenate(owners)
+    return known.where("lang IS NOT NULL").union(materialize(backed_off))
+
+
+def _prediction(best: Column, n_words: Column, model: LanguageModel) -> dict[str, Column]:
+    """A language that is not among the ``best`` sums has the sum 0."""
+    sums = F.coalesce(best["sums"], F.array())
+    highest = F.coalesce(F.array_max(sums), F.lit(0))
+
+    def odds(total: Column) -> Column:
+        return F.exp((total - highest) / n_words / _SCORE_UNITS)
+
+    of_others = (model.languages - F.size(sums)) * odds(F.lit(0))
+    all_odds = F.aggregate(sums, of_others, lambda so_far, total: so_far + odds(total))
+    is_known = (n_words > 0) & F.lit(model.languages > 0)
+    language = F.coalesce(best["lang"], F.lit(model.first_language))
+    return {
+        "lang_pred": F.when(is_known, language).otherwise(UNDETERMINED),
+        "score": F.when(is_known, 1 / all_odds).otherwise(0.0),
+    }
