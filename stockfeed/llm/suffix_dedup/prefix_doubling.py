@@ -35,7 +35,9 @@ def repeated_stretches(stretches: DataFrame, width: int, seed_bytes: int = SEED_
     """Add ``is_copy``: whether a stretch's first suffix, up to its end, ranks with an earlier one.
 
     One suffix needs just the ranks at multiples of each length, so those are columns of its row.
-    Ranks are compared only under one ``salted`` anchor, and all sorts share a single shuffle.
+    Ranks are compared only under one ``salted`` anchor, and all sorts share a single shuffle. A
+    stretch that is no copy is discarded if the same document has all such under its anchor, unless
+    that ``is_crowded`` and has further pieces.
     """
     longest = width + most_windows(width) - 1
     length = prefix_lengths(longest, seed_bytes)[1]
@@ -47,7 +49,12 @@ def repeated_stretches(stretches: DataFrame, width: int, seed_bytes: int = SEED_
         ranked, length = ranked.withColumns(ranks), 2 * length
         pairs = [list(ranks)[place : place + 2] for place in range(0, len(ranks), 2)]
     first_doc = F.min("doc_id").over(Window.partitionBy("salted", *pairs[0], "size"))
-    return ranked.select(*stretches.columns, (F.col("doc_id") > first_doc).alias("is_copy"))
+    holder = "(if(is_copy, NULL, doc_id)) OVER (PARTITION BY salted)"
+    return (
+        ranked.select(*stretches.columns, (F.col("doc_id") > first_doc).alias("is_copy"))
+        .selectExpr("*", f"min{holder} < max{holder} AS has_rivals")
+        .where("is_copy OR has_rivals OR is_crowded")
+    )
 
 
 def repeated_windows(

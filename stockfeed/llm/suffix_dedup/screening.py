@@ -17,7 +17,7 @@ from stockfeed.llm.suffix_dedup.stretches import cut_texts, most_windows
 from stockfeed.operators.evaluation import let
 from stockfeed.storage.workspace import materialize
 
-# A text is divided into *cells* as wide as a window. A note names the one where its stretch starts.
+# A note names the *cell* where its stretch starts. A cell has as many windows as a stretch at most.
 _NOTE = np.dtype([("owner", "<i8"), ("tag", "<u4"), ("cell", "<i4")])
 # The pieces of a crowded anchor cannot see each other, so their notes get a tag that always passes.
 _CROWDED = 0
@@ -29,12 +29,13 @@ def suspect_parts(texts: DataFrame, width: int, buckets: Buckets, folder: str) -
     Where they lie is stored in ``folder``, which frees the notes' shuffle before the texts join.
     """
     runs = materialize(_runs_of_cells(_suspect_cells(texts, width, buckets)), folder)
-    overhang = most_windows(width) + width - 2
+    cell = most_windows(width)
+    overhang = cell + width - 2
 
     def parts(content: Column) -> Column:
         def part(first: Column, last: Column) -> Column:
-            piece = F.substring(content, first * width + 1, (last - first + 1) * width + overhang)
-            return F.struct((first * width).alias("offset"), piece.alias("bytes"))
+            piece = F.substring(content, first * cell + 1, (last - first + 1) * cell + overhang)
+            return F.struct((first * cell).alias("offset"), piece.alias("bytes"))
 
         return F.zip_with("firsts", "lasts", part)
 
@@ -56,7 +57,7 @@ def _suspect_cells(texts: DataFrame, width: int, buckets: Buckets) -> DataFrame:
             # The lowest bits choose the bucket, and the highest of a least hash are mostly zero.
             notes["tag"] = cut.anchors >> np.uint64(16)
             notes["tag"][shared.value.pieces_of(cut.anchors) > 1] = _CROWDED
-            notes["cell"] = cut.starts // width
+            notes["cell"] = cut.starts // most_windows(width)
             yield notes, shared.value.of(cut)
 
     return by_bucket(texts, address, _with_shared_tags, "owner bigint, cell int")

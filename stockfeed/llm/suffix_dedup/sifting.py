@@ -32,10 +32,11 @@ def stretches_of(
         for cut in cut_texts(batches, width, share, shares):
             salted = shared.value.salted(cut)
             bucket = (salted % shared.value.count).astype(np.int32)
-            address = {"salted": salted.view(np.int64), "bucket": bucket}
+            is_crowded = shared.value.pieces_of(cut.anchors) > 1
+            address = {"salted": salted.view(np.int64), "bucket": bucket, "is_crowded": is_crowded}
             yield pa.record_batch(_columns(cut.stretches(width)) | address)
 
-    return texts.mapInArrow(as_rows, f"{_STRETCH}, salted bigint, bucket int")
+    return texts.mapInArrow(as_rows, f"{_STRETCH}, salted bigint, bucket int, is_crowded boolean")
 
 
 def sift(
@@ -56,9 +57,8 @@ def sift(
         found = _records(distinct, width)
         # The pieces of a crowded anchor cannot see each other, so they must assume rivals.
         is_crowded = shared.value.pieces_of(found["anchor"]) > 1
-        rivals = found.compress(has_rivals(found["anchor"], found["doc_id"]) & ~is_crowded)
-        kept = np.concatenate([_trimmed(rivals, width, rank_bytes), found.compress(is_crowded)])
-        return pa.table(_columns(kept))
+        trimmed = _trimmed(found.compress(~is_crowded), width, rank_bytes)
+        return pa.table(_columns(np.concatenate([trimmed, found.compress(is_crowded)])))
 
     ranked = prefix_doubling.repeated_stretches(stretches, width, seed_bytes)
     of_others = (f"if(is_copy, NULL, {name}) AS {name}" for name in ("anchor", "bytes", "bucket"))
