@@ -99,7 +99,8 @@ def learn_languages(docs: DataFrame, longest_ngram: int = LONGEST_NGRAM) -> Lang
     """Count all words and n-grams of every document that has a ``lang``, repeated rows included."""
     occurrences = docs.where("lang IS NOT NULL").select("lang", F.explode(_words()).alias("word"))
     words = materialize(occurrences.groupBy("lang", "word").count())
-    ngrams = _with_ngrams(words, longest_ngram).groupBy("lang", "length", "feature")
+    by_length = words.selectExpr("*", f"explode(sequence(1, {longest_ngram:d})) AS length")
+    ngrams = _with_ngrams(by_length).groupBy("lang", "length", "feature")
     counts = materialize(ngrams.agg(F.sum("count").alias("count"))).union(
         words.select("lang", F.lit(_WHOLE_WORD), "word", "count")
     )
@@ -159,10 +160,10 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(_WORD), 0)
 
 
-def _with_ngrams(words: DataFrame, longest: int) -> DataFrame:
-    """N-grams are cut from the distinct words, with a space at either end, not from the texts."""
+def _with_ngrams(words: DataFrame) -> DataFrame:
+    """N-grams of a ``length`` are cut from distinct words, with a space at either end."""
     return (
-        words.selectExpr("*", f"explode(sequence(1, least({longest}, length(word) + 2))) AS length")
+        words.where("length <= length(word) + 2")
         .selectExpr("*", "explode(sequence(1, length(word) - length + 3)) AS start")
         .selectExpr("*", "substring(concat(' ', word, ' '), start, length) AS feature")
     )
@@ -191,19 +192,28 @@ def _text_sums(looked_up: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _word_scores(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each step scores what it can, and leaves the words with a null ``lang`` to the next."""
     matched = words.join(_word_entries(model), "word", "left")
-    known = materialize(matched.select("word", "lang", "score"))
-    ngrams = _with_ngrams(known.where("lang IS NULL").select("word"), model.longest_ngram)
-    entries = model.entries.where(F.col("length") != _WHOLE_WORD)
-    backed_off = (
-        counted_join(ngrams, entries, ["length", "feature"])
-        .groupBy("word", "length", "lang")
+    scores = step = materialize(matched.select("word", "lang", "score"))
+    for length in range(model.longest_ngram, 0, -1):
+        if (unknown := step.where("lang IS NULL").select("word")).isEmpty():
+            break
+        step = materialize(_backed_off(unknown, model, length))
+        scores = scores.union(step)
+    return scores.where("lang IS NOT NULL")
+
+
+def _backed_off(words: DataFrame, model: LanguageModel, length: int) -> DataFrame:
+    ngrams = _with_ngrams(words.withColumn("length", F.lit(length)))
+    entries = model.entries.where(F.col("length") == length).drop("length")
+    return (
+        counted_join(ngrams, entries, ["feature"], "left")
+        .groupBy("word", "lang")
         .agg(F.sum("score").alias("total"), F.count_if("is_first").alias("firsts"))
-        .selectExpr("*", "max(length) OVER (PARTITION BY word) AS longest")
-        .where("length = longest")
-        .selectExpr("word", "lang", "total div sum(firsts) OVER (PARTITION BY word) AS score")
+        .selectExpr("*", "sum(firsts) OVER (PARTITION BY word) AS known")
+        .where("lang IS NOT NULL OR known = 0")
+        .selectExpr("word", "lang", "total div nullif(known, 0) AS score")
     )
-    return known.where("lang IS NOT NULL").union(materialize(backed_off))
 
 
 def _prediction(best: Column, n_words: Column, model: LanguageModel) -> dict[str, Column]:
