@@ -11,8 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockfeed.llm.corpus import unused_name
-from stockfeed.operators.skew import summary_join
+from stockfeed.llm.corpus import column_named
+from stockfeed.operators.ordering import cut_into_ranges, with_row_number
+from stockfeed.operators.skew import counted_join, summary_join
 from stockfeed.session import shuffle_partitions
 from stockfeed.storage.workspace import checkpoint
 
@@ -25,19 +26,21 @@ def source_rates(
     temperature: float = TEMPERATURE,
     scale: float = 1.0,
     size: Column | str | None = None,
+    others: float = 0,
 ) -> DataFrame:
     """Return each ``source`` with its ``size``, its ``share`` of the mix and its ``rate``.
 
     Sizes count documents, or sum ``size`` (a token count, say) with null as 0. The mix is expected
     to be ``scale`` times the size of the corpus. Shares follow ``weights`` among the sources that
-    are present, and a source that is not named gets none. Without ``weights`` they follow
-    ``size ** (1 / temperature)``, which favours small sources. The null source is a source like
-    any other, named by ``None``. A source of size 0 has rate 0.
+    are present, and each that is not named has the weight ``others``. Without ``weights`` they
+    follow ``size ** (1 / temperature)``, which favours small sources. The null source is a source
+    like any other, named by ``None``. A source of size 0 has rate 0.
     """
-    if temperature <= 0 or not all(0 <= x < math.inf for x in (scale, *(weights or {}).values())):
+    factors = scale, others, *(weights or {}).values()
+    if temperature <= 0 or not all(0 <= factor < math.inf for factor in factors):
         raise ValueError("temperature must be positive; scale and weights finite and not negative")
     total = F.count("*") if size is None else F.coalesce(F.sum(size), F.lit(0))
-    weight = F.pow("size", 1 / temperature) if weights is None else _named_weight(weights)
+    weight = F.pow("size", 1 / temperature) if weights is None else _named_weight(weights, others)
     sources = checkpoint(
         docs.groupBy("source")
         .agg(total.cast("double").alias("size"))
@@ -49,35 +52,40 @@ def source_rates(
     return sources.select("source", "size", share.alias("share"), rate.alias("rate"))
 
 
-def mix_sources(docs: DataFrame, rates: DataFrame | None = None, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, rates: DataFrame | None = None, seed: int = 0, places: bool = True
+) -> DataFrame:
     """Repeat or omit each document by its source's rate, and return the rows in random order.
 
     ``rates`` has a row per ``source``, and defaults to ``source_rates(docs)``; a source without one
-    is omitted. The result has the columns of ``docs``. Its rows and their order depend on the seed,
-    not on the partitioning. Null ids and texts are drawn like any other; rows that agree in both
-    draw alike.
+    is omitted. If ``places`` are wanted, each row gains its ``copy_no`` from 1, and a ``position``
+    from 0 to 1 by which a stored mix is put in order again. The rows and their order depend on the
+    seed, not on the partitioning. Null ids and texts are drawn like any other, and each of several
+    equal rows is drawn on its own.
     """
     if rates is None:
         rates = source_rates(docs)
-    working = ("source_key", "rate", "copies", "copy", "place")
-    source, rate, count, copy, place = (unused_name(docs, name) for name in working)
-    # Unlike null sources themselves, structs of them are equal in a join.
-    key = F.struct(F.col("source").alias("name"))
-    rated = summary_join(
-        docs.withColumn(source, key), rates.select(key, "rate").toDF(source, rate), [source]
+    # Unlike null sources and ids themselves, structs of them are equal in a join.
+    source = F.struct("source").alias("source")
+    packed = docs.select(
+        F.struct(*map(column_named, docs.columns)).alias("doc"),
+        F.struct("doc_id").alias("id"),
+        F.xxhash64("text").alias("text_hash"),
+        source,
     )
-    drawn = poisson_quantile(_uniform(F.lit(seed), "doc_id", "text"), F.col(rate))
-    numbers = F.slice(F.sequence(F.lit(0), count), 2, count)
+    row = F.lit(seed).cast("long"), "id", "text_hash", "repeat"
     copies = (
-        rated.withColumn(count, drawn)
-        .withColumn(copy, F.explode(numbers))
-        .withColumn(place, _uniform(F.lit(seed), "doc_id", "text", copy))
-        .drop(source, rate, count, copy)
+        summary_join(_with_repeat_numbers(packed), rates.select(source, "rate"), ["source"])
+        .withColumn("copies", poisson_quantile(_uniform(*row), F.col("rate")))
+        .withColumn("copy_no", F.expr("explode(slice(sequence(0L, copies), 2, copies))"))
+        .select("doc", "copy_no", _uniform(*row, "copy_no").alias("position"))
     )
-    # The places are uniform, so equal ranges of them are balanced without sampling.
+    # The positions are uniform, so equal ranges of them are balanced without sampling.
     ranges = shuffle_partitions(docs.sparkSession)
-    ranged = copies.repartitionById(ranges, (F.col(place) * ranges).cast("int"))
-    return ranged.sortWithinPartitions(place).drop(place)
+    ranged = copies.repartitionById(ranges, (F.col("position") * ranges).cast("int"))
+    added = ["copy_no", "position"] if places else []
+    own = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    return ranged.sortWithinPartitions("position").select(*own, *added)
 
 
 def poisson_quantile(probability: Column, mean: Column) -> Column:
@@ -99,14 +107,28 @@ def poisson_quantile(probability: Column, mean: Column) -> Column:
     return F.aggregate(counts, state(F.lit(0), -mean, probability - F.exp(-mean)), step)["count"]
 
 
+def _with_repeat_numbers(packed: DataFrame) -> DataFrame:
+    """Number the rows that agree in id and text. Only those whose id is not unique are sorted."""
+    repeated = checkpoint(packed.groupBy("id").count().where("count > 1").select("id"))
+    once = F.lit(1).cast("long")
+    if repeated.isEmpty():
+        return packed.withColumn("repeat", once)
+    unique, shared = (counted_join(packed, repeated, ["id"], x) for x in ("left_anti", "left_semi"))
+    # The partition's number lets a range end even between rows that agree in everything.
+    ties = shared.selectExpr("*", "xxhash64(string(doc)) AS rest", "spark_partition_id() AS origin")
+    ranged = cut_into_ranges(ties, "id", "text_hash", "rest", "origin")
+    numbered = with_row_number(ranged, "repeat", ["id", "text_hash"], many_groups=True)
+    return unique.withColumn("repeat", once).unionByName(numbered.select(*packed.columns, "repeat"))
+
+
 def _uniform(*values: Column | str) -> Column:
     """A number from 0 up to 1, the same for the same values."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
 
 
-def _named_weight(weights: Mapping[str | None, float]) -> Column:
+def _named_weight(weights: Mapping[str | None, float], others: float) -> Column:
     named = {name: float(weight) for name, weight in weights.items() if name is not None}
     by_name = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
     listed = F.try_element_at(by_name.cast("map<string, double>"), F.col("source"))
-    unnamed = F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(0.0)
-    return F.coalesce(listed, unnamed)
+    of_null = F.when(F.col("source").isNull(), float(weights.get(None, others)))
+    return F.coalesce(listed, of_null, F.lit(float(others)))

@@ -1,5 +1,7 @@
 """Each operator applied to the whole corpus in a folder, with a row of findings per document."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from stockfeed.llm.alignment import PieceVocabulary, TokenizerPair, align_tokens
 from stockfeed.llm.corpus import is_held_out, read_corpus, stored_bytes
 from stockfeed.llm.exact_dedup import find_copies
 from stockfeed.llm.language_id import identify_languages, learn_languages
-from stockfeed.llm.mixing import mix_sources
+from stockfeed.llm.mixing import mix_sources, source_rates
 from stockfeed.llm.secret_scan import SIGNATURES, find_secrets
 from stockfeed.llm.simhash import find_near_copies
 from stockfeed.llm.suffix_dedup import remove_repeats
@@ -22,6 +24,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 PIECES_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 
+# The target share of some sources in the mix, where any other source has 1.
+SOURCE_WEIGHTS = {"src0": 4.0, "src1": 3.0, "src2": 2.0, "src3": 0.5}
+
 URL_RULES = (
     Rule("allow", "org", "/"),
     Rule("block", "example.org", "/es/"),
@@ -34,14 +39,17 @@ URL_RULES = (
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Encode and decode every text, and give digests of the ids and of the decoded bytes."""
+    """Encode and decode every text, and give digests of its ids, bytes and offsets."""
     vocabulary = Vocabulary.from_ranks(tokenizer_file(RANKS_FILE, tokenizer_dir))
-    encoded = bpe.encode(read_corpus(spark, data_dir), vocabulary, offsets=False)
-    return bpe.decode(encoded.select("doc_id", "token_ids"), vocabulary).selectExpr(
+    encoded = bpe.encode(read_corpus(spark, data_dir), vocabulary).selectExpr(
+        "doc_id", "token_ids", "xxhash64(token_starts, token_ends) AS offsets"
+    )
+    return bpe.decode(encoded, vocabulary).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(concat_ws(' ', CAST(token_ids AS array<string>)), 256) AS ids_sha256",
         "sha2(decoded_bytes, 256) AS decoded_sha256",
+        "lower(lpad(hex(offsets), 16, '0')) AS offsets_xxh64",
     )
 
 
@@ -60,9 +68,12 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shuffle the corpus into a mix that weights each source by the square root of its size."""
-    return mix_sources(read_corpus(spark, data_dir))
+def source_mix(
+    spark: SparkSession, data_dir: str, weights: Mapping[str | None, float] = SOURCE_WEIGHTS
+) -> DataFrame:
+    """Shuffle the corpus into a mix of its own size, whose sources have these relative shares."""
+    docs = read_corpus(spark, data_dir)
+    return mix_sources(docs, source_rates(docs, weights, others=1))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +111,7 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a model learned from those not held out."""
     docs = read_corpus(spark, data_dir)
     model = learn_languages(docs.where(~is_held_out()))
-    return identify_languages(docs, model).select(
+    return identify_languages(docs, model, keep=["doc_id"]).select(
         "doc_id", is_held_out().alias("held_out"), "lang_pred", "score"
     )
 
