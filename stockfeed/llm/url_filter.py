@@ -10,8 +10,9 @@ from typing import Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockfeed.llm.urls import address_of, alias_hrefs, host_and_parents, resolve
+from stockfeed.llm.urls import address_of, alias_hrefs, host_and_parents, normal_form, resolve
 from stockfeed.operators.components import connected_components
+from stockfeed.operators.evaluation import let
 from stockfeed.operators.skew import balanced_join, summary_join
 from stockfeed.storage.workspace import checkpoint
 
@@ -70,11 +71,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
 
 def _alias_links(located: DataFrame, redirects: DataFrame | None) -> DataFrame:
+    """Links between normal forms, and from each page that is spelled otherwise to its own."""
     written = located.select("address", F.explode("hrefs").alias("href"))
     links = written.select("address", resolve(F.col("href"), F.col("address")).alias("target"))
     if redirects is not None:
         moved = redirects.select(address_of(F.col("url")).alias("address"), "location").dropna()
         links = links.union(moved.select("address", resolve(F.col("location"), F.col("address"))))
+    normal = links.select(*(let(F.col(end), normal_form).alias(end) for end in links.columns))
+    spellings = located.select("address", normal_form(F.col("address")))
+    links = normal.union(spellings)
     return links.where("address.host != '' AND target.host != '' AND address != target")
 
 

@@ -24,6 +24,13 @@ def address_of(url: Column) -> Column:
     return _address(F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path, query)
 
 
+def normal_form(address: Column) -> Column:
+    """The same address with ``/`` for an empty path, and without ``.`` and ``..`` segments."""
+    path = address["path"]
+    dotless = F.when(path.contains("/."), _without_dot_segments(path)).otherwise(path)
+    return _address(address["host"], F.when(path == "", "/").otherwise(dotless), address["query"])
+
+
 def host_and_parents(host: Column) -> Column:
     """``a.b.c``, ``b.c`` and ``c``, for ``a.b.c``."""
     return F.regexp_extract_all(host, F.lit(r"(?s)(?:^|(?<=\.))(?=(.*))"), 1)
