@@ -8,8 +8,9 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
+from stockfeed.llm.edit_likeness import compare_edits, with_next_document
 from stockfeed.llm.order_minhash import CHARACTERS, OrderMinHash, fingerprint, likeness
-from tests.llm.corpora import prose
+from tests.llm.corpora import documents, prose, spark_hash
 from tests.support.plans import plan_of
 from tests.support.tables import rows_of
 
@@ -78,3 +79,37 @@ def test_fingerprints_agree_exactly_where_the_words_do(odd_docs):
 def test_texts_with_fewer_kmers_than_a_tuple_have_signatures(spark):
     pairs = [("", ""), ("a", "a"), ("", "a"), ("a b", "b a")]
     assert measured(spark, pairs, OrderMinHash(k=1, tuple_size=3)) == [1, 1, 0, 0]
+
+
+def plain_signature(text: str) -> list[int]:
+    """Order all numbered k-mers for each entry, and hash the first two in the order of the text."""
+
+    def short_hash(*values) -> int:
+        return spark_hash(*values) >> 32
+
+    kmers = [
+        (short_hash(short_hash(bytes(4), *kmer), number.to_bytes(4, "little")), position)
+        for (kmer, number), position in numbered_kmers(text.split(), 5).items()
+    ]
+    signature = []
+    for entry in range(32):
+        order = {x: -1 if x >> 27 == entry else spark_hash(x, entry) for x, _ in kmers}
+        least = sorted(kmers, key=lambda kmer, order=order: (order[kmer[0]], kmer))[:2]
+        signature.append(short_hash(*(x for x, _ in sorted(least, key=lambda kmer: kmer[1]))))
+    return signature
+
+
+def test_signatures_and_likenesses_are_those_of_plain_python(spark):
+    def alike(first: str, second: str) -> float:
+        return sum(map(int.__eq__, plain_signature(first), plain_signature(second))) / 32
+
+    texts = ["", "one", "of " * 50, prose(1, 300), prose(1, 280), *(prose(n, n) for n in range(30))]
+    paired = with_next_document(documents(spark, enumerate(texts)))
+    rows = rows_of(compare_edits(paired.selectExpr("*", "text || ' more' AS edited_text")))
+
+    assert len(rows) == len(texts)
+    for row in rows:
+        text, following = texts[row["doc_id"]], texts[row["doc_id"] - 1]
+        assert row["fingerprint"] == "".join(f"{entry:08x}" for entry in plain_signature(text))
+        assert row["near_edited"] == alike(text, f"{text} more")
+        assert row["near_next"] == alike(text, following)
