@@ -1,13 +1,14 @@
 """Logistic regression on sparse binary features, with probabilities as targets."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
 
 MAX_ITERATIONS = 100
 PENALTY = 1.0
+FOLDS = 3
 
 _TOLERANCE = 1e-4
 
@@ -27,6 +28,11 @@ class Features(NamedTuple):
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.columns, values[self.rows], self.shape[1])
 
+    def of_rows(self, is_wanted: np.ndarray) -> "Features":
+        cells, numbers = is_wanted[self.rows], np.cumsum(is_wanted) - 1
+        shape = np.count_nonzero(is_wanted), self.shape[1]
+        return Features(numbers[self.rows[cells]], self.columns[cells], shape)
+
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
@@ -36,7 +42,7 @@ def fit_logistic(
     features: Features,
     targets: np.ndarray,
     base_log_odds: float,
-    penalty: float = PENALTY,
+    penalty: float | np.ndarray = PENALTY,
     max_iterations: int = MAX_ITERATIONS,
 ) -> np.ndarray:
     """The weights, added to ``base_log_odds``, with the least L2-penalized cross-entropy.
@@ -67,6 +73,26 @@ def fit_logistic(
     return weights
 
 
+def cross_validated_penalty(
+    features: Features,
+    targets: np.ndarray,
+    base_log_odds: float,
+    penalties: Iterable[np.ndarray],
+    is_tested: np.ndarray,
+) -> np.ndarray:
+    """The first penalty that best predicts the tested rows when a fit leaves them out."""
+    folds = [np.arange(len(targets)) % FOLDS == fold for fold in range(FOLDS)]
+
+    def misfit(penalty: np.ndarray) -> float:
+        log_odds = np.full(len(targets), base_log_odds)
+        for is_out in folds:
+            others = features.of_rows(~is_out), targets[~is_out]
+            log_odds += is_out * features.times(fit_logistic(*others, base_log_odds, penalty))
+        return (np.logaddexp(0, log_odds) - targets * log_odds) @ is_tested
+
+    return min(penalties, key=misfit)
+
+
 def _solve(multiply: Callable[[np.ndarray], np.ndarray], goal: np.ndarray) -> np.ndarray:
     """Solve a positive definite system to about 1% by conjugate gradients."""
     solution, rest, direction = np.zeros_like(goal), goal, goal

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stockfeed.llm.batches import SLICE_BYTES, bounded_parts, list_array, offsets_of, sliced_udf
 from stockfeed.llm.corpus import whole_text
 from stockfeed.llm.toxicity.label_model import LabelModel, fit_label_model
-from stockfeed.llm.toxicity.linear import Features, fit_logistic
+from stockfeed.llm.toxicity.linear import PENALTY, Features, cross_validated_penalty, fit_logistic
 from stockfeed.llm.toxicity.scoring import FeatureSpace, ToxicityModel
 from stockfeed.llm.toxicity.voters import DEFAULT_VOTERS, Voters
 from stockfeed.llm.toxicity.words import Words
@@ -28,6 +28,9 @@ _LEAST_EVIDENCE = 9.0
 # Each different word of a stem is a mention of it, but no single text may make a stem telling.
 _MENTIONS_PER_TEXT = 3
 
+# The given voters were not picked for fitting the labels, so they may need less restraint.
+_VOTER_PENALTIES = (PENALTY, PENALTY / 10)
+
 _FAMILY_HASHES = 4
 _FAMILY_SHINGLE = 5
 
@@ -52,15 +55,21 @@ def learn_toxicity(
     known = _one_label_per_document(labels, texts)
     examples = checkpoint(_without_near_copies(checkpoint(_sample(texts, known, max_examples))))
 
-    voters = _with_mined_lexicons(voters, examples.where("toxic IS NOT NULL"))
+    given, voters = voters.names, _with_mined_lexicons(voters, examples.where("toxic IS NOT NULL"))
     label_model = _fit_to_votes(texts, known, voters)
     inferred = sliced_udf(docs.sparkSession, partial(_posteriors, voters, label_model), "double")
-    taught = checkpoint(examples.withColumn("toxic", F.coalesce("toxic", inferred(F.col("text")))))
+    flagged = examples.selectExpr("*", "toxic IS NOT NULL AS is_labelled")
+    taught = checkpoint(flagged.withColumn("toxic", F.coalesce("toxic", inferred(F.col("text")))))
 
     space = FeatureSpace(_telling_terms(taught)["term"].combine_chunks(), voters)
-    features, targets = _training_set(taught, space)
+    features, targets, is_labelled = _training_set(taught, space)
     base_log_odds = math.log((targets.sum() + 0.1) / ((1 - targets).sum() + 1))
-    weights = fit_logistic(features, targets, base_log_odds)
+    places = [len(space.terms) + voters.names.index(name) for name in given]
+    is_given = np.isin(np.arange(space.size), places)
+    penalties = (np.where(is_given, penalty, PENALTY) for penalty in _VOTER_PENALTIES)
+    # Posteriors come from the votes, so only real labels can tell how far to trust those.
+    penalty = cross_validated_penalty(features, targets, base_log_odds, penalties, is_labelled)
+    weights = fit_logistic(features, targets, base_log_odds, penalty)
     return ToxicityModel(space, base_log_odds, weights, label_model)
 
 
@@ -173,13 +182,16 @@ def _posteriors(voters: Voters, label_model: LabelModel, texts: pa.Array) -> pa.
     return pa.array(label_model.posterior(voters.votes(Words(texts))))
 
 
-def _training_set(taught: DataFrame, space: FeatureSpace) -> tuple[Features, np.ndarray]:
+def _training_set(
+    taught: DataFrame, space: FeatureSpace
+) -> tuple[Features, np.ndarray, np.ndarray]:
     listed = sliced_udf(taught.sparkSession, partial(_feature_lists, space), "array<bigint>")
-    examples = taught.select("draw", "toxic", listed(F.col("text")).alias("features"))
+    examples = taught.withColumn("features", listed(F.col("text"))).drop("text")
     table = examples.toArrow().sort_by("draw")
     lists = table["features"].combine_chunks()
     cells = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
-    return Features(*cells, (len(lists), space.size)), table["toxic"].to_numpy()
+    features = Features(*cells, (len(lists), space.size))
+    return features, table["toxic"].to_numpy(), table["is_labelled"].to_numpy()
 
 
 def _feature_lists(space: FeatureSpace, texts: pa.Array) -> pa.ListArray:

@@ -1,15 +1,17 @@
 """The label model recovers known voters, and the classifier finds held-out toxic texts."""
 
+import math
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from stockfeed.llm import queries
 from stockfeed.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity
 from stockfeed.llm.toxicity.label_model import fit_label_model
-from stockfeed.llm.toxicity.linear import Features, fit_logistic, sigmoid
+from stockfeed.llm.toxicity.linear import Features, cross_validated_penalty, fit_logistic, sigmoid
 from stockfeed.llm.toxicity.voters import DEFAULT_VOTERS
 from stockfeed.llm.toxicity.words import Words
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
@@ -43,6 +45,40 @@ def test_unseen_forms_are_caught_and_odd_rows_are_left_alone(spark, model):
     assert tuples_of(drop_toxic(docs, model)) == tuples_of(documents(spark, clean))
 
 
+def test_votes_posteriors_and_scores_are_those_of_plain_python(spark, model):
+    def terms_of(word: str) -> set[str]:
+        return {word, *(f"{word[:size]}*" for size in (4, 5, 6, 7) if len(word) >= size)}
+
+    def likelihood(label: int, votes: list[int]) -> float:
+        joint, parents = model.label_model.joint[label], model.label_model.parents
+        given_parent = (
+            joint[v, votes[v], p, votes[p]] / joint[p, votes[p], p, votes[p]]
+            for v, p in enumerate(parents)
+        )
+        return joint[0, votes[0], 0, votes[0]] * math.prod(given_parent)
+
+    # Made up for the test.
+    rude = [abusive(3), "ZORGING blarf", "Shut up, you idiots and morons", "I will hurt you, f**k"]
+    voters = model.features.voters
+    for row in rows_of(score_toxicity(documents(spark, [*ODD_DOCUMENTS, *enumerate(rude)]), model)):
+        text = row["text"] or ""
+        pieces = set(regex.split(r"[ \t-\r]+", text.lower()))
+        words = [*map(terms_of, {x for piece in pieces for x in regex.split(r"[^\pL\pM]+", piece)})]
+        lexicons = (lexicon.to_pylist() for lexicon in voters.lexicons.values())
+        hits = [sum(not terms.isdisjoint(lexicon) for terms in words) for lexicon in lexicons]
+        votes = [int(count >= least) for count in hits for least in (1, 2)]
+        votes += [int(bool(regex.search(pattern, text))) for pattern in voters.patterns.values()]
+        posterior = likelihood(1, votes) / (likelihood(0, votes) + likelihood(1, votes))
+        terms = set().union(*words)
+        features = [term in terms for term in model.features.terms.to_pylist()] + votes
+        features += [len(words) >= step for step in (0, 16, 64, 256, 1024, 4096)]
+
+        assert voters.votes(Words(pa.array([text]))).tolist() == [votes]
+        assert model.label_model.posterior(np.array([votes])) == pytest.approx([posterior])
+        log_odds = model.base_log_odds + sum(model.weights * features)
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
 def test_without_labels_the_voters_teach_words_that_they_do_not_know(spark):
     # Made up for the test.
     insults = ["you idiot, shut up", "pathetic loser", "stupid scum", "damn moron"]
@@ -92,6 +128,18 @@ def test_the_classifier_minimizes_its_loss():
     assert np.abs(gradient).max() < 0.05
 
 
+def test_cross_validation_restrains_noise_but_not_a_telling_feature():
+    dice = np.random.default_rng(3)
+    dense, tested = dice.random((300, 40)) < 0.1, np.ones(300, bool)
+    features = Features(*np.nonzero(dense), dense.shape)
+
+    def chosen(targets: np.ndarray, is_tested: np.ndarray) -> float:
+        return cross_validated_penalty(features, 1.0 * targets, -2.2, [10, 0.1], is_tested)
+
+    assert chosen(dense[:, 0], tested) == 0.1
+    assert chosen(dice.random(300) < 0.1, tested) == chosen(dense[:, 0], ~tested) == 10
+
+
 def test_held_out_documents_are_judged_as_they_are_labelled(spark, sample_root):
     folder = f"{sample_root}/sf0.1"
     labels = {row["doc_id"]: row["toxic"] for row in table_rows(folder, "labels")}
