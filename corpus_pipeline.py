@@ -5,9 +5,14 @@
 Toxic documents go first, then exact and near copies. The rest is mixed to the target weights of its
 sources and encoded. Each stage's result is stored before the next stage reads it, so a lost
 executor costs no more than part of one stage.
+
+Every stage reads texts of any length whole, passes extra columns through whatever their names, and
+turns an empty table into an empty table.
 """
 
 import argparse
+import json
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,38 +20,60 @@ from pyspark.sql import functions as F
 from stockfeed.llm import bpe
 from stockfeed.llm.corpus import is_held_out, read_corpus
 from stockfeed.llm.exact_dedup import drop_copies
-from stockfeed.llm.mixing import mix_sources
-from stockfeed.llm.queries import RANKS_FILE
+from stockfeed.llm.mixing import mix_sources, source_rates
+from stockfeed.llm.queries import RANKS_FILE, SOURCE_WEIGHTS
 from stockfeed.llm.simhash import drop_near_copies
 from stockfeed.llm.toxicity import drop_toxic, learn_toxicity
 from stockfeed.llm.vocabulary import Vocabulary, tokenizer_file
 from stockfeed.session import build_session
-from stockfeed.storage.workspace import materialize
+from stockfeed.storage.files import FileSystem
+from stockfeed.storage.workspace import materialize, shared_folder
+
+Weights = Mapping[str | None, float]
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that is trained on these documents and their labels."""
+    """Drop what a classifier rejects that is trained on these documents and their labels.
+
+    Null and empty texts stay. A row is judged by its whole text alone, so repeats share their fate.
+    """
     model = learn_toxicity(docs.where(~is_held_out()), read_corpus(spark, sf_dir, "labels"))
     return drop_toxic(docs, model)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ only in white space."""
+    """Keep one of the documents that differ only in white space.
+
+    That is the longest, then the one with the smallest id, null last. Of repeated rows one stays,
+    and so does one of all the null, empty and blank texts.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that their SimHash fingerprints connect."""
+    """Keep one of the documents that their SimHash fingerprints connect.
+
+    That is the one with the smallest id, null last. Of repeated rows one stays, and so does one of
+    all the texts without a word.
+    """
     return drop_near_copies(docs)
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weight each source by the square root of its size, and shuffle."""
-    return mix_sources(docs)
+def mix(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, weights: Weights = SOURCE_WEIGHTS
+) -> DataFrame:
+    """Give the sources their target shares, a source that is not named weighing 1, and shuffle.
+
+    A null source is a source. Null ids and texts are drawn like any other, and repeats one by one.
+    """
+    return mix_sources(docs, source_rates(docs, weights, others=1), places=False)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and their number, ``n_tokens``."""
+    """Replace each text by its ``token_ids`` and their number, ``n_tokens``.
+
+    Every row stays, a null or empty text with no tokens. Input columns of those names are replaced.
+    """
     vocabulary = Vocabulary.from_ranks(tokenizer_file(RANKS_FILE))
     encoded = bpe.encode(docs, vocabulary, offsets=False)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
@@ -61,21 +88,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, weights: Weights = SOURCE_WEIGHTS) -> DataFrame:
     """Apply all stages to the ``documents`` in a folder, which also holds their ``labels``."""
-    docs = read_corpus(spark, sf_dir)
-    *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    docs, shared = read_corpus(spark, sf_dir), shared_folder(spark)
+    *filters, mixing, encoding = (stage for _, stage in STAGES)
+    with FileSystem(spark, shared).scratch(shared) as scratch:
+        for stage in filters:
+            docs = materialize(stage(spark, docs, sf_dir), scratch)
+        mixed = materialize(mixing(spark, docs, sf_dir, weights))
+    return encoding(spark, mixed, sf_dir)
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder of the documents and their labels")
     parser.add_argument("output", help="a new folder for the encoded documents")
+    parser.add_argument("--weights", type=json.loads, default=SOURCE_WEIGHTS, help='{"web": 2.5}')
     options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.output)
+    run(build_session(), options.data_dir, options.weights).write.parquet(options.output)
 
 
 if __name__ == "__main__":
