@@ -1,13 +1,13 @@
 """Exact token counts from a two-tier lookup of pre-token lengths, where the texts are read.
 
-The first tier is a broadcast hash table of the corpus's frequent pre-tokens. What it misses goes to
-a cache in each Python worker, and only what that misses is encoded. The tiers decide how fast a
-count is, never what it is.
+The first tier is a broadcast hash table of frequent pre-tokens. What it misses goes to a cache in
+each Python worker, and only what that misses is encoded. The tiers decide how fast a count is,
+never what it is. The texts are read once, and nothing is shuffled.
 """
 
 import re
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,20 +15,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockfeed.llm.batches import list_array, offsets_of, sliced_udf, slices
+from stockfeed.llm.batches import list_array, offsets_of, sliced_udf
 from stockfeed.llm.corpus import whole_text
 from stockfeed.llm.length_table import LONGEST_KEY, LengthTable
 from stockfeed.llm.pretokens import pretokenize
 from stockfeed.llm.vocabulary import Vocabulary
-from stockfeed.storage.workspace import ship_package
 
 TABLE_ENTRIES = 1 << 16
 CACHE_ENTRIES = 1 << 19
 
 _LONGEST_CACHED = 64
-_SUMMARIES_PER_MERGE = 64
-_SUMMARY = "pieces array<binary>, counts array<bigint>"
-_COUNTS = pa.schema({"piece": pa.binary(), "count": pa.int64()})
 
 
 def count_tokens(
@@ -40,12 +36,12 @@ def count_tokens(
     """Add ``n_bytes`` in UTF-8 and ``n_tokens``, as the tokenizers library counts them.
 
     No special token is added, and the string of one inside a text counts as one token. A null or
-    empty text counts 0, and each row is counted whatever its id. Without a ``table`` from
-    ``frequent_lengths``, which may come from any corpus, an extra pass over ``docs`` builds one.
+    empty text counts 0, and each row is counted whatever its id. The ``table`` comes from
+    ``frequent_lengths``, by default without examples.
     """
     spark = docs.sparkSession
     if table is None:
-        table = frequent_lengths(docs, vocabulary)
+        table = frequent_lengths(vocabulary)
     counter = spark.sparkContext.broadcast(TokenCounter(vocabulary, table, cache_entries))
     counted = sliced_udf(spark, lambda texts: counter.value.count(texts), "bigint")
     n_bytes = F.octet_length(whole_text()).cast("long")
@@ -53,22 +49,18 @@ def count_tokens(
 
 
 def frequent_lengths(
-    docs: DataFrame, vocabulary: Vocabulary, entries: int = TABLE_ENTRIES
+    vocabulary: Vocabulary, examples: Sequence[str] = (), entries: int = TABLE_ENTRIES
 ) -> LengthTable:
-    """A table of the most frequent pre-tokens of all ``docs``: 2.2 MB by default, for any corpus.
+    """A table of frequent pre-tokens, which takes 2.2 MB by default and no pass over the corpus.
 
-    Each task hands in a single summary of ``entries`` counters, and these are merged in a tree.
+    Those of any ``examples`` come first, by their counts. The vocabulary's own tokens follow, which
+    became tokens by being the most frequent strings of a large corpus.
     """
-    ship_package(docs.sparkSession)
-    texts = docs.select(whole_text())
-    summaries = texts.mapInArrow(partial(_summarize_texts, entries=entries), _SUMMARY)
-    tasks = texts.rdd.getNumPartitions()
-    while tasks > 1:
-        tasks = -(-tasks // _SUMMARIES_PER_MERGE)
-        merge = partial(_merge_summaries, entries=entries)
-        summaries = summaries.repartition(tasks).mapInArrow(merge, _SUMMARY)
-    frequent = _most_frequent(map(_as_counts, summaries.toArrow().to_batches()), entries)
-    pieces = frequent["piece"].combine_chunks()
+    seen, _ = pretokenize(pa.array(examples, pa.string()))
+    by_count = seen.dictionary.take(np.argsort(-np.bincount(seen.indices.to_numpy())))
+    candidates = dict.fromkeys([*by_count.to_pylist(), *vocabulary.token_bytes.to_pylist()])
+    usable = (x for x in candidates if x and x[:LONGEST_KEY].decode(errors="ignore").encode() == x)
+    pieces = pa.array(islice(usable, entries), pa.binary())
     return LengthTable(pieces, vocabulary.encode_pieces(pieces).value_lengths().to_numpy())
 
 
@@ -107,38 +99,3 @@ class TokenCounter:
         if len(self._cache) > self._cache_entries:
             self._cache.clear()
         return lengths
-
-
-def _summarize_texts(batches: Iterator[pa.RecordBatch], entries: int) -> Iterator[pa.RecordBatch]:
-    counts = (_piece_counts(texts) for batch in batches for texts in slices(batch.column(0)))
-    yield _as_summary(_most_frequent(counts, entries))
-
-
-def _merge_summaries(batches: Iterator[pa.RecordBatch], entries: int) -> Iterator[pa.RecordBatch]:
-    rows = (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
-    yield _as_summary(_most_frequent(map(_as_counts, rows), entries))
-
-
-def _piece_counts(texts: pa.Array) -> pa.Table:
-    pieces, _ = pretokenize(texts)
-    counts = pa.table([pieces.dictionary, np.bincount(pieces.indices.to_numpy())], schema=_COUNTS)
-    return counts.filter(pc.less_equal(pc.binary_length(pieces.dictionary), LONGEST_KEY))
-
-
-def _most_frequent(counts: Iterable[pa.Table], entries: int) -> pa.Table:
-    kept = _COUNTS.empty_table()
-    for more in counts:
-        groups = pa.concat_tables([kept, more]).group_by("piece", use_threads=False)
-        sums = groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
-        kept = sums.take(pc.sort_indices(sums, [("count", "descending")])[:entries])
-    return kept
-
-
-def _as_summary(counts: pa.Table) -> pa.RecordBatch:
-    whole = np.array([0, counts.num_rows])
-    lists = [list_array(counts[name].combine_chunks(), whole) for name in _COUNTS.names]
-    return pa.record_batch(lists, names=["pieces", "counts"])
-
-
-def _as_counts(summaries: pa.RecordBatch) -> pa.Table:
-    return pa.table([column.flatten() for column in summaries.columns], schema=_COUNTS)

@@ -15,7 +15,7 @@ from stockfeed.llm import bpe, queries
 from stockfeed.llm.length_table import LengthTable
 from stockfeed.llm.token_counts import TokenCounter, count_tokens, frequent_lengths
 from stockfeed.llm.vocabulary import Vocabulary, tokenizer_file
-from tests.llm.corpora import ODD_DOCUMENTS, documents
+from tests.llm.corpora import ODD_DOCUMENTS, documents, spark_hash
 from tests.support.plans import plan_of
 from tests.support.tables import rows_of, table_rows, tuples_of
 
@@ -83,12 +83,16 @@ def test_broken_utf8_is_encoded_as_a_replacement_character(spark, ranked_vocabul
     assert row["token_ids"] == by_ranks().encode_ordinary("a\ufffd")
 
 
-def test_the_round_trip_digests_ids_and_bytes_without_a_shuffle(spark, sample_dir):
+def test_the_round_trip_digests_ids_bytes_and_offsets_without_a_shuffle(
+    spark, sample_dir, ranked_vocabulary
+):
     encoding, expected = by_ranks(), Counter()
     for row in table_rows(sample_dir, "documents"):
         ids = encoding.encode_ordinary(row["text"])
         digests = (sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), row["text"]))
-        expected[row["doc_id"], len(ids), *digests] += 1
+        starts, ends = zip(*ranked_vocabulary.tokenizer.encode(row["text"]).offsets, strict=True)
+        offsets = spark_hash(*(offset.to_bytes(4, "little") for offset in starts + ends))
+        expected[row["doc_id"], len(ids), *digests, f"{offsets:016x}"] += 1
     result = queries.bpe_round_trip(spark, sample_dir)
 
     assert "Exchange" not in plan_of(result)
@@ -122,12 +126,14 @@ def test_the_cache_changes_no_count(saved_vocabulary, tokenizer, cache_entries):
     assert counter.count(pa.array(["", ""])).to_pylist() == [0, 0]
 
 
-def test_the_table_holds_the_most_frequent_pieces_of_all_partitions(spark, saved_vocabulary):
+def test_the_table_holds_the_most_frequent_pieces_and_then_the_vocabulary(saved_vocabulary):
     texts = [f"rare{number} kalomi kalomi." for number in range(90)]
-    table = frequent_lengths(documents(spark, enumerate(texts), 5), saved_vocabulary, entries=2)
+    table = frequent_lengths(saved_vocabulary, texts, entries=2)
 
     assert len(table) == 2
     assert table.lookup(pa.array([b" kalomi", b"."])).all()
+    by_default = frequent_lengths(saved_vocabulary)
+    assert by_default.lookup(pa.array([b" the", b" kalomi"])).tolist() == [1, 0]
 
 
 def test_odd_rows_are_counted_as_the_library_counts(odd_docs, saved_vocabulary, tokenizer):
