@@ -100,7 +100,7 @@ def learn_languages(docs: DataFrame, longest_ngram: int = LONGEST_NGRAM) -> Lang
     occurrences = docs.where("lang IS NOT NULL").select("lang", F.explode(_words()).alias("word"))
     words = materialize(occurrences.groupBy("lang", "word").count())
     by_length = words.selectExpr("*", f"explode(sequence(1, {longest_ngram:d})) AS length")
-    ngrams = _with_ngrams(by_length).groupBy("lang", "length", "feature")
+    ngrams = _with_ngrams(by_length).dropna().groupBy("lang", "length", "feature")
     counts = materialize(ngrams.agg(F.sum("count").alias("count"))).union(
         words.select("lang", F.lit(_WHOLE_WORD), "word", "count")
     )
@@ -161,12 +161,10 @@ def _words() -> Column:
 
 
 def _with_ngrams(words: DataFrame) -> DataFrame:
-    """N-grams of a ``length`` are cut from distinct words, with a space at either end."""
-    return (
-        words.where("length <= length(word) + 2")
-        .selectExpr("*", "explode(sequence(1, length(word) - length + 3)) AS start")
-        .selectExpr("*", "substring(concat(' ', word, ' '), start, length) AS feature")
-    )
+    """Cut distinct words, with a space at either end. One too short for ``length`` gets a null."""
+    starts = "if(length <= length(word) + 2, sequence(1, length(word) - length + 3), NULL)"
+    placed = words.selectExpr("*", f"explode_outer({starts}) AS start")
+    return placed.selectExpr("*", "substring(concat(' ', word, ' '), start, length) AS feature")
 
 
 def _word_entries(model: LanguageModel) -> DataFrame:
@@ -174,8 +172,11 @@ def _word_entries(model: LanguageModel) -> DataFrame:
 
 
 def _frequent_words(model: LanguageModel, entries: int) -> WordCache:
-    """Take whole levels of frequency, of which there are few, for as long as they fit."""
-    words = _word_entries(model).withColumn("level", F.expr("floor(4 * log2(uses))"))
+    """Take whole levels of frequency, of which there are few, for as long as they fit.
+
+    Most words occur just once, and are cheaper to join than to send to every executor.
+    """
+    words = _word_entries(model).where("uses > 1").selectExpr("*", "floor(4 * log2(uses)) AS level")
     levels = sorted(words.groupBy("level").count().collect(), reverse=True)
     sizes = accumulate(size for _, size in levels)
     fitting = [level for (level, _), size in zip(levels, sizes, strict=True) if size <= entries]
