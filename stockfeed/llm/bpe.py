@@ -27,7 +27,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = True) -> Dat
 
     def encode_slice(texts: pa.Array) -> pa.StructArray:
         ids = _token_ids(texts, shared.value)
-        spans = _character_spans(texts, ids, shared.value) if offsets else []
+        spans = _character_spans(ids, shared.value) if offsets else []
         return pa.StructArray.from_arrays([ids, *spans], names)
 
     encoded = sliced_udf(spark, encode_slice, ", ".join(f"{name} array<int>" for name in names))
@@ -60,17 +60,16 @@ def _token_ids(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     return list_array(by_piece.values, by_piece.offsets.to_numpy()[text_offsets])
 
 
-def _character_spans(
-    texts: pa.Array, ids: pa.ListArray, vocabulary: Vocabulary
-) -> list[pa.ListArray]:
-    data, text_offsets = flat_bytes(texts)
-    characters_begun = offsets_of(data & 0xC0 != 0x80)
-    id_offsets = ids.offsets.to_numpy()
-    earlier_texts = np.repeat(characters_begun[text_offsets[:-1]], np.diff(id_offsets))
-    byte_offsets = offsets_of(vocabulary.token_sizes[ids.values.to_numpy()])
-    starts = characters_begun[byte_offsets[:-1] + 1] - 1 - earlier_texts
-    ends = characters_begun[byte_offsets[1:]] - earlier_texts
-    return [list_array(places.astype(np.int32), id_offsets) for places in (starts, ends)]
+def _character_spans(ids: pa.ListArray, vocabulary: Vocabulary) -> list[pa.ListArray]:
+    """Add up the characters that begin in each token. One that goes on in it is spanned too."""
+    data, token_offsets = flat_bytes(vocabulary.token_bytes)
+    goes_on = np.append(data & 0xC0 == 0x80, False)
+    begun = np.diff(offsets_of(~goes_on)[token_offsets]).astype(np.int32)
+    spanned = begun + goes_on[token_offsets[:-1]]
+    numbers, id_offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
+    so_far = np.insert(np.cumsum(begun[numbers], dtype=np.int32), 0, 0)
+    ends = so_far[1:] - np.repeat(so_far[id_offsets[:-1]], np.diff(id_offsets))
+    return [list_array(places, id_offsets) for places in (ends - spanned[numbers], ends)]
 
 
 def _joined_bytes(ids: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
