@@ -40,6 +40,8 @@ def with_row_number(
     sizes = ranged.groupBy(RANGE, *by).agg(
         F.count("*").alias("rows"), F.max(POSITION).alias("last")
     )
+    if not by and not many_groups:
+        return ranged.withColumn(name, F.col(POSITION) + _shift_by_range(sizes))
     so_far = F.sum("rows").over(Window.partitionBy(*by).orderBy(RANGE))
     shifts = sizes.select(RANGE, *by, (so_far - F.col("last")).alias("_shift"))
     numbered = _with_summary(ranged, shifts, by, many_groups)
@@ -83,6 +85,17 @@ def with_next(ranged: DataFrame, value: str, name: str, by: Sequence[str]) -> Da
     return _with_neighbour(ranged, value, name, by, -F.col(POSITION))
 
 
+def _shift_by_range(sizes: DataFrame) -> Column:
+    """What turns a position into a row number, as one constant per range that needs no join."""
+    known = {number: (rows, last) for number, rows, last in sizes.collect()}
+    shifts, so_far = [], 0
+    for number in range(max(known, default=0) + 1):
+        rows, last = known.get(number, (0, 0))
+        so_far += rows
+        shifts.append(f"{so_far - last}L")
+    return F.expr(f"array({', '.join(shifts)})[{RANGE}]")
+
+
 def _with_summary(
     ranged: DataFrame, summary: DataFrame, by: Sequence[str], many_groups: bool
 ) -> DataFrame:

@@ -85,7 +85,7 @@ def test_feed_rows_are_not_shuffled_after_they_fan_out(spark, golden_dir):
 
 
 @pytest.mark.parametrize("job", [feeds.stock_feed_chunked, feeds.branch_feeds])
-def test_files_are_gathered_before_their_rows_fan_out(spark, golden_dir, monkeypatch, job):
+def test_numbered_families_are_written_where_they_lie(spark, golden_dir, monkeypatch, job):
     def inspect(texts, folder, heading):
         plans.append(plan_of(texts))
         FileSystem(spark, folder).make_folder(folder)
@@ -95,7 +95,7 @@ def test_files_are_gathered_before_their_rows_fan_out(spark, golden_dir, monkeyp
     job(spark, golden_dir)
 
     (plan,) = plans
-    assert not re.search("Exchange|Sort", plan.partition("Generate")[0])
+    assert not re.search("Exchange|Sort", plan.partition("Scan ExistingRDD")[0])
 
 
 def test_bound_values_reach_the_scan(spark, golden_dir):
