@@ -121,7 +121,20 @@ def feed_families(
 ) -> DataFrame:
     """The rollup with each row's barcodes and the texts of its header."""
     tables.require(*FEED_INPUTS)
-    totals = barcode_lookup(stock_totals(tables, config, by), tables.barcodes)
+    return described_families(barcoded_totals(tables, config, by), tables, config)
+
+
+def barcoded_totals(
+    tables: Tables, config: FeedConfig = DEFAULT_CONFIG, by: Sequence[str] = ()
+) -> DataFrame:
+    """The ``stock_totals`` with their barcodes: the half of a family that needs no list."""
+    return barcode_lookup(stock_totals(tables, config, by), tables.barcodes)
+
+
+def described_families(
+    totals: DataFrame, tables: Tables, config: FeedConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The ``listed_families`` with the texts of their headers."""
     return describe_styles(listed_families(totals, tables, config), tables.attribute_codes, config)
 
 
