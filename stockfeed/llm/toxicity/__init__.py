@@ -3,7 +3,7 @@
 See Ratner et al., "Data Programming" (NeurIPS 2016). Many cheap ``voters`` flag texts by word lists
 and patterns. The ``label_model`` estimates how accurate each is and which of them repeat each
 other, and turns their votes into probabilities. A ``linear`` classifier is trained on those, and so
-also learns words that no voter knows. ``training`` runs these steps on Spark.
+also learns words that no voter knows, which ``mining`` finds. ``training`` runs these steps.
 """
 
 from stockfeed.llm.toxicity.scoring import ToxicityModel, drop_toxic, score_toxicity

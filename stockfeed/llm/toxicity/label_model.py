@@ -7,13 +7,20 @@ labels are known, a voter earns trust only by agreeing with several others.
 """
 
 import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from stockfeed.llm.toxicity.linear import sigmoid
+from stockfeed.storage.workspace import checkpoint
 
 MAX_ITERATIONS = 500
+LOCAL_ROWS = 50_000
 
 # A timid first guess would let the fit explain agreeing voters as a dependency among clean texts.
 _FIRST_ACCURACY = 0.9
@@ -59,6 +66,10 @@ class LabelModel:
         return self.joint[:, 0, :, 0, :].sum(axis=(1, 2))
 
 
+# Sums the ``_expected_counts`` of all votes under a model and its predecessor.
+_Counter = Callable[[LabelModel | None, LabelModel | None], np.ndarray]
+
+
 def fit_label_model(
     votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, max_iterations: int = MAX_ITERATIONS
 ) -> LabelModel:
@@ -66,29 +77,81 @@ def fit_label_model(
 
     A warning is logged if the fit has not converged within ``max_iterations``.
     """
-    outcomes = np.stack([~votes, votes], axis=2).astype(float)
-    unknown = np.isnan(labels)
-    toxic = np.where(unknown, 1 - (1 - _FIRST_ACCURACY) ** votes.sum(axis=1), labels)
+    return _fit(partial(_expected_counts, votes, counts, labels), votes.shape[1], max_iterations)
+
+
+def fit_to_tally(tally: DataFrame, voters: int, local_rows: int = LOCAL_ROWS) -> LabelModel:
+    """``fit_label_model`` for a table of ``votes``, their ``count`` and any ``toxic`` label.
+
+    A table of up to ``local_rows`` rows is collected. A longer one stays on the executors, which
+    sum each iteration's counts. The model is the same either way.
+    """
+    tally = checkpoint(tally)
+    if tally.count() <= local_rows:
+        return fit_label_model(*_arrays(tally.orderBy("votes", "toxic").toArrow(), voters))
+
+    def counter(model: LabelModel | None, before: LabelModel | None) -> np.ndarray:
+        def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cells = _expected_counts(*_arrays(batch, voters), model, before)
+                yield pa.record_batch({"cell": np.arange(len(cells)), "count": cells})
+
+        parts = tally.mapInArrow(of_batches, "cell bigint, count double")
+        return parts.groupBy("cell").sum("count").toArrow().sort_by("cell").column(1).to_numpy()
+
+    return _fit(counter, voters, MAX_ITERATIONS)
+
+
+def _arrays(tally: pa.Table | pa.RecordBatch, voters: int) -> tuple[np.ndarray, ...]:
+    columns = pc.list_flatten(tally["votes"]), tally["count"], tally["toxic"]
+    votes, counts, labels = (column.to_numpy(zero_copy_only=False) for column in columns)
+    return votes.reshape(-1, voters), counts, labels
+
+
+def _fit(counter: _Counter, voters: int, max_iterations: int) -> LabelModel:
+    model, cells = None, counter(None, None)
     for _ in range(max_iterations):
-        joint = _joint(outcomes, counts * np.stack([1 - toxic, toxic]))
-        model = LabelModel(joint, _dependency_tree(joint))
-        before, toxic = toxic, np.where(unknown, model.posterior(votes), labels)
-        if counts @ np.abs(toxic - before) <= _TOLERANCE * counts.sum():
+        pairs = cells[:-1].reshape(2, voters, 2, voters, 2)
+        joint = _joint(pairs)
+        before, model = model, LabelModel(joint, _dependency_tree(joint))
+        cells = counter(model, before)
+        if cells[-1] <= _TOLERANCE * pairs[:, 0, :, 0, :].sum():
             return model
     log.warning("the label model has not converged in %d iterations", max_iterations)
     return model
 
 
-def _joint(outcomes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The smoothed probabilities, from ``weights`` by label and row."""
-    rows, voters, _ = outcomes.shape
-    flat = outcomes.reshape(rows, 2 * voters)
-    joint = ((flat.T * weights[:, None, :]) @ flat).reshape(2, voters, 2, voters, 2)
+def _expected_counts(
+    votes: np.ndarray,
+    counts: np.ndarray,
+    labels: np.ndarray,
+    model: LabelModel | None,
+    before: LabelModel | None,
+) -> np.ndarray:
+    """The texts in each cell of ``joint``, then how far their labels have moved since ``before``.
+
+    None stands for the first guess. The results for parts of the rows add up to that for all.
+    """
+
+    def toxic_under(guess: LabelModel | None) -> np.ndarray:
+        first = 1 - (1 - _FIRST_ACCURACY) ** votes.sum(axis=1)
+        return np.where(np.isnan(labels), guess.posterior(votes) if guess else first, labels)
+
+    toxic = toxic_under(model)
+    weights = counts * np.stack([1 - toxic, toxic])
+    outcomes = np.stack([~votes, votes], axis=2).reshape(-1, 2 * votes.shape[1]).astype(float)
+    pairs = (outcomes.T * weights[:, None, :]) @ outcomes
+    return np.append(pairs, counts @ np.abs(toxic - toxic_under(before)))
+
+
+def _joint(pairs: np.ndarray) -> np.ndarray:
+    """The smoothed probabilities, from the expected number of texts in each cell."""
+    voters, weights = pairs.shape[1], pairs[:, 0, :, 0, :].sum(axis=(1, 2))
     # One more text, on which all voters toss coins, is shared between the labels by their weight.
     coins = np.full((voters, 2, voters, 2), 0.25)
     coins[np.arange(voters), :, np.arange(voters), :] = np.eye(2) / 2
-    shares = (weights.sum(axis=1) + [1, 0.01]) / (weights.sum() + 1.01)
-    return (joint + np.multiply.outer(shares, coins)) / (weights.sum() + 1)
+    shares = (weights + [1, 0.01]) / (weights.sum() + 1.01)
+    return (pairs + np.multiply.outer(shares, coins)) / (weights.sum() + 1)
 
 
 def _dependency_tree(joint: np.ndarray) -> np.ndarray:

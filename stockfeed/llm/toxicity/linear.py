@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +39,11 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def prior_log_odds(targets: np.ndarray) -> float:
+    """The log-odds of a target before any feature is seen; low if there are no targets."""
+    return float(np.log((targets.sum() + 0.1) / ((1 - targets).sum() + 1)))
+
+
 def fit_logistic(
     features: Features,
     targets: np.ndarray,
@@ -73,6 +79,19 @@ def fit_logistic(
     return weights
 
 
+def left_out_misfit(
+    features: Features,
+    targets: np.ndarray,
+    base_log_odds: float,
+    is_out: np.ndarray,
+    penalty: float | np.ndarray = PENALTY,
+) -> np.ndarray:
+    """The cross-entropy of each row that ``is_out``, under a fit to the other rows."""
+    weights = fit_logistic(features.of_rows(~is_out), targets[~is_out], base_log_odds, penalty)
+    log_odds = base_log_odds + features.times(weights)
+    return (np.logaddexp(0, log_odds) - targets * log_odds)[is_out]
+
+
 def cross_validated_penalty(
     features: Features,
     targets: np.ndarray,
@@ -84,11 +103,8 @@ def cross_validated_penalty(
     folds = [np.arange(len(targets)) % FOLDS == fold for fold in range(FOLDS)]
 
     def misfit(penalty: np.ndarray) -> float:
-        log_odds = np.full(len(targets), base_log_odds)
-        for is_out in folds:
-            others = features.of_rows(~is_out), targets[~is_out]
-            log_odds += is_out * features.times(fit_logistic(*others, base_log_odds, penalty))
-        return (np.logaddexp(0, log_odds) - targets * log_odds) @ is_tested
+        left_out = partial(left_out_misfit, features, targets, base_log_odds, penalty=penalty)
+        return sum(left_out(is_out) @ is_tested[is_out] for is_out in folds)
 
     return min(penalties, key=misfit)
 

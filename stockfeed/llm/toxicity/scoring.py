@@ -33,11 +33,15 @@ class FeatureSpace:
 
     def of(self, texts: pa.Array) -> Features:
         words = Words(texts)
+        return self.of_words(words, words.counts())
+
+    def of_words(self, words: Words, counts: np.ndarray) -> Features:
+        """The features of texts with ``counts`` distinct words, of which only ``words`` matter."""
         term_rows, terms, _ = words.occurrences(self.terms)
-        lengths = words.counts()[:, None] >= _WORD_COUNT_STEPS
+        lengths = counts[:, None] >= _WORD_COUNT_STEPS
         flag_rows, flags = np.nonzero(np.hstack([self.voters.votes(words), lengths]))
         columns = np.append(terms, len(self.terms) + flags)
-        return Features(np.append(term_rows, flag_rows), columns, (len(texts), self.size))
+        return Features(np.append(term_rows, flag_rows), columns, (len(counts), self.size))
 
 
 @dataclass(frozen=True)

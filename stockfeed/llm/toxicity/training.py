@@ -1,19 +1,24 @@
 """Mine lexicons, fit the label model, and train the classifier on its posteriors."""
 
-import math
-from collections.abc import Iterator
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockfeed.llm.batches import SLICE_BYTES, bounded_parts, list_array, offsets_of, sliced_udf
+from stockfeed.llm.batches import list_array, offsets_of, sliced_udf
 from stockfeed.llm.corpus import whole_text
-from stockfeed.llm.toxicity.label_model import LabelModel, fit_label_model
-from stockfeed.llm.toxicity.linear import PENALTY, Features, cross_validated_penalty, fit_logistic
+from stockfeed.llm.toxicity.label_model import LabelModel, fit_to_tally
+from stockfeed.llm.toxicity.linear import (
+    PENALTY,
+    Features,
+    cross_validated_penalty,
+    fit_logistic,
+    prior_log_odds,
+)
+from stockfeed.llm.toxicity.mining import DEFAULT_RULE, Rule, mine, telling_terms
 from stockfeed.llm.toxicity.scoring import FeatureSpace, ToxicityModel
 from stockfeed.llm.toxicity.voters import DEFAULT_VOTERS, Voters
 from stockfeed.llm.toxicity.words import Words
@@ -21,13 +26,6 @@ from stockfeed.storage.workspace import checkpoint, ship_package
 
 MAX_EXAMPLES = 10_000
 
-# A term is telling if this share of its mentions is in toxic texts, and not by chance.
-_TELLING_PRECISION = 0.5
-_SURE_PRECISION = 0.95
-_LEAST_EVIDENCE = 9.0
-# Each different word of a stem is a mention of it, but no single text may make a stem telling.
-_MENTIONS_PER_TEXT = 3
-
 # The given voters were not picked for fitting the labels, so they may need less restraint.
 _VOTER_PENALTIES = (PENALTY, PENALTY / 10)
 
@@ -40,12 +38,15 @@ def learn_toxicity(
     labels: DataFrame | None = None,
     voters: Voters = DEFAULT_VOTERS,
     max_examples: int = MAX_EXAMPLES,
+    rules: Sequence[Rule] = (DEFAULT_RULE,),
 ) -> ToxicityModel:
     """Learn from ``docs`` and from ``labels`` (``doc_id``, ``toxic``) for any number of them.
 
     Labels add lexicons of the corpus's own abuse to the voters, and anchor the label model, which
     is fitted to the votes on all documents. Lexicons and classifier are fitted to a sample of at
     most ``max_examples`` labelled and as many unlabelled texts, of which near copies count once.
+    Of several ``rules`` for choosing terms, such as ``CANDIDATE_RULES``, cross-validation on the
+    labelled texts picks one.
 
     Null labels and those of unknown or null ids are ignored. A document is toxic if any of its
     labels says so. With no documents, or no sign of toxicity, every text gets a low score.
@@ -55,15 +56,16 @@ def learn_toxicity(
     known = _one_label_per_document(labels, texts)
     examples = checkpoint(_without_near_copies(checkpoint(_sample(texts, known, max_examples))))
 
-    given, voters = voters.names, _with_mined_lexicons(voters, examples.where("toxic IS NOT NULL"))
+    rule, mined = mine(examples.where("toxic IS NOT NULL"), rules)
+    given, voters = voters.names, rule.with_lexicons(voters, mined)
     label_model = _fit_to_votes(texts, known, voters)
     inferred = sliced_udf(docs.sparkSession, partial(_posteriors, voters, label_model), "double")
     flagged = examples.selectExpr("*", "toxic IS NOT NULL AS is_labelled")
     taught = checkpoint(flagged.withColumn("toxic", F.coalesce("toxic", inferred(F.col("text")))))
 
-    space = FeatureSpace(_telling_terms(taught)["term"].combine_chunks(), voters)
+    space = FeatureSpace(telling_terms(taught, rule)["term"].combine_chunks(), voters)
     features, targets, is_labelled = _training_set(taught, space)
-    base_log_odds = math.log((targets.sum() + 0.1) / ((1 - targets).sum() + 1))
+    base_log_odds = prior_log_odds(targets)
     places = [len(space.terms) + voters.names.index(name) for name in given]
     is_given = np.isin(np.arange(space.size), places)
     penalties = (np.where(is_given, penalty, PENALTY) for penalty in _VOTER_PENALTIES)
@@ -119,58 +121,11 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(always_first), "draw", "left_semi")
 
 
-def _with_mined_lexicons(voters: Voters, labelled: DataFrame) -> Voters:
-    telling = _telling_terms(labelled)
-    is_stem, is_sure = pc.ends_with(pc.field("term"), "*"), pc.field("precision") >= _SURE_PRECISION
-    kinds = {
-        "mined_words": ~is_stem,
-        "mined_stems": is_stem,
-        "sure_words": ~is_stem & is_sure,
-        "sure_stems": is_stem & is_sure,
-    }
-    for name, kind in kinds.items():
-        voters = voters.with_lexicon(name, telling.filter(kind)["term"].to_pylist())
-    return voters
-
-
-def _telling_terms(examples: DataFrame) -> pa.Table:
-    """Each telling ``term``, sorted, with its ``precision``: the toxic share of its mentions.
-
-    Evidence is the log-likelihood ratio against the toxic share of all mentions.
-    """
-    partial_sums = examples.mapInArrow(_term_sums, "term string, toxic double, mentions double")
-    sums = partial_sums.groupBy("term").agg(F.sum("toxic"), F.sum("mentions"))
-    sums = checkpoint(sums.toDF("term", "toxic", "mentions"))
-    base = sums.selectExpr("(nvl(sum(toxic), 0) + 1) / (nvl(sum(mentions), 0) + 2)").first()[0]
-    share = F.col("precision")
-    gain = share * F.log(share / base) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - base)))
-    telling = (
-        sums.selectExpr("term", "mentions", "toxic / mentions AS precision")
-        .where(share >= max(base, _TELLING_PRECISION))
-        .where(F.col("mentions") * gain >= _LEAST_EVIDENCE)
-    )
-    return telling.toArrow().sort_by("term")
-
-
-def _term_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in bounded_parts(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
-            words = Words(batch["text"][part])
-            owners, terms, matches = words.occurrences(words.terms)
-            mentions = np.minimum(matches, _MENTIONS_PER_TEXT)
-            toxic = np.bincount(terms, mentions * batch["toxic"][part].to_numpy()[owners])
-            sums = {"term": words.terms, "toxic": toxic, "mentions": np.bincount(terms, mentions)}
-            yield pa.record_batch(sums)
-
-
 def _fit_to_votes(texts: DataFrame, known: DataFrame, voters: Voters) -> LabelModel:
-    """Only the distinct combinations of votes are collected, and their number has a fixed bound."""
     ballot = sliced_udf(texts.sparkSession, partial(_ballots, voters), "array<boolean>")
     ballots = texts.select("doc_id", ballot(F.col("text")).alias("votes"))
     tally = ballots.join(known, "doc_id", "left").groupBy("votes", "toxic").count()
-    counted = tally.orderBy("votes", "toxic").toArrow()
-    votes = pc.list_flatten(counted["votes"]).to_numpy().reshape(-1, len(voters.names))
-    return fit_label_model(votes, counted["count"].to_numpy(), counted["toxic"].to_numpy())
+    return fit_to_tally(tally, len(voters.names))
 
 
 def _ballots(voters: Voters, texts: pa.Array) -> pa.ListArray:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stockfeed.llm.batches import positions_in
+from stockfeed.llm.batches import list_array, offsets_of, positions_in
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
@@ -33,6 +33,13 @@ class Words:
         matches = (self._places_in(lexicon) >= 0).any(axis=0)
         return np.bincount(self._owners[matches[self._words]], minlength=len(self.texts))
 
+    def matching(self, lexicon: pa.Array) -> pa.Array:
+        """Each text cut down to its distinct words that match a term of ``lexicon``."""
+        matches = (self._places_in(lexicon) >= 0).any(axis=0)[self._words]
+        words = self.terms.take(self._terms_by_word[0, self._words[matches]])
+        counts = np.bincount(self._owners[matches], minlength=len(self.texts))
+        return pc.binary_join(list_array(words, offsets_of(counts)), " ")
+
     def occurrences(self, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The indices of each text and each ``known`` term in it, and how many words match that."""
         places = self._places_in(known)

@@ -10,10 +10,12 @@ import regex
 
 from stockfeed.llm import queries
 from stockfeed.llm.toxicity import drop_toxic, learn_toxicity, score_toxicity
-from stockfeed.llm.toxicity.label_model import fit_label_model
+from stockfeed.llm.toxicity.label_model import fit_label_model, fit_to_tally
 from stockfeed.llm.toxicity.linear import Features, cross_validated_penalty, fit_logistic, sigmoid
+from stockfeed.llm.toxicity.mining import CANDIDATE_RULES, Rule, mine, telling_terms
 from stockfeed.llm.toxicity.voters import DEFAULT_VOTERS
 from stockfeed.llm.toxicity.words import Words
+from stockfeed.storage.workspace import ship_package
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 from tests.support.tables import rows_of, table_rows, tuples_of
 
@@ -118,6 +120,64 @@ def test_accuracies_and_correlations_are_recovered_without_labels():
     assert fitted.posterior(np.array([[0, 0, 1, 0, 0, 1]]))[0] < 0.1
 
 
+def test_a_tally_too_long_to_collect_gives_the_same_label_model(spark):
+    dice = np.random.default_rng(4)
+    toxic = dice.random(300) < 0.3
+    votes = dice.random((300, 4)) < np.where(toxic[:, None], 0.9, 0.02)
+    rows = [(votes[n].tolist(), float(toxic[n]) if n % 4 else None, n + 1) for n in range(300)]
+    tally = spark.createDataFrame(rows, "votes array<boolean>, toxic double, count long")
+    ship_package(spark)
+
+    collected, spread = fit_to_tally(tally, 4), fit_to_tally(tally, 4, local_rows=299)
+
+    assert spread.joint == pytest.approx(collected.joint)
+    assert spread.parents.tolist() == collected.parents.tolist()
+
+
+def examples(spark, rows: list[tuple[str, float]]):
+    ship_package(spark)
+    numbered = [(draw - 50, *row) for draw, row in enumerate(rows)]
+    return spark.createDataFrame(numbered, "draw long, text string, toxic double")
+
+
+def test_telling_terms_are_those_of_plain_python(spark):
+    dice = np.random.default_rng(5)
+    texts = [set(dice.choice(list("abcdefghijklmnop"), 4).tolist()) for _ in range(200)]
+    labels = [1.0 if "a" in text else 0.8 * ("b" in text) for text in texts]
+    sizes = list(map(len, texts))
+    base, expected = (np.dot(sizes, labels) + 1) / (sum(sizes) + 2), {}
+    for word in set().union(*texts):
+        seen = [label for text, label in zip(texts, labels, strict=True) if word in text]
+        parts = (sum(seen), base), (len(seen) - sum(seen), 1 - base)
+        evidence = sum(part * math.log(part / len(seen) / rate) for part, rate in parts if part)
+        if np.mean(seen) >= 0.5 and evidence >= 4:
+            expected[word] = evidence
+
+    rows = list(zip(map(" ".join, texts), labels, strict=True))
+    found = telling_terms(examples(spark, rows), Rule(0.5, 4, 0.9)).to_pylist()
+
+    assert {row["term"]: row["evidence"] for row in found} == pytest.approx(expected)
+    assert {"a", "b"} <= expected.keys()
+
+
+def test_a_lax_rule_is_chosen_only_if_its_terms_hold_in_texts_that_were_left_out(spark):
+    strict, lax = Rule(0.5, 1000, 0.9), Rule(0.5, 1, 0.9)
+    own_words = [first + second for first in "abcdefghijkl" for second in "abcdefghij"]
+
+    def chosen(abuse: str, rules: list[Rule]) -> Rule:
+        toxic = [(f"{word} {abuse}", 1.0) for word in own_words[:24]]
+        return mine(examples(spark, toxic + [(f"{x} the", 0.0) for x in own_words[24:]]), rules)[0]
+
+    # A word that only its own text holds fits the labels perfectly, and predicts nothing.
+    assert chosen("the", [strict, lax]) == strict._replace(evidence=1500)
+    assert chosen("zog", [strict, lax]) == lax._replace(evidence=1.5)
+
+
+def test_without_examples_the_first_rule_is_chosen(spark):
+    rule, terms = mine(examples(spark, []), CANDIDATE_RULES)
+    assert (rule, len(terms)) == (Rule(0.5, 12, 0.9), 0)
+
+
 def test_the_classifier_minimizes_its_loss():
     dice = np.random.default_rng(2)
     dense = dice.random((500, 30)) < 0.2
