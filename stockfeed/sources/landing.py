@@ -8,11 +8,14 @@ tasks do these things through Arrow's file systems. A landed file is named after
 import functools
 import io
 import posixpath
+import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -33,6 +36,9 @@ _BATCH_BYTES = 32 << 20
 _BUFFER_BYTES = 64 << 10
 _NAMES_PER_BATCH = 10_000
 
+# How Spark's readers and Python's report a file that is damaged or gone, before they name it.
+_READ_FAILURE = "FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER|PATH_NOT_FOUND|FileNotFound"
+
 
 def file_id(path: Column | str) -> Column:
     """A file's arrival number. A file with any other name gets a stable id from its hash."""
@@ -74,6 +80,23 @@ def require_folder(spark: SparkSession, folder: str) -> None:
         raise InputError(f"the landing folder is missing: {folder}")
 
 
+@contextmanager
+def reading_inputs(spark: SparkSession, *paths: str) -> Iterator[None]:
+    """Turn a failure to read a file at or under ``paths`` into an ``InputError``.
+
+    Tasks and streams wrap such a failure in errors of several types, which keep only its message.
+    Any other error passes, such as one about a job's own files.
+    """
+    try:
+        yield
+    except Exception as error:
+        places = (FileSystem(spark, path).absolute(path).removeprefix("file:") for path in paths)
+        named = rf"\[?(?:{_READ_FAILURE}).*(?:{'|'.join(map(re.escape, places))})(?![\w-]).*"
+        if failure := re.search(named, unquote(str(error))):
+            raise InputError(f"an input file cannot be read: {failure[0]}") from error
+        raise
+
+
 def list_files(
     spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",), recursive: bool = False
 ) -> DataFrame:

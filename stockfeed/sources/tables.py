@@ -61,6 +61,10 @@ class InputError(Exception):
     """An input table is missing or does not have its declared columns."""
 
 
+class ChangedWhileRead(InputError):
+    """What was read may be a mixture of two states of an input."""
+
+
 def as_ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in types.items())
 
@@ -79,6 +83,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def existing_table(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a table that is there, and not in the middle of a merge."""
+    path = table_path(folder, name)
+    files = FileSystem(spark, path)
+    if not files.exists(path):
+        raise InputError(f"table {name} is missing: {path}")
+    if is_being_updated(files, path):
+        raise InputError(f"table {name} is half updated; run the merge again if it has stopped")
+    return path
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table's declared columns in their declared types; a value that does not convert raises."""
     deviations = _deviating_types(spark, folder, name)
@@ -109,13 +124,7 @@ def _deviating_types(spark: SparkSession, folder: str, name: str) -> dict[str, s
 
     Under a declared schema Parquet would read a missing column as nulls, without complaint.
     """
-    path = table_path(folder, name)
-    files = FileSystem(spark, path)
-    if not files.exists(path):
-        raise InputError(f"table {name} is missing: {path}")
-    if is_being_updated(files, path):
-        raise InputError(f"table {name} is half updated; run the merge again if it has stopped")
-    declared = SCHEMAS[name]
+    path, declared = existing_table(spark, folder, name), SCHEMAS[name]
     stored = {column.lower(): kind for column, kind in spark.read.parquet(path).dtypes}
     if missing := [column for column in declared if column not in stored]:
         raise InputError(f"table {name} lacks the columns {', '.join(missing)}")
