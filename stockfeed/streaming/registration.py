@@ -5,8 +5,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from stockfeed.operators.exports import distinct_styles
-from stockfeed.sources.exports import stream_export_files
-from stockfeed.sources.tables import read_table
+from stockfeed.sources.exports import (
+    FILE_STAMP,
+    export_blocks,
+    list_export_files,
+    stream_export_files,
+)
+from stockfeed.sources.landing import reading_inputs
+from stockfeed.sources.tables import as_ddl, read_table
 from stockfeed.storage.batch_tables import UpsertTable
 from stockfeed.storage.style_list import StyleList
 from stockfeed.storage.workspace import checkpoint
@@ -32,7 +38,8 @@ class StyleRegistration(StreamJob):
 
     def source(self) -> DataFrame:
         exports = self._stream("shop_exports")
-        self.styles.start_with(read_table(self.spark, self.data_dir, "listed_styles"))
+        if not self.styles.exists():
+            self.styles.start_with(read_table(self.spark, self.data_dir, "listed_styles"))
         self._catch_up()
         return exports
 
@@ -53,14 +60,42 @@ class StyleRegistration(StreamJob):
 
 
 class ExportFileRegistration(StyleRegistration):
-    """The same for exports that land as text files in ``data_dir``, on a list that exists."""
+    """The same for exports that land as text files in ``data_dir``, on a list that exists.
+
+    A stream takes each name once, even if the file is still being downloaded or is later replaced
+    by the next download. So the job notes how each file stood before it was read, and ``drain``
+    reads it again once it differs. The beginning of a file has no ref that the whole file lacks.
+    """
 
     name = "export_file_registration"
 
+    @cached_property
+    def taken(self) -> UpsertTable:
+        path = f"{self.folder}/taken_files"
+        return UpsertTable(self.spark, path, as_ddl(FILE_STAMP), ["file_name"])
+
     def source(self) -> DataFrame:
         self._catch_up()
         return stream_export_files(self.spark, self.data_dir, self._files_per_batch)
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._take_in(batch)
+
+    def drain(self) -> DataFrame:
+        with reading_inputs(self.spark, self.data_dir):
+            super().drain()
+            files = list_export_files(self.spark, self.data_dir)
+            revised = files.join(self.taken.read(), list(FILE_STAMP), "left_anti")
+            if not revised.isEmpty():
+                self._take_in(revised)
+        return self.result()
+
+    def _take_in(self, files: DataFrame) -> None:
+        """Every step can be repeated, so the tables number their batches without the stream."""
+        stamped = checkpoint(files)
+        super().process(export_blocks(stamped, self.data_dir), self.seen.newest_batch() + 1)
+        self.taken.write(stamped, self.taken.newest_batch() + 1)
+
 
 def stream_register_styles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
