@@ -125,13 +125,16 @@ def test_counts_may_come_from_another_corpus_and_groups_can_be_listed(spark, tok
 
 
 def test_the_corpus_is_aligned_without_shuffling_its_texts(spark, sample_dir):
+    def digest(groups: list) -> str:
+        return sha256(written(groups).encode()).hexdigest() if groups else ""
+
     corpus = {x["doc_id"]: plain_groups(x["text"]) for x in table_rows(sample_dir, "documents")}
     counts = plain_counts(list(corpus.values()))
     result = queries.tokenizer_alignment(spark, sample_dir)
 
     assert "Exchange" not in plan_of(result)
     assert tuples_of(result) == Counter(
-        (doc_id, *plain_figures(groups, counts), sha256(written(groups).encode()).hexdigest())
+        (doc_id, *plain_figures(groups, counts), digest(groups))
         for doc_id, groups in corpus.items()
     )
 

@@ -96,6 +96,21 @@ def test_random_keys_are_found_within_longer_runs_and_harmless_strings_are_not(s
     assert all(scanned(spark, harmless[1:], allow_list=[]))
 
 
+def test_very_long_candidates_and_very_many_are_scanned_to_their_ends(spark):
+    dice, letters = random.Random(4), string.ascii_letters + string.digits
+    texts = [
+        "0" * 60_000 + key(dice, letters, 40),
+        key(dice, letters, 60_000),
+        "/someFolder" * 20_000,
+        " ".join(f"🙂 token={key(dice, letters, 8)}" for _ in range(10_000)),
+    ]
+    found = scanned(spark, texts)
+
+    assert found == [plain_secrets(text) for text in texts]
+    assert max(end for _, _, end, _ in found[0]) > 60_030
+    assert (len(found[2]), len(found[3])) == (0, 10_000)
+
+
 def test_a_class_of_ones_own_has_its_own_window(spark):
     dice, classes = random.Random(3), [CharacterClass("marks", "]^-é", 5, 1.5)]
     texts = [key(dice, "]]^^--é ", 60) for _ in range(100)]
