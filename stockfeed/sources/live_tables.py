@@ -1,6 +1,6 @@
 """Parquet input tables that other programs write to while a job keeps reading them.
 
-They are read optimistically: stamped, read, and stamped again. A stamp is three numbers however
+They are read optimistically: stamped, read, and stamped again. A stamp is four numbers however
 many files a table has, yet it shows whether files have only been added since, and which. So a job
 that follows a growing table need not open its old files again.
 """
@@ -24,7 +24,6 @@ from stockfeed.sources.tables import (
     table_path,
 )
 from stockfeed.storage.files import FileSystem
-from stockfeed.storage.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -37,9 +36,10 @@ Result = TypeVar("Result")
 
 
 class TableStamp(NamedTuple):
-    """A table's number of ``files``, a ``digest`` of their listing, and their ``newest`` time."""
+    """The number of a table's files, their size, a digest of their listing and the newest time."""
 
     files: int
+    size: int
     digest: int
     newest: int
 
@@ -61,7 +61,7 @@ class LiveTables:
         """
         for attempt in range(1, READ_ATTEMPTS + 1):
             with self.reading():
-                self.stamps = self._current_stamps()
+                self.stamps = self._checked_stamps()
                 try:
                     return read()
                 except ChangedWhileRead as change:
@@ -73,16 +73,6 @@ class LiveTables:
             logger.info("%s changed during read %d", changing, attempt)
         raise InputError(f"in {self._folder}, {changing} kept changing while being read")
 
-    def snapshot(self, name: str) -> DataFrame:
-        """A copy of a table as it stood at one moment, in the shared folder."""
-
-        def copy() -> DataFrame:
-            rows = materialize(read_table(self._spark, self._folder, name))
-            self.confirm()
-            return rows
-
-        return self.consistently(copy)
-
     def confirm(self) -> None:
         """Raise ``ChangedWhileRead`` unless the tables still have their ``stamps``."""
         if changing := self._changing():
@@ -119,19 +109,22 @@ class LiveTables:
         is_added = F.unix_millis(F.col("_metadata.file_modification_time")) > since.newest
         return read_table(self._spark, self._folder, name).where(is_added)
 
-    def _current_stamps(self) -> dict[str, TableStamp]:
+    def _checked_stamps(self) -> dict[str, TableStamp]:
         self.require_filled()
         for name in self._names:
             if self._store.exists(marker := f"{table_path(self._folder, name)}/{_UNCOMMITTED}"):
                 raise InputError(f"table {name} is being written, or its writer has left {marker}")
-        stamps = _stamps_of(reduce(DataFrame.union, map(self._files, self._names)))
+        stamps = self._current_stamps()
         if bare := [name for name in self._names if name not in stamps]:
             raise InputError(f"in {self._folder}, there are no files of {', '.join(bare)}")
         return stamps
 
+    def _current_stamps(self) -> dict[str, TableStamp]:
+        return _stamps_of(reduce(DataFrame.union, map(self._files, self._names)))
+
     def _changing(self) -> str:
         now = self._current_stamps()
-        return ", ".join(name for name in self._names if now[name] != self.stamps[name])
+        return ", ".join(name for name in self._names if now.get(name) != self.stamps[name])
 
     def _files(self, name: str) -> DataFrame:
         path = table_path(self._folder, name)
@@ -142,5 +135,5 @@ class LiveTables:
 
 def _stamps_of(files: DataFrame) -> dict[str, TableStamp]:
     digest = F.bit_xor(F.xxhash64("path", "length", "modified"))
-    by_table = files.groupBy("name").agg(F.count("*"), digest, F.max("modified"))
+    by_table = files.groupBy("name").agg(F.count("*"), F.sum("length"), digest, F.max("modified"))
     return {name: TableStamp(*values) for name, *values in by_table.collect()}

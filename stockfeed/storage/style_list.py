@@ -1,5 +1,7 @@
 """The stored list of styles sold online."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stockfeed.operators.listing import listed_among, unlisted_styles
@@ -45,10 +47,14 @@ class StyleList:
             return read_bucketed(self._spark, self.path, as_ddl(_TYPES), "sku", buckets)
         return self._spark.read.schema(as_ddl(_TYPES)).parquet(self.path)
 
-    def start_with(self, listed: DataFrame) -> None:
-        """Create the list from ``listed``, row for row, unless it exists."""
+    def start_with(self, listed: DataFrame, confirm: Callable[[], None] = lambda: None) -> None:
+        """Create the list from ``listed``, row for row, unless it exists.
+
+        ``confirm`` is called once the rows have been read, and refuses them by raising.
+        """
         if not self.exists():
-            self._replace(_flagged(listed, False), bucketed=not _is_flooded(listed))
+            rows = _flagged(listed, False)
+            self._replace(rows, bucketed=not _is_flooded(listed), confirm=confirm)
 
     def start_and_register(
         self, listed: DataFrame, refs: DataFrame, loose_keys: bool = False
@@ -119,7 +125,13 @@ class StyleList:
     def _stored_types(self) -> dict[str, str]:
         return dict(self._spark.read.parquet(self.path).dtypes) if self.exists() else _TYPES
 
-    def _replace(self, rows: DataFrame, bucketed: bool, in_step: bool = False) -> None:
+    def _replace(
+        self,
+        rows: DataFrame,
+        bucketed: bool,
+        in_step: bool = False,
+        confirm: Callable[[], None] = lambda: None,
+    ) -> None:
         tasks = shuffle_partitions(self._spark)
         with replacing(self._spark, self.path) as successor:
             if bucketed:
@@ -133,6 +145,7 @@ class StyleList:
                 rows.limit(0).write.mode("append").parquet(successor)
             if in_step:
                 StyleList(self._spark, successor).mark_in_step()
+            confirm()
 
 
 def _flagged(refs: DataFrame, is_new: bool) -> DataFrame:
