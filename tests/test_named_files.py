@@ -1,6 +1,8 @@
 """Files are put together from the pieces that tasks write, however the rows are spread."""
 
 import os
+import time
+from contextlib import ExitStack, contextmanager, suppress
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 
 from stockfeed import Tables
 from stockfeed.operators import feed, ordering
+from stockfeed.operators.rollup import FAMILY_KEY
+from stockfeed.session import setting
 from stockfeed.sinks.feed_csv import chunked_feed_sink
 from stockfeed.sinks.named_files import write_named_files
 from stockfeed.storage.files import FileSystem
@@ -79,3 +83,54 @@ def test_numbering_a_whole_table_takes_no_join(spark):
 
     assert "Exchange" not in plan_of(numbered)
     assert numbered.where("id + number = 1003").count() == 1000
+
+
+def test_pieces_are_dropped_as_soon_as_they_are_joined(spark, output_dir, monkeypatch):
+    @contextmanager
+    def watched(files, parent, scratch=FileSystem.scratch):
+        with scratch(files, parent) as folder:
+            yield folder
+            left.append(files.names(folder))
+
+    left = []
+    monkeypatch.setattr(FileSystem, "scratch", watched)
+    rows = [("a", 1, 1, "x"), ("a", 2, 2, "y")]
+    write_named_files(spark.createDataFrame(rows, TEXTS), output_dir)
+
+    assert folder_contents(output_dir) == {"a": b"xy"}
+    assert left == [[]]
+
+
+def test_numbered_families_leave_no_shuffle_on_disk(spark):
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    def left_bytes() -> int:
+        sizes = []
+        for path in shuffle_files() - earlier:
+            with suppress(FileNotFoundError):
+                sizes.append(path.stat().st_size)
+        return sum(sizes)
+
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in blocks.localDirs()]
+    keys = [f"sha2(concat(id, '{name}'), 256) AS {name}" for name in FAMILY_KEY]
+    earlier = shuffle_files()
+    chunked = feed.assign_chunks(spark.range(5000).selectExpr(*keys), 1000)
+
+    # The families take megabytes. Their files are removed in the background.
+    deadline = time.monotonic() + 10
+    while left_bytes() > 10_000 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert left_bytes() <= 10_000
+    assert chunked.where("chunk = 4").count() == 1000
+
+
+def test_a_setting_holds_until_the_last_of_overlapping_blocks_ends(spark, settings):
+    settings(key := "spark.sql.shuffle.partitions", 5)
+    with ExitStack() as first:
+        first.enter_context(setting(spark, key, "77"))
+        with setting(spark, key, "77"):
+            first.close()
+            assert spark.conf.get(key) == "77"
+    assert spark.conf.get(key) == "5"
