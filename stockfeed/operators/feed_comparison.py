@@ -1,47 +1,119 @@
-"""Compare two feeds as bags of rows, exactly and with every value as text."""
+"""Compare two feeds as bags of rows, exactly and with every value as text.
+
+The feeds are shuffled once, in *lots*. A style-colour is one lot, so its rows, which are much
+alike, compress well, and each of its SKUs is settled where it arrives. Only SKUs that any number of
+rows may share are *spread* over many lots, and brought together afterwards.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockfeed.functions.codes import PARENT_SKU_LENGTH
 from stockfeed.functions.rendering import FEED_COLUMNS
-from stockfeed.operators.skew import summary_join
+from stockfeed.operators.frequency import frequent_keys, hash_is_in
+from stockfeed.operators.skew import MIN_ROWS_PER_PIECE, summary_join
+from stockfeed.session import tasks_for
+
+ROWS_PER_TASK = 500_000
+MOST_GATHERED_ROWS = 100
+
+# A style-colour with fewer than one in this many rows is never spread.
+_RAREST_FLOOD = 500
+_PARENT = f"left(sku, {PARENT_SKU_LENGTH})"
+_VALUES = FEED_COLUMNS[1:]
+_COUNTS = ("old_rows", "new_rows")
 
 
 def row_counts(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Each distinct row of either feed, with its number of ``old_rows`` and of ``new_rows``."""
+    """Each distinct row of either feed, with its number of ``old_rows`` and of ``new_rows``.
+
+    It also has its ``lot``, and whether its SKU ``is_spread``. ``old`` is scanned twice.
+    """
+    total, frequent = frequent_keys(old, [_PARENT], _RAREST_FLOOD)
+    floods = [hashed for hashed, count in frequent.items() if count > MIN_ROWS_PER_PIECE]
+    is_spread = f"length(sku) < {PARENT_SKU_LENGTH} OR {hash_is_in([_PARENT], floods)}"
+    lot = f"if(is_spread, hash({', '.join(FEED_COLUMNS)}), hash({_PARENT}))"
+
     texts = [f"string({name}) AS {name}" for name in FEED_COLUMNS]
     both = old.selectExpr(*texts, "true AS is_old").union(new.selectExpr(*texts, "false"))
-    return both.groupBy(*FEED_COLUMNS).agg(
-        F.expr("count_if(is_old) AS old_rows"), F.expr("count_if(NOT is_old) AS new_rows")
+    return (
+        both.selectExpr("*", f"({is_spread}) IS NOT FALSE AS is_spread", f"{lot} AS lot")
+        .repartition(tasks_for(old.sparkSession, total, ROWS_PER_TASK), "lot")
+        .groupBy("lot", "is_spread", *FEED_COLUMNS)
+        .agg(F.expr("count_if(is_old) AS old_rows"), F.expr("count_if(NOT is_old) AS new_rows"))
+    )
+
+
+def suspect_skus(counts: DataFrame) -> DataFrame:
+    """The ``row_counts`` less the SKUs that are seen to agree, without another shuffle.
+
+    Where ``is_whole``, ``rows`` holds all those of the ``sku``. A SKU that is spread or has many
+    rows is not gathered: it has an entry for each of them.
+    """
+    of_sku = "OVER (PARTITION BY lot, sku)"
+    judged = counts.selectExpr(
+        "lot",
+        "sku",
+        f"struct({', '.join(_VALUES + _COUNTS)}) AS counted",
+        f"is_spread OR bool_or(old_rows != new_rows) {of_sku} AS is_suspect",
+        f"NOT is_spread AND count(*) {of_sku} <= {MOST_GATHERED_ROWS} AS is_whole",
+    )
+    return (
+        judged.where("is_suspect")
+        .groupBy("lot", "sku", "is_whole", F.expr("if(is_whole, NULL, counted)"))
+        .agg(F.collect_list("counted").alias("rows"))
+        .select("sku", "is_whole", "rows")
     )
 
 
-def disagreeing_rows(counts: DataFrame) -> DataFrame:
-    return counts.where("old_rows != new_rows")
+def disagreeing_rows(suspects: DataFrame) -> DataFrame:
+    """The rows among ``suspect_skus`` that the two feeds hold unequally often."""
+    return suspects.select("sku", F.inline("rows")).where("old_rows != new_rows")
 
 
-def sku_differences(counts: DataFrame) -> DataFrame:
-    """Each SKU of the stored ``row_counts`` whose rows differ, and the columns in which they do.
+def sku_differences(suspects: DataFrame) -> DataFrame:
+    """Each of the stored ``suspect_skus`` whose rows differ, and the columns in which they do.
 
-    A column differs if its sets of values do. The values are compared one by one, not gathered into
-    sets, since malformed SKUs are shared by any number of rows.
+    A column differs if its sets of values do.
     """
-    skus = disagreeing_rows(counts).select("sku").distinct()
-    rows = [F.sum(name).alias(name) for name in ("old_rows", "new_rows")]
+    by_sku = _by_sets(suspects.where("is_whole")).union(_by_values(suspects.where("NOT is_whole")))
+    outcome = F.expr("if(new_rows = 0, 'only_old', if(old_rows = 0, 'only_new', 'differs'))")
+    names = F.transform("places", lambda place: F.lit(list(FEED_COLUMNS))[place])
+    differing = F.when(outcome == "differs", names).otherwise(F.array())
+    return by_sku.select(
+        "sku", outcome.alias("outcome"), "old_rows", "new_rows", differing.alias("differing")
+    )
+
+
+def _by_sets(suspects: DataFrame) -> DataFrame:
+    """The counts of each whole SKU, and the ``places`` of the columns that differ."""
+
+    def values(side: str, name: str) -> str:
+        return f"sort_array(array_distinct({side}.{name}))"
+
+    sides = ("old", "new")
+    held = (f"filter(rows, counted -> counted.{side}_rows > 0) AS {side}" for side in sides)
+    counts = (f"aggregate({x}.{x}_rows, 0L, (sum, more) -> sum + more) AS {x}_rows" for x in sides)
+    places = ", ".join(
+        f"if({values('old', name)} = {values('new', name)}, NULL, {FEED_COLUMNS.index(name)})"
+        for name in _VALUES
+    )
+    by_side = suspects.selectExpr("sku", *held)
+    return by_side.selectExpr("sku", *counts, f"array_compact(array({places})) AS places")
+
+
+def _by_values(suspects: DataFrame) -> DataFrame:
+    """The same for SKUs of any number of rows, whose values are compared one by one."""
+    skus = disagreeing_rows(suspects).select("sku").distinct()
+    rows = [F.sum(name).alias(name) for name in _COUNTS]
     by_column = (
-        summary_join(counts, skus, ["sku"], "left_semi")
+        summary_join(suspects.select("sku", F.inline("rows")), skus, ["sku"], "left_semi")
         .select("*", F.posexplode(F.array(*FEED_COLUMNS)).alias("place", "value"))
         .groupBy("sku", "place", "value")
         .agg(*rows)
         .groupBy("sku", "place")
         .agg(*rows, F.expr("bool_or(old_rows = 0 OR new_rows = 0) AS differs"))
     )
-    by_sku = by_column.groupBy("sku", "old_rows", "new_rows").agg(
+    return by_column.groupBy("sku", *_COUNTS).agg(
         F.expr("sort_array(collect_list(if(differs, place, NULL))) AS places")
     )
-    outcome = F.expr("if(new_rows = 0, 'only_old', if(old_rows = 0, 'only_new', 'differs'))")
-    names = F.transform("places", lambda place: F.lit(list(FEED_COLUMNS))[place])
-    differing = F.when(outcome == "differs", names).otherwise(F.array())
-    return by_sku.select(
-        "sku", outcome.alias("outcome"), "old_rows", "new_rows", differing.alias("differing")
-    )

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame
 
 from stockfeed.config import DEFAULT_CONFIG, FeedConfig
 from stockfeed.operators import feed
-from stockfeed.operators.feed_comparison import disagreeing_rows, row_counts, sku_differences
+from stockfeed.operators.feed_comparison import (
+    disagreeing_rows,
+    row_counts,
+    sku_differences,
+    suspect_skus,
+)
 from stockfeed.sinks.tables import publish_table, quarantine
 from stockfeed.sources.feed_files import legacy_lines, legacy_rows, malformed_lines
 from stockfeed.sources.tables import Tables
@@ -46,11 +51,12 @@ def check_cutover(
     reports = f"{output_dir}/reports/cutover"
     lines = legacy_lines(spark, old_dir)
     families = feed.feed_families(feed.after_registration(tables, config), config)
-    counts = materialize(row_counts(legacy_rows(lines), feed.feed_rows(families, config)))
+    counts = row_counts(legacy_rows(lines), feed.feed_rows(families, config))
+    suspects = materialize(suspect_skus(counts))
 
     malformed = quarantine(malformed_lines(lines), output_dir, "old_feed_lines")
-    publish_table(disagreeing_rows(counts), f"{reports}/rows")
-    differences = publish_table(sku_differences(counts), f"{reports}/skus")
+    publish_table(disagreeing_rows(suspects), f"{reports}/rows")
+    differences = publish_table(sku_differences(suspects), f"{reports}/skus")
     figures = {"differing_skus": differences.count(), "quarantined_lines": malformed.count()}
     cutover = Cutover(differences, **figures)
     with replacing(spark, f"{reports}/verdict.json") as path:

@@ -45,6 +45,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """The ``shuffle_partitions``, or more where each would get over ``rows_per_task`` rows."""
+    return max(shuffle_partitions(spark), -(-rows // rows_per_task))
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a setting of the session for the length of a block. Threads' blocks may overlap."""

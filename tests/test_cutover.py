@@ -3,11 +3,16 @@
 import json
 from pathlib import Path
 
+import pytest
+
 from stockfeed import Tables
 from stockfeed.cli import main
+from stockfeed.functions.rendering import FEED_COLUMNS
+from stockfeed.operators import feed_comparison
 from stockfeed.plans.cutover import check_cutover
 from tests.support.feed_files import file_text
 from tests.support.golden import GOLDEN_RECORDS
+from tests.support.plans import plan_of
 from tests.support.tables import rows_of, stored_rows
 
 
@@ -61,3 +66,27 @@ def test_each_differing_sku_is_explained(spark, golden_dir, tmp_path, output_dir
     rows = stored_rows(f"{output_dir}/reports/cutover/rows")
     sides = [(row["old_rows"], row["new_rows"]) for row in rows]
     assert sorted(sides) == [(0, 1), (0, 1), (1, 0), (1, 0), (2, 1)]
+
+
+@pytest.mark.parametrize("flood", [200, 6000])
+def test_ordinary_skus_are_settled_in_one_shuffle(spark, monkeypatch, flood):
+    def made_up_feed(**cells: str):
+        shared = "element_at(array('001', '002', '999999010001'), int(id % 3) + 1)"
+        cells |= {"sku": f"if(id < 50, concat(100000000 + id, '001'), {shared})", "ean": "id"}
+        columns = (f"{cells.get(name, '0')} AS {name}" for name in FEED_COLUMNS)
+        return spark.range(50 + 3 * flood).selectExpr(*columns)
+
+    monkeypatch.setattr(feed_comparison, "ROWS_PER_TASK", flood // 2)
+    new = made_up_feed(qty="int(id IN (7, 51))", price="int(id IN (7, 53))")
+    suspects = feed_comparison.suspect_skus(feed_comparison.row_counts(made_up_feed(), new))
+    assert plan_of(suspects).count("Exchange") == 1
+
+    stored = suspects.localCheckpoint()
+    assert stored.rdd.getNumPartitions() == 7
+    assert [row.sku for row in stored.where("is_whole").collect()] == ["100000007001"]
+    assert stored.where("size(rows) > 2").isEmpty()
+    assert sorted(map(tuple, feed_comparison.sku_differences(stored).collect())) == [
+        ("001", "differs", flood, flood, ["qty"]),
+        ("100000007001", "differs", 1, 1, ["qty", "price"]),
+        ("999999010001", "differs", flood, flood, ["price"]),
+    ]
