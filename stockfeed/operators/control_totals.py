@@ -1,10 +1,18 @@
 """Figures for each column of some tables, by which a copy can be checked against its source."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from stockfeed.session import tasks_for
+from stockfeed.sources.tables import as_ddl
+
+ROWS_PER_TASK = 500_000
 
 # A cell goes into the column for its type, so that one aggregate serves all tables.
 _CELL_TYPES = {"text": "string", "whole": "bigint", "amount": "decimal(18,2)", "day": "date"}
@@ -15,7 +23,10 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows, nulls, distinct values, least and greatest value and any sum of every column."""
     cells = reduce(DataFrame.union, (_cells(name, rows) for name, rows in tables.items()))
     column = ["table_name", "column_name"]
-    values = cells.groupBy(*column, *_CELL_TYPES).agg(F.sum("rows").alias("rows"))
+    size = reduce(DataFrame.union, (rows.select() for rows in tables.values())).count()
+    tasks = tasks_for(cells.sparkSession, size, ROWS_PER_TASK)
+    dealt = cells.repartition(tasks, *column, *_CELL_TYPES)
+    values = dealt.groupBy(*column, *_CELL_TYPES).agg(F.sum("rows").alias("rows"))
 
     def as_text(template: str) -> str:
         return f"coalesce({', '.join(f'string({template.format(cell)})' for cell in _CELL_TYPES)})"
@@ -32,17 +43,27 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _cells(name: str, rows: DataFrame) -> DataFrame:
-    """One row per cell, and a null one of no weight per column, so that an empty table shows."""
-
-    def described(column: str, kind: str) -> str:
-        own = _CELL_OF[kind.partition("(")[0]]
-        typed = ", ".join(
-            f"CAST({column if cell == own else 'NULL'} AS {cell_type}) AS {cell}"
-            for cell, cell_type in _CELL_TYPES.items()
-        )
-        return f"struct('{column}' AS column_name, {typed})"
-
-    blank = rows.sparkSession.range(1, numPartitions=1).selectExpr("0 AS rows")
-    weighted = rows.withColumn("rows", F.lit(1)).unionByName(blank, allowMissingColumns=True)
-    cells = ", ".join(described(column, kind) for column, kind in rows.dtypes)
-    return weighted.selectExpr(f"'{name}' AS table_name", f"inline(array({cells}))", "rows")
+    """The values of each column with their ``rows``, counted batch by batch.
+
+    That shrinks common values before the shuffle, yet no task holds all those of a unique column.
+    Each column also has a null of no weight, so that an empty table shows.
+    """
+    own = {column: _CELL_OF[kind.partition("(")[0]] for column, kind in rows.dtypes}
+    types = StructType.fromDDL(f"column_name string, rows bigint, {as_ddl(_CELL_TYPES)}")
+    schema = to_arrow_schema(types)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for column, cell in own.items():
+                values, counts = batch[column].value_counts().flatten()
+                nulls = {field.name: pa.nulls(len(values), field.type) for field in schema}
+                names = pa.repeat(pa.scalar(column, pa.string()), len(values))
+                filled = nulls | {"column_name": names, "rows": counts, cell: values}
+                yield pa.record_batch(list(filled.values()), schema=schema)
+
+    typed = rows.selectExpr(*(f"CAST({x} AS {_CELL_TYPES[own[x]]}) AS {x}" for x in own))
+    blank = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(own))).alias("column_name"), F.lit(0).alias("rows")
+    )
+    cells = typed.mapInArrow(count, types).unionByName(blank, allowMissingColumns=True)
+    return cells.withColumn("table_name", F.lit(name))
