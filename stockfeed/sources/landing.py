@@ -7,12 +7,13 @@ tasks do these things through Arrow's file systems. A landed file is named after
 
 import functools
 import io
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from itertools import groupby
+from contextlib import contextmanager, suppress
+from itertools import groupby, islice
 from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import unquote
@@ -107,20 +108,15 @@ def list_files(
     """The ``file_id``, relative ``file_name`` and ``size`` of each file. A task lists a folder."""
     for subfolder in subfolders:
         require_folder(spark, posixpath.join(folder, subfolder))
+    ship_package(spark)
     store, root = FileSystem(spark, folder).for_tasks(folder)
     schema = pa.schema({"file_name": pa.string(), "size": pa.int64()})
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for subfolder in (subfolders[n] for batch in batches for n in batch["id"].to_pylist()):
-            selector = arrow_fs.FileSelector(posixpath.join(root, subfolder), recursive=recursive)
-            files = (entry for entry in store.get_file_info(selector) if entry.is_file)
-            named = ((posixpath.relpath(entry.path, root), entry.size) for entry in files)
-            entries = [
-                {"file_name": name, "size": size}
-                for name, size in named
-                if not any(part.startswith(("_", ".")) for part in name.split("/"))
-            ]
-            yield from pa.Table.from_pylist(entries, schema).to_batches(_NAMES_PER_BATCH)
+            files = _visible_files(store, root, subfolder, recursive)
+            while entries := list(islice(files, _NAMES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(entries, schema)
 
     numbers = spark.range(len(subfolders), numPartitions=len(subfolders))
     listing = numbers.mapInArrow(list_folders, "file_name string, size bigint")
@@ -208,6 +204,36 @@ def read_in_tasks(
     return requests.mapInArrow(serve, StructType([*requests.schema, *added]))
 
 
+def _visible_files(
+    store: arrow_fs.FileSystem, root: str, subfolder: str, recursive: bool
+) -> Iterator[dict]:
+    for name, size in _entries(store, posixpath.join(root, subfolder)):
+        if name.startswith(("_", ".")):
+            continue
+        if size is not None:
+            yield {"file_name": posixpath.join(subfolder, name), "size": size}
+        elif recursive:
+            yield from _visible_files(store, root, posixpath.join(subfolder, name), recursive)
+
+
+def _entries(store: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None]]:
+    """The name and size of each file in a folder, and the name of each subfolder with None.
+
+    Arrow gives a folder's entries all at once. On a mount they can be taken one by one.
+    """
+    if not isinstance(store, arrow_fs.LocalFileSystem):
+        for info in store.get_file_info(arrow_fs.FileSelector(folder)):
+            if info.is_file or info.type == arrow_fs.FileType.Directory:
+                yield info.base_name, info.size if info.is_file else None
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            # A file may be renamed while the folder is being listed.
+            with suppress(FileNotFoundError):
+                if entry.is_file() or entry.is_dir():
+                    yield entry.name, entry.stat().st_size if entry.is_file() else None
+
+
 def _size(value: object) -> int:
     if isinstance(value, list | tuple):
         return sum(map(_size, value))

@@ -1,10 +1,14 @@
 """Python workers hold little of a landing folder at a time, however large it is."""
 
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs as arrow_fs
 
 from stockfeed.sources import landing
+from stockfeed.storage.files import FileSystem
 
 LARGEST_BATCH = 2 << 20
 
@@ -35,3 +39,40 @@ def test_files_are_restored_a_few_at_a_time(spark, tmp_path, only_small_batches)
 
     restored = {path.name: path.read_text() for path in Path(folder).iterdir()}
     assert restored == {str(number): str(number % 10) * 100_000 for number in range(60)}
+
+
+def test_a_folder_is_listed_without_holding_all_its_names(spark, tmp_path, monkeypatch):
+    def keep_task(rows, function, schema):
+        tasks.append(function)
+        return spark.createDataFrame([], schema)
+
+    def count_files() -> int:
+        return sum(map(len, tasks[0]([pa.record_batch({"id": [0]})])))
+
+    for number in range(4000):
+        (tmp_path / f"{number}.tsv").touch()
+    tasks = []
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", keep_task)
+    monkeypatch.setattr(landing, "_NAMES_PER_BATCH", 100)
+    landing.list_files(spark, str(tmp_path))
+    assert count_files() == 4000
+
+    tracemalloc.start()
+    count_files()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 400_000
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_any_store_lists_the_same_visible_files(spark, tmp_path, monkeypatch, is_mounted):
+    for name in ("in/a", "in/.b", "in/deep/er/cc", "in/_staging/d"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(name[4:])
+    if not is_mounted:
+        store = arrow_fs.SubTreeFileSystem(str(tmp_path), arrow_fs.LocalFileSystem())
+        monkeypatch.setattr(FileSystem, "for_tasks", lambda *_: (store, "in"))
+
+    for recursive, expected in ((False, {"a": 0}), (True, {"a": 0, "deep/er/cc": 9})):
+        files = landing.list_files(spark, f"{tmp_path}/in", recursive=recursive)
+        assert {row.file_name: row.size for row in files.collect()} == expected
