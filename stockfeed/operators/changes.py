@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from stockfeed.functions.sizes import HELD, QUANTITIES, row_total, slot_array, slot_sums
 from stockfeed.operators.keyed import last_per_key
 from stockfeed.operators.ordering import cut_into_ranges, with_next, with_previous
-from stockfeed.operators.skew import counted_join, summary_join
+from stockfeed.operators.skew import counted_join, hot_key_pieces, summary_join
+from stockfeed.session import tasks_for
 from stockfeed.sources.tables import STOCK_KEY
 from stockfeed.storage.workspace import checkpoint
 
 CHANGE_ORDER = ("changed_at", "change_id")
+RECORDS_PER_TASK = 250_000
 
 _HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in STOCK_KEY)
 
@@ -52,10 +54,16 @@ def before_and_after(stock: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The keys whose summed quantities differ between two snapshots, with the new sums."""
+    """The keys whose summed quantities differ between two snapshots, with the new sums.
+
+    Few keys have several records, so summing them before the shuffle would only fill the memory.
+    Each snapshot is shuffled once, to enough tasks for the sums and their join to need no disk.
+    """
+    tasks = tasks_for(old.sparkSession, max(old.count(), new.count()), RECORDS_PER_TASK)
 
     def states(stock: DataFrame, name: str) -> DataFrame:
-        return keyed(stock).groupBy(*STOCK_KEY).agg(F.struct(*slot_sums()).alias(name))
+        dealt = _with_hot_keys_summed(keyed(stock)).repartition(tasks, *STOCK_KEY)
+        return dealt.groupBy(*STOCK_KEY).agg(F.struct(*slot_sums()).alias(name))
 
     change_type = """CASE
         WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated'
@@ -153,5 +161,13 @@ def daily_totals(stock: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def _with_hot_keys_summed(stock: DataFrame) -> DataFrame:
+    records = stock.select(*STOCK_KEY, *QUANTITIES)
+    if (pieces := hot_key_pieces(records, STOCK_KEY)) is None:
+        return records
+    sums = records.where(pieces > 1).groupBy(*STOCK_KEY).agg(*slot_sums())
+    return records.where(pieces == 1).union(sums)
+
+
 def _written_records(latest: DataFrame) -> DataFrame:
     return latest.where("NOT is_deleted").selectExpr(*STOCK_KEY, *QUANTITIES)

@@ -2,10 +2,20 @@
 
 import re
 
-from stockfeed.operators import control_totals
+import pytest
+
+from stockfeed.functions.sizes import QUANTITIES
+from stockfeed.operators import changes, control_totals
 from tests.support.plans import plan_of
 
 
+def stock_of(numbers, units: str = "1"):
+    """A record for each ``id``. Those from 100 on share a key."""
+    key = ["string(least(id, 100)) AS style_ref", "string(sign(id)) AS colour", "'A' AS branch"]
+    others = (f"int(NULL) AS {name}" for name in QUANTITIES[1:])
+    return numbers.selectExpr(*key, f"{units} AS q11", *others).localCheckpoint()
+
+
 def test_distinct_values_are_held_by_as_many_tasks_as_they_need(spark, settings, monkeypatch):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     monkeypatch.setattr(control_totals, "ROWS_PER_TASK", 10)
@@ -19,3 +29,22 @@ def test_distinct_values_are_held_by_as_many_tasks_as_they_need(spark, settings,
         ("codes", "code", 90, 30, 2, "1", "2", None),
         ("codes", "id", 90, 0, 90, "0", "89", 4005),
     ]
+
+
+@pytest.mark.parametrize("flood", [20, 11_900])
+def test_snapshots_are_compared_by_as_many_tasks_as_they_need(spark, settings, monkeypatch, flood):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(changes, "RECORDS_PER_TASK", (100 + flood) // 6)
+    numbers = spark.range(100 + flood)
+    old = stock_of(numbers.where("id != 1"))
+    new = stock_of(numbers.where("id != 2"), "if(id IN (3, 110), 5, 1)")
+    found = changes.snapshot_changes(old, new)
+
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan_of(found))
+    assert shuffles == (["6", "4", "6", "4"] if flood > 20 else ["6", "6"])
+    assert sorted((row.style_ref, row.change_type, row.q11) for row in found.collect()) == [
+        ("1", "inserted", 1),
+        ("100", "updated", flood + 4),
+        ("2", "deleted", None),
+        ("3", "updated", 5),
+    ]
