@@ -33,7 +33,7 @@ from stockfeed.storage.workspace import freeing_shuffles, ship_package
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # A task hands on what it has read whenever that reaches this size.
-_BATCH_BYTES = 32 << 20
+_BATCH_BYTES = 1 << 20
 _BUFFER_BYTES = 64 << 10
 _NAMES_PER_BATCH = 10_000
 

@@ -8,6 +8,7 @@ import pytest
 from pyarrow import fs as arrow_fs
 
 from stockfeed.sources import landing
+from stockfeed.sources.dbase.memos import BLOCK_BYTES, MEMO_END, MemoFile, with_memos
 from stockfeed.storage.files import FileSystem
 
 LARGEST_BATCH = 2 << 20
@@ -76,3 +77,15 @@ def test_any_store_lists_the_same_visible_files(spark, tmp_path, monkeypatch, is
     for recursive, expected in ((False, {"a": 0}), (True, {"a": 0, "deep/er/cc": 9})):
         files = landing.list_files(spark, f"{tmp_path}/in", recursive=recursive)
         assert {row.file_name: row.size for row in files.collect()} == expected
+
+
+def test_slices_and_memos_are_handed_on_a_few_at_a_time(spark, tmp_path, only_small_batches):
+    memo = b"m" * (200 * BLOCK_BYTES - len(MEMO_END))
+    size = (tmp_path / "copy.dbt").write_bytes(bytes(BLOCK_BYTES) + (memo + MEMO_END) * 60)
+    slices = landing.dealt_slices(landing.list_files(spark, str(tmp_path)), 100_000)
+    contents = landing.with_content(slices, str(tmp_path))
+    assert contents.selectExpr("sum(length(content))").first()[0] == size
+
+    records = spark.range(60, numPartitions=1).selectExpr("string(1 + id * 200) AS notes")
+    fetched = with_memos(records, ["notes"], MemoFile(str(tmp_path), "copy.dbt", size), "cp1252")
+    assert [row.notes for row in fetched.collect()] == [memo.decode()] * 60
