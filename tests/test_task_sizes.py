@@ -5,7 +5,7 @@ import re
 import pytest
 
 from stockfeed.functions.sizes import QUANTITIES
-from stockfeed.operators import changes, control_totals
+from stockfeed.operators import changes, control_totals, skew
 from tests.support.plans import plan_of
 
 
@@ -48,3 +48,18 @@ def test_snapshots_are_compared_by_as_many_tasks_as_they_need(spark, settings, m
         ("2", "deleted", None),
         ("3", "updated", 5),
     ]
+
+
+@pytest.mark.parametrize("flood", [20, 11_900])
+def test_changes_are_merged_without_sorting_the_stock(spark, settings, monkeypatch, flood):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "HASHED_ROWS_PER_TASK", 10)
+    latest = stock_of(spark.range(41, 101), "7").selectExpr("*", "style_ref = '41' AS is_deleted")
+    merged = changes.apply_changes(stock_of(spark.range(100 + flood)), latest)
+
+    plan = plan_of(merged)
+    assert "Sort" not in plan
+    assert re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan) == ["6", "6"]
+    expected = [(number, 1 if number < 41 else 7) for number in range(101) if number != 41]
+    assert sorted((int(row.style_ref), row.q11) for row in merged.collect()) == expected
